@@ -1,0 +1,58 @@
+"""Folders on any file system that Hadoop can reach. Nothing here removes anything."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder, which all executors can reach and which outlives any of them.
+
+    A cluster must name it in ``spark.checkpoint.dir``. Only a local session gets a temporary one.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="lapledger-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_work_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/lapledger/{purpose}-{uuid.uuid4().hex}"
+
+
+class Folder:
+    """The few file operations that jobs need beside Spark's readers and writers."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path_class(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri: str = self._files.makeQualified(self._path_class(path)).toString()
+
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        self._files.mkdirs(self._path_class(self.uri))
+
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of that name lies in this one."""
+        return self._files.exists(self._path_class(self.uri, name))
+
+    def find(self, pattern: str) -> list[str]:
+        """The sorted relative paths that match a glob pattern."""
+        found = self._files.globStatus(self._path_class(self.uri, pattern)) or []
+        return sorted(status.getPath().toString().removeprefix(f"{self.uri}/") for status in found)
+
+    def touch(self, name: str) -> None:
+        """Create an empty marker file, and the folders above it."""
+        self._files.createNewFile(self._path_class(self.uri, name))
+
+    def hand_over(self, name: str, target: "Folder") -> None:
+        """Move a file or folder from here into another folder."""
+        if not self._files.rename(self._path_class(self.uri, name), self._path_class(target.uri, name)):
+            raise OSError(f"could not move {name} from {self.uri} to {target.uri}")

@@ -1,0 +1,15 @@
+"""Intermediate results of iterative jobs."""
+
+from pyspark.sql import DataFrame
+
+from lapledger.sinks.folders import new_work_folder
+
+
+def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
+    """Cut a frame's lineage by writing it to the shared folder and reading it back.
+
+    The rows survive the loss of any executor, and the next plan starts from their true size.
+    """
+    path = new_work_folder(frame.sparkSession, "scratch")
+    frame.write.partitionBy(*partition_by).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
