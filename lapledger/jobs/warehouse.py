@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.domain import SEASON, TELEMETRY_SEASONS, LoadType
+from lapledger.domain import SEASON, TELEMETRY_SEASONS, LoadType, Seasons
 from lapledger.functions.racing import total_points
 from lapledger.operators.cleaning import stack
 from lapledger.operators.execution import side_by_side
