@@ -6,9 +6,9 @@ columns freely and may have extra ones, so their fields are split here and then
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType
+from pyspark.sql.types import DataType, DateType, DoubleType, StringType
 
-from lapledger.functions.text import empty_to_null, matches
+from lapledger.functions.text import matches
 from lapledger.functions.times import calendar_day
 
 _FIELD_AFTER_COMMA = r',((?:"[^"]*+"?|[^,"]++)*+)'
@@ -34,9 +34,9 @@ def unquote(field: Column) -> Column:
 
 
 def typed_value(text: Column, data_type: DataType) -> Column:
-    """Unquoted text as a value of the declared type; null if it is empty or no such value."""
+    """Unquoted text as a value of the declared type; null if it is no such value."""
     if isinstance(data_type, DateType):
         return calendar_day(text)
     if isinstance(data_type, DoubleType):
         return F.when(matches(text, _NUMBER), text).cast(data_type)
-    return empty_to_null(text).try_cast(data_type)
+    return text if isinstance(data_type, StringType) else text.try_cast(data_type)

@@ -1,5 +1,6 @@
 """Loads the CSV files of the staging folders into the tables that they are named after."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,14 +8,15 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import LoadType
 from lapledger.functions.csv_fields import split_fields, split_records
-from lapledger.functions.text import empty_to_null
 from lapledger.operators.cleaning import stack
 from lapledger.operators.execution import cached, side_by_side
-from lapledger.operators.groups import latest_per_key
+from lapledger.operators.groups import latest_per_key, with_group_totals
 from lapledger.sinks.folders import new_work_folder
-from lapledger.sinks.loads import write_table
+from lapledger.sinks.scratch import materialize
 from lapledger.sinks.versioned import KeyedTable
 from lapledger.sources.staged_files import (
+    BAD_RECORD_SCHEMA,
+    FIELD_COUNT,
     QUALIFYING_FILES,
     RECORD_ORDER,
     RESULT_FILES,
@@ -29,6 +31,8 @@ from lapledger.sources.staged_files import (
 from lapledger.sources.tables import RawTables
 
 _TARGET = ["series_id", "table_name"]
+_LISTING = "file_id bigint, series_id bigint, folder string, table_name string, extract_date date"
+_UPSERTED_TABLES = (RESULT_FILES, QUALIFYING_FILES)
 
 
 class FileStaging:
@@ -37,66 +41,90 @@ class FileStaging:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
+        self._applied = KeyedTable(spark, f"{folder}/applied_files", ["file_id"], _LISTING)
 
     def loaded(self, table: StagedTable) -> KeyedTable:
         """All good records of each series' last full file, repeats included."""
-        return KeyedTable(self._spark, f"{self._folder}/loaded/{table.name}", ["series_id"])
+        return KeyedTable(self._spark, f"{self._folder}/loaded/{table.name}", ["series_id"], table.record_schema)
 
     def current(self, table: StagedTable) -> KeyedTable:
         """One record per key: the last full file with the later incremental files on top."""
-        return KeyedTable(self._spark, f"{self._folder}/current/{table.name}", ["series_id", *table.key])
+        key = ["series_id", *table.key]
+        return KeyedTable(self._spark, f"{self._folder}/current/{table.name}", key, table.record_schema)
+
+    def quarantine(self, table: StagedTable) -> KeyedTable:
+        """The rejected records of every file that has been read."""
+        return KeyedTable(self._spark, f"{self._folder}/quarantine/{table.name}", ["file_id"], BAD_RECORD_SCHEMA)
 
     def load_full(self, files: DataFrame) -> DataFrame:
         """Replace each series' rows by its newest full files, and count what the tables then hold."""
-        newest = newest_full_loads(files)
-        chosen = files.where(_in_folder(LoadType.FULL)).join(newest, newest.columns, "left_semi")
-        with cached(chosen.hint("rebalance")) as texts:
-            loads = (partial(self._replace_series, texts, table) for table in STAGED_TABLES)
-            rejects = stack(*side_by_side(self._spark, *loads))
-        rows = stack(*(self.loaded(table).read().select(*_TARGET, "season_text", "race_name") for table in STAGED_TABLES))
-        loaded = rows.groupBy(_TARGET).agg(
-            F.count("*").alias("rows_loaded"), F.count_distinct(empty_to_null("season_text"), "race_name").alias("races")
-        )
-        rejected = rejects.groupBy(_TARGET).agg(F.count("*").alias("rows_rejected"))
-        counts = newest.join(loaded, _TARGET, "left").join(rejected, _TARGET, "left").fillna(0)
-        return counts.select(*newest.columns, "rows_loaded", "rows_rejected", "races")
+        files = files.where(_is_for(STAGED_TABLES) & _in_folder(LoadType.FULL))
+        listing = files.select(self._applied.columns)
+        chosen = materialize(_with_full_date(listing, listing).where(F.col("extract_date") == F.col("full_date")))
+        with cached(files.join(chosen, "file_id", "left_semi").hint("rebalance")) as texts:
+            side_by_side(self._spark, *(partial(self._replace_series, texts, table) for table in STAGED_TABLES))
+        return self._counts(chosen)
 
     def load_incremental(self, files: DataFrame) -> None:
-        """Bring ``Results`` and ``Qualifying`` up to date: the last full files, then what is dated later."""
-        tables = (RESULT_FILES, QUALIFYING_FILES)
-        full_dates = newest_full_loads(files).withColumnRenamed("extract_date", "full_date")
-        is_base = _in_folder(LoadType.FULL) & (F.col("extract_date") == F.col("full_date"))
-        is_later = F.col("full_date").isNull() | (F.col("extract_date") > F.col("full_date"))
-        chosen = (
-            files.where(F.col("table_name").isin([table.name for table in tables]))
-            .join(full_dates, _TARGET, "left")
-            .where(is_base | (_in_folder(LoadType.INCREMENTAL) & is_later))
-        )
-        with cached(chosen.hint("rebalance")) as texts:
-            side_by_side(self._spark, *(partial(self._upsert_files, texts, table) for table in tables))
-
-    def _replace_series(self, files: DataFrame, table: StagedTable) -> DataFrame:
+        """Bring ``Results`` and ``Qualifying`` up to date: a new full file first, then what is dated later.
+
+        Files that an earlier call has applied are passed over, unless a new full file lies beneath them.
+        """
+        files = files.where(_is_for(_UPSERTED_TABLES))
+        listing = materialize(files.select(self._applied.columns))
+        chosen = materialize(_files_to_apply(listing, self._applied.read()))
+        if chosen.isEmpty():
+            return
+        with cached(files.join(chosen, "file_id", "left_semi").hint("rebalance")) as texts:
+            side_by_side(self._spark, *(partial(self._upsert_files, texts, table) for table in _UPSERTED_TABLES))
+        self._applied.upsert(chosen)
+
+    def _replace_series(self, files: DataFrame, table: StagedTable) -> None:
         with cached(read_records(files, table, need_key=False)) as records:
-            self.loaded(table).upsert(good_records(records), clearing=files.where(F.col("table_name") == table.name))
-            return self._quarantine(records, table, LoadType.FULL)
+            self.quarantine(table).upsert(bad_records(records))
+            self.loaded(table).upsert(good_records(records), clearing=files.where(_is_for([table])))
 
     def _upsert_files(self, files: DataFrame, table: StagedTable) -> None:
-        target = self.current(table)
+        target, is_full = self.current(table), _in_folder(LoadType.FULL)
+        restarted = target.read().join(files.where(_is_for([table]) & is_full), "series_id", "left_semi")
         with cached(read_records(files, table, need_key=True)) as records:
-            self._quarantine(records, table, LoadType.INCREMENTAL)
+            self.quarantine(table).upsert(bad_records(records))
             good = good_records(records)
-            target.adopt(latest_per_key(good.where(_in_folder(LoadType.FULL)), target.key, RECORD_ORDER))
-            target.upsert_to_match(latest_per_key(good, target.key, RECORD_ORDER))
+            target.upsert(latest_per_key(good.where(is_full), target.key, RECORD_ORDER), clearing=restarted)
+            target.upsert_newer(latest_per_key(good.where(~is_full), target.key, RECORD_ORDER), RECORD_ORDER)
+
+    def _counts(self, chosen: DataFrame) -> DataFrame:
+        loaded = (self.loaded(table).read().select("file_id", "season_text", "race_name") for table in STAGED_TABLES)
+        rejected = (self.quarantine(table).read().select("file_id", "rejected_for") for table in STAGED_TABLES)
+        records = stack(stack(*loaded).withColumn("is_loaded", F.lit(True)), *rejected)
+        return (
+            chosen.join(records, "file_id", "left")
+            .groupBy(*_TARGET, "extract_date")
+            .agg(
+                F.count("is_loaded").alias("rows_loaded"),
+                F.count_if(F.col("rejected_for") == FIELD_COUNT).alias("rows_rejected"),
+                F.count_distinct("season_text", "race_name").alias("races"),
+            )
+        )
 
-    def _quarantine(self, records: DataFrame, table: StagedTable, load_type: LoadType) -> DataFrame:
-        return write_table(bad_records(records), f"{self._folder}/quarantine/{table.name}/{load_type}")
+
+def _files_to_apply(listing: DataFrame, applied: DataFrame) -> DataFrame:
+    is_base = _in_folder(LoadType.FULL) & (F.col("extract_date") == F.col("full_date"))
+    is_later = F.col("full_date").isNull() | (F.col("extract_date") > F.col("full_date"))
+    live = (
+        _with_full_date(listing, stack(listing, applied))
+        .where(is_base | (_in_folder(LoadType.INCREMENTAL) & is_later))
+        .join(applied.select("file_id", F.lit(True).alias("applied")), "file_id", "left")
+    )
+    is_new = F.col("applied").isNull()
+    judged = with_group_totals(live, _TARGET, F.bool_or(is_base & is_new).alias("restarts"))
+    return judged.where(is_new | F.col("restarts")).select(listing.columns)
 
 
-def newest_full_loads(files: DataFrame) -> DataFrame:
-    """Per series and known table, the ``extract_date`` of the newest full file. No file is opened."""
-    known = F.col("table_name").isin([table.name for table in STAGED_TABLES])
-    full_files = files.where(_in_folder(LoadType.FULL) & known)
-    return full_files.groupBy(_TARGET).agg(F.max("extract_date").alias("extract_date"))
+def _with_full_date(listing: DataFrame, known: DataFrame) -> DataFrame:
+    """Add the date of the newest known full file of the same series and table."""
+    newest = known.where(_in_folder(LoadType.FULL)).groupBy(_TARGET).agg(F.max("extract_date").alias("full_date"))
+    return listing.join(newest, _TARGET, "left")
 
 
 def build_manifest(files: DataFrame) -> DataFrame:
@@ -119,6 +147,10 @@ def _in_folder(load_type: LoadType) -> Column:
     return F.col("folder") == f"{load_type}Processed"
 
 
+def _is_for(tables: Sequence[StagedTable]) -> Column:
+    return F.col("table_name").isin([table.name for table in tables])
+
+
 def _land(raw: RawTables) -> DataFrame:
     landing_dir = new_work_folder(raw.spark, "landing")
     land_files(raw.staged_files, landing_dir)

@@ -1,7 +1,8 @@
 """Neighbours and runs in ordered rows.
 
-A key's sequence is cut into slices of its order column, which are worked on in parallel. Only the
-ends of the slices come together in one task, to be stitched. Rows must be unique by key and order.
+A key's sequence is cut into slices of its order column, and each slice is *packed* into one row. A
+single shuffle thus drops repeats, brings neighbours together and spreads a long sequence over many
+tasks. Only the ends of the slices meet again, to be stitched. Rows of equal key and order must be copies.
 """
 
 from collections.abc import Sequence
@@ -12,25 +13,28 @@ from pyspark.sql import functions as F
 from lapledger.functions.times import whole_units
 
 
+def pack(frame: DataFrame, key: Sequence[str], order: str, slice_no: Column) -> DataFrame:
+    """One row per key and ``_slice``, whose ``_rows`` are its distinct rows as structs, in order.
+
+    However large a key is, a pack holds no more rows than the order has values in one slice, and
+    copies are folded before the shuffle.
+    """
+    row = F.struct(order, *(name for name in frame.columns if name not in (*key, order)))
+    return frame.groupBy(*key, slice_no.alias("_slice")).agg(F.sort_array(F.collect_set(row)).alias("_rows"))
+
+
 def with_previous(frame: DataFrame, key: Sequence[str], order: str, slice_width: int) -> DataFrame:
-    """Add ``previous_<column>`` for every column outside the key; null on a key's first row."""
-    values = [name for name in frame.columns if name not in key]
-    sliced = frame.withColumn("_slice", whole_units(order, slice_width))
-
-    in_slice = Window.partitionBy(*key, "_slice").orderBy(order)
-    later_rows = sliced.select(
-        *frame.columns, *(F.lag(name).over(in_slice).alias(f"previous_{name}") for name in values)
-    ).where(F.col(f"previous_{order}").isNotNull())
-
-    slice_ends = sliced.groupBy(*key, "_slice").agg(
-        *(F.min_by(name, order).alias(name) for name in values),
-        *(F.max_by(name, order).alias(f"_last_{name}") for name in values),
+    """Each distinct row with the struct ``previous``: the row before it, or null for a key's first."""
+    packs = pack(frame, key, order, whole_units(order, slice_width))
+    later_rows = (
+        packs.select("*", F.posexplode("_rows").alias("_index", "_row"))
+        .where(F.col("_index") > 0)
+        .select(*key, "_row.*", F.get("_rows", F.col("_index") - 1).alias("previous"))
     )
     across_slices = Window.partitionBy(*key).orderBy("_slice")
-    first_rows = slice_ends.select(
-        *frame.columns,
-        *(F.lag(f"_last_{name}").over(across_slices).alias(f"previous_{name}") for name in values),
-    )
+    first_rows = packs.select(
+        *key, "_slice", F.get("_rows", 0).alias("_row"), F.element_at("_rows", -1).alias("_last")
+    ).select(*key, "_row.*", F.lag("_last").over(across_slices).alias("previous"))
     return later_rows.unionByName(first_rows)
 
 
@@ -45,7 +49,7 @@ def find_runs(
     peak_of: Column,
     slice_width: int,
 ) -> DataFrame:
-    """The longest stretches of neighbouring rows that meet a condition, at most ``max_step`` apart.
+    """The longest stretches of distinct neighbouring rows that meet a condition, at most ``max_step`` apart.
 
     One row per run: its ``start`` and ``end`` in the order, its ``rows``, the ``first`` and ``last``
     value of ``at_ends``, and the ``peak`` of ``peak_of``.
@@ -53,40 +57,38 @@ def find_runs(
     if slice_width <= max_step:
         raise ValueError("slices must be wider than the largest step within a run")
     rows = frame.select(
-        *key,
-        F.col(order).alias("_at"),
-        whole_units(order, slice_width).alias("_slice"),
-        F.coalesce(condition, F.lit(False)).alias("_meets"),
-        at_ends.alias("_value"),
-        peak_of.alias("_height"),
+        *key, F.col(order).alias("at"), condition.alias("meets"), at_ends.alias("value"), peak_of.alias("height")
     )
-    return _stitch(_runs_within_slices(rows, key, max_step), key, max_step)
-
-
-def _runs_within_slices(rows: DataFrame, key: Sequence[str], max_step: int) -> DataFrame:
-    in_slice = Window.partitionBy(*key, "_slice").orderBy("_at")
-    previous = F.lag("_at").over(in_slice)
-    continues = F.lag("_meets").over(in_slice) & (F.col("_at") - previous <= max_step)
-    marked = rows.withColumns(
-        {
-            "_starts": ~F.coalesce(continues, F.lit(False)),
-            "_opens": previous.isNull(),
-            "_closes": F.lead("_at").over(in_slice).isNull(),
-        }
+    packs = pack(rows, key, "at", whole_units("at", slice_width))
+    return _stitch(_runs_within_packs(packs, key, max_step), key, max_step)
+
+
+def _runs_within_packs(packs: DataFrame, key: Sequence[str], max_step: int) -> DataFrame:
+    """Cut each pack before every row that does not continue a run, and keep the pieces that are runs."""
+
+    def is_cut(index: Column) -> Column:
+        before, row = F.get("_rows", index - 1), F.get("_rows", index)
+        return ~F.coalesce(row["meets"] & before["meets"] & (row["at"] - before["at"] <= max_step), F.lit(False))
+
+    next_cut = F.get("_cuts", F.col("_cut_no") + 1)
+    pieces = (
+        packs.withColumn("_cuts", F.filter(F.sequence(F.lit(0), F.array_size("_rows")), is_cut))
+        .select("*", F.posexplode_outer("_cuts").alias("_cut_no", "_cut"))
+        .where(F.get("_rows", F.col("_cut"))["meets"])
+        .withColumn("_run", F.slice("_rows", F.col("_cut") + 1, next_cut - F.col("_cut")))
     )
-    return (
-        marked.withColumn("start", F.max(F.when(F.col("_starts"), F.col("_at"))).over(in_slice))
-        .where("_meets")
-        .groupBy(*key, "_slice", "start")
-        .agg(
-            F.max("_at").alias("end"),
-            F.count("*").alias("rows"),
-            F.min_by("_value", "_at").alias("first"),
-            F.max_by("_value", "_at").alias("last"),
-            F.max("_height").alias("peak"),
-            F.max("_opens").alias("_opens"),
-            F.max("_closes").alias("_closes"),
-        )
+    first, last = F.get("_run", 0), F.element_at("_run", -1)
+    return pieces.select(
+        *key,
+        "_slice",
+        first["at"].alias("start"),
+        last["at"].alias("end"),
+        F.array_size("_run").alias("rows"),
+        first["value"].alias("first"),
+        last["value"].alias("last"),
+        F.array_max("_run.height").alias("peak"),
+        (F.col("_cut") == 0).alias("_opens"),
+        (next_cut == F.array_size("_rows")).alias("_closes"),
     )
 
 

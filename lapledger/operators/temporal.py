@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions.times import MINUTE_US, whole_units
+from lapledger.operators.sequences import pack
 
 # Slice numbers wrap around after this many, so an interval with absurd bounds is copied at most
 # this often. Rows that meet only through the wrap are parted again by the exact condition.
@@ -20,17 +21,19 @@ def interval_join(
     bounds: tuple[str, str],
     slice_width: int = 2 * MINUTE_US,
 ) -> DataFrame:
-    """Pair each point with every interval of its key for which ``start <= moment < end``.
+    """Pair each distinct point with every interval of its key for which ``start <= moment < end``.
 
-    Null bounds match nothing. The frames may share no column but the key. ``slice_width`` affects
+    Null bounds match nothing. The frames may share no column but the key. The points are packed by the
+    join key, so one shuffle serves both to drop their repeats and to join them. ``slice_width`` affects
     only the speed and is best near the usual length of an interval.
     """
     start, end = bounds
-    sliced_points = points.withColumn("_slice", _cyclic_slice(F.col(moment), slice_width))
+    # Points compress so well that their files' size could tempt Spark to broadcast them.
+    packs = pack(points, key, moment, _cyclic_slice(F.col(moment), slice_width)).hint("merge")
     return (
-        sliced_points.join(_per_slice(intervals, bounds, slice_width), [*key, "_slice"])
+        packs.join(_per_slice(intervals, bounds, slice_width), [*key, "_slice"])
+        .select(*intervals.columns, F.inline("_rows"))
         .where((F.col(start) <= F.col(moment)) & (F.col(moment) < F.col(end)))
-        .drop("_slice")
     )
 
 

@@ -3,19 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapledger.domain import CAR, ENTRY, LAP, QUALIFYING
+from lapledger.domain import CAR, ENTRY, LAP, QUALIFYING, SAMPLE
 from lapledger.functions.numbers import finite
 from lapledger.functions.racing import FULL_THROTTLE, MAX_SPEED, MAX_THROTTLE, valid_gear
-from lapledger.functions.times import HOUR_US, SECOND_US, minute_start
+from lapledger.functions.times import MINUTE_US, SECOND_US, minute_start
 from lapledger.operators.groups import with_group_totals
 from lapledger.operators.sequences import find_runs, with_previous
-from lapledger.plans.feeds import CHANNELS, LAP_BOUNDS, distinct_laps, distinct_samples, in_session, samples_on_laps
+from lapledger.plans.feeds import CHANNELS, LAP_BOUNDS, distinct_laps, in_session, samples_on_laps
 from lapledger.plans.lap_timing import best_laps
 from lapledger.sources.tables import RawTables
 
 # Samples further apart than this are not continuous telemetry.
 MAX_SAMPLE_GAP_US = 10 * SECOND_US
 
+# A car's samples are put in order in slices of this length.
+SAMPLE_SLICE_US = 10 * MINUTE_US
+
 MINISECTORS = 10
 
 
@@ -23,7 +26,7 @@ def summarise_laps(laps: DataFrame, samples: DataFrame) -> DataFrame:
     """One row per lap with the means and maxima of its samples; laps without samples stay."""
     bounds = distinct_laps(laps, *LAP_BOUNDS)
     figures = (
-        samples_on_laps(distinct_samples(samples, *CHANNELS), bounds)
+        samples_on_laps(samples, bounds, *CHANNELS)
         .groupBy(LAP)
         .agg(
             F.count("*").alias("samples"),
@@ -54,11 +57,9 @@ def compare_minisectors(laps: DataFrame, samples: DataFrame) -> DataFrame:
     """The mean speed on each stretch of each car's best qualifying lap, against the quickest car there."""
     plausible = F.col("speed").between(0, MAX_SPEED) & F.col("relative_distance").between(0, 1)
     best = best_laps(laps.where(in_session(QUALIFYING)), *LAP_BOUNDS)
-    # Few samples lie on a best lap, so repeats are dropped after the join.
-    on_best_lap = samples_on_laps(samples.where(in_session(QUALIFYING) & plausible), best)
     minisector = F.least(F.floor(MINISECTORS * F.col("relative_distance")) + 1, F.lit(MINISECTORS))
     stretches = (
-        distinct_samples(on_best_lap, "speed", "relative_distance")
+        samples_on_laps(samples.where(in_session(QUALIFYING) & plausible), best, "speed", "relative_distance")
         .groupBy(*ENTRY, minisector.cast("int").alias("minisector"))
         .agg(F.count("*").alias("samples"), F.avg("speed").alias("mean_speed"))
     )
@@ -69,12 +70,12 @@ def compare_minisectors(laps: DataFrame, samples: DataFrame) -> DataFrame:
 
 def time_in_gears(samples: DataFrame) -> DataFrame:
     """Per car and gear: samples, the time until the next sample, and the shifts out of that gear."""
-    gears = distinct_samples(samples.withColumn("n_gear", valid_gear("n_gear")), "n_gear")
-    step = F.col("session_time_us") - F.col("previous_session_time_us")
+    gears = samples.select(*SAMPLE, valid_gear("n_gear").alias("n_gear"))
+    step = F.col("session_time_us") - F.col("previous.session_time_us")
     shift = F.col("n_gear") - F.col("previous_n_gear")
-    left_gear = F.when(step <= MAX_SAMPLE_GAP_US, F.col("previous_n_gear"))
+    left_gear = F.when(step <= MAX_SAMPLE_GAP_US, F.col("previous.n_gear"))
     transitions = (
-        with_previous(gears, CAR, "session_time_us", HOUR_US)
+        with_previous(gears, CAR, "session_time_us", SAMPLE_SLICE_US)
         .groupBy(*CAR, "n_gear", left_gear.alias("previous_n_gear"))
         .agg(F.count("*").alias("steps"), F.sum(step).alias("elapsed_us"))
     )
@@ -97,16 +98,15 @@ def time_in_gears(samples: DataFrame) -> DataFrame:
 
 def find_full_throttle(samples: DataFrame) -> DataFrame:
     """Stretches of at least two continuous samples at full throttle."""
-    flat_out = F.col("throttle").between(FULL_THROTTLE, MAX_THROTTLE)
     runs = find_runs(
-        distinct_samples(samples.withColumn("flat_out", flat_out), "flat_out", "speed"),
+        samples,
         CAR,
         "session_time_us",
-        F.col("flat_out"),
+        F.col("throttle").between(FULL_THROTTLE, MAX_THROTTLE),
         max_step=MAX_SAMPLE_GAP_US,
         at_ends=F.col("speed"),
         peak_of=finite("speed"),
-        slice_width=HOUR_US,
+        slice_width=SAMPLE_SLICE_US,
     )
     return runs.where(F.col("rows") >= 2).withColumnsRenamed(
         {

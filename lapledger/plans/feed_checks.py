@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.domain import CAR, SESSION
+from lapledger.domain import CAR, SAMPLE, SESSION
 from lapledger.functions.numbers import finite
-from lapledger.functions.times import HOUR_US
 from lapledger.operators.cleaning import stack
 from lapledger.operators.sequences import with_previous
 from lapledger.operators.temporal import overlap_join
-from lapledger.plans.driving import MAX_SAMPLE_GAP_US
+from lapledger.plans.driving import MAX_SAMPLE_GAP_US, SAMPLE_SLICE_US
 from lapledger.plans.feeds import LAP_BOUNDS, distinct_laps, distinct_samples, latest_results
 from lapledger.sources.tables import RawTables
 
@@ -54,8 +53,8 @@ def find_silent_cars(results: DataFrame, laps: DataFrame, samples: DataFrame) ->
 def find_dropouts(samples: DataFrame, laps: DataFrame) -> DataFrame:
     """Holes in a car's telemetry that cost it more than the allowed gap on some lap."""
     holes = (
-        with_previous(distinct_samples(samples), CAR, "session_time_us", HOUR_US)
-        .withColumnsRenamed({"previous_session_time_us": "from_us", "session_time_us": "to_us"})
+        with_previous(samples.select(SAMPLE), CAR, "session_time_us", SAMPLE_SLICE_US)
+        .select(*CAR, F.col("previous.session_time_us").alias("from_us"), F.col("session_time_us").alias("to_us"))
         .withColumn("gap_us", F.col("to_us") - F.col("from_us"))
         .where(F.col("gap_us") > MAX_SAMPLE_GAP_US)
     )

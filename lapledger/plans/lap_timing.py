@@ -107,10 +107,10 @@ def audit_timing(laps: DataFrame) -> DataFrame:
         F.count("*").alias("copies")
     )
     flags = ["untimed", "sector_mismatch", "overlaps_previous"]
-    missing = F.greatest(F.col("lap_number") - F.zeroifnull("previous_lap_number") - 1, F.lit(0))
+    missing = F.greatest(F.col("lap_number") - F.zeroifnull("previous.lap_number") - 1, F.lit(0))
     return (
         with_previous(counted, CAR, "lap_number", _LAPS_PER_SLICE)
-        .withColumn("overlaps_previous", F.col("lap_start_us") < F.col("previous_lap_end_us"))
+        .withColumn("overlaps_previous", F.col("lap_start_us") < F.col("previous.lap_end_us"))
         .select(*LAP, "copies", *flags, missing.alias("laps_missing_before"))
         .fillna(False)
         .where((F.col("copies") > 1) | F.greatest(*flags) | (F.col("laps_missing_before") > 0))

@@ -1,7 +1,7 @@
 """The published rows of the telemetry grain: car samples with their lap, tyres and weather.
 
 Everything that belongs to a lap is looked up, formatted and cleaned at the lap's level. The samples,
-which outnumber laps many times, are joined last and pass through a single join.
+which outnumber laps many times, are joined last and pass through a single shuffle.
 """
 
 from collections.abc import Sequence
@@ -188,7 +188,7 @@ def _readable(laps: DataFrame) -> DataFrame:
 
 
 def _per_sample(feeds: SessionFeeds, laps: DataFrame, rain_column: str) -> DataFrame:
-    rows = samples_on_laps(distinct_samples(feeds.samples, *CHANNELS), _readable(laps))
+    rows = samples_on_laps(feeds.samples, _readable(laps), *CHANNELS)
     return rows.withColumnsRenamed(BUSINESS_NAMES | {"rainfall": rain_column})
 
 

@@ -14,7 +14,6 @@ from lapledger.plans.feeds import (
     SECTORS,
     WEATHER_READINGS,
     distinct_laps,
-    distinct_samples,
     latest_results,
     samples_on_laps,
     session_entries,
@@ -87,5 +86,5 @@ def _lap_grain(laps: DataFrame, weather: DataFrame, results: DataFrame) -> DataF
 
 
 def _sample_grain(samples: DataFrame, laps: DataFrame) -> DataFrame:
-    on_laps = samples_on_laps(distinct_samples(samples, *CHANNELS), distinct_laps(laps, *LAP_BOUNDS))
+    on_laps = samples_on_laps(samples, distinct_laps(laps, *LAP_BOUNDS), *CHANNELS)
     return on_laps.select(*LAP, "session_time_us", *CHANNELS)

@@ -11,6 +11,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let cached frames have partitions that fit their size, so that jobs write no tiny files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Whole runs use more than the default of 100 generated classes, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line of every column expression costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

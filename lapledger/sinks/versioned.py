@@ -178,12 +178,6 @@ class KeyedTable(_VersionFolders):
         else:
             self.replace(rows, label)
 
-    def upsert_to_match(self, rows: DataFrame) -> None:
-        """Make a table with unique keys equal to ``rows``, writing only the difference."""
-        stored = self.read().select(rows.columns)
-        with cached(rows):
-            self.upsert(rows.subtract(stored), clearing=stored.join(rows, self.key, "left_anti"))
-
     def _live(self, before: str | None = None) -> list[_Version]:
         """The last snapshot and the changes after it."""
         versions = list(takewhile(lambda version: version.label != before, self._versions()))

@@ -18,12 +18,21 @@ from pyspark.sql.types import StructType
 
 from lapledger.functions.columns import evaluated_once
 from lapledger.functions.csv_fields import split_fields, split_records, typed_value, unquote
+from lapledger.functions.text import empty_to_null
 from lapledger.functions.times import DAY_PATTERN, calendar_day
 from lapledger.sinks.folders import Folder
 
 # Of two records with one key, the one that comes last in this order counts.
 RECORD_ORDER = ["extract_date", "written_at", "file_id", "record_no"]
 
+# Why a record is rejected.
+FIELD_COUNT = "field_count"
+MISSING_KEY = "missing_key"
+
+_RECORD_PLACE = """series_id bigint, folder string, file_id bigint, written_at timestamp_ntz,
+    table_name string, extract_date date, record_no int"""
+BAD_RECORD_SCHEMA = f"{_RECORD_PLACE}, rejected_for string, record string"
+
 _FILE_COLUMNS = ["series_id", "folder", "file_id", "written_at", "table_name", "extract_date"]
 _DATED_NAME = rf"(?s)\A(.+)-({DAY_PATTERN})\.csv\z"
 _LANDED_PATH = r".*/series=(-?[0-9]+)/folder=([^/]*)/(-?[0-9]+)_(-?[0-9]+)_([^/]*)\z"
@@ -46,6 +55,11 @@ class StagedTable:
         """The declared columns with their types."""
         return StructType.fromDDL(self.schema)
 
+    @property
+    def record_schema(self) -> str:
+        """The columns of a good record: where it came from, and its values."""
+        return f"{_RECORD_PLACE}, {self.schema}, season_text string"
+
 
 SEASON_FILES = StagedTable(
     "Season",
@@ -143,13 +157,13 @@ def read_records(files: DataFrame, table: StagedTable, *, need_key: bool) -> Dat
     """
     declared = table.fields
     records = _split_into_fields(files.where(F.col("table_name") == table.name), declared.names)
-    typed = records.withColumn("season_text", F.col("season_year")).withColumns(
-        {field.name: typed_value(F.col(field.name), field.dataType) for field in declared}
-    )
-    problem = F.when(~F.col("fits_header"), "field_count")
+    cells = {name: F.get("cells", index) for index, name in enumerate(declared.names)}
+    values = {field.name: typed_value(cells[field.name], field.dataType) for field in declared}
+    typed = records.withColumns(values | {"season_text": cells["season_year"]})
+    problem = F.when(~F.col("fits_header"), FIELD_COUNT)
     for name in table.key if need_key else ():
-        problem = problem.when(F.col(name).isNull(), "missing_key")
-    checked = typed.withColumn("rejected_for", problem.otherwise("")).drop("fits_header")
+        problem = problem.when(F.col(name).isNull(), MISSING_KEY)
+    checked = typed.withColumn("rejected_for", problem.otherwise("")).drop("fits_header", "cells")
     return checked.withColumn("record", F.when(F.col("rejected_for") != "", F.col("record")))
 
 
@@ -164,24 +178,22 @@ def bad_records(records: DataFrame) -> DataFrame:
 
 
 def _split_into_fields(files: DataFrame, names: list[str]) -> DataFrame:
-    """One row per record with the text of each named field. Headers are looked at once per file."""
+    """One row per record whose ``cells`` hold the text of the named fields, or null where that is empty."""
+    places = F.transform(F.split(F.lit(",".join(names)), ","), lambda name: F.array_position("header", name) - 1)
     headed = (
         files.select(*_FILE_COLUMNS, evaluated_once(split_records(F.col("file_text"))).alias("records"))
         .withColumn("header", F.transform(split_fields(F.get("records", 0)), unquote))
-        .withColumn("places", F.array(*(F.array_position("header", name).cast("int") - 1 for name in names)))
+        .withColumn("places", places.cast("array<int>"))
         .withColumn("width", F.array_size("header"))
     )
-    records = (
+    cells = F.transform("places", lambda place: empty_to_null(unquote(F.get("fields", place))))
+    fits_header = F.array_size("fields") == F.col("width")
+    return (
         headed.select("*", F.posexplode("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
         .withColumn("fields", evaluated_once(split_fields(F.col("record"))))
-    )
-    return records.select(
-        *_FILE_COLUMNS,
-        "record_no",
-        "record",
-        (F.array_size("fields") == F.col("width")).alias("fits_header"),
-        *(unquote(F.get("fields", F.col("places")[index])).alias(name) for index, name in enumerate(names)),
+        .withColumn("cells", evaluated_once(cells))
+        .select(*_FILE_COLUMNS, "record_no", "record", fits_header.alias("fits_header"), "cells")
     )
 
 

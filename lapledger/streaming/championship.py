@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapledger.domain import ENTRY, RACE, SEASON
+from lapledger.domain import CAR, ENTRY, RACE, SEASON
 from lapledger.operators.groups import latest_per_key
 from lapledger.plans.calendar import scheduled_races
 from lapledger.plans.feeds import in_session
@@ -23,6 +23,8 @@ class DriverPointsStream(StreamJob):
     The schedule is read anew for each batch, from the raw tables in ``static_dir`` or else from the inbox.
     """
 
+    reads = {"session_results": [*CAR, "driver_ref", "points", "fetched_at"]}
+
     def __init__(self, spark: SparkSession, folder: str, inbox_dir: str, static_dir: str | None = None) -> None:
         super().__init__(spark, folder, inbox_dir)
         self._static = RawTables(spark, static_dir or inbox_dir)
@@ -30,8 +32,7 @@ class DriverPointsStream(StreamJob):
         self.championship = KeyedTable(spark, f"{folder}/championship", SEASON, _CHAMPIONSHIP)
 
     def source(self) -> DataFrame:
-        results = self.inbox.stream("session_results").where(in_session(RACE))
-        return results.select(*ENTRY, "driver_ref", "points", "fetched_at")
+        return super().source().where(in_session(RACE)).drop("session_code")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         races = scheduled_races(self._static.read("race_schedule")).select("weekend_id", *SEASON)
@@ -49,4 +50,4 @@ class DriverPointsStream(StreamJob):
 def stream_driver_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drivers' championship after all results have streamed in."""
     job = DriverPointsStream(spark, *replay_folders(spark), static_dir=data_dir)
-    return replay_tables(job, RawTables(spark, data_dir), "session_results")
+    return replay_tables(job, RawTables(spark, data_dir))

@@ -1,24 +1,30 @@
 """What all streams have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lapledger.operators.cleaning import stack
 from lapledger.sources.tables import RawTables
 
 
 class StreamJob(ABC):
     """A stream that watches the raw tables in ``inbox_dir`` and keeps its checkpoint and tables in ``folder``."""
 
+    # The raw tables that the stream watches, and the columns that it needs of each.
+    reads: ClassVar[Mapping[str, Sequence[str]]] = {}
+
     def __init__(self, spark: SparkSession, folder: str, inbox_dir: str) -> None:
         self.spark = spark
         self.folder = folder
         self.inbox = RawTables(spark, inbox_dir)
 
-    @abstractmethod
     def source(self) -> DataFrame:
-        """The stream of the rows and columns that batches need."""
+        """The stream that batches are cut from: by default, the tables in ``reads`` below each other."""
+        return stack(*(self.inbox.stream(table).select(*columns) for table, columns in self.reads.items()))
 
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:

@@ -20,15 +20,14 @@ _CAR = "weekend_id bigint, session_code string, driver_number string"
 class LeaderboardStream(StreamJob):
     """Best laps, gaps and standings. A batch refreshes the sessions for which it brings a new lap."""
 
+    reads = {"laps": [*LAP, "lap_time_us"]}
+
     def __init__(self, spark: SparkSession, folder: str, inbox_dir: str) -> None:
         super().__init__(spark, folder, inbox_dir)
         board = f"{_CAR}, lap_count bigint, last_lap int, last_lap_us bigint, best_lap_us bigint, gap_us bigint, standing int"
         self.laps = WeekendArchive(spark, f"{folder}/seen_laps", LAP, f"{_CAR}, lap_number int, lap_time_us bigint")
         self.board = KeyedTable(spark, f"{folder}/leaderboard", SESSION, board)
 
-    def source(self) -> DataFrame:
-        return self.inbox.stream("laps").select(self.laps.columns)
-
     def apply(self, batch: DataFrame, label: str) -> None:
         laps = self.laps.absorb(batch, label)
         changed = laps.where("is_new").select(SESSION).distinct()
@@ -44,6 +43,8 @@ class PitStopStream(StreamJob):
     Only laps that enter or leave the pit lane are kept, which is where half-finished stops wait.
     """
 
+    reads = {"laps": [*LAP, "pit_in_us", "pit_out_us", "compound", "fresh_tyre"]}
+
     def __init__(self, spark: SparkSession, folder: str, inbox_dir: str) -> None:
         super().__init__(spark, folder, inbox_dir)
         laps = f"{_CAR}, lap_number int, pit_in_us bigint, pit_out_us bigint, compound string, fresh_tyre boolean"
@@ -53,7 +54,7 @@ class PitStopStream(StreamJob):
         self.stops = AppendTable(spark, f"{folder}/stops", stops)
 
     def source(self) -> DataFrame:
-        return self.inbox.stream("laps").where(in_session(RACE) & touches_pit_lane()).select(self.pit_laps.columns)
+        return super().source().where(in_session(RACE) & touches_pit_lane())
 
     def apply(self, batch: DataFrame, label: str) -> None:
         laps = self.pit_laps.absorb(batch, label)
@@ -80,9 +81,9 @@ def leaderboard(laps: DataFrame) -> DataFrame:
 def stream_session_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard of every session after all laps have streamed in."""
     job = LeaderboardStream(spark, *replay_folders(spark))
-    return replay_tables(job, RawTables(spark, data_dir), "laps")
+    return replay_tables(job, RawTables(spark, data_dir))
 
 
 def stream_pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pit stop that was announced while the laps streamed in."""
-    return replay_tables(PitStopStream(spark, *replay_folders(spark)), RawTables(spark, data_dir), "laps")
+    return replay_tables(PitStopStream(spark, *replay_folders(spark)), RawTables(spark, data_dir))

@@ -20,12 +20,13 @@ def replay_folders(spark: SparkSession) -> tuple[str, str]:
     return folder, f"{folder}/inbox"
 
 
-def replay_tables(job: StreamJob, raw: RawTables, *tables: str, waves: int = WAVES) -> DataFrame:
-    """Deliver tables to a stream's empty inbox in waves, stopping it after each, and return its result."""
+def replay_tables(job: StreamJob, raw: RawTables, waves: int = WAVES) -> DataFrame:
+    """Deliver a stream's tables to its empty inbox in waves, stopping it after each, and return its result."""
     deliveries = []
-    for table in tables:
+    for table, columns in job.reads.items():
         waiting = Folder(raw.spark, f"{job.folder}/waiting/{table}")
-        raw.read(table).withColumn("wave", _wave(raw, table, waves)).write.partitionBy("wave").parquet(waiting.uri)
+        rows = raw.read(table).select(*columns, _wave(raw, table, waves).alias("wave"))
+        rows.write.partitionBy("wave").parquet(waiting.uri)
         inbox = Folder(raw.spark, job.inbox.path(table))
         inbox.create()
         deliveries.append((waiting, inbox))

@@ -38,6 +38,8 @@ _DOCUMENT_ENTRY = "series_id bigint, season_year int, race_round int, entry_no i
 class ResultDocumentStream(StreamJob):
     """Race results from a stream of ``result_docs``. A newer document replaces its whole round."""
 
+    reads = {"result_docs": ["*"]}
+
     def __init__(self, spark: SparkSession, folder: str, inbox_dir: str) -> None:
         super().__init__(spark, folder, inbox_dir)
         schema = f"""{_DOCUMENT_ENTRY}, doc_id bigint, race_name string, driver_number string, driver_ref string,
@@ -45,9 +47,6 @@ class ResultDocumentStream(StreamJob):
         self.staging = KeyedTable(spark, f"{folder}/staging", ROUND, schema)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
 
-    def source(self) -> DataFrame:
-        return self.inbox.stream("result_docs")
-
     def apply(self, batch: DataFrame, label: str) -> None:
         with cached(parse_documents(batch, RESULTS_ENDPOINT)) as parsed:
             self.quarantine.append(bad_documents(parsed), label)
@@ -71,6 +70,8 @@ class ResultDocumentStream(StreamJob):
 class QualifyingDocumentStream(StreamJob):
     """Qualifying from a stream of ``qualifying_docs``. Each car's last entry wins, and no car is removed."""
 
+    reads = {"qualifying_docs": ["*"]}
+
     def __init__(self, spark: SparkSession, folder: str, inbox_dir: str) -> None:
         super().__init__(spark, folder, inbox_dir)
         schema = f"""{_DOCUMENT_ENTRY}, driver_number string, doc_id bigint, driver_name string,
@@ -78,9 +79,6 @@ class QualifyingDocumentStream(StreamJob):
         self.staging = KeyedTable(spark, f"{folder}/staging", [*ROUND, "driver_number"], schema)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
 
-    def source(self) -> DataFrame:
-        return self.inbox.stream("qualifying_docs")
-
     def apply(self, batch: DataFrame, label: str) -> None:
         staged_names = {"surname": "driver_name", "driver_code": "driver_identifier", "team_ref": "team_id"}
         endpoint = QUALIFYING_ENDPOINT.only("driver_number", "position", *staged_names, *SEGMENTS)
@@ -128,13 +126,13 @@ class QualifyingFileStream(StreamJob):
 def stream_result_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results staging table after all result documents have streamed in."""
     job = ResultDocumentStream(spark, *replay_folders(spark))
-    return replay_tables(job, RawTables(spark, data_dir), "result_docs")
+    return replay_tables(job, RawTables(spark, data_dir))
 
 
 def stream_qualifying_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The qualifying staging table after all qualifying documents have streamed in."""
     job = QualifyingDocumentStream(spark, *replay_folders(spark))
-    return replay_tables(job, RawTables(spark, data_dir), "qualifying_docs")
+    return replay_tables(job, RawTables(spark, data_dir))
 
 
 def stream_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.domain import CAR, LAP, SAMPLE
-from lapledger.operators.cleaning import stack
 from lapledger.operators.execution import side_by_side
 from lapledger.plans.driving import summarise_minutes
-from lapledger.plans.feeds import CHANNELS, samples_on_laps
+from lapledger.plans.feeds import CHANNELS, LAP_BOUNDS, samples_on_laps
 from lapledger.sinks.versioned import AppendTable, KeyedTable
 from lapledger.sources.tables import RawTables
 from lapledger.streaming.archive import WeekendArchive
@@ -22,13 +21,12 @@ _TIMED_SAMPLE = f"{_CAR}, session_time_us bigint, sampled_at timestamp_ntz"
 class SampleIngestStream(StreamJob):
     """Fills a table in which every sample stands once, however late its repeat comes."""
 
+    reads = {"car_samples": [*SAMPLE, "sampled_at", *CHANNELS]}
+
     def __init__(self, spark: SparkSession, folder: str, inbox_dir: str) -> None:
         super().__init__(spark, folder, inbox_dir)
         self.samples = WeekendArchive(spark, f"{folder}/samples", SAMPLE, f"{_TIMED_SAMPLE}, {_CHANNELS}")
 
-    def source(self) -> DataFrame:
-        return self.inbox.stream("car_samples").select(self.samples.columns)
-
     def apply(self, batch: DataFrame, label: str) -> None:
         self.samples.absorb(batch, label)
 
@@ -47,6 +45,8 @@ class SampleIngestStream(StreamJob):
 class MinuteFiguresStream(StreamJob):
     """Each car's figures per minute of event time. A late sample corrects the minute it belongs to."""
 
+    reads = {"car_samples": [*SAMPLE, "sampled_at", "rpm", "speed", "throttle", "brake"]}
+
     def __init__(self, spark: SparkSession, folder: str, inbox_dir: str) -> None:
         super().__init__(spark, folder, inbox_dir)
         samples = f"{_TIMED_SAMPLE}, rpm double, speed double, throttle double, brake boolean"
@@ -55,9 +55,6 @@ class MinuteFiguresStream(StreamJob):
         self.samples = WeekendArchive(spark, f"{folder}/samples", SAMPLE, samples)
         self.minutes = KeyedTable(spark, f"{folder}/minutes", [*CAR, "minute_start"], minutes)
 
-    def source(self) -> DataFrame:
-        return self.inbox.stream("car_samples").select(self.samples.columns)
-
     def apply(self, batch: DataFrame, label: str) -> None:
         samples = self.samples.absorb(batch, label)
         minutes = summarise_minutes(samples, F.bool_or("is_new").alias("changed"))
@@ -70,6 +67,8 @@ class MinuteFiguresStream(StreamJob):
 class LapTelemetryStream(StreamJob):
     """Joins a stream of ``laps`` with one of ``car_samples``; whichever half comes second makes the match."""
 
+    reads = {"laps": [*LAP, *LAP_BOUNDS, "compound", "tyre_life"], "car_samples": [*SAMPLE, *CHANNELS]}
+
     def __init__(self, spark: SparkSession, folder: str, inbox_dir: str) -> None:
         super().__init__(spark, folder, inbox_dir)
         tyres = "compound string, tyre_life int"
@@ -79,10 +78,6 @@ class LapTelemetryStream(StreamJob):
         self.samples = WeekendArchive(spark, f"{folder}/samples", SAMPLE, f"{_CAR}, session_time_us bigint, {_CHANNELS}")
         self.matches = AppendTable(spark, f"{folder}/matches", matches)
 
-    def source(self) -> DataFrame:
-        laps, samples = self.inbox.stream("laps"), self.inbox.stream("car_samples")
-        return stack(laps.select(self.laps.columns), samples.select(self.samples.columns))
-
     def apply(self, batch: DataFrame, label: str) -> None:
         is_lap = F.col("lap_number").isNotNull()
         laps, samples = side_by_side(
@@ -91,7 +86,7 @@ class LapTelemetryStream(StreamJob):
             lambda: self.samples.absorb(batch.where(~is_lap), label, weekends=batch),
         )
         matches = (
-            samples_on_laps(samples, laps.withColumnRenamed("is_new", "is_new_lap"))
+            samples_on_laps(samples, laps.withColumnRenamed("is_new", "is_new_lap"), *CHANNELS, "is_new")
             .where(F.col("is_new") | F.col("is_new_lap"))
             .withColumn("time_in_lap_us", F.col("session_time_us") - F.col("lap_start_us"))
         )
@@ -104,16 +99,16 @@ class LapTelemetryStream(StreamJob):
 def stream_telemetry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals per car after all samples have streamed into the table."""
     job = SampleIngestStream(spark, *replay_folders(spark))
-    return replay_tables(job, RawTables(spark, data_dir), "car_samples")
+    return replay_tables(job, RawTables(spark, data_dir))
 
 
 def stream_telemetry_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's figures per car and minute after all samples have streamed in."""
     job = MinuteFiguresStream(spark, *replay_folders(spark))
-    return replay_tables(job, RawTables(spark, data_dir), "car_samples")
+    return replay_tables(job, RawTables(spark, data_dir))
 
 
 def stream_lap_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample with its lap and tyres, after both feeds have streamed in."""
     job = LapTelemetryStream(spark, *replay_folders(spark))
-    return replay_tables(job, RawTables(spark, data_dir), "laps", "car_samples")
+    return replay_tables(job, RawTables(spark, data_dir))
