@@ -23,7 +23,7 @@ from lapledger.plans.feeds import race_entries
 from lapledger.plans.load_planning import races_since_mark
 from lapledger.plans.qualifying import SEGMENTS
 from lapledger.plans.standings import points_table
-from lapledger.sinks.folders import new_work_folder
+from lapledger.sinks.folders import Folder, new_work_folder
 from lapledger.sinks.history import LoadHistory
 from lapledger.sinks.loads import Load
 from lapledger.sinks.versioned import KeyedTable
@@ -51,6 +51,7 @@ class Database:
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self._spark = spark
         self._output_dir = output_dir
+        self._published_loads = Folder(spark, f"{output_dir}/published/loads")
         self.history = LoadHistory(spark, output_dir)
         self.season = KeyedTable(spark, f"{output_dir}/staging/Season", ROUND)
         self.qualifying = KeyedTable(spark, f"{output_dir}/staging/Qualifying", ROUND)
@@ -70,7 +71,7 @@ class Database:
             lambda: self.results.replace(_extract_all_results(raw, load, seasons), load.label),
         )
         self._publish(self.qualifying.read(), raw.race_schedule, LoadType.FULL)
-        self.history.record(load, raw.race_schedule)
+        self._finish(load, raw.race_schedule)
         return load
 
     def run_incremental(self, raw: RawTables, extract_date: date) -> Load:
@@ -115,8 +116,7 @@ class Database:
 
     def _publish_changes(self, schedule: DataFrame, load: Load) -> None:
         """Refresh the seasons that this run has changed in staging, or an earlier one that was stopped."""
-        staged = self.results.labels() | self.qualifying.labels()
-        open_loads = (staged - self.history.labels()) | {load.label}
+        open_loads = self._unpublished_loads() | {load.label}
         qualifying = self.qualifying.rows_for(self.qualifying.written_under(open_loads))
         results = self.results.written_under(open_loads).join(schedule, "weekend_id")
         with cached(stack(qualifying.select(SEASON), results.select(SEASON)).distinct()) as seasons:
@@ -126,7 +126,7 @@ class Database:
             elif has_changes:
                 self._publish(qualifying, schedule.join(seasons, SEASON), LoadType.INCREMENTAL)
             if has_changes:
-                self.history.record(load, seasons)
+                self._finish(load, seasons)
 
     def _publish(self, qualifying: DataFrame, schedule: DataFrame, load_type: LoadType) -> None:
         """Write everything downstream of staging, for staged qualifying rows and whole scheduled seasons."""
@@ -140,6 +140,15 @@ class Database:
             )
             self.driver_points.load(points_table(results, "driver_ref"), load_type, clearing=results)
 
+    def _unpublished_loads(self) -> set[str]:
+        """The labels of the loads that have changed staging since the last finished run."""
+        return (self.results.labels() | self.qualifying.labels()) - set(self._published_loads.find("*"))
+
+    def _finish(self, load: Load, covered: DataFrame) -> None:
+        self.history.record(load, covered)
+        for label in self._unpublished_loads():
+            self._published_loads.touch(label)
+
 
 def _extract_all_results(raw: RawTables, load: Load, seasons: Seasons) -> DataFrame:
     weekends = scheduled_races(raw.race_schedule, seasons)

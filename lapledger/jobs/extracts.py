@@ -41,9 +41,9 @@ def screened_documents(load: Load, documents: DataFrame, endpoint: Endpoint) ->
 @contextmanager
 def screened_rows(load: Load, table: str, checked: DataFrame) -> Iterator[DataFrame]:
     """Quarantine the rejected ones of the checked rows, and offer the others."""
-    with cached(checked):
-        load.quarantine(table, grains.rejected(checked))
-        yield grains.accepted(checked)
+    with cached(checked) as rows:
+        load.quarantine(table, grains.rejected(rows))
+        yield grains.accepted(rows)
 
 
 def documents_of_mark_season(documents: DataFrame, marks: DataFrame) -> DataFrame:

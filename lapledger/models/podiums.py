@@ -23,11 +23,13 @@ _PRIOR_MISSES = 4
 
 def predict_podiums(entries: DataFrame, first_held_out: int = FIRST_HELD_OUT_SEASON) -> Scored:
     """Predict the held-out cars. The baseline gives every car the training podium rate."""
-    training, held_out = split_by_season(materialize(_with_form(entries)).withColumn("features", _features()), first_held_out)
+    cars = materialize(_with_form(entries)).withColumn("features", _features())
+    training, held_out = split_by_season(cars, first_held_out)
     outcome = F.col("podium").cast("double")
-    rate = training.agg(F.coalesce(F.avg(outcome), F.lit(_PRIOR_PODIUMS / (_PRIOR_PODIUMS + _PRIOR_MISSES)))).first()[0]
+    podiums, starts = training.agg(F.count_if("podium"), F.count("*")).first()
+    rate = podiums / starts if starts else _PRIOR_PODIUMS / (_PRIOR_PODIUMS + _PRIOR_MISSES)
     chance = F.lit(rate)
-    if 0 < rate < 1:
+    if 0 < podiums < starts:
         model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(training.withColumn("label", outcome))
         held_out, chance = model.transform(held_out), vector_to_array(F.col("probability"))[1]
     return Scored(
@@ -59,7 +61,8 @@ def _form_before(cars: DataFrame, entrant: str, name: str) -> DataFrame:
         .agg(F.count_if("podium").alias("podiums"), F.count_if(~F.col("podium")).alias("misses"))
     )
     earlier = Window.partitionBy(entrant).orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
-    form = F.log1p(F.sum("podiums").over(earlier) / _PRIOR_PODIUMS) - F.log1p(F.sum("misses").over(earlier) / _PRIOR_MISSES)
+    podiums, misses = F.sum("podiums").over(earlier), F.sum("misses").over(earlier)
+    form = F.log1p(podiums / _PRIOR_PODIUMS) - F.log1p(misses / _PRIOR_MISSES)
     return days.select(entrant, "event_date", form.alias(name))
 
 

@@ -165,10 +165,10 @@ class KeyedTable(_VersionFolders):
 
     def upsert_if_any(self, rows: DataFrame, label: str = _UNLABELLED) -> bool:
         """Upsert unless there are no rows, and tell whether anything was written."""
-        with cached(rows):
-            if rows.count() == 0:
+        with cached(rows) as changes:
+            if changes.isEmpty():
                 return False
-            self.upsert(rows, label)
+            self.upsert(changes, label)
         return True
 
     def upsert_newer(self, rows: DataFrame, order: Sequence[str], label: str = _UNLABELLED) -> None:

@@ -104,6 +104,7 @@ def land_files(files: DataFrame, landing_dir: str) -> None:
     """Write each row of ``staged_files`` as a file of its own, from the executors.
 
     A file gets its name only when it is complete, so a repeated task or a watching stream does no harm.
+    An empty file is landed as one empty line, because Spark does not list files without bytes.
     """
     landing = Folder(files.sparkSession, landing_dir)
     landing.create()
@@ -117,7 +118,7 @@ def land_files(files: DataFrame, landing_dir: str) -> None:
                 unfinished = f"{folder}/.{uuid.uuid4().hex}"
                 file_system.create_dir(folder)
                 with file_system.open_output_stream(unfinished) as stream:
-                    stream.write(text.as_py().encode())
+                    stream.write(text.as_py().encode() or b"\n")
                 file_system.move(unfinished, f"{folder}/{name}")
             yield batch.select(["path"])
 

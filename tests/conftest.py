@@ -1,10 +1,13 @@
+import itertools
 import os
+from collections.abc import Callable
 
 import pytest
 from pyspark.sql import SparkSession
 
 from lapledger.session import build_session
 from lapledger.sources.tables import RawTables
+from tests.builders import write_tables
 from tests.rough_data import write_rough_copy
 
 
@@ -13,14 +16,20 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def small_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -38,5 +47,12 @@ def rough_dir(sample_dir, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def sample(spark, sample_dir) -> RawTables:
-    return RawTables(spark, sample_dir)
+def make_raw(spark, tmp_path) -> Callable[..., RawTables]:
+    """Builds raw tables from lists of rows; the tables that are not named are empty."""
+    folders = (tmp_path / f"raw-{number}" for number in itertools.count())
+    return lambda **tables: RawTables(spark, write_tables(next(folders), **tables))
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    return str(tmp_path / "out put")

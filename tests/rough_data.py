@@ -98,6 +98,7 @@ def _damage_json(node, chance: random.Random):
 def _damage_files(rows: list[dict], chance: random.Random) -> list[dict]:
     files = [row | {"file_text": _damage_csv(row["file_text"], chance)} for row in rows]
     strays = [chance.choice(files) | {"file_name": name} for name in ODD_FILE_NAMES]
+    strays += [row | {"file_text": text} for row, text in zip(files, ("", "\r\n", "header,only"), strict=False)]
     strays += [row | {"folder": "Other/.."} for row in chance.sample(files, 4)]
     strays += [row | {"file_text": _damage_csv(row["file_text"], chance)} for row in chance.sample(files, 6)]
     return files + [row | {"file_id": -number} for number, row in enumerate(strays, start=1)]
