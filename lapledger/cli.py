@@ -49,7 +49,17 @@ def run_query(options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(truncate=False)
+        result.show(options.rows, truncate=False)
+
+
+def run_sql(options: argparse.Namespace) -> None:
+    """Run a Spark SQL statement over the raw tables, a database's tables, or both."""
+    spark = build_session()
+    if options.data:
+        RawTables(spark, options.data).create_views()
+    if options.database:
+        Database(spark, options.database).create_views()
+    spark.sql(options.statement).show(options.rows, truncate=False)
 
 
 def run_database(options: argparse.Namespace) -> None:
@@ -132,6 +142,7 @@ def build_parser() -> argparse.ArgumentParser:
     load_type = _option("--load-type", required=True, type=LoadType, choices=list(LoadType))
     extract_date = _option("--extract-date", type=date.fromisoformat, default=date.today(), help="default: today")
     seasons = _option("--seasons", type=season_range, metavar="FIRST-LAST", help="seasons of a full load")
+    rows = _option("--rows", type=int, default=20, help="how many rows to show")
 
     parser = argparse.ArgumentParser(prog="lapledger", description="Motorsport ETL and analytics on Apache Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -142,9 +153,13 @@ def build_parser() -> argparse.ArgumentParser:
         return subcommand
 
     command("list", list_queries)
-    query = command("query", run_query, data)
+    query = command("query", run_query, data, rows)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--output", help="new folder for the result")
+    sql = command("sql", run_sql, rows)
+    sql.add_argument("statement")
+    sql.add_argument("--data", help="folder of the raw tables")
+    sql.add_argument("--database", help="output folder of a database run")
     command("database", run_database, data, output, load_type, extract_date, seasons)
     command("scheduled", run_scheduled, data, output, extract_date, seasons)
     command("telemetry", run_telemetry, data, output, load_type, extract_date, seasons)
@@ -153,10 +168,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command("stream", run_stream, data, output)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '5 minutes'; without it, catch up and stop")
-    standings = command("standings", show_standings, output)
+    standings = command("standings", show_standings, output, rows)
     standings.add_argument("championship", choices=CHAMPIONSHIPS)
     standings.add_argument("race_date", type=date.fromisoformat)
-    standings.add_argument("--rows", type=int, default=50, help="how many rows to show")
     command("refresh-careers", refresh_careers, data, output)
     command("career", show_career, output).add_argument("driver_ref")
     return parser

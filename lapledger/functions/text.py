@@ -30,6 +30,11 @@ def blank_to_zero(text: ColumnOrName) -> Column:
     return F.when(is_blank(text), "0").otherwise(as_column(text))
 
 
+def blank_to_null(text: ColumnOrName) -> Column:
+    """Null in place of blank text."""
+    return F.when(~is_blank(text), as_column(text))
+
+
 def empty_to_null(text: ColumnOrName) -> Column:
     """Null in place of empty text."""
     return F.nullif(as_column(text), F.lit(""))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lapledger.domain import ENTRY, LoadType
 from lapledger.jobs.extracts import marks_before
 from lapledger.operators.changes import KEPT
-from lapledger.operators.execution import cached
 from lapledger.plans.feeds import race_entries
 from lapledger.plans.load_planning import races_since_mark
 from lapledger.plans.result_changes import STAGED_VALUES, compare_with_stored, gate_decisions
@@ -16,6 +15,7 @@ from lapledger.sinks.loads import Load
 from lapledger.sinks.versioned import KeyedTable
 from lapledger.sources.schemas import RAW_SCHEMAS
 from lapledger.sources.tables import RawTables
+from lapledger.workspace import temporary_table
 
 
 class ResultsStaging(KeyedTable):
@@ -40,7 +40,7 @@ def run_change_gate(raw: RawTables, load: Load) -> DataFrame:
     marks = marks_before(raw, load)
     incoming = race_entries(raw.session_results, races_since_mark(raw.race_schedule, marks), *STAGED_VALUES)
     compared = compare_with_stored(incoming, raw.stored_results)
-    with cached(compared.select("series_id", *ENTRY, *STAGED_VALUES, "change_kind")) as rows:
+    with temporary_table(compared.select("series_id", *ENTRY, *STAGED_VALUES, "change_kind")) as rows:
         load.write_csv("ChangedResults", rows.where(F.col("change_kind") != KEPT))
         return load.report("change_gate", gate_decisions(rows, marks))
 

@@ -16,19 +16,19 @@ from lapledger.jobs.extracts import extract_qualifying, extract_season, marks_be
 from lapledger.jobs.production import Production
 from lapledger.jobs.publishing import CHAMPIONSHIPS, StandingsTable
 from lapledger.operators.cleaning import stack
-from lapledger.operators.execution import cached, side_by_side
+from lapledger.operators.execution import side_by_side
 from lapledger.plans import grains
 from lapledger.plans.calendar import is_race, scheduled_races
 from lapledger.plans.feeds import race_entries
 from lapledger.plans.load_planning import races_since_mark
 from lapledger.plans.qualifying import SEGMENTS
 from lapledger.plans.standings import points_table
-from lapledger.sinks.folders import Folder, new_work_folder
 from lapledger.sinks.history import LoadHistory
 from lapledger.sinks.loads import Load
 from lapledger.sinks.versioned import KeyedTable
 from lapledger.sources.documents import DOCUMENT_ORDER, RESULTS_ENDPOINT, flatten_entries
 from lapledger.sources.tables import RawTables
+from lapledger.workspace import Folder, new_work_folder, temporary_table
 
 # Names and codes collide, and cleaning alters text. So a run's files end with these source columns.
 _QUALIFYING_CARRIED = ("driver_ref", "team_ref", "circuit_ref", *DOCUMENT_ORDER, "entry_no")
@@ -85,7 +85,7 @@ class Database:
             lambda: self.history.adopt(raw.load_history),
             lambda: self.results.adopt(raw.stored_results.distinct()),
         )
-        with cached(races_since_mark(raw.race_schedule, marks_before(raw, load))) as weekends:
+        with temporary_table(races_since_mark(raw.race_schedule, marks_before(raw, load))) as weekends:
             side_by_side(
                 self._spark,
                 lambda: self._stage_new_qualifying(raw, load, weekends),
@@ -94,6 +94,12 @@ class Database:
         self._publish_changes(raw.race_schedule, load)
         return load
 
+    def create_views(self) -> None:
+        """Offer the production and published tables of a loaded database to Spark SQL, as they are now."""
+        published = {table.name: table for table in self.standings.values()} | {"driver_points": self.driver_points}
+        for name, table in (self.production.written_tables() | published).items():
+            table.read().createOrReplaceTempView(name)
+
     def row_counts(self, load: Load) -> DataFrame:
         """The rows of the main tables per season, those that the full load quarantined included."""
         rejects = {name: self._spark.read.parquet(load.quarantine_path(name)) for name in ("Season", "Qualifying")}
@@ -119,7 +125,7 @@ class Database:
         open_loads = self._unpublished_loads() | {load.label}
         qualifying = self.qualifying.rows_for(self.qualifying.written_under(open_loads))
         results = self.results.written_under(open_loads).join(schedule, "weekend_id")
-        with cached(stack(qualifying.select(SEASON), results.select(SEASON)).distinct()) as seasons:
+        with temporary_table(stack(qualifying.select(SEASON), results.select(SEASON)).distinct()) as seasons:
             has_changes = seasons.count() > 0
             if not self.driver_points.exists():
                 self._publish(self.qualifying.read(), schedule, LoadType.FULL)
@@ -131,7 +137,7 @@ class Database:
     def _publish(self, qualifying: DataFrame, schedule: DataFrame, load_type: LoadType) -> None:
         """Write everything downstream of staging, for staged qualifying rows and whole scheduled seasons."""
         entries = qualifying.withColumns({name: F.col(name).cast("string") for name in _ENTRY_NAMES})
-        with cached(self.results.read().join(schedule, "weekend_id")) as results:
+        with temporary_table(self.results.read().join(schedule, "weekend_id")) as results:
             races = results.where(is_race())
             side_by_side(
                 self._spark,

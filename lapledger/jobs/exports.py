@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import LoadType
 from lapledger.plans.telemetry_grain import business_laps, business_samples
-from lapledger.sinks.folders import new_work_folder
 from lapledger.sinks.loads import Load, write_table
 from lapledger.sources.tables import RawTables
+from lapledger.workspace import new_work_folder
 
 
 def export_laps(raw: RawTables, path: str) -> DataFrame:

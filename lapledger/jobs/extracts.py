@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.domain import DATABASE_SEASONS, LoadType, Seasons
-from lapledger.operators.execution import cached
+from lapledger.operators.execution import meanwhile
 from lapledger.plans import grains
 from lapledger.plans.calendar import is_race
 from lapledger.plans.feeds import race_entries
@@ -28,21 +28,27 @@ from lapledger.sources.documents import (
     parse_documents,
 )
 from lapledger.sources.tables import RawTables
+from lapledger.workspace import temporary_table
 
 
 @contextmanager
 def screened_documents(load: Load, documents: DataFrame, endpoint: Endpoint) -> Iterator[DataFrame]:
     """Parse documents once, quarantine the bad ones, and offer the current document of each round."""
-    with cached(parse_documents(documents, endpoint)) as parsed:
-        load.quarantine(f"{endpoint.name}_documents", bad_documents(parsed))
+    name = f"{endpoint.name}_documents"
+    with (
+        temporary_table(parse_documents(documents, endpoint)) as parsed,
+        meanwhile(parsed.sparkSession, lambda: load.quarantine(name, bad_documents(parsed))),
+    ):
         yield current_documents(parsed)
 
 
 @contextmanager
 def screened_rows(load: Load, table: str, checked: DataFrame) -> Iterator[DataFrame]:
     """Quarantine the rejected ones of the checked rows, and offer the others."""
-    with cached(checked) as rows:
-        load.quarantine(table, grains.rejected(rows))
+    with (
+        temporary_table(checked) as rows,
+        meanwhile(rows.sparkSession, lambda: load.quarantine(table, grains.rejected(rows))),
+    ):
         yield grains.accepted(rows)
 
 

@@ -14,14 +14,13 @@ from lapledger.functions.numbers import whole_number
 from lapledger.functions.racing import place
 from lapledger.functions.text import is_filled
 from lapledger.functions.times import calendar_day, lap_text_ms, without_zone_mark
-from lapledger.operators.changes import classify_changes, newer_than_stored
-from lapledger.operators.execution import cached, side_by_side
+from lapledger.operators.changes import classify_changes
+from lapledger.operators.execution import meanwhile, side_by_side
 from lapledger.operators.groups import latest_per_key
 from lapledger.plans.feeds import race_entries
 from lapledger.plans.load_planning import load_marks
 from lapledger.plans.qualifying import SEGMENTS
-from lapledger.sinks.dimensions import Dimension, DimensionTable, check_keys
-from lapledger.sinks.folders import new_work_folder
+from lapledger.sinks.dimensions import Dimension, DimensionTable, check_keys, with_keys
 from lapledger.sinks.versioned import KeyedTable
 from lapledger.sources.documents import (
     DOCUMENT_ORDER,
@@ -32,6 +31,7 @@ from lapledger.sources.documents import (
     race_documents,
 )
 from lapledger.sources.tables import RawTables
+from lapledger.workspace import new_work_folder, temporary_table
 
 # Later races come last, so a late document on an old race overwrites nothing newer.
 _BY_RACE_AND_FETCH = ("season_year", "race_round", "fetched_at", "doc_id", "entry_no")
@@ -93,7 +93,7 @@ class Production:
         self.circuits = DimensionTable(spark, folder, CIRCUITS)
         self.races = DimensionTable(spark, folder, RACES)
         self.qualifying_sessions = DimensionTable(spark, folder, QUALIFYING_SESSIONS)
-        self.qualifying = KeyedTable(spark, f"{folder}/qualifying", ["qualifying_key"])
+        self.qualifying = KeyedTable(spark, f"{folder}/qualifying", ROUND)
         self.results = KeyedTable(spark, f"{folder}/results", ["weekend_id"])
         self.driver_qualifying = KeyedTable(spark, f"{folder}/driver_qualifying", ROUND)
         self.race_team = KeyedTable(spark, f"{folder}/race_team", ["weekend_id"])
@@ -117,59 +117,64 @@ class Production:
     def load_team_links(self, results: DataFrame) -> None:
         """Write only the races, the teams and the links between them."""
         mentions = _result_mentions(results)
-        side_by_side(self._spark, lambda: self.races.merge(mentions), lambda: self.teams.merge(mentions))
+        with meanwhile(self._spark, lambda: self.races.merge(mentions)):
+            self.teams.merge(mentions)
         self._link_teams(results, LoadType.FULL)
         self.check()
 
     def load_driver_links(self, entries: DataFrame) -> None:
         """Write only the drivers, the qualifying sessions and the links between them."""
         mentions = _entry_mentions(entries)
-        side_by_side(self._spark, lambda: self.drivers.merge(mentions), lambda: self.qualifying_sessions.merge(mentions))
+        with meanwhile(self._spark, lambda: self.drivers.merge(mentions)):
+            self.qualifying_sessions.merge(mentions)
         self._link_drivers(entries, LoadType.FULL)
         self.check()
 
-    def check(self) -> None:
-        """Raise unless, in all written tables, entity keys are unique and every key that is used resolves."""
-        dimensions = (self.drivers, self.teams, self.circuits, self.races, self.qualifying_sessions)
-        users = {
+    def written_tables(self) -> dict[str, DimensionTable | KeyedTable]:
+        """The tables that exist so far, by name."""
+        tables = {
+            "drivers": self.drivers,
+            "teams": self.teams,
+            "circuits": self.circuits,
             "races": self.races,
+            "qualifying_sessions": self.qualifying_sessions,
             "qualifying": self.qualifying,
             "results": self.results,
             "driver_qualifying": self.driver_qualifying,
             "race_team": self.race_team,
         }
-        check_keys(
-            [table for table in dimensions if table.exists()],
-            {name: table.read() for name, table in users.items() if table.exists()},
-        )
+        return {name: table for name, table in tables.items() if table.exists()}
+
+    def check(self) -> None:
+        """Raise unless entity keys are unique and every key that is used resolves."""
+        check_keys(*self.written_tables().values())
 
     def _merge_circuits_and_races(self, mentions: Sequence[DataFrame]) -> None:
         self.circuits.merge(mentions[0])
-        self.races.merge(self.circuits.add_key(mentions[0]), *mentions[1:])
+        self.races.merge(with_keys(mentions[0], self.circuits), *mentions[1:])
 
     def _write_qualifying(self, entries: DataFrame, load_type: LoadType) -> None:
-        """Write the qualifying rows and driver links of each round for which a newer document came."""
-        documents = latest_per_key(entries.select(*ROUND, *DOCUMENT_ORDER), ROUND, DOCUMENT_ORDER)
-        documents = self.races.add_key(self.qualifying_sessions.add_key(documents))
+        """Write the qualifying rows and driver links of each round, unless a newer document is stored."""
+        documents = entries.select(*ROUND, *DOCUMENT_ORDER)
         if load_type == LoadType.INCREMENTAL and self.qualifying.exists():
-            documents = newer_than_stored(documents, self.qualifying.read(), self.qualifying.key, DOCUMENT_ORDER)
-        with cached(entries.join(documents, [*ROUND, *DOCUMENT_ORDER])) as newest:
-            rows = self.teams.add_key(self.drivers.add_key(newest)).select(
-                "qualifying_key",
-                "entry_no",
-                "race_key",
-                "driver_key",
-                "team_key",
-                whole_number("position").alias("quali_pos"),
-                *(lap_text_ms(segment).alias(f"{segment}_ms") for segment in SEGMENTS),
-                *DOCUMENT_ORDER,
-            )
-            # The qualifying table tells a restart which documents are done, so it comes last.
-            self._link_drivers(newest.select(entries.columns), load_type)
+            documents = documents.unionByName(self.qualifying.rows_for(entries).select(documents.columns))
+        newest = entries.join(latest_per_key(documents, ROUND, DOCUMENT_ORDER), documents.columns)
+        rows = with_keys(newest, self.qualifying_sessions, self.races, self.drivers, self.teams).select(
+            *ROUND,
+            "entry_no",
+            "qualifying_key",
+            "race_key",
+            "driver_key",
+            "team_key",
+            whole_number("position").alias("quali_pos"),
+            *(lap_text_ms(segment).alias(f"{segment}_ms") for segment in SEGMENTS),
+            *DOCUMENT_ORDER,
+        )
+        with meanwhile(self._spark, lambda: self._link_drivers(newest, load_type)):
             self.qualifying.load(rows, load_type)
 
     def _write_results(self, results: DataFrame, load_type: LoadType) -> None:
-        keyed = self.teams.add_key(self.drivers.add_key(self.races.add_key(results)))
+        keyed = with_keys(results, self.races, self.drivers, self.teams)
         outcome = (place("finish_position").alias("finish_pos"), "grid_position", "status_text", "points")
         self.results.load(keyed.select(*ENTRY, "race_key", "driver_key", "team_key", *outcome), load_type)
 
@@ -178,8 +183,7 @@ class Production:
             entries.where(is_filled("driver_ref"))
             .groupBy(*ROUND, "driver_ref")
             .agg(F.min(whole_number("position")).alias("quali_pos"))
-            .transform(self.qualifying_sessions.add_key)
-            .transform(self.drivers.add_key)
+            .transform(with_keys, self.qualifying_sessions, self.drivers)
             .select(*ROUND, "driver_ref", "qualifying_key", "driver_key", "quali_pos")
         )
         self.driver_qualifying.load(links, load_type, clearing=entries)
@@ -189,8 +193,7 @@ class Production:
             results.where(is_filled("team_ref"))
             .groupBy("weekend_id", "team_ref", *ROUND)
             .agg(F.count("*").alias("cars"))
-            .transform(self.races.add_key)
-            .transform(self.teams.add_key)
+            .transform(with_keys, self.races, self.teams)
             .select("weekend_id", "race_key", "team_ref", "team_key", *ROUND, "cars")
         )
         self.race_team.load(links, load_type, clearing=results)
@@ -217,7 +220,7 @@ def _all_entries(documents: DataFrame) -> DataFrame:
 def production_tables_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the production tables from all qualifying data; returns the drivers."""
     production = Production(spark, new_work_folder(spark, "production"))
-    with cached(current_entries(RawTables(spark, data_dir).qualifying_docs, QUALIFYING_ENDPOINT)) as entries:
+    with temporary_table(current_entries(RawTables(spark, data_dir).qualifying_docs, QUALIFYING_ENDPOINT)) as entries:
         production.load(LoadType.FULL, entries)
     return production.drivers.read()
 
@@ -227,10 +230,10 @@ def production_tables_incremental(spark: SparkSession, data_dir: str) -> DataFra
     raw, production = RawTables(spark, data_dir), Production(spark, new_work_folder(spark, "production"))
     documents = raw.qualifying_docs.join(load_marks(raw.load_history), "series_id", "left")
     fetched_by_mark = F.coalesce(F.col("fetched_at").cast("date") <= F.col("mark"), F.lit(False))
-    with cached(_all_entries(documents.where(fetched_by_mark))) as entries:
+    with temporary_table(_all_entries(documents.where(fetched_by_mark))) as entries:
         production.load(LoadType.FULL, entries)
     teams_before = production.teams.read()
-    with cached(_all_entries(documents.where(~fetched_by_mark))) as entries:
+    with temporary_table(_all_entries(documents.where(~fetched_by_mark))) as entries:
         production.load(LoadType.INCREMENTAL, entries)
     teams = classify_changes(production.teams.read(), teams_before, TEAMS.natural_key, list(TEAMS.attributes))
     return teams.select("team_ref", "team_key", *TEAMS.attributes, "change_kind")
@@ -239,7 +242,7 @@ def production_tables_incremental(spark: SparkSession, data_dir: str) -> DataFra
 def link_race_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which teams took part in which race, with how many cars."""
     raw, production = RawTables(spark, data_dir), Production(spark, new_work_folder(spark, "production"))
-    with cached(race_entries(raw.session_results, raw.race_schedule, "driver_ref", "team_ref")) as results:
+    with temporary_table(race_entries(raw.session_results, raw.race_schedule, "driver_ref", "team_ref")) as results:
         production.load_team_links(results)
     return production.race_team.read().drop("race_key")
 
@@ -247,6 +250,6 @@ def link_race_team(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_driver_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which drivers entered which qualifying session, and where they ended it."""
     production = Production(spark, new_work_folder(spark, "production"))
-    with cached(current_entries(RawTables(spark, data_dir).qualifying_docs, QUALIFYING_ENDPOINT)) as entries:
+    with temporary_table(current_entries(RawTables(spark, data_dir).qualifying_docs, QUALIFYING_ENDPOINT)) as entries:
         production.load_driver_links(entries)
     return production.driver_qualifying.read()

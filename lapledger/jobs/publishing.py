@@ -9,9 +9,9 @@ from lapledger.domain import SEASON, LoadType
 from lapledger.plans.careers import career_figures
 from lapledger.plans.feeds import race_entries
 from lapledger.plans.standings import standings_by_race
-from lapledger.sinks.folders import new_work_folder
 from lapledger.sinks.versioned import KeyedTable
 from lapledger.sources.tables import RawTables
+from lapledger.workspace import new_work_folder
 
 # The two championships, and the column that identifies their entrants.
 CHAMPIONSHIPS = {"driver": "driver_ref", "constructor": "team_ref"}

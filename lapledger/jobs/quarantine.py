@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from lapledger.domain import ROUND
 from lapledger.operators.cleaning import stack
 from lapledger.plans.document_checks import endpoint_name, incomplete_entries
-from lapledger.sinks.folders import new_work_folder
 from lapledger.sinks.loads import write_table
 from lapledger.sources.documents import QUALIFYING_ENDPOINT, RESULTS_ENDPOINT, Endpoint, parse_documents
 from lapledger.sources.tables import RawTables
+from lapledger.workspace import new_work_folder
 
 PASSED = "passed"
 QUARANTINED = "quarantined"

@@ -11,11 +11,11 @@ from lapledger.operators.execution import side_by_side
 from lapledger.plans.feeds import race_entries
 from lapledger.plans.load_planning import choose_load_types, is_due
 from lapledger.plans.result_changes import STAGED_VALUES
-from lapledger.sinks.folders import new_work_folder
 from lapledger.sinks.history import LoadHistory
 from lapledger.sinks.journal import run_steps
 from lapledger.sinks.loads import write_table
 from lapledger.sources.tables import RawTables
+from lapledger.workspace import new_work_folder
 
 
 class ScheduledRun:

@@ -1,6 +1,7 @@
 SELECT series_id, weekend_id, driver_number AS car_number, texts[1] AS team_name, texts[2] AS forename,
     texts[3] AS surname, place AS finish_pos, grid_position AS start_pos,
-    list_transform([race_time_us], ${clock_text})[1] AS race_time, texts[4] AS driver_status_update, points AS race_points,
+    list_transform([race_time_us], ${clock_text})[1] AS race_time,
+    texts[4] AS driver_status_update, points AS race_points,
     CASE WHEN place IS NULL THEN 'R'
          WHEN isfinite(grid_position) THEN trunc(grid_position - place)::BIGINT::VARCHAR
     END AS pos_change,

@@ -5,8 +5,13 @@ WITH entries AS (
     FROM (${document_entries}) LEFT JOIN (${load_marks}) USING (series_id)
     WHERE endpoint = 'qualifying' AND team_ref <> ''
 ), teams AS (
-    SELECT team_ref, arg_max(team, n) AS merged, arg_max(team, n) FILTER (is_early) AS early FROM entries GROUP BY team_ref
+    SELECT team_ref, arg_max(team, n) AS merged, arg_max(team, n) FILTER (is_early) AS early
+    FROM entries
+    GROUP BY team_ref
 )
 SELECT team_ref, merged.name AS team_name, merged.nationality AS team_nationality,
-    CASE WHEN early IS NULL THEN 'inserted' WHEN early IS DISTINCT FROM merged THEN 'updated' ELSE 'kept' END AS change_kind
+    CASE WHEN early IS NULL THEN 'inserted'
+         WHEN early IS DISTINCT FROM merged THEN 'updated'
+         ELSE 'kept'
+    END AS change_kind
 FROM teams

@@ -5,7 +5,8 @@ WITH plans AS (
 ), extracted AS (
     SELECT series_id, weekend_id, driver_number
     FROM (${race_entries}) JOIN plans USING (series_id)
-    WHERE CASE load_type WHEN 'Full' THEN season_year IN (2022, 2023) ELSE season_year = year(mark) AND event_date > mark END
+    WHERE CASE load_type WHEN 'Full' THEN season_year IN (2022, 2023)
+                         ELSE season_year = year(mark) AND event_date > mark END
 ), staged AS (
     SELECT * FROM extracted
     UNION
@@ -16,5 +17,7 @@ WITH plans AS (
 SELECT series_id, load_type,
     (SELECT count(*) FROM extracted WHERE series_id = plans.series_id) AS extracted_rows,
     (SELECT count(*) FROM staged WHERE series_id = plans.series_id) AS staged_rows,
-    1 + (SELECT count(*) FROM load_history WHERE series_id = plans.series_id AND load_type = 'Incremental') AS history_lines
+    1 + (
+        SELECT count(*) FROM load_history WHERE series_id = plans.series_id AND load_type = 'Incremental'
+    ) AS history_lines
 FROM plans

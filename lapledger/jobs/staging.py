@@ -1,6 +1,6 @@
 """Loads the CSV files of the staging folders into the tables that they are named after."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 from lapledger.domain import LoadType
 from lapledger.functions.csv_fields import split_fields, split_records
 from lapledger.operators.cleaning import stack
-from lapledger.operators.execution import cached, side_by_side
+from lapledger.operators.execution import side_by_side
 from lapledger.operators.groups import latest_per_key, with_group_totals
-from lapledger.sinks.folders import new_work_folder
-from lapledger.sinks.scratch import materialize
 from lapledger.sinks.versioned import KeyedTable
 from lapledger.sources.staged_files import (
     BAD_RECORD_SCHEMA,
@@ -29,6 +27,7 @@ from lapledger.sources.staged_files import (
     read_records,
 )
 from lapledger.sources.tables import RawTables
+from lapledger.workspace import materialize, new_work_folder, temporary_table
 
 _TARGET = ["series_id", "table_name"]
 _LISTING = "file_id bigint, series_id bigint, folder string, table_name string, extract_date date"
@@ -42,6 +41,7 @@ class FileStaging:
         self._spark = spark
         self._folder = folder
         self._applied = KeyedTable(spark, f"{folder}/applied_files", ["file_id"], _LISTING)
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["file_id"], BAD_RECORD_SCHEMA)
 
     def loaded(self, table: StagedTable) -> KeyedTable:
         """All good records of each series' last full file, repeats included."""
@@ -52,17 +52,12 @@ class FileStaging:
         key = ["series_id", *table.key]
         return KeyedTable(self._spark, f"{self._folder}/current/{table.name}", key, table.record_schema)
 
-    def quarantine(self, table: StagedTable) -> KeyedTable:
-        """The rejected records of every file that has been read."""
-        return KeyedTable(self._spark, f"{self._folder}/quarantine/{table.name}", ["file_id"], BAD_RECORD_SCHEMA)
-
     def load_full(self, files: DataFrame) -> DataFrame:
         """Replace each series' rows by its newest full files, and count what the tables then hold."""
         files = files.where(_is_for(STAGED_TABLES) & _in_folder(LoadType.FULL))
         listing = files.select(self._applied.columns)
         chosen = materialize(_with_full_date(listing, listing).where(F.col("extract_date") == F.col("full_date")))
-        with cached(files.join(chosen, "file_id", "left_semi").hint("rebalance")) as texts:
-            side_by_side(self._spark, *(partial(self._replace_series, texts, table) for table in STAGED_TABLES))
+        self._read_into(self._replace_series, files.join(chosen, "file_id", "left_semi"), STAGED_TABLES, need_key=False)
         return self._counts(chosen)
 
     def load_incremental(self, files: DataFrame) -> None:
@@ -75,28 +70,32 @@ class FileStaging:
         chosen = materialize(_files_to_apply(listing, self._applied.read()))
         if chosen.isEmpty():
             return
-        with cached(files.join(chosen, "file_id", "left_semi").hint("rebalance")) as texts:
-            side_by_side(self._spark, *(partial(self._upsert_files, texts, table) for table in _UPSERTED_TABLES))
+        self._read_into(self._upsert_files, files.join(chosen, "file_id", "left_semi"), _UPSERTED_TABLES, need_key=True)
         self._applied.upsert(chosen)
 
-    def _replace_series(self, files: DataFrame, table: StagedTable) -> None:
-        with cached(read_records(files, table, need_key=False)) as records:
-            self.quarantine(table).upsert(bad_records(records))
-            self.loaded(table).upsert(good_records(records), clearing=files.where(_is_for([table])))
+    def _read_into(self, load: Callable, files: DataFrame, tables: Sequence[StagedTable], *, need_key: bool) -> None:
+        """Open the many small files once, quarantine bad records, and let ``load`` take each table's good ones."""
+        with temporary_table(files.hint("rebalance")) as texts:
+            records = {table: read_records(texts, table, need_key=need_key) for table in tables}
+            side_by_side(
+                self._spark,
+                lambda: self.quarantine.upsert(stack(*map(bad_records, records.values()))),
+                *(partial(load, table, texts.where(_is_for([table])), records[table]) for table in tables),
+            )
+
+    def _replace_series(self, table: StagedTable, files: DataFrame, records: DataFrame) -> None:
+        self.loaded(table).upsert(good_records(records), clearing=files)
 
-    def _upsert_files(self, files: DataFrame, table: StagedTable) -> None:
-        target, is_full = self.current(table), _in_folder(LoadType.FULL)
-        restarted = target.read().join(files.where(_is_for([table]) & is_full), "series_id", "left_semi")
-        with cached(read_records(files, table, need_key=True)) as records:
-            self.quarantine(table).upsert(bad_records(records))
-            good = good_records(records)
-            target.upsert(latest_per_key(good.where(is_full), target.key, RECORD_ORDER), clearing=restarted)
-            target.upsert_newer(latest_per_key(good.where(~is_full), target.key, RECORD_ORDER), RECORD_ORDER)
+    def _upsert_files(self, table: StagedTable, files: DataFrame, records: DataFrame) -> None:
+        target, good, is_full = self.current(table), good_records(records), _in_folder(LoadType.FULL)
+        restarted = target.read().join(files.where(is_full), "series_id", "left_semi")
+        target.upsert(latest_per_key(good.where(is_full), target.key, RECORD_ORDER), clearing=restarted)
+        target.upsert_newer(latest_per_key(good.where(~is_full), target.key, RECORD_ORDER), RECORD_ORDER)
 
     def _counts(self, chosen: DataFrame) -> DataFrame:
         loaded = (self.loaded(table).read().select("file_id", "season_text", "race_name") for table in STAGED_TABLES)
-        rejected = (self.quarantine(table).read().select("file_id", "rejected_for") for table in STAGED_TABLES)
-        records = stack(stack(*loaded).withColumn("is_loaded", F.lit(True)), *rejected)
+        rejected = self.quarantine.read().select("file_id", "rejected_for")
+        records = stack(stack(*loaded).withColumn("is_loaded", F.lit(True)), rejected)
         return (
             chosen.join(records, "file_id", "left")
             .groupBy(*_TARGET, "extract_date")

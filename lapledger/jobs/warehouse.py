@@ -18,11 +18,11 @@ from lapledger.plans.calendar import scheduled_races
 from lapledger.plans.feeds import race_entries
 from lapledger.plans.standings import standings_by_race
 from lapledger.plans.warehouse_grains import warehouse_grains
-from lapledger.sinks.dimensions import Dimension, DimensionTable, check_keys
-from lapledger.sinks.folders import new_work_folder
+from lapledger.sinks.dimensions import Dimension, DimensionTable, check_keys, with_keys
 from lapledger.sinks.loads import write_table
 from lapledger.sinks.versioned import KeyedTable
 from lapledger.sources.tables import RawTables
+from lapledger.workspace import new_work_folder
 
 _BY_RACE = ("season_year", "race_round", "weekend_id")
 _BY_CAR = (*_BY_RACE, "driver_number")
@@ -110,8 +110,7 @@ class Warehouse:
         side_by_side(self._spark, *loads)
         # The races come last: a weekend counts as loaded only when all its facts are there.
         self.races.load(self._with_keys(staged["season"]), load_type)
-        tables = {"dim_race": self.races} | self.facts
-        check_keys([self.circuits, self.drivers, self.teams], {name: table.read() for name, table in tables.items()})
+        check_keys(self.circuits, self.drivers, self.teams, self.races, *self.facts.values())
 
     def load_standings(self) -> None:
         """Replace the seasons that the staged standings bring, and check that no row was lost or added."""
@@ -149,7 +148,7 @@ class Warehouse:
         """Staged rows with surrogate keys in place of all that the dimensions hold."""
         for table in (self.circuits, self.drivers, self.teams):
             if set(table.dimension.natural_key) <= set(staged.columns):
-                staged = table.add_key(staged).drop(*table.dimension.natural_key, *table.dimension.attributes)
+                staged = with_keys(staged, table).drop(*table.dimension.natural_key, *table.dimension.attributes)
         return staged
 
 

@@ -17,8 +17,8 @@ from lapledger.functions.text import is_filled
 from lapledger.operators.cleaning import stack
 from lapledger.operators.groups import latest_per_key, with_group_totals
 from lapledger.plans.feeds import race_entries
-from lapledger.sinks.scratch import materialize
 from lapledger.sources.tables import RawTables
+from lapledger.workspace import materialize
 
 FIRST_RATING = 1500.0
 RATING_STEP = 32
@@ -32,7 +32,7 @@ _DRIVER = ["series_id", "driver_ref"]
 
 def rate_form(entries: DataFrame, leg_entries: int = LEG_ENTRIES) -> DataFrame:
     """Each placed driver's score in each race, and their rating before and after it."""
-    scored = materialize(_with_legs(_scores(entries), leg_entries), "leg")
+    scored = materialize(_with_legs(_scores(entries), leg_entries), partition_by=["leg"])
     legs = scored.agg(F.max("leg")).first()[0] or 1
     rated_legs, ratings = [], None
     for leg in range(1, legs + 1):

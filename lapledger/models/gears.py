@@ -9,9 +9,8 @@ from lapledger.functions.racing import MAX_RPM, MAX_SPEED, TOP_GEAR, valid_gear
 from lapledger.models.holdout import FIRST_HELD_OUT_SEASON, Scored, feature_vector, split_by_season
 from lapledger.plans.calendar import scheduled_races
 from lapledger.plans.feeds import distinct_samples
-from lapledger.sinks.folders import new_work_folder
-from lapledger.sinks.scratch import materialize
 from lapledger.sources.tables import RawTables
+from lapledger.workspace import materialize, new_work_folder
 
 # Readings are put into cells of 1% of the ratio by 10 km/h.
 _RATIO_STEPS = 100

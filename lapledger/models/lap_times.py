@@ -11,9 +11,8 @@ from lapledger.models.holdout import FIRST_HELD_OUT_SEASON, Scored, feature_vect
 from lapledger.plans.calendar import scheduled_races
 from lapledger.plans.feeds import distinct_laps, in_session, is_clean_lap, session_entries, with_weather
 from lapledger.plans.qualifying import SEGMENT_TIMES
-from lapledger.sinks.folders import new_work_folder
-from lapledger.sinks.scratch import materialize
 from lapledger.sources.tables import RawTables
+from lapledger.workspace import materialize, new_work_folder
 
 # A lap whose log slowdown is further than this from the median is a timing fault, not pace.
 _PLAUSIBLE_SPREAD = 0.25
@@ -28,7 +27,8 @@ def predict_lap_times(raw: RawTables, first_held_out: int = FIRST_HELD_OUT_SEASO
         usual, predicted = 0.0, held_out.withColumn("prediction", F.lit(0.0))
     else:
         plausible = training.where(F.abs(F.col("slowdown") - usual) <= _PLAUSIBLE_SPREAD)
-        predicted = LinearRegression(labelCol="slowdown", solver="normal", regParam=1e-5).fit(plausible).transform(held_out)
+        model = LinearRegression(labelCol="slowdown", solver="normal", regParam=1e-5).fit(plausible)
+        predicted = model.transform(held_out)
     slowdown = clamp("prediction", usual - _PLAUSIBLE_SPREAD, usual + _PLAUSIBLE_SPREAD)
     predictions = predicted.select(
         *ENTRY, "lap_number", "quali_us", "lap_time_us", (F.col("quali_us") * F.exp(slowdown)).alias("predicted_us")

@@ -8,24 +8,27 @@ from lapledger.functions.text import is_filled
 from lapledger.operators.graphs import connected_components, neighbour_counts
 from lapledger.operators.groups import with_group_totals
 from lapledger.plans.feeds import race_entries
-from lapledger.sinks.scratch import materialize
 from lapledger.sources.tables import RawTables
+from lapledger.workspace import materialize
 
 
 def find_networks(entries: DataFrame) -> DataFrame:
     """Each driver's direct team-mates, and the least driver and the size of their network."""
     seats = materialize(entries.where(is_filled("driver_ref")).select(*LINE_UP, "driver_ref").distinct())
     in_a_team = seats.where(is_filled("team_ref"))
-    drivers = materialize(
+    network = (F.min("driver_ref").alias("network_ref"), F.count("*").alias("network_size"))
+    networks = with_group_totals(connected_components(in_a_team, LINE_UP, "driver_ref"), ["component"], *network)
+    return (
         seats.select("driver_ref")
         .distinct()
         .join(neighbour_counts(in_a_team, LINE_UP, "driver_ref"), "driver_ref", "left")
-        .join(connected_components(in_a_team, LINE_UP, "driver_ref"), "driver_ref", "left")
-        .withColumn("component", F.coalesce("component", "driver_ref"))
-    )
-    network = (F.min("driver_ref").alias("network_ref"), F.count("*").alias("network_size"))
-    return with_group_totals(drivers, ["component"], *network).select(
-        "driver_ref", F.zeroifnull("neighbours").alias("teammates"), "network_ref", "network_size"
+        .join(networks, "driver_ref", "left")
+        .select(
+            "driver_ref",
+            F.zeroifnull("neighbours").alias("teammates"),
+            F.coalesce("network_ref", "driver_ref").alias("network_ref"),
+            F.coalesce("network_size", F.lit(1)).alias("network_size"),
+        )
     )
 
 

@@ -12,9 +12,8 @@ from lapledger.functions.text import is_filled
 from lapledger.models.holdout import FIRST_HELD_OUT_SEASON, Scored, feature_vector, split_by_season
 from lapledger.operators.groups import with_group_totals
 from lapledger.plans.feeds import race_entries
-from lapledger.sinks.folders import new_work_folder
-from lapledger.sinks.scratch import materialize
 from lapledger.sources.tables import RawTables
+from lapledger.workspace import materialize, new_work_folder
 
 # Form starts from one podium in five races, so that a short record says little.
 _PRIOR_PODIUMS = 1

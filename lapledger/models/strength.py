@@ -17,8 +17,8 @@ from lapledger.functions.text import is_filled
 from lapledger.operators.cleaning import stack
 from lapledger.operators.groups import with_group_totals, with_shared_rank
 from lapledger.plans.feeds import race_entries
-from lapledger.sinks.scratch import materialize
 from lapledger.sources.tables import RawTables
+from lapledger.workspace import Folder, materialize
 
 PRIOR_DUELS = 10
 TOLERANCE = 0.005
@@ -42,6 +42,12 @@ class _Duels:
     pairs: DataFrame
     pools: DataFrame | None
 
+    def records(self) -> DataFrame:
+        """The ``duels`` and ``wins`` of every driver who has any duel."""
+        parts = self.pairs if self.pools is None else stack(self.pairs, _pool_records(self.pools))
+        totals = (F.sum(name).cast("long").alias(name) for name in ("duels", "wins"))
+        return parts.groupBy("driver_ref").agg(*totals).where(F.col("duels") > 0)
+
     def expectations(self, levels: DataFrame) -> DataFrame:
         """Rows that add up to each driver's ``expected`` wins and their ``variance``."""
         opponents = levels.toDF("opponent", "opponent_level")
@@ -55,25 +61,27 @@ def rate_drivers(entries: DataFrame, small_line_up: int = SMALL_LINE_UP) -> Data
     placed = entries.select(*LINE_UP, "driver_ref", place("finish_position").alias("place")).where(
         F.col("place").isNotNull() & is_filled("driver_ref") & is_filled("team_ref")
     )
-    cars = materialize(with_group_totals(placed, LINE_UP, (F.count("*") > small_line_up).alias("in_crowd")))
-    pairs = materialize(_pair_records(cars.where(~F.col("in_crowd"))))
-    crowds = cars.where("in_crowd")
-    duels = _Duels(pairs, None if crowds.isEmpty() else materialize(_pools(crowds)))
-    records = pairs if duels.pools is None else stack(pairs, _pool_records(duels.pools))
-    totals = records.groupBy("driver_ref").agg(*(F.sum(name).cast("long").alias(name) for name in ("duels", "wins")))
-    solved = _solve(totals.where(F.col("duels") > 0), duels)
-    return solved.select("driver_ref", "duels", "wins", F.exp("level").alias("strength"))
+    sized = with_group_totals(placed, LINE_UP, (F.count("*") > small_line_up).alias("in_crowd"))
+    with Folder.temporary(entries.sparkSession) as scratch:
+        cars = materialize(sized, scratch)
+        crowds = cars.where("in_crowd")
+        duels = _Duels(
+            pairs=materialize(_pair_records(cars.where(~F.col("in_crowd"))), scratch),
+            pools=None if crowds.isEmpty() else materialize(_pools(crowds), scratch),
+        )
+        solved = _solve(duels, scratch)
+        return materialize(solved.select("driver_ref", "duels", "wins", F.exp("level").alias("strength")))
 
 
-def _solve(records: DataFrame, duels: _Duels) -> DataFrame:
+def _solve(duels: _Duels, scratch: Folder) -> DataFrame:
     """Step until no level can be further than the tolerance from the solution.
 
     Each driver's step is the surplus of wins over their variance. Its length is scaled for all alike
     by the two rules of Barzilai and Borwein (1988) in turn, which needs only sums over the last step.
     """
-    state = records.withColumns(dict.fromkeys(("level", "step", "surplus"), F.lit(0.0)))
+    state = duels.records().withColumns(dict.fromkeys(("level", "step", "surplus"), F.lit(0.0)))
     for number in range(MAX_PASSES):
-        state = materialize(_evaluate(state, duels))
+        state = materialize(_evaluate(state, duels), scratch)
         relief = F.col("earlier_surplus") - F.col("surplus")
         error, step_step, step_relief, relief_relief = state.agg(
             F.max(F.abs("surplus") / F.col("prior_variance")),
@@ -176,4 +184,5 @@ def _pooled(members: DataFrame) -> DataFrame:
 def driver_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strong each driver is, judged by results against team-mates."""
     raw = RawTables(spark, data_dir)
-    return rate_drivers(race_entries(raw.session_results, raw.race_schedule, "driver_ref", "team_ref", "finish_position"))
+    entries = race_entries(raw.session_results, raw.race_schedule, "driver_ref", "team_ref", "finish_position")
+    return rate_drivers(entries)

@@ -8,8 +8,8 @@ from lapledger.domain import ENTRY, RACE
 from lapledger.functions.racing import FULL_THROTTLE, MAX_RPM, MAX_SPEED, MAX_THROTTLE
 from lapledger.models.holdout import feature_vector
 from lapledger.plans.feeds import distinct_samples, in_session
-from lapledger.sinks.scratch import materialize
 from lapledger.sources.tables import RawTables
+from lapledger.workspace import materialize
 
 STYLES = 4
 MIN_SAMPLES = 50

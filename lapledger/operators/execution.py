@@ -1,7 +1,7 @@
 """Helpers for jobs that run more than one Spark action."""
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
@@ -9,27 +9,27 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# About 32 MB as a broadcast hash table of 64-bit ids.
+# About 50 MB as a broadcast hash table of 64-bit ids.
 MAX_BROADCAST_IDS = 1_000_000
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame for several actions, then release it. Parts lost with an executor are recomputed."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
+def meanwhile(spark: SparkSession, *actions: Callable[[], Any]) -> Iterator[list[Future]]:
+    """Run independent actions during a block, so that one's small stages leave no executors idle.
 
-
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent actions together, so that one's small stages leave no executors idle.
-
-    Waits for all of them, then returns their results in order or raises the first failure.
+    The block ends only when all of them have, and then raises the first failure.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+        yield futures
+    for future in futures:
+        future.result()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions together, and return their results in order."""
+    with meanwhile(spark, *actions) as futures:
+        return [future.result() for future in futures]
 
 
 def id_prefilter(ids: DataFrame, limit: int = MAX_BROADCAST_IDS) -> Callable[[DataFrame], DataFrame]:

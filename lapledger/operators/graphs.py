@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.groups import with_group_totals
-from lapledger.sinks.scratch import materialize
+from lapledger.workspace import Folder, materialize
 
 
 def connected_components(memberships: DataFrame, group: Sequence[str], member: str) -> DataFrame:
@@ -20,19 +20,20 @@ def connected_components(memberships: DataFrame, group: Sequence[str], member: s
     passes grow with the logarithm of a component's size, however long its chains are. See Bögeholz,
     Brand and Todor, "In-database connected component analysis" (2020).
     """
-    starred = with_group_totals(memberships, group, F.min(member).alias("hub"))
-    edges = _distinct_edges(starred, member, "hub")
-    merges = []
-    while not edges.isEmpty():
-        merges.append(_merge_targets(edges, seed=len(merges)))
-        for end in ("low", "high"):
-            edges = edges.join(merges[-1].toDF(end, f"merged_{end}"), end)
-        edges = _distinct_edges(edges, "merged_low", "merged_high")
-
-    labels = None
-    for merge in reversed([memberships.select(F.col(member).alias("node"), F.col(member).alias("into")).distinct(), *merges]):
-        labels = merge if labels is None else _followed_by(merge, labels)
-    return labels.toDF(member, "component")
+    stars = with_group_totals(memberships, group, F.min(member).alias("hub"))
+    merges = [memberships.select(member, member).toDF("node", "into").distinct()]
+    with Folder.temporary(memberships.sparkSession) as passes:
+        edges = materialize(_distinct_edges(stars, member, "hub"), passes)
+        while not edges.isEmpty():
+            merges.append(_merge_targets(edges, seed=len(merges)))
+            for end in ("low", "high"):
+                edges = edges.join(merges[-1].toDF(end, f"merged_{end}"), end)
+            edges = materialize(_distinct_edges(edges, "merged_low", "merged_high"), passes)
+        # Traced from the last pass back, each join is only as large as the graph was in that pass.
+        labels = merges.pop()
+        while merges:
+            labels = _followed_by(merges.pop(), labels)
+        return materialize(labels.toDF(member, "component"))
 
 
 def neighbour_counts(memberships: DataFrame, group: Sequence[str], member: str, small_group: int = 32) -> DataFrame:
@@ -43,7 +44,8 @@ def neighbour_counts(memberships: DataFrame, group: Sequence[str], member: str,
     """
     sized = with_group_totals(memberships, group, F.count("*").alias("size"))
     sized = sized.select(F.struct(*group).alias("group"), F.col(member).alias("member"), "size")
-    small, large = (sized.where(test).drop("size") for test in (F.col("size") <= small_group, F.col("size") > small_group))
+    is_small = F.col("size") <= small_group
+    small, large = sized.where(is_small).drop("size"), sized.where(~is_small).drop("size")
 
     class_of = large.groupBy("member").agg(F.array_sort(F.collect_list("group")).alias("class"))
     classes = class_of.groupBy("class").count().withColumn("group", F.explode("class"))
@@ -71,7 +73,7 @@ def neighbour_counts(memberships: DataFrame, group: Sequence[str], member: str,
 
 def _distinct_edges(links: DataFrame, one: str, other: str) -> DataFrame:
     edges = links.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
-    return materialize(edges.where(F.col("low") != F.col("high")).distinct())
+    return edges.where(F.col("low") != F.col("high")).distinct()
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

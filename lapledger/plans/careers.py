@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapledger.domain import SEASON
+from lapledger.domain import CAR, SEASON
 from lapledger.functions.numbers import finite, positive
 from lapledger.functions.racing import PODIUM_PLACES, UNCLASSIFIED, place, total_points
-from lapledger.functions.text import blank_to_zero, is_blank, is_filled
-from lapledger.plans.feeds import race_entries
+from lapledger.functions.text import blank_to_null, is_blank, is_filled, labels_where
+from lapledger.operators.cleaning import zero_blanks
+from lapledger.plans.feeds import latest_results, race_entries
 from lapledger.sources.tables import RawTables
 
 # Business names of the fields on an entry card.
@@ -24,13 +25,37 @@ CARD_FIELDS = {
 
 def pivot_cards(cards: DataFrame) -> DataFrame:
     """One row per car and season, each column from the last fetch of its field, even if that is null."""
-    columns = []
-    for name, field in CARD_FIELDS.items():
-        fetched_at = F.when(F.col("field_name") == field, F.col("fetched_at"))
-        columns.append(blank_to_zero(F.max_by("field_value", fetched_at)).alias(name))
+    columns = (
+        F.max_by("field_value", F.when(F.col("field_name") == field, F.col("fetched_at"))).alias(name)
+        for name, field in CARD_FIELDS.items()
+    )
     return cards.groupBy(*SEASON, "driver_number").agg(*columns)
 
 
+def identify_cars(results: DataFrame, laps: DataFrame, cards: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Who drove each car of each session, and for whom.
+
+    The car's latest result decides. What it leaves null or blank comes from the season's entry card for
+    that number, and ``from_card`` names those columns.
+    """
+    identity = ("driver_ref", "driver_name", "team_ref")
+    entered = pivot_cards(cards).select(*SEASON, "driver_number", F.struct(*identity).alias("card"))
+    stated = {name: blank_to_null(name) for name in identity}
+    carded = {name: blank_to_null(f"card.{name}") for name in identity}
+    from_card = labels_where({name: stated[name].isNull() & carded[name].isNotNull() for name in identity})
+    return (
+        latest_results(results.withColumnRenamed("full_name", "driver_name"), *identity)
+        .join(laps.select(CAR).distinct(), CAR, "full")
+        .join(schedule, "weekend_id", "left")
+        .join(entered, [*SEASON, "driver_number"], "left")
+        .select(
+            *CAR,
+            *(F.coalesce(stated[name], carded[name]).alias(name) for name in identity),
+            from_card.alias("from_card"),
+        )
+    )
+
+
 def team_spells(entries: DataFrame) -> DataFrame:
     """Each driver's unbroken stays with one team in a series. Only a change of team ends a spell."""
     career = Window.partitionBy("series_id", "driver_ref")
@@ -98,7 +123,13 @@ def career_figures(entries: DataFrame) -> DataFrame:
 
 def driver_card_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field-and-value entry cards as one row per car and season."""
-    return pivot_cards(RawTables(spark, data_dir).driver_cards)
+    return zero_blanks(pivot_cards(RawTables(spark, data_dir).driver_cards), except_in=["driver_number"])
+
+
+def session_entry_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cars of every session with their driver and team, gaps filled from the entry cards."""
+    raw = RawTables(spark, data_dir)
+    return identify_cars(raw.session_results, raw.laps, raw.driver_cards, raw.race_schedule)
 
 
 def driver_team_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,5 +4,7 @@ SELECT weekend_id, session_code, driver_number, lap_number, lap_time_us,
 FROM (
     SELECT * FROM laps
     WHERE lap_time_us > 0
-    QUALIFY row_number() OVER (PARTITION BY weekend_id, session_code, driver_number ORDER BY lap_time_us, lap_number) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY weekend_id, session_code, driver_number ORDER BY lap_time_us, lap_number
+    ) = 1
 )

@@ -5,9 +5,10 @@ WITH marked AS (
     FROM (SELECT DISTINCT * FROM car_samples)
     WINDOW car AS (PARTITION BY weekend_id, session_code, driver_number ORDER BY session_time_us)
 ), numbered AS (
-    SELECT *, sum(starts::INT) OVER (PARTITION BY weekend_id, session_code, driver_number ORDER BY session_time_us) AS run
+    SELECT *, sum(starts::INT) OVER car AS run
     FROM marked
     WHERE throttle BETWEEN 99 AND 100
+    WINDOW car AS (PARTITION BY weekend_id, session_code, driver_number ORDER BY session_time_us)
 )
 SELECT weekend_id, session_code, driver_number,
     min(session_time_us) AS start_us, max(session_time_us) AS end_us, count(*) AS samples,

@@ -7,6 +7,7 @@ WITH counts AS (
     FROM (${judged_documents}) LEFT JOIN counts USING (endpoint, doc_id)
     WHERE reason IS NULL
 )
-SELECT *, entries >= page_limit AS at_cap, CASE WHEN announced > entries THEN announced - entries ELSE 0 END AS missing_entries
+SELECT *, entries >= page_limit AS at_cap,
+    CASE WHEN announced > entries THEN announced - entries ELSE 0 END AS missing_entries
 FROM pages
 WHERE entries >= page_limit OR announced > entries

@@ -1,7 +1,8 @@
 WITH steps AS (
     SELECT weekend_id, session_code, driver_number, session_time_us AS from_us,
-        lead(session_time_us) OVER (PARTITION BY weekend_id, session_code, driver_number ORDER BY session_time_us) AS to_us
+        lead(session_time_us) OVER car AS to_us
     FROM car_samples
+    WINDOW car AS (PARTITION BY weekend_id, session_code, driver_number ORDER BY session_time_us)
 )
 SELECT weekend_id, session_code, driver_number, from_us, to_us, to_us - from_us AS gap_us,
     count(*) AS laps_touched, min(lap_number) AS first_lap

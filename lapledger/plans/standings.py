@@ -9,12 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapledger.domain import SEASON
+from lapledger.domain import ENTRY, RACE, SEASON
 from lapledger.functions.numbers import exact_amount
 from lapledger.functions.racing import place, published_points, total_points
 from lapledger.functions.text import is_filled
 from lapledger.operators.groups import with_shared_rank
-from lapledger.plans.feeds import race_entries
+from lapledger.plans.calendar import scheduled_races
+from lapledger.plans.feeds import in_session, race_entries
 from lapledger.sources.tables import RawTables
 
 
@@ -67,6 +68,34 @@ def standings_by_race(entries: DataFrame, entrant: str) -> DataFrame:
     return _with_standing(totals, [*SEASON, "race_date"], "cumulative_points")
 
 
+def effect_of_revisions(results: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Drivers whose points or standing differ from what the first fetch of every result would have given."""
+    outcome = F.struct("driver_ref", "points")
+    cars = (
+        results.where(in_session(RACE))
+        .groupBy(ENTRY)
+        .agg(F.min_by(outcome, "fetched_at").alias("provisional"), F.max_by(outcome, "fetched_at").alias("final"))
+        .join(scheduled_races(schedule), "weekend_id")
+    )
+    provisional, final = (
+        points_table(cars.select(*SEASON, f"{version}.*"), "driver_ref").select(
+            *SEASON, "driver_ref", F.struct("points", "standing").alias(version)
+        )
+        for version in ("provisional", "final")
+    )
+    return (
+        provisional.join(final, [*SEASON, "driver_ref"], "full")
+        .where(~F.col("provisional").eqNullSafe(F.col("final")))
+        .select(
+            *SEASON,
+            "driver_ref",
+            F.col("provisional.points").alias("provisional_points"),
+            F.col("provisional.standing").alias("provisional_standing"),
+            "final.*",
+        )
+    )
+
+
 def _with_standing(totals: DataFrame, table: Sequence[str], points: str) -> DataFrame:
     return with_shared_rank(totals, table, points, "standing", highest_first=True)
 
@@ -83,3 +112,9 @@ def constructor_championship(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     entries = race_entries(raw.session_results, raw.race_schedule, "team_ref", "finish_position", "points")
     return championship(entries, "team_ref")
+
+
+def revision_standings_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What penalties and corrections have done to the drivers' championship."""
+    raw = RawTables(spark, data_dir)
+    return effect_of_revisions(raw.session_results, raw.race_schedule)

@@ -1,4 +1,4 @@
-"""Race strategy: pit stops, tyre stints, and pace in the wet and in the dry."""
+"""Race strategy: pit stops, safety cars, tyre stints, and pace in the wet and in the dry."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ from lapledger.operators.groups import median_summary, with_shared_rank
 from lapledger.plans.feeds import distinct_laps, in_session, is_clean_lap, race_entries, with_weather
 from lapledger.sources.tables import RawTables
 
+# A lap's track status lists one digit for each state that the track was in during it.
+SAFETY_CAR = "4"
+
 
 def pit_visits(laps: DataFrame) -> DataFrame:
     """Each race lap that enters the pit lane, with the exit and tyres of the lap numbered one higher.
@@ -44,8 +47,8 @@ def completed_stops(laps: DataFrame) -> DataFrame:
 def number_pit_visits(laps: DataFrame) -> DataFrame:
     """All pit visits, counted from 1 per car."""
     stop_no = F.row_number().over(Window.partitionBy(ENTRY).orderBy("lap_number"))
-    times = ("time_in", "time_out", "pit_duration")
-    return pit_visits(laps).select(*ENTRY, "lap_number", stop_no.alias("stop_no"), *times, "old_compound", "new_compound")
+    details = ("time_in", "time_out", "pit_duration", "old_compound", "new_compound")
+    return pit_visits(laps).select(*ENTRY, "lap_number", stop_no.alias("stop_no"), *details)
 
 
 def rank_pit_crews(laps: DataFrame, results: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -101,6 +104,32 @@ def pace_by_weather(laps: DataFrame, weather: DataFrame, results: DataFrame, sch
     )
 
 
+def find_safety_cars(laps: DataFrame) -> DataFrame:
+    """Runs of race laps that most cars drove behind the safety car, with the pit entries made on them."""
+    per_lap = (
+        distinct_laps(laps.where(in_session(RACE)), "track_status", "pit_in_us")
+        .groupBy("weekend_id", "lap_number")
+        .agg(
+            F.count("*").alias("cars"),
+            F.count_if(F.col("track_status").contains(SAFETY_CAR)).alias("held_up"),
+            F.count("pit_in_us").alias("pit_entries"),
+        )
+        .where(2 * F.col("held_up") > F.col("cars"))
+    )
+    period = F.col("lap_number") - F.row_number().over(Window.partitionBy("weekend_id").orderBy("lap_number"))
+    return (
+        per_lap.withColumn("period", period)
+        .groupBy("weekend_id", "period")
+        .agg(
+            F.min("lap_number").alias("first_lap"),
+            F.max("lap_number").alias("last_lap"),
+            F.max("cars").alias("cars"),
+            F.sum("pit_entries").alias("pit_entries"),
+        )
+        .drop("period")
+    )
+
+
 def pit_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pit stop of every race, with the tyres before and after."""
     return number_pit_visits(RawTables(spark, data_dir).laps)
@@ -112,6 +141,11 @@ def team_pit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_pit_crews(raw.laps, raw.session_results, raw.race_schedule)
 
 
+def safety_car_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each race was neutralised, and how many cars took the cheap stop."""
+    return find_safety_cars(RawTables(spark, data_dir).laps)
+
+
 def tyre_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every race stint, with the time that its tyres lost per lap."""
     return summarise_stints(RawTables(spark, data_dir).laps)

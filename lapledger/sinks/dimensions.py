@@ -46,10 +46,9 @@ class DimensionTable:
         """One row per entity."""
         return self._table.read().drop(*(f"{name}_seen" for name in self.dimension.attributes))
 
-    def add_key(self, rows: DataFrame) -> DataFrame:
-        """Give rows the surrogate key of the entity that they name; null if they name none."""
-        keys = self._table.read().select(*self._table.key, self.dimension.surrogate_key)
-        return rows.join(keys, self._table.key, "left")
+    def keys(self) -> DataFrame:
+        """The natural and the surrogate key of every entity."""
+        return self._table.read().select(*self._table.key, self.dimension.surrogate_key)
 
     def merge(self, *mentions: DataFrame) -> None:
         """Add the entities that are new and update the others. Only rows that change are written.
@@ -57,15 +56,15 @@ class DimensionTable:
         A frame of mentions that lacks an attribute's column says nothing about that attribute.
         """
         key = self.dimension.surrogate_key
-        entities = self._fold(stack(*map(self._as_entities, mentions)))
+        entities = stack(*map(self._as_entities, mentions))
         if not self.exists():
-            self._table.replace(entities.withColumn(key, fresh_key(self._table.key)))
+            self._table.replace(self._fold(entities).withColumn(key, fresh_key(self._table.key)))
             return
-        highest = self._table.read().agg(F.zeroifnull(F.max(key))).first()[0]
+        highest = self.keys().agg(F.zeroifnull(F.max(key))).first()[0]
         known = self._table.rows_for(entities)
         merged = self._fold(stack(entities, known))
         keyed = merged.withColumn(key, F.coalesce(key, fresh_key(self._table.key, above=highest)))
-        self._table.upsert_if_any(keyed.subtract(known))
+        self._table.upsert(keyed.exceptAll(known.select(keyed.columns)))
 
     def _as_entities(self, mentions: DataFrame) -> DataFrame:
         """Each mention that names an entity, in the shape of a stored row."""
@@ -90,13 +89,22 @@ class DimensionTable:
         )
 
 
-def check_keys(dimensions: Sequence[DimensionTable], tables: Mapping[str, DataFrame]) -> None:
-    """Raise unless each dimension's keys are unique and resolve from every named table that uses them."""
-    violations = {}
+def with_keys(rows: DataFrame, *dimensions: DimensionTable) -> DataFrame:
+    """Give rows the surrogate keys of the entities that they name; null where they name none."""
     for table in dimensions:
-        name, key, entities = table.dimension.name, table.dimension.surrogate_key, table.read()
-        violations[f"repeated {key} in {name}"] = repeated_keys(entities, [key])
-        users = [rows.select(key) for user, rows in tables.items() if user != name and key in rows.columns]
-        if users:
-            violations[f"{key} missing from {name}"] = dangling_keys(stack(*users), entities, key)
+        rows = rows.join(table.keys(), list(table.dimension.natural_key), "left")
+    return rows
+
+
+def check_keys(*tables: DimensionTable | KeyedTable) -> None:
+    """Raise unless the keys of each dimension among the tables are unique and resolve from all the others."""
+    contents = {table: table.read() for table in tables}
+    violations = {}
+    for table, entities in contents.items():
+        if isinstance(table, DimensionTable):
+            name, key = table.dimension.name, table.dimension.surrogate_key
+            violations[f"repeated {key} in {name}"] = repeated_keys(entities, [key])
+            users = [rows.select(key) for user, rows in contents.items() if user is not table and key in rows.columns]
+            if users:
+                violations[f"{key} missing from {name}"] = dangling_keys(stack(*users), entities, key)
     require_none(violations)

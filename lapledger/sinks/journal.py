@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import SparkSession
 
-from lapledger.sinks.folders import Folder
+from lapledger.workspace import Folder
 
 _FINISHED = "finished"
 

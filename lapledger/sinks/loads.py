@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lapledger.domain import QUERY_EXTRACT_DATE, LoadType
-from lapledger.sinks.folders import new_work_folder
+from lapledger.workspace import new_work_folder
 
 # RFC 4180 with nothing trimmed. Null is written as nothing and empty text as "".
 _CSV_DIALECT = {

@@ -7,7 +7,6 @@ and an upsert writes just the rows that it brings. A table has one writer at a t
 """
 
 from collections.abc import Collection, Sequence
-from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -17,27 +16,26 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from lapledger.domain import LoadType
 from lapledger.operators.changes import newer_than_stored
-from lapledger.operators.execution import cached
-from lapledger.sinks.folders import Folder
+from lapledger.workspace import Folder, temporary_table
 
-_SNAPSHOT = "snapshot"
-_CHANGE = "change"
 _UNLABELLED = "write"
 
 
 class _Version(NamedTuple):
+    """One write. It supersedes all writes from number ``since`` on; since 0, it is the whole table."""
+
     number: int
-    kind: str
+    since: int
     label: str
 
     @classmethod
     def from_path(cls, path: str) -> "_Version":
-        number, kind, label = path.partition("/")[0].split("-", 2)
-        return cls(int(number), kind, label)
+        number, since, label = path.partition("/")[0].split("-", 2)
+        return cls(int(number), int(since), label)
 
     @property
     def name(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.label}"
+        return f"{self.number:010d}-{self.since}-{self.label}"
 
 
 class _VersionFolders:
@@ -81,13 +79,15 @@ class _VersionFolders:
 
     def _scan(self, versions: Sequence[_Version], *extra: StructField) -> DataFrame:
         schema = StructType([*self._known_schema().fields, *extra])
+        if not versions:
+            return self._spark.createDataFrame([], schema).limit(0)
         return self._spark.read.schema(schema).parquet(*map(self._path, versions))
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+    def _write(self, rows: DataFrame, label: str, since: int | None = None) -> None:
         attempts = [_Version.from_path(path).number for path in self._folder.find("[0-9]*")]
-        version = _Version(max(attempts, default=0) + 1, kind, label)
+        number = max(attempts, default=0) + 1
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._path(version))
+        writer.parquet(self._path(_Version(number, number if since is None else since, label)))
         self._schema = self._schema or rows.drop("_removed").schema
 
 
@@ -101,41 +101,34 @@ class AppendTable(_VersionFolders):
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless a write with this label has completed before."""
         if label not in self.labels():
-            self._write(rows, _CHANGE, label)
+            self._write(rows, label)
 
 
 class KeyedTable(_VersionFolders):
     """A table in which the rows written last for a key replace all earlier rows of that key.
 
     The key need not be unique: keyed by season, an upsert replaces the seasons that it brings.
-    Key columns must not be null. After ``max_changes`` upserts the table is written anew as a whole,
-    which keeps reading cheap.
+    Key columns must not be null. A read opens at most ``max_folders`` folders.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None, max_changes: int = 16
+        self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None, max_folders: int = 16
     ) -> None:
         super().__init__(spark, path, schema)
         self.key = list(key)
-        self._max_changes = max_changes
+        self._max_folders = max_folders
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those from before the first write labelled ``before``."""
-        live = self._live(before)
-        snapshot, changes = self._scan(live[:1]), live[1:]
-        if not changes:
-            return snapshot
-        changed = self._newest_changes(changes)
-        untouched = snapshot.join(self._scan(changes), self.key, "left_anti")
-        return untouched.unionByName(changed.where(~F.col("_removed")).drop("_removed")).select(snapshot.columns)
+        return self._resolve(self._live(before))
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``wanted``."""
-        return self.read().join(wanted.select(self.key).distinct(), self.key, "left_semi")
+        return self._resolve(self._live(), wanted.select(self.key).distinct())
 
     def replace(self, rows: DataFrame, label: str = _UNLABELLED) -> None:
         """Make these rows the whole table, once they are all written."""
-        self._write(rows, _SNAPSHOT, label)
+        self._write(rows, label, since=0)
 
     def upsert(self, rows: DataFrame, label: str = _UNLABELLED, clearing: DataFrame | None = None) -> None:
         """Replace or add the keys of ``rows``. Keys that occur only in ``clearing`` lose their rows."""
@@ -143,13 +136,13 @@ class KeyedTable(_VersionFolders):
         if not live:
             self.replace(rows, label)
             return
-        if len(live) > self._max_changes:
-            self.replace(self.read())
+        if len(live) >= self._max_folders:
+            self._combine_newest(live)
         change = rows.withColumn("_removed", F.lit(False))
         if clearing is not None:
             removals = clearing.select(*self.key, F.lit(True).alias("_removed")).distinct()
             change = change.unionByName(removals, allowMissingColumns=True)
-        self._write(change, _CHANGE, label)
+        self._write(change, label)
 
     def adopt(self, rows: DataFrame) -> None:
         """Start the table as a working copy of these rows, unless it has been started before."""
@@ -165,7 +158,7 @@ class KeyedTable(_VersionFolders):
 
     def upsert_if_any(self, rows: DataFrame, label: str = _UNLABELLED) -> bool:
         """Upsert unless there are no rows, and tell whether anything was written."""
-        with cached(rows) as changes:
+        with temporary_table(rows) as changes:
             if changes.isEmpty():
                 return False
             self.upsert(changes, label)
@@ -173,22 +166,43 @@ class KeyedTable(_VersionFolders):
 
     def upsert_newer(self, rows: DataFrame, order: Sequence[str], label: str = _UNLABELLED) -> None:
         """Upsert the rows that come after the stored ones by ``order``; late rows change nothing."""
-        if self.exists():
-            self.upsert_if_any(newer_than_stored(rows, self.rows_for(rows), self.key, order), label)
-        else:
+        if not self.exists():
             self.replace(rows, label)
+            return
+        with temporary_table(rows) as incoming:
+            self.upsert_if_any(newer_than_stored(incoming, self.rows_for(incoming), self.key, order), label)
 
     def _live(self, before: str | None = None) -> list[_Version]:
-        """The last snapshot and the changes after it."""
-        versions = list(takewhile(lambda version: version.label != before, self._versions()))
-        snapshots = [index for index, version in enumerate(versions) if version.kind == _SNAPSHOT]
-        return versions[max(snapshots, default=0) :]
+        """The writes that no later one supersedes: a whole table, then the changes to it."""
+        live: list[_Version] = []
+        for version in takewhile(lambda version: version.label != before, self._versions()):
+            live = [*(earlier for earlier in live if earlier.number < version.since), version]
+        return live
+
+    def _resolve(self, live: Sequence[_Version], keys: DataFrame | None = None) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(keys, self.key, "left_semi")
+
+        rows, changes = wanted(self._scan(live[:1])), live[1:]
+        if changes:
+            changed = wanted(self._newest_changes(changes)).where(~F.col("_removed")).drop("_removed")
+            changed_keys = self._scan(changes).select(self.key).distinct()
+            rows = rows.join(changed_keys, self.key, "left_anti").unionByName(changed)
+        return rows.selectExpr(*self.columns)
 
     def _newest_changes(self, changes: Sequence[_Version]) -> DataFrame:
-        removed = StructField("_removed", BooleanType())
+        rows = self._scan(changes, StructField("_removed", BooleanType()))
         if len(changes) == 1:
-            return self._scan(changes, removed)
-        parts = (self._scan([change], removed).withColumn("_number", F.lit(change.number)) for change in changes)
-        rows = reduce(DataFrame.unionByName, parts)
-        newest = rows.groupBy(self.key).agg(F.max("_number").alias("_number"))
-        return rows.join(newest, [*self.key, "_number"], "left_semi").drop("_number")
+            return rows
+        # Folder names start with the padded number, so the newest sorts last.
+        rows = rows.withColumn("_folder", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)))
+        newest = rows.groupBy(self.key).agg(F.max("_folder").alias("_folder"))
+        return rows.join(newest, newest.columns, "left_semi").drop("_folder")
+
+    def _combine_newest(self, live: Sequence[_Version]) -> None:
+        """Write the newest folders anew as one. An older one is included once the later ones outweigh it."""
+        sizes = [self._folder.size(version.name) for version in live]
+        outweighed = (index for index, size in enumerate(sizes[:-1]) if size <= sum(sizes[index + 1 :]))
+        combined = live[next(outweighed, len(live) - 2) :]
+        since = combined[0].since
+        self._write(self._newest_changes(combined) if since else self._resolve(combined), _UNLABELLED, since)

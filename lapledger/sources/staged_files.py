@@ -20,7 +20,7 @@ from lapledger.functions.columns import evaluated_once
 from lapledger.functions.csv_fields import split_fields, split_records, typed_value, unquote
 from lapledger.functions.text import empty_to_null
 from lapledger.functions.times import DAY_PATTERN, calendar_day
-from lapledger.sinks.folders import Folder
+from lapledger.workspace import Folder
 
 # Of two records with one key, the one that comes last in this order counts.
 RECORD_ORDER = ["extract_date", "written_at", "file_id", "record_no"]
@@ -147,7 +147,7 @@ def landed_files(spark: SparkSession, landing_dir: str, *, as_stream: bool = Fal
     )
     extract_date = calendar_day(F.regexp_extract("file_name", _DATED_NAME, 2))
     table_name = F.when(extract_date.isNotNull(), F.regexp_extract("file_name", _DATED_NAME, 1))
-    return files.where(F.col("file_id").isNotNull()).withColumns({"table_name": table_name, "extract_date": extract_date})
+    return files.dropna(subset="file_id").withColumns({"table_name": table_name, "extract_date": extract_date})
 
 
 def read_records(files: DataFrame, table: StagedTable, *, need_key: bool) -> DataFrame:

@@ -27,6 +27,11 @@ class RawTables:
         reader = self.spark.readStream.schema(RAW_SCHEMAS[name]).option("recursiveFileLookup", "true")
         return reader.parquet(self.path(name))
 
+    def create_views(self) -> None:
+        """Offer every raw table to Spark SQL under its name."""
+        for name in RAW_SCHEMAS:
+            self.read(name).createOrReplaceTempView(name)
+
     @cached_property
     def race_schedule(self) -> DataFrame:
         """One row per weekend. Round 0 is testing."""

@@ -33,7 +33,8 @@ class WeekendArchive:
         touched = batch if weekends is None else weekends
         self._index.append(touched.select("weekend_id", F.lit(label).alias("label")).distinct(), label)
         earlier = self._earlier_rows(label)
-        self._rows.append(batch.select(self.columns).dropDuplicates(self._key).join(earlier, self._key, "left_anti"), label)
+        unseen = batch.select(self.columns).dropDuplicates(self._key).join(earlier, self._key, "left_anti")
+        self._rows.append(unseen, label)
         new = self._rows.written_under({label})
         return new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
 

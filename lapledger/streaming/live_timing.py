@@ -24,7 +24,8 @@ class LeaderboardStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, inbox_dir: str) -> None:
         super().__init__(spark, folder, inbox_dir)
-        board = f"{_CAR}, lap_count bigint, last_lap int, last_lap_us bigint, best_lap_us bigint, gap_us bigint, standing int"
+        board = f"""{_CAR}, lap_count bigint, last_lap int, last_lap_us bigint,
+            best_lap_us bigint, gap_us bigint, standing int"""
         self.laps = WeekendArchive(spark, f"{folder}/seen_laps", LAP, f"{_CAR}, lap_number int, lap_time_us bigint")
         self.board = KeyedTable(spark, f"{folder}/leaderboard", SESSION, board)
 

@@ -1,5 +1,6 @@
 WITH cars AS (
-    SELECT weekend_id, session_code, driver_number, count(DISTINCT lap_number) AS lap_count, max(lap_number) AS last_lap,
+    SELECT weekend_id, session_code, driver_number,
+        count(DISTINCT lap_number) AS lap_count, max(lap_number) AS last_lap,
         last(lap_time_us ORDER BY lap_number) AS last_lap_us, min(lap_time_us) FILTER (lap_time_us > 0) AS best_lap_us
     FROM laps
     GROUP BY weekend_id, session_code, driver_number

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapledger.domain import ROUND
 from lapledger.functions.numbers import plain_decimal, whole_number
 from lapledger.functions.racing import NO_FASTEST_LAP, cascaded_segment_times
-from lapledger.operators.execution import cached
+from lapledger.operators.execution import meanwhile
 from lapledger.operators.groups import latest_per_key
 from lapledger.plans.qualifying import SEGMENTS
 from lapledger.sinks.versioned import AppendTable, KeyedTable
@@ -31,6 +31,7 @@ from lapledger.sources.staged_files import (
 from lapledger.sources.tables import RawTables
 from lapledger.streaming.job import StreamJob
 from lapledger.streaming.replay import replay_files, replay_folders, replay_tables
+from lapledger.workspace import temporary_table
 
 _DOCUMENT_ENTRY = "series_id bigint, season_year int, race_round int, entry_no int, fetched_at timestamp_ntz"
 
@@ -48,8 +49,10 @@ class ResultDocumentStream(StreamJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        with cached(parse_documents(batch, RESULTS_ENDPOINT)) as parsed:
-            self.quarantine.append(bad_documents(parsed), label)
+        with (
+            temporary_table(parse_documents(batch, RESULTS_ENDPOINT)) as parsed,
+            meanwhile(self.spark, lambda: self.quarantine.append(bad_documents(parsed), label)),
+        ):
             # A race without entries leaves a placeholder row, which keeps older documents from coming back.
             entries = flatten_entries(current_documents(parsed), RESULTS_ENDPOINT, keep_empty_races=True)
             rows = entries.withColumns(
@@ -83,8 +86,10 @@ class QualifyingDocumentStream(StreamJob):
         staged_names = {"surname": "driver_name", "driver_code": "driver_identifier", "team_ref": "team_id"}
         endpoint = QUALIFYING_ENDPOINT.only("driver_number", "position", *staged_names, *SEGMENTS)
         order = [*DOCUMENT_ORDER, "entry_no"]
-        with cached(parse_documents(batch, endpoint)) as parsed:
-            self.quarantine.append(bad_documents(parsed), label)
+        with (
+            temporary_table(parse_documents(batch, endpoint)) as parsed,
+            meanwhile(self.spark, lambda: self.quarantine.append(bad_documents(parsed), label)),
+        ):
             rows = (
                 flatten_entries(race_documents(parsed), endpoint)
                 .where(F.col("driver_number").isNotNull())
@@ -114,8 +119,10 @@ class QualifyingFileStream(StreamJob):
         return files.where(F.col("table_name") == QUALIFYING_FILES.name)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        with cached(read_records(batch, QUALIFYING_FILES, need_key=True)) as records:
-            self.quarantine.append(bad_records(records), label)
+        with (
+            temporary_table(read_records(batch, QUALIFYING_FILES, need_key=True)) as records,
+            meanwhile(self.spark, lambda: self.quarantine.append(bad_records(records), label)),
+        ):
             rows = good_records(records).select(self.staging.columns)
             self.staging.upsert_newer(latest_per_key(rows, self.staging.key, RECORD_ORDER), RECORD_ORDER, label)
 

@@ -73,9 +73,10 @@ class LapTelemetryStream(StreamJob):
         super().__init__(spark, folder, inbox_dir)
         tyres = "compound string, tyre_life int"
         laps = f"{_CAR}, lap_number int, lap_start_us bigint, lap_end_us bigint, {tyres}"
+        samples = f"{_CAR}, session_time_us bigint, {_CHANNELS}"
         matches = f"{_CAR}, lap_number int, session_time_us bigint, time_in_lap_us bigint, {tyres}, {_CHANNELS}"
         self.laps = WeekendArchive(spark, f"{folder}/seen_laps", LAP, laps)
-        self.samples = WeekendArchive(spark, f"{folder}/samples", SAMPLE, f"{_CAR}, session_time_us bigint, {_CHANNELS}")
+        self.samples = WeekendArchive(spark, f"{folder}/samples", SAMPLE, samples)
         self.matches = AppendTable(spark, f"{folder}/matches", matches)
 
     def apply(self, batch: DataFrame, label: str) -> None:

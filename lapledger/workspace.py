@@ -1,30 +1,15 @@
-"""Folders on any file system that Hadoop can reach. Nothing here removes anything."""
+"""Folders on any file system that Hadoop can reach, and intermediate results in the shared one.
+
+Intermediate results are written as Parquet, not cached. They survive the loss of any executor, later
+steps read only the columns that they need, and the next plan starts short and from their true size.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder, which all executors can reach and which outlives any of them.
-
-    A cluster must name it in ``spark.checkpoint.dir``. Only a local session gets a temporary one.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="lapledger-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/lapledger/{purpose}-{uuid.uuid4().hex}"
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -35,6 +20,17 @@ class Folder:
         self._files = self._path_class(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._files.makeQualified(self._path_class(path)).toString()
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator["Folder"]:
+        """Make a new folder in the shared one, and remove it afterwards. No other folder is ever removed."""
+        folder = cls(spark, new_work_folder(spark, "temporary"))
+        folder.create()
+        try:
+            yield folder
+        finally:
+            folder._files.delete(folder._path_class(folder.uri), True)
+
     def create(self) -> None:
         """Make the folder unless it exists."""
         self._files.mkdirs(self._path_class(self.uri))
@@ -43,6 +39,10 @@ class Folder:
         """Whether a file or folder of that name lies in this one."""
         return self._files.exists(self._path_class(self.uri, name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or folder that lies in this one."""
+        return self._files.getContentSummary(self._path_class(self.uri, name)).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob pattern."""
         found = self._files.globStatus(self._path_class(self.uri, pattern)) or []
@@ -56,3 +56,38 @@ class Folder:
         """Move a file or folder from here into another folder."""
         if not self._files.rename(self._path_class(self.uri, name), self._path_class(target.uri, name)):
             raise OSError(f"could not move {name} from {self.uri} to {target.uri}")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder, which all executors can reach and which outlives any of them.
+
+    A cluster must name it in ``spark.checkpoint.dir``. Only a local session gets a temporary one.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lapledger-"))
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
+
+
+def new_work_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/lapledger/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame, within: Folder | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Cut a frame's lineage: write it to a new table, by default in the shared folder, and read that."""
+    spark = frame.sparkSession
+    path = f"{within.uri}/{uuid.uuid4().hex}" if within else new_work_folder(spark, "table")
+    frame.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute a frame once for several actions, and free its space afterwards."""
+    with Folder.temporary(frame.sparkSession) as folder:
+        yield materialize(frame, folder)

@@ -17,7 +17,7 @@ ODD_LEAVES = [*ODD_TEXTS, "1234567890", "-2.5", "NaN", "2023-02-30", "2023-1-5",
 ODD_DOUBLES = [None, math.nan, math.inf, -math.inf, 0.0, -3.25, 0.5, 99.0, 400.0]
 ODD_INTEGERS = [None, 0, -1, 9]
 ODD_MICROSECONDS = [None, 0, -5, 600_000_000, 3_600_000_000, 10**15]
-ODD_BODIES = [None, "", " \n", "null", "[]", '{"MRData": "none"}', '{"MRData": {"RaceTable": {"Races": {}}}}', "{'MRData': 1}"]
+ODD_BODIES = [None, "", " \n", "null", "[]", '{"MRData": 1}', '{"MRData": {"RaceTable": {"Races": {}}}}', "{'a': 1}"]
 ODD_FIELDS = ["", '""', "x", "2016.0", "02016", "-3", "1e1", "nan", '"a,""b"""']
 ODD_FILE_NAMES = ["", "_hidden", "../up.csv", "a b+%41*?.csv", "é" * 120, "-2016-01-01.csv", "results-2016-01-01.csv"]
 

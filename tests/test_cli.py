@@ -24,7 +24,7 @@ def test_load_options_are_typed():
     assert (options.load_type, options.seasons) == (LoadType.FULL, Seasons(2019, 2021))
 
 
-@pytest.mark.parametrize("options", [["Partial"], ["Full", "--seasons", "2023-2022"], ["Full", "--extract-date", "May"]])
+@pytest.mark.parametrize("options", [["Partial"], ["Full", "--seasons", "2023-2022"], ["Full", "--extract-date=May"]])
 def test_bad_load_options_are_refused(options):
     with pytest.raises(SystemExit):
         main([*TELEMETRY, *options])

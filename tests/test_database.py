@@ -10,8 +10,8 @@ from lapledger.jobs.database import Database
 from lapledger.jobs.production import Production
 from lapledger.jobs.scheduled import ScheduledRun
 from lapledger.plans.result_changes import source_results
-from lapledger.sinks.folders import Folder
 from lapledger.sinks.loads import Load
+from lapledger.workspace import Folder
 from tests.builders import document, entry, history_line, result, weekend
 from tests.compare import assert_rows, rows_of
 
@@ -49,8 +49,10 @@ def test_a_full_run_is_carried_on_by_incremental_runs_even_after_a_failure(spark
     assert_rows(places, [("2", 1), ("1", None)])
     links = production.race_team.read().select("weekend_id", "team_ref")
     assert_rows(links, [(101, "red"), (102, "red"), (102, "blue"), (201, "red")])
-    assert_rows(production.driver_qualifying.read().select("race_round", "driver_ref"), [(1, "d1"), (2, "d1"), (2, "d2")])
-    assert_rows(database.history.read(), [(1, 1, "Full", JANUARY), (1, 2, "Incremental", APRIL), (2, 1, "Full", JANUARY)])
+    database.create_views()
+    assert_rows(spark.sql("SELECT race_round, driver_ref FROM driver_qualifying"), [(1, "d1"), (2, "d1"), (2, "d2")])
+    history = [(1, 1, "Full", JANUARY), (1, 2, "Incremental", APRIL), (2, 1, "Full", JANUARY)]
+    assert_rows(database.history.read(), history)
 
     kept = [f"{output}/{name}" for name in ("staging", "production", "published", "load_history")]
     before = files_in(*kept)
@@ -106,7 +108,11 @@ def test_the_gate_hands_on_nothing_for_a_series_that_stops(spark, make_raw, outp
 def test_a_scheduled_run_that_dies_after_any_step_doubles_nothing(make_raw, output):
     raw = make_raw(
         race_schedule=SCHEDULE,
-        load_history=[history_line(1, 1, "Full", JANUARY), history_line(1, 2, "", None), history_line(2, 1, "Full", None)],
+        load_history=[
+            history_line(1, 1, "Full", JANUARY),
+            history_line(1, 2, "", None),
+            history_line(2, 1, "Full", None),
+        ],
         stored_results=[result(101, "1", 1), result(201, "8", 1)],
         session_results=[result(101, "1", 2), result(102, "1", 1), result(201, "9", 1)],
     )

@@ -12,13 +12,15 @@ SEASON_END = '{"MRData": {"RaceTable": {"Races": []}}}'
 
 def test_each_bad_document_gets_the_first_reason_that_applies(make_raw):
     good = document(1, [entry("1")])["body"]
+    malformed = (good[:-1], good + "}", good + " x", good * 2, "{'a': 1}", '{"a": NaN}')
+    without_races = ("null", "7", f"[{good}]", '{"MRData": ""}', SEASON_END.replace("[]", "{}"))
     cases = [
         (None, good, "no_response"),
         (502, good, "http_error"),
         (200, None, "empty_body"),
         (204, " \r\n", "empty_body"),
-        *((200, body, "malformed") for body in (good[:-1], good + "}", good + " x", good * 2, "{'a': 1}", '{"a": NaN}')),
-        *((200, body, "no_data") for body in ("null", "7", f"[{good}]", '{"MRData": ""}', SEASON_END.replace("[]", "{}"))),
+        *((200, body, "malformed") for body in malformed),
+        *((200, body, "no_data") for body in without_races),
         (200, SEASON_END, None),
         (299, f"\n{good}\n", None),
         (200, document(1, [entry("1", Driver="unexpected")])["body"], None),

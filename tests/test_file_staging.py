@@ -37,7 +37,8 @@ def test_any_name_lands_inside_the_folder_and_is_found_again(land, tmp_path):
 
 
 def test_an_empty_file_stays_in_the_manifest(land):
-    manifest = build_manifest(land(staged_file("Full", "Season-2016-01-01.csv", ""), staged_file("Full", ".DS_Store", "x")))
+    files = land(staged_file("Full", "Season-2016-01-01.csv", ""), staged_file("Full", ".DS_Store", "x"))
+    manifest = build_manifest(files)
     assert_rows(manifest.select("table_name", "column_count", "record_count", "folder_files"), [("Season", 0, 0, 1)])
 
 
@@ -52,7 +53,7 @@ def test_a_full_load_goes_by_column_name_and_replaces_only_its_series(spark, lan
     assert_rows(counts, [(1, "Results", date(2016, 1, 2), 2, 1, 1), (2, "Results", date(2016, 1, 2), 0, 0, 0)])
     stored = staging.loaded(RESULT_FILES).read().select("series_id", "race_name", "car_number", "race_points")
     assert_rows(stored, [(1, 'A, "B"', "7", None), (1, None, "7", None), (3, "Old", "1", 1.0)])
-    assert_rows(staging.quarantine(RESULT_FILES).read().select("rejected_for", "record"), [("field_count", "7,short")])
+    assert_rows(staging.quarantine.read().select("rejected_for", "record"), [("field_count", "7,short")])
 
 
 def test_incremental_files_are_applied_once_and_a_new_full_file_starts_over(spark, land, output):
@@ -67,7 +68,7 @@ def test_incremental_files_are_applied_once_and_a_new_full_file_starts_over(spar
         results_file("Full", 2, "2016,A,1,1\n2016,A,2,2\n2016,A,2,2.5\n2016,A,,3\n"),
         results_file("Incremental", 9, "2016,A,1,10\n2016,A,3,n/a\n"),
     ) == {"1": 10.0, "2": 2.5, "3": None}
-    assert_rows(staging.quarantine(RESULT_FILES).read().select("rejected_for"), [("missing_key",)])
+    assert_rows(staging.quarantine.read().select("rejected_for"), [("missing_key",)])
 
     written = set(Path(output).rglob("*"))
     assert points_after() == {"1": 10.0, "2": 2.5, "3": None}

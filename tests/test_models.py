@@ -79,7 +79,10 @@ def test_without_earlier_seasons_the_models_fall_back(spark, make_raw):
         race_schedule=[weekend(1)],
         session_results=[result(101, "1", 1, grid_position=math.nan), car(101, "1", "Q", q1_us=90 * SECOND, q2_us=0)],
         laps=[lap(101, "1", 1)],
-        car_samples=[reading(101, "1", 1, speed=400.0, rpm=9000.0), reading(101, "1", 2, speed=1e-300, rpm=1.0, n_gear=3)],
+        car_samples=[
+            reading(101, "1", 1, speed=400.0, rpm=9000.0),
+            reading(101, "1", 2, speed=1e-300, rpm=1.0, n_gear=3),
+        ],
     ).data_dir
     assert_rows(lap_time_model(spark, data_dir).select("predicted_us"), [(90.0 * SECOND,)])
     assert_rows(podium_model(spark, data_dir).select("podium", "podium_probability"), [(True, 0.2)])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapledger.operators import changes, graphs, groups, keys, sequences, temporal
-from lapledger.operators.execution import cached, id_prefilter, side_by_side
+from lapledger.operators.execution import id_prefilter, meanwhile, side_by_side
 from lapledger.operators.pairs import member_pairs
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
@@ -62,7 +62,8 @@ def test_overlap_join(spark, spans):
 
 def test_asof_join(spark, series, repeated_series):
     probes = list(itertools.product("abcd", [None, 10**16, 10**9, *range(-70, 170, 3)]))
-    joined = temporal.asof_join(frame(spark, "key string, at bigint", probes), repeated_series, ["key"], "at", "time", 5)
+    probing = frame(spark, "key string, at bigint", probes)
+    joined = temporal.asof_join(probing, repeated_series, ["key"], "at", "time", slice_width=5)
     expected = []
     for key, at in probes:
         earlier = [row[1:] for row in series if row[0] == key and at is not None and row[1] <= at]
@@ -185,9 +186,13 @@ def test_ids_are_broadcast_only_below_the_limit(spark):
     assert id_prefilter(ids, limit=2)(rows) is rows
 
 
-def test_a_failed_action_waits_for_the_others_and_frees_the_cache(spark):
+def test_a_failed_action_waits_for_the_others(spark):
     counts = []
-    with pytest.raises(ZeroDivisionError), cached(spark.range(5)) as rows:
-        side_by_side(spark, lambda: 1 / 0, lambda: counts.append(rows.count()))
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: counts.append(spark.range(5).count()))
     assert counts == [5]
-    assert not rows.is_cached
+
+
+def test_a_failure_in_the_background_is_not_lost(spark):
+    with pytest.raises(ZeroDivisionError), meanwhile(spark, lambda: 1 / 0):
+        pass

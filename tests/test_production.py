@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from lapledger.domain import LoadType
 from lapledger.jobs.production import Production
 from lapledger.operators.keys import IntegrityError
-from lapledger.sinks.scratch import materialize
 from lapledger.sources.documents import QUALIFYING_ENDPOINT, current_entries
+from lapledger.workspace import materialize
 from tests.builders import document, entry
 from tests.compare import assert_rows, rows_of
 
@@ -49,6 +49,7 @@ def test_a_merge_keeps_keys_and_newer_values_and_doubles_no_link(spark, entries_
     by_keys = (
         production.qualifying.read()
         .join(drivers, "driver_key")
+        .drop("race_round")
         .join(production.races.read(), "race_key")
         .join(production.circuits.read(), "circuit_key")
     )

@@ -1,4 +1,5 @@
 from unittest.mock import patch
+from urllib.parse import unquote
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -30,7 +31,7 @@ def test_lookups_use_only_the_cache_and_survive_a_failed_refresh(spark, make_raw
 
     found = CareerCache(spark, output).lookup("d1")
     assert_rows(found.select("entries", "wins", "podiums", "points"), [(2, 1, 2, 40.0)])
-    assert all("snapshot" in file for file in found.inputFiles())
+    assert all(output in unquote(file) for file in found.inputFiles())
 
 
 def test_reloaded_standings_replace_their_seasons_and_a_lost_row_is_noticed(spark, make_raw, output):

@@ -2,16 +2,17 @@ import math
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from lapledger.domain import LoadType
-from lapledger.sinks.folders import new_work_folder, shared_folder
 from lapledger.sinks.journal import run_steps
 from lapledger.sinks.loads import Load
 from lapledger.sinks.versioned import AppendTable, KeyedTable
+from lapledger.workspace import new_work_folder, shared_folder, temporary_table
 from tests.builders import failing, frame
 from tests.compare import assert_rows
 
@@ -48,7 +49,7 @@ def test_an_unknown_load_type_is_refused(output):
 
 
 def test_upserts_replace_whole_keys_also_across_a_rewrite(spark, rows, output):
-    table = KeyedTable(spark, output, ["id"], max_changes=2)
+    table = KeyedTable(spark, output, ["id"], max_folders=3)
     table.replace(rows((1, "a"), (1, "b"), (2, "c"), (3, "d")))
     table.upsert(rows((1, "e"), (4, "f")), "second")
     table.upsert(rows((4, "g"), (4, "h")), clearing=rows((2, ""), (4, "")))
@@ -62,6 +63,20 @@ def test_upserts_replace_whole_keys_also_across_a_rewrite(spark, rows, output):
     assert len({Path(file).parent for file in reopened.read().inputFiles()}) == 2
 
 
+def test_many_small_upserts_never_rewrite_a_large_table(spark, rows, output):
+    table = KeyedTable(spark, output, ["id"], max_folders=3)
+    expected = {number: str(number) for number in range(20_000)}
+    table.replace(rows(*expected.items()))
+    large_files = set(table.read().inputFiles())
+    for number in range(4):
+        table.upsert(rows((0, f"take {number}")), clearing=rows((number + 1, "")))
+        expected[0] = f"take {number}"
+        del expected[number + 1]
+    assert_rows(table.read(), expected.items())
+    assert large_files < set(table.read().inputFiles())
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+
+
 @pytest.mark.parametrize("write", [KeyedTable.replace, KeyedTable.upsert])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, rows, output, write):
     table = KeyedTable(spark, output, ["id"])
@@ -115,6 +130,15 @@ def test_work_folders_lie_in_the_checkpoint_folder(spark):
     assert all(folder.startswith(spark.conf.get("spark.checkpoint.dir")) for folder in folders)
 
 
+def test_a_temporary_table_is_removed_also_after_a_failure(rows):
+    with pytest.raises(OSError), temporary_table(rows((1, "a"))) as table:
+        assert_rows(table, [(1, "a")])
+        file = Path(urlparse(table.inputFiles()[0]).path)
+        assert file.exists()
+        raise OSError
+    assert not file.parent.exists()
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
