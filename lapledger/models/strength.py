@@ -5,86 +5,49 @@ Everyone is also credited with a few wins and losses against strength 1, which m
 unique. It is found on log strengths, called *levels*, by gradient steps of which each is a Spark job.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.domain import LINE_UP
 from lapledger.functions.numbers import clamp
 from lapledger.functions.racing import place
 from lapledger.functions.text import is_filled
-from lapledger.operators.cleaning import stack
-from lapledger.operators.groups import with_group_totals, with_shared_rank
+from lapledger.models.duels import Duels, win_moments
 from lapledger.plans.feeds import race_entries
 from lapledger.sources.tables import RawTables
 from lapledger.workspace import Folder, materialize
 
 PRIOR_DUELS = 10
 TOLERANCE = 0.005
-MAX_PASSES = 1000
-
-# Line-ups of up to this many cars are paired up. Larger ones, called crowds, never are.
-SMALL_LINE_UP = 32
-
-# A crowd meets as a histogram of levels with this spacing, which moves a chance by less than 0.0001.
-_GRID = 0.05
-
-
-@dataclass(frozen=True)
-class _Duels:
-    """Who met whom.
-
-    ``pairs`` counts the ``duels`` of each driver and ``opponent``. In ``pools``, all cars of a ``pool``
-    meet, and the pool's ``sign`` says whether those meetings count or take back some that are no duels.
-    """
+MAX_PASSES = 2000
 
-    pairs: DataFrame
-    pools: DataFrame | None
+# Far from level 0 the prior hardly pulls, and a driver is held by the duels instead. The pull is then
+# taken to be at least this share of their variance.
+_LEAST_PULL = 1e-4
 
-    def records(self) -> DataFrame:
-        """The ``duels`` and ``wins`` of every driver who has any duel."""
-        parts = self.pairs if self.pools is None else stack(self.pairs, _pool_records(self.pools))
-        totals = (F.sum(name).cast("long").alias(name) for name in ("duels", "wins"))
-        return parts.groupBy("driver_ref").agg(*totals).where(F.col("duels") > 0)
 
-    def expectations(self, levels: DataFrame) -> DataFrame:
-        """Rows that add up to each driver's ``expected`` wins and their ``variance``."""
-        opponents = levels.toDF("opponent", "opponent_level")
-        paired = self.pairs.join(opponents, "opponent").join(levels, "driver_ref")
-        expected = paired.select("driver_ref", *_moments(F.col("duels"), F.col("level") - F.col("opponent_level")))
-        return expected if self.pools is None else expected.unionByName(_pooled(self.pools.join(levels, "driver_ref")))
-
-
-def rate_drivers(entries: DataFrame, small_line_up: int = SMALL_LINE_UP) -> DataFrame:
+def rate_drivers(entries: DataFrame) -> DataFrame:
     """Duels, wins and strength of every driver who has finished ahead of or behind a team-mate."""
     placed = entries.select(*LINE_UP, "driver_ref", place("finish_position").alias("place")).where(
         F.col("place").isNotNull() & is_filled("driver_ref") & is_filled("team_ref")
     )
-    sized = with_group_totals(placed, LINE_UP, (F.count("*") > small_line_up).alias("in_crowd"))
     with Folder.temporary(entries.sparkSession) as scratch:
-        cars = materialize(sized, scratch)
-        crowds = cars.where("in_crowd")
-        duels = _Duels(
-            pairs=materialize(_pair_records(cars.where(~F.col("in_crowd"))), scratch),
-            pools=None if crowds.isEmpty() else materialize(_pools(crowds), scratch),
-        )
-        solved = _solve(duels, scratch)
+        solved = _solve(Duels(placed, scratch), scratch)
         return materialize(solved.select("driver_ref", "duels", "wins", F.exp("level").alias("strength")))
 
 
-def _solve(duels: _Duels, scratch: Folder) -> DataFrame:
-    """Step until no level can be further than the tolerance from the solution.
+def _solve(duels: Duels, scratch: Folder) -> DataFrame:
+    """Step until every surplus of wins is too small to hold a level more than the tolerance off.
 
-    Each driver's step is the surplus of wins over their variance. Its length is scaled for all alike
-    by the two rules of Barzilai and Borwein (1988) in turn, which needs only sums over the last step.
+    Each driver's step is that surplus over its variance. Its length is scaled for all alike by the two
+    rules of Barzilai and Borwein (1988) in turn, which need only three sums over the last step.
     """
     state = duels.records().withColumns(dict.fromkeys(("level", "step", "surplus"), F.lit(0.0)))
     for number in range(MAX_PASSES):
         state = materialize(_evaluate(state, duels), scratch)
         relief = F.col("earlier_surplus") - F.col("surplus")
         error, step_step, step_relief, relief_relief = state.agg(
-            F.max(F.abs("surplus") / F.col("prior_variance")),
+            F.max(F.abs("surplus") / F.col("pull")),
             F.sum(F.col("step") ** 2 * F.col("variance")),
             F.sum(F.col("step") * relief),
             F.sum(relief**2 / F.col("variance")),
@@ -99,86 +62,26 @@ def _solve(duels: _Duels, scratch: Folder) -> DataFrame:
     raise RuntimeError(f"driver strengths have not settled after {MAX_PASSES} passes")
 
 
-def _evaluate(state: DataFrame, duels: _Duels) -> DataFrame:
+def _evaluate(state: DataFrame, duels: Duels) -> DataFrame:
     """Each driver's ``surplus`` of actual over expected wins at the current levels, prior included."""
-    totals = (
-        duels.expectations(state.select("driver_ref", "level"))
-        .groupBy("driver_ref")
-        .agg(F.sum("expected").alias("expected"), F.sum("variance").alias("duel_variance"))
-    )
-    prior_expected, prior_variance = _moments(F.lit(PRIOR_DUELS), F.col("level"))
-    return state.join(totals, "driver_ref").select(
-        "driver_ref",
-        "duels",
-        "wins",
-        "level",
-        "step",
-        F.col("surplus").alias("earlier_surplus"),
-        (F.col("wins") + PRIOR_DUELS / 2 - F.col("expected") - prior_expected).alias("surplus"),
-        (F.greatest("duel_variance", F.lit(0.0)) + prior_variance).alias("variance"),
-        prior_variance.alias("prior_variance"),
-    )
-
-
-def _moments(duels: Column, lead: Column) -> tuple[Column, Column]:
-    """Mean and variance of the wins in a number of duels with a given lead in level."""
-    chance = 1 / (1 + F.exp(-lead))
-    return (duels * chance).alias("expected"), (duels * chance / (1 + F.exp(lead))).alias("variance")
-
-
-def _pair_records(cars: DataFrame) -> DataFrame:
-    opponents = cars.select(*LINE_UP, F.col("driver_ref").alias("opponent"), F.col("place").alias("opponent_place"))
+    expectations = duels.expectations(state.select("driver_ref", "level"))
+    prior_expected, prior_variance = win_moments(F.lit(PRIOR_DUELS), F.col("level"))
     return (
-        cars.join(opponents, LINE_UP)
-        .where((F.col("driver_ref") != F.col("opponent")) & (F.col("place") != F.col("opponent_place")))
-        .groupBy("driver_ref", "opponent")
-        .agg(F.count("*").alias("duels"), F.count_if(F.col("place") < F.col("opponent_place")).alias("wins"))
-    )
-
-
-def _pools(cars: DataFrame) -> DataFrame:
-    """A crowd's duels by inclusion and exclusion: all meetings, less those of equal place or driver."""
-    pools = (
-        F.struct(
-            F.struct(
-                *LINE_UP,
-                F.when(F.lit(same_place), F.col("place")).alias("place"),
-                F.when(F.lit(same_driver), F.col("driver_ref")).alias("driver"),
-            ).alias("pool"),
-            F.lit(1 if same_place == same_driver else -1).alias("sign"),
+        state.drop("variance")
+        .join(expectations, "driver_ref")
+        .select(
+            "driver_ref",
+            "duels",
+            "wins",
+            "due",
+            "level",
+            "step",
+            F.col("surplus").alias("earlier_surplus"),
+            (F.col("due") + PRIOR_DUELS / 2 - F.col("expected") - prior_expected).alias("surplus"),
+            (F.col("variance") + prior_variance).alias("variance"),
+            F.greatest(prior_variance, _LEAST_PULL * F.col("variance")).alias("pull"),
         )
-        for same_place in (False, True)
-        for same_driver in (False, True)
-    )
-    return cars.select("driver_ref", "place", F.inline(F.array(*pools)))
-
-
-def _pool_records(pools: DataFrame) -> DataFrame:
-    """Signed meetings and wins from ranks alone. A tie counts half; ties cancel between the pools."""
-    ranked = with_shared_rank(pools, ["pool"], "place", "from_front")
-    ranked = with_shared_rank(ranked, ["pool"], "place", "from_back", highest_first=True)
-    wins = (F.col("size") + F.col("from_back") - F.col("from_front")) / 2
-    return with_group_totals(ranked, ["pool"], F.count("*").alias("size")).select(
-        "driver_ref", (F.col("sign") * F.col("size")).alias("duels"), (F.col("sign") * wins).alias("wins")
-    )
-
-
-def _pooled(members: DataFrame) -> DataFrame:
-    """Expectations within pools: each car is shared between its two nearest grid nodes, and nodes meet."""
-    position = F.col("level") / _GRID
-    shares = members.withColumn("node", F.explode(F.array(F.floor(position), F.floor(position) + 1))).withColumn(
-        "share", 1 - F.abs(position - F.col("node"))
-    )
-    nodes = shares.groupBy("pool", "node").agg(F.sum("share").alias("cars"))
-    at_nodes = (
-        nodes.select("pool", "node")
-        .join(nodes.withColumnRenamed("node", "other_node"), "pool")
-        .select("pool", "node", *_moments(F.col("cars"), (F.col("node") - F.col("other_node")) * _GRID))
-        .groupBy("pool", "node")
-        .agg(F.sum("expected").alias("expected"), F.sum("variance").alias("variance"))
     )
-    weighted = ((F.col("sign") * F.col("share") * F.col(name)).alias(name) for name in ("expected", "variance"))
-    return shares.join(at_nodes, ["pool", "node"]).select("driver_ref", *weighted)
 
 
 def driver_strength(spark: SparkSession, data_dir: str) -> DataFrame:
