@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.domain import DATABASE_SEASONS, LoadType, Seasons
 from lapledger.operators.execution import meanwhile
+from lapledger.operators.joins import lookup_join
 from lapledger.plans import grains
 from lapledger.plans.calendar import is_race
 from lapledger.plans.feeds import race_entries
@@ -54,7 +55,7 @@ def screened_rows(load: Load, table: str, checked: DataFrame) -> Iterator[DataFr
 
 def documents_of_mark_season(documents: DataFrame, marks: DataFrame) -> DataFrame:
     """The documents that an incremental load has to parse."""
-    return documents.join(marks, "series_id").where(in_mark_season())
+    return lookup_join(documents, marks, "series_id").where(in_mark_season())
 
 
 def extract_season(raw: RawTables, load: Load, seasons: Seasons = DATABASE_SEASONS) -> DataFrame:

@@ -17,6 +17,7 @@ from lapledger.functions.times import calendar_day, lap_text_ms, without_zone_ma
 from lapledger.operators.changes import classify_changes
 from lapledger.operators.execution import meanwhile, side_by_side
 from lapledger.operators.groups import latest_per_key
+from lapledger.operators.joins import lookup_join
 from lapledger.plans.feeds import race_entries
 from lapledger.plans.load_planning import load_marks
 from lapledger.plans.qualifying import SEGMENTS
@@ -228,7 +229,7 @@ def production_tables_full(spark: SparkSession, data_dir: str) -> DataFrame:
 def production_tables_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load what was fetched up to each mark, then merge the rest; returns the teams and how they changed."""
     raw, production = RawTables(spark, data_dir), Production(spark, new_work_folder(spark, "production"))
-    documents = raw.qualifying_docs.join(load_marks(raw.load_history), "series_id", "left")
+    documents = lookup_join(raw.qualifying_docs, load_marks(raw.load_history), "series_id", "left")
     fetched_by_mark = F.coalesce(F.col("fetched_at").cast("date") <= F.col("mark"), F.lit(False))
     with temporary_table(_all_entries(documents.where(fetched_by_mark))) as entries:
         production.load(LoadType.FULL, entries)

@@ -11,6 +11,7 @@ from lapledger.functions.csv_fields import split_fields, split_records
 from lapledger.operators.cleaning import stack
 from lapledger.operators.execution import side_by_side
 from lapledger.operators.groups import latest_per_key, with_group_totals
+from lapledger.operators.joins import lookup_join
 from lapledger.sinks.versioned import KeyedTable
 from lapledger.sources.staged_files import (
     BAD_RECORD_SCHEMA,
@@ -123,7 +124,7 @@ def _files_to_apply(listing: DataFrame, applied: DataFrame) -> DataFrame:
 def _with_full_date(listing: DataFrame, known: DataFrame) -> DataFrame:
     """Add the date of the newest known full file of the same series and table."""
     newest = known.where(_in_folder(LoadType.FULL)).groupBy(_TARGET).agg(F.max("extract_date").alias("full_date"))
-    return listing.join(newest, _TARGET, "left")
+    return lookup_join(listing, newest, _TARGET, "left")
 
 
 def build_manifest(files: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ def build_manifest(files: DataFrame) -> DataFrame:
         F.zeroifnull(F.array_size(split_fields(F.get("records", 0)))).alias("column_count"),
         F.greatest(F.array_size("records") - 1, F.lit(0)).cast("bigint").alias("record_count"),
     )
-    return described.join(folders, ["series_id", "folder"]).select(*described.columns, "folder_files")
+    return lookup_join(described, folders, ["series_id", "folder"]).select(*described.columns, "folder_files")
 
 
 def _in_folder(load_type: LoadType) -> Column:

@@ -8,6 +8,7 @@ from lapledger.domain import ENTRY, QUALIFYING, RACE
 from lapledger.functions.numbers import clamp, positive
 from lapledger.functions.racing import COMPOUNDS, known_compound
 from lapledger.models.holdout import FIRST_HELD_OUT_SEASON, Scored, feature_vector, split_by_season
+from lapledger.operators.joins import lookup_join
 from lapledger.plans.calendar import scheduled_races
 from lapledger.plans.feeds import distinct_laps, in_session, is_clean_lap, session_entries, with_weather
 from lapledger.plans.qualifying import SEGMENT_TIMES
@@ -59,7 +60,7 @@ def _eligible_laps(raw: RawTables) -> DataFrame:
         with_weather(laps, raw.weather_samples, "rainfall")
         .join(qualified, ENTRY)
         .join(scheduled_races(raw.race_schedule).select("weekend_id", "season_year"), "weekend_id")
-        .join(qualifying_rain, "weekend_id", "left")
+        .transform(lookup_join, qualifying_rain, "weekend_id", "left")
         .withColumn("slowdown", F.log(F.col("lap_time_us") / F.col("quali_us")))
     )
 

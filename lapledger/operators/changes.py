@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.text import labels_where
+from lapledger.operators.joins import lookup_join
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -35,7 +36,7 @@ def newer_than_stored(
     """The incoming rows whose key is new, or that come after its stored rows by ``order``."""
     stamps = stored.groupBy(*key).agg(F.max(F.struct(*order)).alias("_stored"))
     return (
-        incoming.join(stamps, list(key), "left")
+        lookup_join(incoming, stamps, list(key), "left")
         .where(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored")))
         .select(*incoming.columns)
     )

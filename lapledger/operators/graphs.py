@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.groups import with_group_totals
+from lapledger.operators.joins import lookup_join
 from lapledger.workspace import Folder, materialize
 
 
@@ -27,7 +28,7 @@ def connected_components(memberships: DataFrame, group: Sequence[str], member: s
         while not edges.isEmpty():
             merges.append(_merge_targets(edges, seed=len(merges)))
             for end in ("low", "high"):
-                edges = edges.join(merges[-1].toDF(end, f"merged_{end}"), end)
+                edges = lookup_join(edges, merges[-1].toDF(end, f"merged_{end}"), end)
             edges = materialize(_distinct_edges(edges, "merged_low", "merged_high"), passes)
         # Traced from the last pass back, each join is only as large as the graph was in that pass.
         labels = merges.pop()
@@ -56,7 +57,7 @@ def neighbour_counts(memberships: DataFrame, group: Sequence[str], member: str,
         .groupBy("class")
         .agg((F.sum("count") - 1).alias("neighbours"))
     )
-    through_large = class_of.join(reach, "class").select("member", "neighbours")
+    through_large = lookup_join(class_of, reach, "class").select("member", "neighbours")
 
     counted_already = (F.col("member") == F.col("other")) | F.arrays_overlap("class", "other_class")
     through_small = (
@@ -84,5 +85,5 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _followed_by(merge: DataFrame, later: DataFrame) -> DataFrame:
-    joined = merge.join(later.toDF("into", "finally"), "into", "left")
+    joined = lookup_join(merge, later.toDF("into", "finally"), "into", "left")
     return joined.select("node", F.coalesce("finally", "into").alias("into"))

@@ -1,7 +1,7 @@
 """Per-group picks, totals, ranks and medians that never sort a group's rows in one task.
 
 Each of them is commonly written as a window over the group. Here the rows are aggregated first,
-which Spark does before the shuffle, and results are joined back, which it splits for hot keys.
+which Spark does before the shuffle, and results are joined back in a way that it can split.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapledger.operators.joins import lookup_join
+
 
 def latest_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that comes last by ``order`` for every key. Rows that tie must be copies."""
@@ -19,7 +21,7 @@ def latest_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -
 
 def with_group_totals(frame: DataFrame, group: Sequence[str], *totals: Column) -> DataFrame:
     """Put aggregates of each group on all of its rows. The group columns must not be null."""
-    return frame.join(frame.groupBy(*group).agg(*totals), list(group))
+    return lookup_join(frame, frame.groupBy(*group).agg(*totals), group)
 
 
 def with_shared_rank(

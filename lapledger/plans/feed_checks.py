@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lapledger.domain import CAR, SAMPLE, SESSION
 from lapledger.functions.numbers import finite
 from lapledger.operators.cleaning import stack
+from lapledger.operators.joins import lookup_join
 from lapledger.operators.sequences import with_previous
 from lapledger.operators.temporal import overlap_join
 from lapledger.plans.driving import MAX_SAMPLE_GAP_US, SAMPLE_SLICE_US
@@ -45,7 +46,7 @@ def find_silent_cars(results: DataFrame, laps: DataFrame, samples: DataFrame) ->
         latest_results(results, "full_name")
         .join(laps_driven, CAR, "full")
         .join(sending, CAR, "left_anti")
-        .join(sending.select(SESSION).distinct(), SESSION)
+        .transform(lookup_join, sending.select(SESSION).distinct(), SESSION)
         .select(*CAR, F.col("full_name").alias("driver_name"), F.zeroifnull("laps_driven").alias("laps_driven"))
     )
 

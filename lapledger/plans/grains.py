@@ -22,6 +22,7 @@ from lapledger.functions.racing import (
 from lapledger.functions.text import blank_to_zero, labels_where
 from lapledger.functions.times import calendar_day, clock_text, without_zone_mark
 from lapledger.operators.groups import with_shared_rank
+from lapledger.operators.joins import lookup_join
 from lapledger.plans.document_checks import REQUIRED_QUALIFYING_FIELDS
 from lapledger.plans.load_planning import held_since_mark
 from lapledger.plans.qualifying import SEGMENTS
@@ -188,7 +189,7 @@ def document_results(entries: DataFrame, weekends: DataFrame) -> DataFrame:
 
 def _not_loaded_yet(entries: DataFrame, marks: DataFrame) -> DataFrame:
     """Entries after the mark, and those with an unreadable date, which are then rejected."""
-    dated = entries.withColumn("race_date", calendar_day("race_date")).join(marks, "series_id")
+    dated = lookup_join(entries.withColumn("race_date", calendar_day("race_date")), marks, "series_id")
     return dated.where(F.col("race_date").isNull() | held_since_mark("race_date"))
 
 

@@ -9,6 +9,7 @@ from lapledger.domain import CAR, ENTRY, LAP, QUALIFYING, RACE, SESSION
 from lapledger.functions.numbers import positive
 from lapledger.functions.times import clock_text
 from lapledger.operators.groups import with_group_totals, with_shared_rank
+from lapledger.operators.joins import lookup_join
 from lapledger.operators.sequences import with_previous
 from lapledger.plans.feeds import LAP_BOUNDS, SECTORS, WEATHER_READINGS, distinct_laps, in_session, with_weather
 from lapledger.sources.tables import RawTables
@@ -51,7 +52,7 @@ def gaps_to_pole(laps: DataFrame) -> DataFrame:
     same_car = F.col("driver_number").eqNullSafe(pole["driver_number"])
     return (
         distinct_laps(qualifying, "lap_time_us")
-        .join(poles, "weekend_id", "left")
+        .transform(lookup_join, poles, "weekend_id", "left")
         .select(
             *ENTRY,
             "lap_number",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import DATABASE_SEASONS, RACE, ROUND, LoadType, Seasons
 from lapledger.functions.text import is_filled, strip
+from lapledger.operators.joins import lookup_join
 from lapledger.plans.calendar import is_race, scheduled_races
 from lapledger.plans.feeds import in_session
 from lapledger.sources.documents import QUALIFYING_ENDPOINT, RESULTS_ENDPOINT, parse_documents, race_documents
@@ -32,7 +33,7 @@ def held_since_mark(race_date: str) -> Column:
 
 def races_since_mark(schedule: DataFrame, marks: DataFrame) -> DataFrame:
     """The scheduled weekends that an incremental load takes."""
-    return schedule.join(marks, "series_id").where(held_since_mark("event_date")).drop("mark")
+    return lookup_join(schedule, marks, "series_id").where(held_since_mark("event_date")).drop("mark")
 
 
 def is_due(load_type: str, seasons: Seasons) -> Column:
@@ -68,7 +69,7 @@ def plan_next_loads(history: DataFrame, schedule: DataFrame, seasons: Seasons =
         )
     )
     return (
-        plans.join(schedule, "series_id")
+        lookup_join(schedule, plans, "series_id")
         .where(is_due("next_load_type", seasons))
         .groupBy("series_id")
         .agg(F.count("*").alias("races_waiting"))
@@ -98,7 +99,7 @@ def find_backfill(raw: RawTables) -> DataFrame:
         .transform(_flag_absence, qualifying_documents, ROUND, "no_qualifying_doc")
         .transform(_flag_absence, raw.session_results.where(in_session(RACE)), ["weekend_id"], "no_session_results")
         .transform(_flag_absence, raw.stored_results, ["weekend_id"], "not_stored")
-        .join(load_marks(raw.load_history), "series_id", "left")
+        .transform(lookup_join, load_marks(raw.load_history), "series_id", "left")
         .withColumn("behind_mark", F.coalesce(passed_over, F.lit(False)))
         .where(F.greatest(*flags))
         .select("weekend_id", *ROUND, *flags)

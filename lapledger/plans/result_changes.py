@@ -7,6 +7,7 @@ from lapledger.domain import ENTRY, RACE, ROUND
 from lapledger.functions.numbers import finite, plain_decimal
 from lapledger.operators.changes import INSERTED, UPDATED, classify_changes, surplus_rows
 from lapledger.operators.groups import latest_per_key
+from lapledger.operators.joins import lookup_join
 from lapledger.plans.feeds import in_session, session_entries
 from lapledger.sources.documents import RESULTS_ENDPOINT, current_documents, flatten_entries, parse_documents
 from lapledger.sources.tables import RawTables
@@ -53,7 +54,7 @@ def gate_decisions(compared: DataFrame, marks: DataFrame) -> DataFrame:
 
 def diff_with_stored(results: DataFrame, stored: DataFrame) -> DataFrame:
     """Whole rows that the source or the staging table has more of, for the stored weekends."""
-    source = source_results(results).join(stored.select("weekend_id").distinct(), "weekend_id")
+    source = lookup_join(source_results(results), stored.select("weekend_id").distinct(), "weekend_id")
     return surplus_rows(source, stored.select(source.columns), names=("source", "stored"))
 
 
@@ -97,7 +98,7 @@ def reconcile_sources(documents: DataFrame, results: DataFrame, schedule: DataFr
     document_side = last_entry_per_number(entries).join(weekends, ROUND)
     session_side = (
         session_entries(results, RACE, "points", "grid_position")
-        .join(weekends.join(entries.select(ROUND).distinct(), ROUND), "weekend_id", "left_semi")
+        .transform(lookup_join, weekends.join(entries.select(ROUND).distinct(), ROUND), "weekend_id", "left_semi")
         .withColumnsRenamed({"points": "session_points", "grid_position": "session_grid"})
         .withColumn("timed", F.lit(True))
     )

@@ -8,6 +8,7 @@ from lapledger.functions.numbers import positive
 from lapledger.functions.racing import known_compound
 from lapledger.functions.text import is_filled
 from lapledger.operators.groups import median_summary, with_shared_rank
+from lapledger.operators.joins import lookup_join
 from lapledger.plans.feeds import distinct_laps, in_session, is_clean_lap, race_entries, with_weather
 from lapledger.sources.tables import RawTables
 
@@ -93,7 +94,7 @@ def pace_by_weather(laps: DataFrame, weather: DataFrame, results: DataFrame, sch
     return (
         with_weather(clean, weather, "rainfall")
         .where(F.col("rainfall").isNotNull())
-        .join(field, ["weekend_id", "lap_number"])
+        .transform(lookup_join, field, ["weekend_id", "lap_number"])
         .join(drivers, ENTRY)
         .groupBy(*SEASON, "driver_ref", "rainfall")
         .agg(

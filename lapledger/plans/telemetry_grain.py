@@ -14,6 +14,7 @@ from lapledger.domain import CAR, LAP, SESSION
 from lapledger.functions.numbers import positive
 from lapledger.functions.times import clock_text
 from lapledger.operators.cleaning import stack, zero_blanks
+from lapledger.operators.joins import lookup_join
 from lapledger.plans.calendar import scheduled_races
 from lapledger.plans.feeds import (
     CHANNELS,
@@ -81,13 +82,13 @@ class SessionFeeds:
 
 def qualifying_telemetry(feeds: SessionFeeds) -> DataFrame:
     """Qualifying samples with the time of their session's pole lap."""
-    laps = _described_laps(feeds, "driver_code").join(_best_time(feeds.laps, SESSION, "pole_lap"), SESSION)
+    laps = lookup_join(_described_laps(feeds, "driver_code"), _best_time(feeds.laps, SESSION, "pole_lap"), SESSION)
     return _per_sample(feeds, laps, "occur_of_rain_quali").select(QUALIFYING_LAYOUT)
 
 
 def named_qualifying_telemetry(feeds: SessionFeeds, results: DataFrame) -> DataFrame:
     """Qualifying samples as incremental loads publish them: with fresh tyre sets and driver names."""
-    laps = _described_laps(feeds, "fresh_tyre").join(latest_results(results, "full_name"), CAR, "left")
+    laps = lookup_join(_described_laps(feeds, "fresh_tyre"), latest_results(results, "full_name"), CAR, "left")
     return _per_sample(feeds, laps, "occur_of_rain_quali").select(NAMED_QUALIFYING_LAYOUT)
 
 
@@ -95,7 +96,7 @@ def race_telemetry(feeds: SessionFeeds) -> DataFrame:
     """Race samples with their lap's pit times and their car's fastest lap."""
     laps = (
         _described_laps(feeds, "driver_code", "pit_out_us", "pit_in_us", "is_personal_best")
-        .join(_best_time(feeds.laps, CAR, "fastest_lap"), CAR)
+        .transform(lookup_join, _best_time(feeds.laps, CAR, "fastest_lap"), CAR)
         .join(completed_stops(feeds.laps).select(*LAP, "pit_duration"), LAP, "left")
     )
     return _per_sample(feeds, laps, "occur_of_rain_race").select(RACE_LAYOUT)
@@ -119,7 +120,7 @@ def skipped_parts(feeds: SessionFeeds) -> DataFrame:
         feeds.laps.select(CAR)
         .distinct()
         .join(feeds.samples.select(CAR).distinct(), CAR, "left_anti")
-        .join(outcomes.where(loaded), SESSION, "left_semi")
+        .transform(lookup_join, outcomes.where(loaded), SESSION, "left_semi")
     )
     return stack(silent_cars.withColumn("outcome", F.lit("no_telemetry")), outcomes.where(~loaded))
 
@@ -146,7 +147,7 @@ def business_laps(laps: DataFrame, schedule: DataFrame, results: DataFrame) -> D
     tagged = (
         distinct_laps(laps, *_LAP_DETAILS, "driver_code")
         .join(scheduled_races(schedule), "weekend_id")
-        .join(latest_results(results, "full_name"), CAR, "left")
+        .transform(lookup_join, latest_results(results, "full_name"), CAR, "left")
     )
     return _readable(tagged).withColumnsRenamed(BUSINESS_NAMES).select(LAP_LAYOUT)
 
@@ -175,7 +176,7 @@ def _described_laps(feeds: SessionFeeds, *columns: str) -> DataFrame:
     reported = feeds.weather.select(SESSION).distinct()
     sessions = feeds.sessions.join(reported, SESSION).select(*SESSION, "season_year", "event_name")
     laps = distinct_laps(feeds.laps, *LAP_BOUNDS, *_LAP_DETAILS, *columns)
-    return with_weather(laps, feeds.weather, *WEATHER_READINGS).join(sessions, SESSION)
+    return lookup_join(with_weather(laps, feeds.weather, *WEATHER_READINGS), sessions, SESSION)
 
 
 def _best_time(laps: DataFrame, group: Sequence[str], name: str) -> DataFrame:

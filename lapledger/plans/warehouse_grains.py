@@ -8,6 +8,7 @@ from lapledger.functions.numbers import whole_number
 from lapledger.functions.racing import known_compound, place
 from lapledger.functions.times import calendar_day, lap_text_ms, without_zone_mark
 from lapledger.operators.execution import id_prefilter
+from lapledger.operators.joins import lookup_join
 from lapledger.plans.feeds import (
     CHANNELS,
     LAP_BOUNDS,
@@ -41,10 +42,10 @@ def warehouse_grains(raw: RawTables, weekends: DataFrame) -> dict[str, DataFrame
     )
     return {
         "season": _season_grain(raw.result_docs.join(rounds, ROUND, "left_semi"), weekends),
-        "results": _result_grain(results).join(rounds, "weekend_id"),
+        "results": lookup_join(_result_grain(results), rounds, "weekend_id"),
         "qualifying": _qualifying_grain(raw.qualifying_docs.join(rounds, ROUND, "left_semi")).join(rounds, ROUND),
-        "laps": _lap_grain(laps, weather, results).join(rounds, "weekend_id"),
-        "samples": _sample_grain(samples, laps.join(rounds, "weekend_id", "left_semi")),
+        "laps": lookup_join(_lap_grain(laps, weather, results), rounds, "weekend_id"),
+        "samples": _sample_grain(samples, lookup_join(laps, rounds, "weekend_id", "left_semi")),
     }
 
 
@@ -82,7 +83,7 @@ def _lap_grain(laps: DataFrame, weather: DataFrame, results: DataFrame) -> DataF
     details = ("lap_time_us", *SECTORS, *LAP_BOUNDS, "pit_in_us", "pit_out_us", "stint", "tyre_life", "is_accurate")
     tyres = laps.withColumn("compound", known_compound("compound"))
     described = with_weather(distinct_laps(tyres, *details, "compound"), weather, *WEATHER_READINGS)
-    return described.join(latest_results(results, "driver_ref", "team_ref"), CAR, "left")
+    return lookup_join(described, latest_results(results, "driver_ref", "team_ref"), CAR, "left")
 
 
 def _sample_grain(samples: DataFrame, laps: DataFrame) -> DataFrame:

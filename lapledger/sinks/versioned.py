@@ -16,6 +16,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from lapledger.domain import LoadType
 from lapledger.operators.changes import newer_than_stored
+from lapledger.operators.joins import lookup_join
 from lapledger.workspace import Folder, temporary_table
 
 _UNLABELLED = "write"
@@ -181,13 +182,13 @@ class KeyedTable(_VersionFolders):
 
     def _resolve(self, live: Sequence[_Version], keys: DataFrame | None = None) -> DataFrame:
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys, self.key, "left_semi")
+            return rows if keys is None else lookup_join(rows, keys, self.key, "left_semi")
 
         rows, changes = wanted(self._scan(live[:1])), live[1:]
         if changes:
             changed = wanted(self._newest_changes(changes)).where(~F.col("_removed")).drop("_removed")
             changed_keys = self._scan(changes).select(self.key).distinct()
-            rows = rows.join(changed_keys, self.key, "left_anti").unionByName(changed)
+            rows = lookup_join(rows, changed_keys, self.key, "left_anti").unionByName(changed)
         return rows.selectExpr(*self.columns)
 
     def _newest_changes(self, changes: Sequence[_Version]) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.domain import CAR, ENTRY, RACE, SEASON
 from lapledger.operators.groups import latest_per_key
+from lapledger.operators.joins import lookup_join
 from lapledger.plans.calendar import scheduled_races
 from lapledger.plans.feeds import in_session
 from lapledger.plans.standings import points_table
@@ -40,7 +41,7 @@ class DriverPointsStream(StreamJob):
         self.results.upsert_newer(fetched, ["fetched_at"], label)
         if label in self.results.labels():
             seasons = self.results.written_under({label}).select(SEASON).distinct()
-            table = points_table(self.results.read().join(seasons, SEASON), "driver_ref")
+            table = points_table(lookup_join(self.results.read(), seasons, SEASON), "driver_ref")
             self.championship.upsert(table, label, clearing=seasons)
 
     def result(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lapledger.domain import CAR, LAP, RACE, SESSION
 from lapledger.functions.numbers import positive
 from lapledger.operators.groups import with_shared_rank
+from lapledger.operators.joins import lookup_join
 from lapledger.plans.feeds import in_session
 from lapledger.plans.strategy import completed_stops, touches_pit_lane
 from lapledger.sinks.versioned import AppendTable, KeyedTable
@@ -32,7 +33,7 @@ class LeaderboardStream(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         laps = self.laps.absorb(batch, label)
         changed = laps.where("is_new").select(SESSION).distinct()
-        self.board.upsert(leaderboard(laps.join(changed, SESSION)), label)
+        self.board.upsert(leaderboard(lookup_join(laps, changed, SESSION)), label)
 
     def result(self) -> DataFrame:
         return self.board.read()
@@ -75,7 +76,7 @@ def leaderboard(laps: DataFrame) -> DataFrame:
         F.min(positive("lap_time_us")).alias("best_lap_us"),
     )
     fastest = cars.groupBy(SESSION).agg(F.min("best_lap_us").alias("fastest_us"))
-    ranked = with_shared_rank(cars, SESSION, "best_lap_us", "standing").join(fastest, SESSION)
+    ranked = lookup_join(with_shared_rank(cars, SESSION, "best_lap_us", "standing"), fastest, SESSION)
     return ranked.select(*cars.columns, (F.col("best_lap_us") - F.col("fastest_us")).alias("gap_us"), "standing")
 
 

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapledger.catalog import named_queries
+from lapledger.operators.groups import with_group_totals
 
 LAZY_QUERIES = [name for name, query in named_queries().items() if query.__module__.startswith("lapledger.plans.")]
 
@@ -31,6 +33,14 @@ def test_no_plan_has_a_bottleneck(plan_of, name):
     assert not re.findall("Cartesian|NestedLoop|BroadcastExchange|SinglePartition|EvalPython", plan_of(name))
 
 
+def test_the_rows_of_a_hot_group_get_its_totals_in_many_tasks(large_spark):
+    large_spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    large_spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    rows = large_spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 3 > 0, 0, id) AS key", "hash(id) AS value")
+    totalled = with_group_totals(rows, ["key"], F.sum("value").alias("total"))
+    assert totalled.withColumn("task", F.spark_partition_id()).toPandas().query("key == 0")["task"].nunique() >= 4
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("driver_championship")
     assert "EqualTo(session_code,R)" in plan
