@@ -73,9 +73,11 @@ def run_database(options: argparse.Namespace) -> None:
 
 
 def run_scheduled(options: argparse.Namespace) -> None:
-    """Stage race results, choosing a full or an incremental load for each series."""
-    run = ScheduledRun(_raw_tables(options), options.extract_date, options.output, options.seasons or DATABASE_SEASONS)
+    """Stage race results by a full or an incremental load for each series, and publish what has changed."""
+    raw = _raw_tables(options)
+    run = ScheduledRun(raw, options.extract_date, options.output, options.seasons or DATABASE_SEASONS)
     run.run()
+    Database(raw.spark, options.output).publish_changes(raw.race_schedule)
     run.summary().show()
 
 

@@ -17,6 +17,7 @@ from lapledger.jobs.production import Production
 from lapledger.jobs.publishing import CHAMPIONSHIPS, StandingsTable
 from lapledger.operators.cleaning import stack
 from lapledger.operators.execution import side_by_side
+from lapledger.operators.joins import lookup_join
 from lapledger.plans import grains
 from lapledger.plans.calendar import is_race, scheduled_races
 from lapledger.plans.feeds import race_entries
@@ -34,6 +35,14 @@ from lapledger.workspace import Folder, new_work_folder, temporary_table
 _QUALIFYING_CARRIED = ("driver_ref", "team_ref", "circuit_ref", *DOCUMENT_ORDER, "entry_no")
 _RESULTS_CARRIED = ("driver_ref", "team_ref", "finish_position", "status_text")
 
+_STAGED_QUALIFYING = """
+    series_id bigint, season_year int, race_name string, track_name string, race_round int, quali_date date,
+    quali_time string, country string, city string, quali_pos int, car_no int, driver_id string, forename string,
+    surname string, driver_nationality string, date_of_birth date, team_name string, team_nationality string,
+    best_q1 string, best_q2 string, best_q3 string,
+    driver_ref string, team_ref string, circuit_ref string, fetched_at timestamp_ntz, doc_id bigint, entry_no int
+"""
+
 # How the columns of the files are called in the staging table of results and in document entries.
 _STAGED_RESULT_NAMES = {"car_number": "driver_number", "start_pos": "grid_position", "race_points": "points"}
 _ENTRY_NAMES = {
@@ -51,10 +60,10 @@ class Database:
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self._spark = spark
         self._output_dir = output_dir
-        self._published_loads = Folder(spark, f"{output_dir}/published/loads")
+        self._bookmarks = Folder(spark, f"{output_dir}/published/bookmarks")
         self.history = LoadHistory(spark, output_dir)
         self.season = KeyedTable(spark, f"{output_dir}/staging/Season", ROUND)
-        self.qualifying = KeyedTable(spark, f"{output_dir}/staging/Qualifying", ROUND)
+        self.qualifying = KeyedTable(spark, f"{output_dir}/staging/Qualifying", ROUND, _STAGED_QUALIFYING)
         self.results = ResultsStaging(spark, output_dir)
         self.production = Production(spark, f"{output_dir}/production")
         self.standings = {name: StandingsTable(spark, f"{output_dir}/published", name) for name in CHAMPIONSHIPS}
@@ -71,7 +80,8 @@ class Database:
             lambda: self.results.replace(_extract_all_results(raw, load, seasons), load.label),
         )
         self._publish(self.qualifying.read(), raw.race_schedule, LoadType.FULL)
-        self._finish(load, raw.race_schedule)
+        self.history.record(load, raw.race_schedule)
+        self._mark_published()
         return load
 
     def run_incremental(self, raw: RawTables, extract_date: date) -> Load:
@@ -91,9 +101,30 @@ class Database:
                 lambda: self._stage_new_qualifying(raw, load, weekends),
                 lambda: self.results.capture(_extract_results_of(raw, load, weekends), load),
             )
-        self._publish_changes(raw.race_schedule, load)
+        self.publish_changes(raw.race_schedule, load)
         return load
 
+    def publish_changes(self, schedule: DataFrame, load: Load | None = None) -> None:
+        """Refresh the seasons that have changed in staging since the last publication, by whichever run.
+
+        With a ``load``, the series of those seasons then get its line in their history.
+        """
+        published = self._published_writes()
+        results_write, qualifying_write = published or (0, 0)
+        results = self.results.written_after(results_write).join(schedule, "weekend_id")
+        qualifying = self.qualifying.written_after(qualifying_write)
+        with temporary_table(stack(results.select(SEASON), qualifying.select(SEASON)).distinct()) as seasons:
+            if not published:
+                self._publish(self.qualifying.read(), schedule, LoadType.FULL)
+            elif seasons.isEmpty():
+                return
+            else:
+                weekends = schedule.join(seasons, SEASON)
+                self._publish(self.qualifying.rows_for(qualifying), weekends, LoadType.INCREMENTAL)
+            if load:
+                self.history.record(load, seasons)
+        self._mark_published()
+
     def create_views(self) -> None:
         """Offer the production and published tables of a loaded database to Spark SQL, as they are now."""
         published = {table.name: table for table in self.standings.values()} | {"driver_points": self.driver_points}
@@ -102,7 +133,7 @@ class Database:
 
     def row_counts(self, load: Load) -> DataFrame:
         """The rows of the main tables per season, those that the full load quarantined included."""
-        rejects = {name: self._spark.read.parquet(load.quarantine_path(name)) for name in ("Season", "Qualifying")}
+        rejects = {name: self._spark.read.parquet(f"{load.quarantine_dir}/{name}") for name in ("Season", "Qualifying")}
         tables = [
             ("Season", self.season.read()),
             ("Qualifying", self.qualifying.read()),
@@ -120,40 +151,24 @@ class Database:
         extracted = extract_qualifying(documents, load, *_QUALIFYING_CARRIED)
         self.qualifying.upsert_newer(extracted, DOCUMENT_ORDER, load.label)
 
-    def _publish_changes(self, schedule: DataFrame, load: Load) -> None:
-        """Refresh the seasons that this run has changed in staging, or an earlier one that was stopped."""
-        open_loads = self._unpublished_loads() | {load.label}
-        qualifying = self.qualifying.rows_for(self.qualifying.written_under(open_loads))
-        results = self.results.written_under(open_loads).join(schedule, "weekend_id")
-        with temporary_table(stack(qualifying.select(SEASON), results.select(SEASON)).distinct()) as seasons:
-            has_changes = seasons.count() > 0
-            if not self.driver_points.exists():
-                self._publish(self.qualifying.read(), schedule, LoadType.FULL)
-            elif has_changes:
-                self._publish(qualifying, schedule.join(seasons, SEASON), LoadType.INCREMENTAL)
-            if has_changes:
-                self._finish(load, seasons)
-
-    def _publish(self, qualifying: DataFrame, schedule: DataFrame, load_type: LoadType) -> None:
-        """Write everything downstream of staging, for staged qualifying rows and whole scheduled seasons."""
+    def _publish(self, qualifying: DataFrame, weekends: DataFrame, load_type: LoadType) -> None:
+        """Write everything downstream of staging, for staged qualifying rows and the weekends of whole seasons."""
         entries = qualifying.withColumns({name: F.col(name).cast("string") for name in _ENTRY_NAMES})
-        with temporary_table(self.results.read().join(schedule, "weekend_id")) as results:
+        with temporary_table(lookup_join(self.results.read(), weekends, "weekend_id")) as results:
             races = results.where(is_race())
             side_by_side(
                 self._spark,
-                lambda: self.production.load(load_type, entries.withColumnsRenamed(_ENTRY_NAMES), races),
-                *(partial(table.publish, races, load_type) for table in self.standings.values()),
+                lambda: self.production.load(load_type, entries.withColumnsRenamed(_ENTRY_NAMES), races, weekends),
+                lambda: self.driver_points.load(points_table(results, "driver_ref"), load_type, clearing=weekends),
+                *(partial(table.publish, races, load_type, weekends) for table in self.standings.values()),
             )
-            self.driver_points.load(points_table(results, "driver_ref"), load_type, clearing=results)
 
-    def _unpublished_loads(self) -> set[str]:
-        """The labels of the loads that have changed staging since the last finished run."""
-        return (self.results.labels() | self.qualifying.labels()) - set(self._published_loads.find("*"))
+    def _published_writes(self) -> tuple[int, ...] | None:
+        """The last writes to the staged results and qualifying that have been published, if any have."""
+        return max((tuple(map(int, name.split("-"))) for name in self._bookmarks.find("*")), default=None)
 
-    def _finish(self, load: Load, covered: DataFrame) -> None:
-        self.history.record(load, covered)
-        for label in self._unpublished_loads():
-            self._published_loads.touch(label)
+    def _mark_published(self) -> None:
+        self._bookmarks.touch(f"{self.results.last_write()}-{self.qualifying.last_write()}")
 
 
 def _extract_all_results(raw: RawTables, load: Load, seasons: Seasons) -> DataFrame:

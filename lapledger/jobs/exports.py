@@ -10,9 +10,10 @@ from lapledger.sources.tables import RawTables
 from lapledger.workspace import new_work_folder
 
 
-def export_laps(raw: RawTables, path: str) -> DataFrame:
-    """Write the laps in business terms with a folder per season, and return the written table."""
-    return write_table(business_laps(raw.laps, raw.race_schedule, raw.session_results), path, "season_year")
+def export_laps(raw: RawTables, output_dir: str) -> DataFrame:
+    """Write the table ``laps`` in business terms, with a folder per season, and return it as written."""
+    laps = business_laps(raw.laps, raw.race_schedule, raw.session_results)
+    return write_table(laps, output_dir, "laps", partition_by=["season_year"])
 
 
 def export_samples(raw: RawTables, load: Load) -> DataFrame:

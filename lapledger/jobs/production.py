@@ -99,8 +99,17 @@ class Production:
         self.driver_qualifying = KeyedTable(spark, f"{folder}/driver_qualifying", ROUND)
         self.race_team = KeyedTable(spark, f"{folder}/race_team", ["weekend_id"])
 
-    def load(self, load_type: LoadType, entries: DataFrame, results: DataFrame | None = None) -> None:
-        """Merge the entities, then write the tables that point to them, and check the whole."""
+    def load(
+        self,
+        load_type: LoadType,
+        entries: DataFrame,
+        results: DataFrame | None = None,
+        weekends: DataFrame | None = None,
+    ) -> None:
+        """Merge the entities, then write the tables that point to them, and check the whole.
+
+        ``weekends`` are those that the results cover, including any that no longer have a result.
+        """
         mentions = [_entry_mentions(entries), *([] if results is None else [_result_mentions(results)])]
         side_by_side(
             self._spark,
@@ -111,7 +120,8 @@ class Production:
         )
         writes = [lambda: self._write_qualifying(entries, load_type)]
         if results is not None:
-            writes += [lambda: self._write_results(results, load_type), lambda: self._link_teams(results, load_type)]
+            writes.append(lambda: self.results.load(self._keyed_results(results), load_type, weekends))
+            writes.append(lambda: self.race_team.load(self._team_links(results), load_type, weekends))
         side_by_side(self._spark, *writes)
         self.check()
 
@@ -120,7 +130,7 @@ class Production:
         mentions = _result_mentions(results)
         with meanwhile(self._spark, lambda: self.races.merge(mentions)):
             self.teams.merge(mentions)
-        self._link_teams(results, LoadType.FULL)
+        self.race_team.replace(self._team_links(results))
         self.check()
 
     def load_driver_links(self, entries: DataFrame) -> None:
@@ -174,10 +184,10 @@ class Production:
         with meanwhile(self._spark, lambda: self._link_drivers(newest, load_type)):
             self.qualifying.load(rows, load_type)
 
-    def _write_results(self, results: DataFrame, load_type: LoadType) -> None:
+    def _keyed_results(self, results: DataFrame) -> DataFrame:
         keyed = with_keys(results, self.races, self.drivers, self.teams)
         outcome = (place("finish_position").alias("finish_pos"), "grid_position", "status_text", "points")
-        self.results.load(keyed.select(*ENTRY, "race_key", "driver_key", "team_key", *outcome), load_type)
+        return keyed.select(*ENTRY, "race_key", "driver_key", "team_key", *outcome)
 
     def _link_drivers(self, entries: DataFrame, load_type: LoadType) -> None:
         links = (
@@ -189,15 +199,14 @@ class Production:
         )
         self.driver_qualifying.load(links, load_type, clearing=entries)
 
-    def _link_teams(self, results: DataFrame, load_type: LoadType) -> None:
-        links = (
+    def _team_links(self, results: DataFrame) -> DataFrame:
+        return (
             results.where(is_filled("team_ref"))
             .groupBy("weekend_id", "team_ref", *ROUND)
             .agg(F.count("*").alias("cars"))
             .transform(with_keys, self.races, self.teams)
             .select("weekend_id", "race_key", "team_ref", "team_key", *ROUND, "cars")
         )
-        self.race_team.load(links, load_type, clearing=results)
 
 
 def _entry_mentions(entries: DataFrame) -> DataFrame:

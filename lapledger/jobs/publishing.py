@@ -25,9 +25,11 @@ class StandingsTable(KeyedTable):
         self.entrant = CHAMPIONSHIPS[championship]
         super().__init__(spark, f"{folder}/{self.name}", SEASON)
 
-    def publish(self, entries: DataFrame, load_type: LoadType = LoadType.FULL) -> None:
-        """Write the standings from the race entries of whole seasons."""
-        self.load(standings_by_race(entries, self.entrant), load_type, clearing=entries)
+    def publish(
+        self, entries: DataFrame, load_type: LoadType = LoadType.FULL, seasons: DataFrame | None = None
+    ) -> None:
+        """Write the standings from the race entries of whole seasons. Given ``seasons`` without entries are emptied."""
+        self.load(standings_by_race(entries, self.entrant), load_type, clearing=seasons)
 
     def create_view(self, race_date: date) -> str:
         """Offer one date's standings as a view such as ``driver_standings_2023_05_07``; returns the name."""

@@ -15,13 +15,13 @@ PASSED = "passed"
 QUARANTINED = "quarantined"
 
 
-def sort_documents(raw: RawTables, path: str) -> DataFrame:
-    """Write every document, unchanged, below ``verdict=passed`` or ``verdict=quarantined``.
+def sort_documents(raw: RawTables, output_dir: str) -> DataFrame:
+    """Write every document, unchanged, to ``documents/verdict=passed`` or ``documents/verdict=quarantined``.
 
     One pass writes both, so no document can end up in both or in neither. Returns the quarantined ones.
     """
     judged = stack(_judge(raw.result_docs, RESULTS_ENDPOINT), _judge(raw.qualifying_docs, QUALIFYING_ENDPOINT))
-    return write_table(judged, path, "verdict").where(F.col("verdict") == QUARANTINED)
+    return write_table(judged, output_dir, "documents", ["verdict"]).where(F.col("verdict") == QUARANTINED)
 
 
 def _judge(documents: DataFrame, endpoint: Endpoint) -> DataFrame:
@@ -32,13 +32,13 @@ def _judge(documents: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 def document_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed, empty and malformed responses, each with its reason."""
-    quarantined = sort_documents(RawTables(spark, data_dir), new_work_folder(spark, "documents"))
+    quarantined = sort_documents(RawTables(spark, data_dir), new_work_folder(spark, "quarantine"))
     return quarantined.select("endpoint", "doc_id", *ROUND, "reason")
 
 
 def required_field_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Qualifying entries that lack required fields, named so that the source can be corrected."""
     entries = incomplete_entries(RawTables(spark, data_dir).qualifying_docs)
-    return write_table(entries, new_work_folder(spark, "incomplete-entries")).select(
+    return write_table(entries, new_work_folder(spark, "quarantine"), "incomplete_entries").select(
         "doc_id", "race_no", F.col("entry_in_race").alias("entry_no"), "driver_number", "missing_fields"
     )

@@ -58,11 +58,11 @@ class ScheduledRun:
             lambda: self.results.adopt(self._raw.stored_results.distinct()),
         )
         plan = choose_load_types(self.history.read(before=self._label), self._raw.race_schedule)
-        write_table(plan, f"{self._run_dir}/plan")
+        write_table(plan, self._run_dir, "plan")
 
     def _extract(self) -> None:
         weekends = self._planned_weekends().where(is_due("load_type", self._seasons))
-        write_table(race_entries(self._raw.session_results, weekends, *STAGED_VALUES), f"{self._run_dir}/extract")
+        write_table(race_entries(self._raw.session_results, weekends, *STAGED_VALUES), self._run_dir, "extract")
 
     def _stage(self) -> None:
         replaced = self._planned_weekends().where(F.col("load_type") == LoadType.FULL)

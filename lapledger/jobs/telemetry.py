@@ -56,7 +56,7 @@ class TelemetryJob:
 
     def report(self) -> DataFrame:
         """The report of the finished run: one row per scheduled session."""
-        return self.raw.spark.read.parquet(self.load.report_path("sessions"))
+        return self.raw.spark.read.parquet(f"{self.load.report_dir}/sessions")
 
     def _write_report(self) -> None:
         reports = []

@@ -85,13 +85,13 @@ class Warehouse:
     def copy_standings(self, raw: RawTables) -> None:
         """Stage the drivers' standings after every race, and load them."""
         entries = race_entries(raw.session_results, raw.race_schedule, "driver_ref", "points")
-        write_table(standings_by_race(entries, "driver_ref"), f"{self.stage_dir}/standings")
+        write_table(standings_by_race(entries, "driver_ref"), self.stage_dir, "standings")
         self.load_standings()
 
     def stage_grains(self, raw: RawTables, weekends: DataFrame) -> None:
         """Write the season, race and telemetry grains of the given scheduled weekends to the stage."""
         grains = warehouse_grains(raw, weekends).items()
-        side_by_side(self._spark, *(partial(write_table, rows, f"{self.stage_dir}/{name}") for name, rows in grains))
+        side_by_side(self._spark, *(partial(write_table, rows, self.stage_dir, name) for name, rows in grains))
 
     def load_grains(self, load_type: LoadType) -> None:
         """Load the dimensions and facts from the stage."""

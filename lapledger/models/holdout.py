@@ -23,8 +23,8 @@ class Scored:
 
     def save(self, folder: str) -> DataFrame:
         """Write the tables ``predictions`` and ``report``, log the report, and return the predictions."""
-        written = write_table(self.predictions, f"{folder}/predictions")
-        report = write_table(written.agg(F.count("*").alias("held_out_rows"), *self.measures), f"{folder}/report")
+        written = write_table(self.predictions, folder, "predictions")
+        report = write_table(written.agg(F.count("*").alias("held_out_rows"), *self.measures), folder, "report")
         _log.info("held-out report in %s: %s", folder, report.first().asDict())
         return written
 

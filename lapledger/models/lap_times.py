@@ -1,5 +1,7 @@
 """Expected race lap times: a linear model of how much slower than in qualifying a lap will be."""
 
+import math
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,30 +23,34 @@ _PLAUSIBLE_SPREAD = 0.25
 
 def predict_lap_times(raw: RawTables, first_held_out: int = FIRST_HELD_OUT_SEASON) -> Scored:
     """Predict the held-out clean laps. The baseline scales qualifying by the median training slowdown."""
-    laps = materialize(_eligible_laps(raw)).withColumn("features", _features())
+    laps = materialize(_eligible_laps(raw))
     training, held_out = split_by_season(laps, first_held_out)
-    usual = training.agg(F.percentile_approx("slowdown", 0.5)).first()[0]
+    lead_in = F.col("lap_end_us") - F.col("lap_number") * F.col("lap_time_us").cast("double")
+    usual, usual_lead_in = training.agg(F.percentile_approx("slowdown", 0.5), F.percentile_approx(lead_in, 0.5)).first()
+    baseline = F.col("quali_us") * math.exp(usual or 0)
     if usual is None:
-        usual, predicted = 0.0, held_out.withColumn("prediction", F.lit(0.0))
+        predicted = held_out.withColumn("predicted_us", baseline)
     else:
-        plausible = training.where(F.abs(F.col("slowdown") - usual) <= _PLAUSIBLE_SPREAD)
-        model = LinearRegression(labelCol="slowdown", solver="normal", regParam=1e-5).fit(plausible)
-        predicted = model.transform(held_out)
-    slowdown = clamp("prediction", usual - _PLAUSIBLE_SPREAD, usual + _PLAUSIBLE_SPREAD)
-    predictions = predicted.select(
-        *ENTRY, "lap_number", "quali_us", "lap_time_us", (F.col("quali_us") * F.exp(slowdown)).alias("predicted_us")
-    )
+        # When a lap really ends is part of the outcome, so its weather is that of the expected moment.
+        expected_end = ((usual_lead_in or 0) + F.col("lap_number") * baseline).try_cast("bigint")
+        laps = with_weather(laps.withColumn("lap_end_us", expected_end), raw.weather_samples, "rainfall")
+        training, held_out = split_by_season(materialize(laps).withColumn("features", _features()), first_held_out)
+        least, most = usual - _PLAUSIBLE_SPREAD, usual + _PLAUSIBLE_SPREAD
+        learner = LinearRegression(labelCol="slowdown", solver="normal", regParam=1e-5)
+        model = learner.fit(training.where(F.col("slowdown").between(least, most)))
+        predicted_us = F.col("quali_us") * F.exp(clamp("prediction", least, most))
+        predicted = model.transform(held_out).withColumn("predicted_us", predicted_us)
     return Scored(
-        predictions,
+        predicted.select(*ENTRY, "lap_number", "quali_us", "lap_time_us", "predicted_us"),
         (
             _median_error(F.col("predicted_us")).alias("median_error_us"),
-            _median_error(F.col("quali_us") * F.exp(F.lit(usual))).alias("baseline_median_error_us"),
+            _median_error(baseline).alias("baseline_median_error_us"),
         ),
     )
 
 
 def _eligible_laps(raw: RawTables) -> DataFrame:
-    """Clean race laps of cars with a qualifying time, with the rain of both sessions."""
+    """Clean race laps of cars with a qualifying time, with the log of their ``slowdown`` against it."""
     best = F.least(*map(positive, SEGMENT_TIMES)).alias("quali_us")
     qualified = session_entries(raw.session_results, QUALIFYING, *SEGMENT_TIMES).select(*ENTRY, best).dropna()
     qualifying_rain = (
@@ -54,13 +60,12 @@ def _eligible_laps(raw: RawTables) -> DataFrame:
         .groupBy("weekend_id")
         .agg(F.avg(F.col("rainfall").cast("int")).alias("qualifying_rain"))
     )
+    seasons = scheduled_races(raw.race_schedule).select("weekend_id", "season_year")
     clean = raw.laps.where(in_session(RACE) & is_clean_lap())
-    laps = distinct_laps(clean, "lap_time_us", "lap_end_us", "compound", "tyre_life")
     return (
-        with_weather(laps, raw.weather_samples, "rainfall")
+        distinct_laps(clean, "lap_time_us", "lap_end_us", "compound", "tyre_life")
         .join(qualified, ENTRY)
-        .join(scheduled_races(raw.race_schedule).select("weekend_id", "season_year"), "weekend_id")
-        .transform(lookup_join, qualifying_rain, "weekend_id", "left")
+        .transform(lookup_join, seasons.join(qualifying_rain, "weekend_id", "left"), "weekend_id")
         .withColumn("slowdown", F.log(F.col("lap_time_us") / F.col("quali_us")))
     )
 

@@ -23,6 +23,11 @@ def pack(frame: DataFrame, key: Sequence[str], order: str, slice_no: Column) ->
     return frame.groupBy(*key, slice_no.alias("_slice")).agg(F.sort_array(F.collect_set(row)).alias("_rows"))
 
 
+def distinct_in_slices(frame: DataFrame, key: Sequence[str], order: str, slice_width: int) -> DataFrame:
+    """Each row once. Unlike ``distinct`` it leaves neighbours together, so they still compress and aggregate well."""
+    return pack(frame, key, order, whole_units(order, slice_width)).select(*key, F.inline("_rows"))
+
+
 def with_previous(frame: DataFrame, key: Sequence[str], order: str, slice_width: int) -> DataFrame:
     """Each distinct row with the struct ``previous``: the row before it, or null for a key's first."""
     packs = pack(frame, key, order, whole_units(order, slice_width))

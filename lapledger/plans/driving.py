@@ -6,19 +6,16 @@ from pyspark.sql import functions as F
 from lapledger.domain import CAR, ENTRY, LAP, QUALIFYING, SAMPLE
 from lapledger.functions.numbers import finite
 from lapledger.functions.racing import FULL_THROTTLE, MAX_SPEED, MAX_THROTTLE, valid_gear
-from lapledger.functions.times import MINUTE_US, SECOND_US, minute_start
+from lapledger.functions.times import SECOND_US, minute_start
 from lapledger.operators.groups import with_group_totals
 from lapledger.operators.sequences import find_runs, with_previous
-from lapledger.plans.feeds import CHANNELS, LAP_BOUNDS, distinct_laps, in_session, samples_on_laps
+from lapledger.plans.feeds import CHANNELS, LAP_BOUNDS, SAMPLE_SLICE_US, distinct_laps, in_session, samples_on_laps
 from lapledger.plans.lap_timing import best_laps
 from lapledger.sources.tables import RawTables
 
 # Samples further apart than this are not continuous telemetry.
 MAX_SAMPLE_GAP_US = 10 * SECOND_US
 
-# A car's samples are put in order in slices of this length.
-SAMPLE_SLICE_US = 10 * MINUTE_US
-
 MINISECTORS = 10
 
 

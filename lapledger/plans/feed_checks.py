@@ -9,8 +9,8 @@ from lapledger.operators.cleaning import stack
 from lapledger.operators.joins import lookup_join
 from lapledger.operators.sequences import with_previous
 from lapledger.operators.temporal import overlap_join
-from lapledger.plans.driving import MAX_SAMPLE_GAP_US, SAMPLE_SLICE_US
-from lapledger.plans.feeds import LAP_BOUNDS, distinct_laps, distinct_samples, latest_results
+from lapledger.plans.driving import MAX_SAMPLE_GAP_US
+from lapledger.plans.feeds import LAP_BOUNDS, SAMPLE_SLICE_US, distinct_laps, distinct_samples, latest_results
 from lapledger.sources.tables import RawTables
 
 PROFILED_CHANNELS = ("rpm", "speed", "n_gear", "throttle", "distance_m", "gap_ahead_m")
@@ -74,18 +74,19 @@ def profile_deliveries(samples: DataFrame) -> DataFrame:
 
     Rows count as delivered, repeats included. All channels are profiled in one pass.
     """
-    months = samples.groupBy(F.trunc(F.col("fetched_at").cast("date"), "month").alias("fetch_month"))
+    usable = samples.withColumns({channel: finite(F.col(channel).cast("double")) for channel in PROFILED_CHANNELS})
+    months = usable.groupBy(F.trunc(F.col("fetched_at").cast("date"), "month").alias("fetch_month"))
     profiles = months.agg(F.array(*map(_channel_profile, PROFILED_CHANNELS)).alias("channels"))
     return profiles.select("fetch_month", F.inline("channels"))
 
 
 def _channel_profile(channel: str) -> Column:
-    reading = finite(F.col(channel).cast("double"))
+    reading = F.col(channel)
     sketch = F.hll_sketch_agg(F.when(reading.isNotNull(), F.xxhash64(reading)), _SKETCH_BITS)
     return F.struct(
         F.lit(channel).alias("channel"),
         F.count("*").alias("row_count"),
-        F.count_if(reading.isNull()).alias("missing"),
+        (F.count("*") - F.count(reading)).alias("missing"),
         F.min(reading).alias("min_value"),
         F.max(reading).alias("max_value"),
         F.hll_sketch_estimate(sketch).alias("distinct_values"),

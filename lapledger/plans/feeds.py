@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.domain import CAR, LAP, RACE, SAMPLE, SESSION
+from lapledger.functions.times import MINUTE_US
 from lapledger.operators.groups import latest_per_key
+from lapledger.operators.sequences import distinct_in_slices
 from lapledger.operators.temporal import asof_join, interval_join
 from lapledger.plans.calendar import scheduled_races
 
@@ -19,6 +21,9 @@ SECTORS = ("sector1_us", "sector2_us", "sector3_us")
 CHANNELS = ("rpm", "speed", "n_gear", "throttle")
 WEATHER_READINGS = ("humidity", "rainfall", "track_temp")
 
+# A car's samples travel through shuffles in slices of this length.
+SAMPLE_SLICE_US = 10 * MINUTE_US
+
 
 def in_session(session_code: str) -> Column:
     """True for rows of qualifying or of the race."""
@@ -52,7 +57,7 @@ def distinct_laps(laps: DataFrame, *columns: str) -> DataFrame:
 
 def distinct_samples(samples: DataFrame, *columns: str) -> DataFrame:
     """Each car sample once."""
-    return samples.select(*SAMPLE, *columns).distinct()
+    return distinct_in_slices(samples.select(*SAMPLE, *columns), CAR, "session_time_us", SAMPLE_SLICE_US)
 
 
 def with_weather(laps: DataFrame, weather: DataFrame, *readings: str) -> DataFrame:

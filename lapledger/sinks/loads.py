@@ -1,6 +1,7 @@
 """The dated output of one load: its CSV extracts, quarantine tables and reports."""
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -49,18 +50,20 @@ class Load:
         """Names the run wherever it leaves something."""
         return f"{self.load_type}-{self.extract_date}"
 
+    @property
+    def quarantine_dir(self) -> str:
+        """The folder of Parquet tables with what the load could not take."""
+        return f"{self.output_dir}/quarantine/{self.label}"
+
+    @property
+    def report_dir(self) -> str:
+        """The folder of Parquet tables that report on the load."""
+        return f"{self.output_dir}/reports/{self.label}"
+
     def csv_path(self, table: str) -> str:
         """The folder of CSV part files that holds an extract."""
         return f"{self.output_dir}/{self.load_type}Processed/{table}-{self.extract_date}.csv"
 
-    def quarantine_path(self, name: str) -> str:
-        """The Parquet table of what the load could not take."""
-        return f"{self.output_dir}/quarantine/{name}/{self.label}"
-
-    def report_path(self, name: str) -> str:
-        """The Parquet table of a report on the load."""
-        return f"{self.output_dir}/reports/{name}/{self.label}"
-
     def write_csv(self, table: str, rows: DataFrame) -> DataFrame:
         """Write an extract and return it as it reads back from the files."""
         writer = rows.write.mode("overwrite").options(**_CSV_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
@@ -75,14 +78,15 @@ class Load:
 
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep what the load could not take, and return the written table."""
-        return write_table(rows, self.quarantine_path(name))
+        return write_table(rows, self.quarantine_dir, name)
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep a report on the load, and return the written table."""
-        return write_table(rows, self.report_path(name))
+        return write_table(rows, self.report_dir, name)
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write a job's output as Parquet, in place of that of its last run, and return it as written."""
+def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a named Parquet table into a job's folder, in place of its last run's, and return it as written."""
+    path = f"{folder}/{name}"
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -64,6 +64,15 @@ class _VersionFolders:
         """The rows that the writes with these labels brought; no other folder is opened."""
         return self._scan([version for version in self._versions() if version.label in labels])
 
+    def last_write(self) -> int:
+        """The number of the last completed write, or 0."""
+        return max((version.number for version in self._versions()), default=0)
+
+    def written_after(self, number: int) -> DataFrame:
+        """The rows that labelled writes have brought since then, and a row for each key that they cleared."""
+        later = (version for version in self._versions() if version.number > number)
+        return self._scan([version for version in later if version.label != _UNLABELLED])
+
     def _versions(self) -> list[_Version]:
         return [_Version.from_path(path) for path in self._folder.find("[0-9]*/_SUCCESS")]
 

@@ -1,5 +1,7 @@
 """Declared schemas of the raw tables. Columns ending in ``_us`` are microseconds."""
 
+from collections.abc import Sequence
+
 _DOCUMENTS = """
     doc_id bigint, series_id bigint, season_year int, race_round int,
     fetched_at timestamp_ntz, http_status int, body string
@@ -58,3 +60,9 @@ RAW_SCHEMAS = {
         written_at timestamp_ntz, file_text string
     """,
 }
+
+
+def raw_columns(table: str, names: Sequence[str]) -> str:
+    """The declarations of some columns of a raw table, for the schema of a table that copies them."""
+    types = dict(column.split() for column in RAW_SCHEMAS[table].split(","))
+    return ", ".join(f"{name} {types[name]}" for name in names)

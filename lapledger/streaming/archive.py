@@ -1,11 +1,14 @@
 """The memory of the lap and sample streams."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.domain import LAP, SAMPLE
+from lapledger.plans.feeds import distinct_laps, distinct_samples
 from lapledger.sinks.versioned import AppendTable
+from lapledger.sources.schemas import raw_columns
 
 
 class WeekendArchive:
@@ -15,11 +18,23 @@ class WeekendArchive:
     weekend with it, so its cost follows those weekends and not the age of the stream.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], distinct: Callable[..., DataFrame]
+    ) -> None:
         self._key = list(key)
+        self._distinct = distinct
         self._rows = AppendTable(spark, f"{path}/rows", schema)
         self._index = AppendTable(spark, f"{path}/weekends", "weekend_id bigint, label string")
-        self.columns = self._rows.columns
+
+    @classmethod
+    def of_laps(cls, spark: SparkSession, folder: str, columns: Sequence[str]) -> "WeekendArchive":
+        """The archive of some columns of ``laps`` in a stream's folder."""
+        return cls(spark, f"{folder}/laps", raw_columns("laps", columns), LAP, distinct_laps)
+
+    @classmethod
+    def of_samples(cls, spark: SparkSession, folder: str, columns: Sequence[str]) -> "WeekendArchive":
+        """The archive of some columns of ``car_samples`` in a stream's folder."""
+        return cls(spark, f"{folder}/samples", raw_columns("car_samples", columns), SAMPLE, distinct_samples)
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -33,8 +48,8 @@ class WeekendArchive:
         touched = batch if weekends is None else weekends
         self._index.append(touched.select("weekend_id", F.lit(label).alias("label")).distinct(), label)
         earlier = self._earlier_rows(label)
-        unseen = batch.select(self.columns).dropDuplicates(self._key).join(earlier, self._key, "left_anti")
-        self._rows.append(unseen, label)
+        distinct = self._distinct(batch, *(name for name in self._rows.columns if name not in self._key))
+        self._rows.append(distinct.join(earlier, self._key, "left_anti"), label)
         new = self._rows.written_under({label})
         return new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
 

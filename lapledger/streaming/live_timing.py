@@ -10,12 +10,13 @@ from lapledger.operators.joins import lookup_join
 from lapledger.plans.feeds import in_session
 from lapledger.plans.strategy import completed_stops, touches_pit_lane
 from lapledger.sinks.versioned import AppendTable, KeyedTable
+from lapledger.sources.schemas import raw_columns
 from lapledger.sources.tables import RawTables
 from lapledger.streaming.archive import WeekendArchive
 from lapledger.streaming.job import StreamJob
 from lapledger.streaming.replay import replay_folders, replay_tables
 
-_CAR = "weekend_id bigint, session_code string, driver_number string"
+_CAR = raw_columns("laps", CAR)
 
 
 class LeaderboardStream(StreamJob):
@@ -27,7 +28,7 @@ class LeaderboardStream(StreamJob):
         super().__init__(spark, folder, inbox_dir)
         board = f"""{_CAR}, lap_count bigint, last_lap int, last_lap_us bigint,
             best_lap_us bigint, gap_us bigint, standing int"""
-        self.laps = WeekendArchive(spark, f"{folder}/seen_laps", LAP, f"{_CAR}, lap_number int, lap_time_us bigint")
+        self.laps = WeekendArchive.of_laps(spark, folder, self.reads["laps"])
         self.board = KeyedTable(spark, f"{folder}/leaderboard", SESSION, board)
 
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -49,10 +50,9 @@ class PitStopStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, inbox_dir: str) -> None:
         super().__init__(spark, folder, inbox_dir)
-        laps = f"{_CAR}, lap_number int, pit_in_us bigint, pit_out_us bigint, compound string, fresh_tyre boolean"
         stops = """weekend_id bigint, driver_number string, lap_number int,
             pit_duration bigint, new_compound string, fresh_set boolean"""
-        self.pit_laps = WeekendArchive(spark, f"{folder}/pit_laps", LAP, laps)
+        self.pit_laps = WeekendArchive.of_laps(spark, folder, self.reads["laps"])
         self.stops = AppendTable(spark, f"{folder}/stops", stops)
 
     def source(self) -> DataFrame:

@@ -8,14 +8,13 @@ from lapledger.operators.execution import side_by_side
 from lapledger.plans.driving import summarise_minutes
 from lapledger.plans.feeds import CHANNELS, LAP_BOUNDS, samples_on_laps
 from lapledger.sinks.versioned import AppendTable, KeyedTable
+from lapledger.sources.schemas import raw_columns
 from lapledger.sources.tables import RawTables
 from lapledger.streaming.archive import WeekendArchive
 from lapledger.streaming.job import StreamJob
 from lapledger.streaming.replay import replay_folders, replay_tables
 
-_CAR = "weekend_id bigint, session_code string, driver_number string"
-_CHANNELS = "rpm double, speed double, n_gear int, throttle double"
-_TIMED_SAMPLE = f"{_CAR}, session_time_us bigint, sampled_at timestamp_ntz"
+_CAR = raw_columns("laps", CAR)
 
 
 class SampleIngestStream(StreamJob):
@@ -25,7 +24,7 @@ class SampleIngestStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, inbox_dir: str) -> None:
         super().__init__(spark, folder, inbox_dir)
-        self.samples = WeekendArchive(spark, f"{folder}/samples", SAMPLE, f"{_TIMED_SAMPLE}, {_CHANNELS}")
+        self.samples = WeekendArchive.of_samples(spark, folder, self.reads["car_samples"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.samples.absorb(batch, label)
@@ -49,10 +48,9 @@ class MinuteFiguresStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, inbox_dir: str) -> None:
         super().__init__(spark, folder, inbox_dir)
-        samples = f"{_TIMED_SAMPLE}, rpm double, speed double, throttle double, brake boolean"
         minutes = f"""{_CAR}, minute_start timestamp_ntz, samples bigint, braking_samples bigint,
             mean_speed double, top_speed double, top_rpm double, mean_throttle double"""
-        self.samples = WeekendArchive(spark, f"{folder}/samples", SAMPLE, samples)
+        self.samples = WeekendArchive.of_samples(spark, folder, self.reads["car_samples"])
         self.minutes = KeyedTable(spark, f"{folder}/minutes", [*CAR, "minute_start"], minutes)
 
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -71,12 +69,10 @@ class LapTelemetryStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, inbox_dir: str) -> None:
         super().__init__(spark, folder, inbox_dir)
-        tyres = "compound string, tyre_life int"
-        laps = f"{_CAR}, lap_number int, lap_start_us bigint, lap_end_us bigint, {tyres}"
-        samples = f"{_CAR}, session_time_us bigint, {_CHANNELS}"
-        matches = f"{_CAR}, lap_number int, session_time_us bigint, time_in_lap_us bigint, {tyres}, {_CHANNELS}"
-        self.laps = WeekendArchive(spark, f"{folder}/seen_laps", LAP, laps)
-        self.samples = WeekendArchive(spark, f"{folder}/samples", SAMPLE, samples)
+        matches = f"""{_CAR}, lap_number int, session_time_us bigint, time_in_lap_us bigint,
+            compound string, tyre_life int, {raw_columns("car_samples", CHANNELS)}"""
+        self.laps = WeekendArchive.of_laps(spark, folder, self.reads["laps"])
+        self.samples = WeekendArchive.of_samples(spark, folder, self.reads["car_samples"])
         self.matches = AppendTable(spark, f"{folder}/matches", matches)
 
     def apply(self, batch: DataFrame, label: str) -> None:

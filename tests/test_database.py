@@ -135,3 +135,19 @@ def test_a_scheduled_run_that_dies_after_any_step_doubles_nothing(make_raw, outp
     following = ScheduledRun(raw, APRIL, output)
     following.run()
     assert_rows(following.summary(), [(1, "Incremental", 0, 2, 4), (2, "Incremental", 0, 1, 2)])
+
+
+def test_a_season_that_a_scheduled_full_load_drops_leaves_the_published_tables(spark, make_raw, output):
+    raw = make_raw(
+        race_schedule=[weekend(1, season_year=2019), weekend(2)],
+        stored_results=[result(101, "1", 1)],
+        session_results=[result(102, "2", 1)],
+    )
+    database = Database(spark, output)
+    database.results.adopt(raw.stored_results)
+    database.publish_changes(raw.race_schedule)
+    ScheduledRun(raw, MARCH, output).run()
+    database.publish_changes(raw.race_schedule)
+    for table in (database.driver_points, database.standings["constructor"], database.production.race_team):
+        assert_rows(table.read().select("season_year"), [(2023,)])
+    assert_rows(database.production.results.read().select("weekend_id"), [(102,)])

@@ -42,9 +42,9 @@ def test_season_keeps_its_last_round_and_quarantines_the_rest(spark, make_raw, f
             (1, 2023, "Race 4", "The Ring", 4, date(2023, 4, 1), "14:00:00", "Land", "Town", 2),
         ],
     )
-    rejected = spark.read.parquet(full.quarantine_path("Season"))
+    rejected = spark.read.parquet(f"{full.quarantine_dir}/Season")
     assert_rows(rejected.select("race_round", "rejected_for"), [(2, "race_date,race_time")])
-    bad = spark.read.parquet(full.quarantine_path("results_documents"))
+    bad = spark.read.parquet(f"{full.quarantine_dir}/results_documents")
     assert_rows(bad.select("race_round", "reason", "body"), [(3, "malformed", "<html>")])
 
 
@@ -92,7 +92,8 @@ def test_the_mark_moves_only_after_the_write_and_a_rerun_gives_the_same(spark, m
 def test_every_document_is_either_passed_or_quarantined(spark, make_raw, output):
     good, failed = document(1, [entry("1")]), document(2, [], http_status=503, body="busy")
     sort_documents(make_raw(result_docs=[good, failed], qualifying_docs=[good]), output)
-    passed, quarantined = (spark.read.parquet(f"{output}/verdict={name}") for name in ("passed", "quarantined"))
+    passed = spark.read.parquet(f"{output}/documents/verdict=passed")
+    quarantined = spark.read.parquet(f"{output}/documents/verdict=quarantined")
     assert_rows(passed.select("endpoint", "body"), [("results", good["body"]), ("qualifying", good["body"])])
     assert_rows(quarantined.select("endpoint", "reason", "body"), [("results", "http_error", "busy")])
 
@@ -100,4 +101,4 @@ def test_every_document_is_either_passed_or_quarantined(spark, make_raw, output)
 def test_one_season_of_exported_laps_can_be_read_alone(spark, make_raw, output):
     raw = make_raw(race_schedule=[weekend(1), weekend(2, season_year=2022)], laps=[lap(101, "1", 1), lap(102, "1", 1)])
     export_laps(raw, output)
-    assert_rows(spark.read.parquet(f"{output}/season_year=2022").select("weekend_id"), [(102,)])
+    assert_rows(spark.read.parquet(f"{output}/laps/season_year=2022").select("weekend_id"), [(102,)])

@@ -74,6 +74,16 @@ def test_podium_chances_know_nothing_of_their_own_race_or_later_ones(spark, samp
     assert_rows(rewritten, rows_of(honest), tolerance=1e-6)
 
 
+def test_predicted_lap_times_use_no_clock_of_a_held_out_race(spark, sample_dir):
+    raw = RawTables(spark, sample_dir)
+    honest = rows_of(predict_lap_times(raw).predictions.drop("lap_time_us"))
+    stretch = F.when(F.col("season_year") >= 2023, 3).otherwise(1)
+    slower = {name: F.col(name) * stretch for name in raw.laps.columns if name.endswith("_us")}
+    raw.laps = raw.laps.join(raw.race_schedule, "weekend_id").withColumns(slower).select(raw.laps.columns)
+    assert honest
+    assert_rows(predict_lap_times(raw).predictions.drop("lap_time_us"), honest)
+
+
 def test_without_earlier_seasons_the_models_fall_back(spark, make_raw):
     data_dir = make_raw(
         race_schedule=[weekend(1)],

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lapledger.catalog import sql_text
+from lapledger.domain import LAP
 from lapledger.sources.staged_files import land_files
 from lapledger.sources.tables import RawTables
 from lapledger.streaming.archive import WeekendArchive
@@ -102,10 +103,13 @@ def test_a_running_stream_drops_a_season_whose_last_driver_is_blanked(spark, mak
 
 
 def test_the_archive_opens_only_batches_that_share_a_weekend(spark, output):
-    schema = "weekend_id bigint, lap int"
-    archive = WeekendArchive(spark, output, ["weekend_id", "lap"], schema)
-    archive.absorb(frame(spark, schema, [(1, 1), (3, 1)]), "first")
-    archive.absorb(frame(spark, schema, [(2, 1)]), "unrelated")
-    known = archive.absorb(frame(spark, schema, [(1, 1), (1, 2), (1, 2)]), "late")
-    assert_rows(known, [(1, 1, False), (1, 2, True)])
+    def laps(*rows):
+        numbered = frame(spark, "weekend_id bigint, lap_number int", rows)
+        return numbered.withColumns({"session_code": F.lit("R"), "driver_number": F.lit("1")})
+
+    archive = WeekendArchive.of_laps(spark, output, LAP)
+    archive.absorb(laps((1, 1), (3, 1)), "first")
+    archive.absorb(laps((2, 1)), "unrelated")
+    known = archive.absorb(laps((1, 1), (1, 2), (1, 2)), "late")
+    assert_rows(known.select("weekend_id", "lap_number", "is_new"), [(1, 1, False), (1, 2, True)])
     assert not any("unrelated" in file for file in known.inputFiles())

@@ -42,7 +42,7 @@ def test_the_first_race_after_the_mark_is_loaded_and_the_gaps_are_reported(spark
         [(1, 0, "0", "01:30.000000", 22 * SECOND, None), (2, 100 * SECOND, "HARD", "01:30.000000", None, True)],
     )
     assert_rows(
-        spark.read.parquet(load.report_path("RaceTelem_skipped")),
+        spark.read.parquet(f"{load.report_dir}/RaceTelem_skipped"),
         [(101, "R", "2", "no_telemetry"), (102, "R", None, "no_weather"), (103, "R", None, "no_laps")],
     )
 
