@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapledger.domain import CAR, SAMPLE, SESSION
 from lapledger.functions.numbers import finite
 from lapledger.operators.cleaning import stack
-from lapledger.operators.joins import lookup_join
+from lapledger.operators.groups import with_group_totals
 from lapledger.operators.sequences import with_previous
 from lapledger.operators.temporal import overlap_join
 from lapledger.plans.driving import MAX_SAMPLE_GAP_US
@@ -40,14 +40,20 @@ def count_feeds(results: DataFrame, laps: DataFrame, weather: DataFrame, samples
 
 def find_silent_cars(results: DataFrame, laps: DataFrame, samples: DataFrame) -> DataFrame:
     """Cars that took part in a session with telemetry and sent none themselves."""
-    sending = samples.select(CAR).distinct()
-    laps_driven = distinct_laps(laps).groupBy(CAR).agg(F.count("*").alias("laps_driven"))
+    per_feed = stack(
+        latest_results(results, "full_name"),
+        distinct_laps(laps).groupBy(CAR).agg(F.count("*").alias("laps")),
+        samples.select(CAR).distinct().withColumn("sends", F.lit(True)),
+    )
+    cars = per_feed.groupBy(CAR).agg(
+        F.max("full_name").alias("driver_name"),
+        F.zeroifnull(F.max("laps")).alias("laps_driven"),
+        (F.count("sends") > 0).alias("sends"),
+    )
     return (
-        latest_results(results, "full_name")
-        .join(laps_driven, CAR, "full")
-        .join(sending, CAR, "left_anti")
-        .transform(lookup_join, sending.select(SESSION).distinct(), SESSION)
-        .select(*CAR, F.col("full_name").alias("driver_name"), F.zeroifnull("laps_driven").alias("laps_driven"))
+        with_group_totals(cars, SESSION, F.bool_or("sends").alias("others_send"))
+        .where(F.col("others_send") & ~F.col("sends"))
+        .select(*CAR, "driver_name", "laps_driven")
     )
 
 

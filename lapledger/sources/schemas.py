@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+from lapledger.domain import CAR, ENTRY, LAP, ROUND, SEASON, SESSION
+
 _DOCUMENTS = """
     doc_id bigint, series_id bigint, season_year int, race_round int,
     fetched_at timestamp_ntz, http_status int, body string
@@ -61,6 +63,21 @@ RAW_SCHEMAS = {
     """,
 }
 
+# The identifying columns, which the sources always fill.
+RAW_KEYS = {
+    "race_schedule": ["weekend_id", *ROUND],
+    "result_docs": ROUND,
+    "qualifying_docs": ROUND,
+    "session_results": CAR,
+    "driver_cards": [*SEASON, "driver_number"],
+    "laps": LAP,
+    "weather_samples": [*SESSION, "session_time_us"],
+    "car_samples": CAR,
+    "load_history": ["series_id"],
+    "stored_results": ENTRY,
+    "staged_files": ["file_id"],
+}
+
 
 def raw_columns(table: str, names: Sequence[str]) -> str:
     """The declarations of some columns of a raw table, for the schema of a table that copies them."""

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapledger.sources.schemas import RAW_SCHEMAS
+from lapledger.sources.schemas import RAW_KEYS, RAW_SCHEMAS
 
 
 class RawTables:
@@ -20,7 +20,9 @@ class RawTables:
 
     def read(self, name: str) -> DataFrame:
         """The raw table of that name, as it is now."""
-        return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))
+        # Spark would infer this filter for some uses of a table only, and then could not share their shuffles.
+        identified = " AND ".join(f"{column} IS NOT NULL" for column in RAW_KEYS[name])
+        return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name)).where(identified)
 
     def stream(self, name: str) -> DataFrame:
         """The files that arrive in a table's folder, at any depth, as a stream."""
