@@ -16,7 +16,7 @@ from lapledger.jobs.telemetry import TelemetryJob
 from lapledger.jobs.warehouse import Warehouse
 from lapledger.session import build_session
 from lapledger.sinks.loads import Load
-from lapledger.sources.staged_files import land_files, landed_files
+from lapledger.sources.landing import land_files, landed_files
 from lapledger.sources.tables import RawTables
 from lapledger.streaming.championship import DriverPointsStream
 from lapledger.streaming.job import StreamJob

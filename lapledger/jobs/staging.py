@@ -13,6 +13,7 @@ from lapledger.operators.execution import side_by_side
 from lapledger.operators.groups import latest_per_key, with_group_totals
 from lapledger.operators.joins import lookup_join
 from lapledger.sinks.versioned import KeyedTable
+from lapledger.sources.landing import land_files, landed_files
 from lapledger.sources.staged_files import (
     BAD_RECORD_SCHEMA,
     FIELD_COUNT,
@@ -23,8 +24,6 @@ from lapledger.sources.staged_files import (
     StagedTable,
     bad_records,
     good_records,
-    land_files,
-    landed_files,
     read_records,
 )
 from lapledger.sources.tables import RawTables
@@ -67,12 +66,14 @@ class FileStaging:
         Files that an earlier call has applied are passed over, unless a new full file lies beneath them.
         """
         files = files.where(_is_for(_UPSERTED_TABLES))
-        listing = materialize(files.select(self._applied.columns))
-        chosen = materialize(_files_to_apply(listing, self._applied.read()))
-        if chosen.isEmpty():
-            return
-        self._read_into(self._upsert_files, files.join(chosen, "file_id", "left_semi"), _UPSERTED_TABLES, need_key=True)
-        self._applied.upsert(chosen)
+        with (
+            temporary_table(files.select(self._applied.columns)) as listing,
+            temporary_table(_files_to_apply(listing, self._applied.read())) as chosen,
+        ):
+            if not chosen.isEmpty():
+                new_files = files.join(chosen, "file_id", "left_semi")
+                self._read_into(self._upsert_files, new_files, _UPSERTED_TABLES, need_key=True)
+                self._applied.upsert(chosen)
 
     def _read_into(self, load: Callable, files: DataFrame, tables: Sequence[StagedTable], *, need_key: bool) -> None:
         """Open the many small files once, quarantine bad records, and let ``load`` take each table's good ones."""
@@ -94,18 +95,17 @@ class FileStaging:
         target.upsert_newer(latest_per_key(good.where(~is_full), target.key, RECORD_ORDER), RECORD_ORDER)
 
     def _counts(self, chosen: DataFrame) -> DataFrame:
-        loaded = (self.loaded(table).read().select("file_id", "season_text", "race_name") for table in STAGED_TABLES)
-        rejected = self.quarantine.read().select("file_id", "rejected_for")
-        records = stack(stack(*loaded).withColumn("is_loaded", F.lit(True)), rejected)
-        return (
-            chosen.join(records, "file_id", "left")
-            .groupBy(*_TARGET, "extract_date")
-            .agg(
-                F.count("is_loaded").alias("rows_loaded"),
-                F.count_if(F.col("rejected_for") == FIELD_COUNT).alias("rows_rejected"),
-                F.count_distinct("season_text", "race_name").alias("races"),
-            )
+        race = ("season_text", "race_name")
+        rows = stack(*(self.loaded(table).read().select(*_TARGET, *race) for table in STAGED_TABLES))
+        loaded = rows.groupBy(_TARGET).agg(F.count("*").alias("rows_loaded"), F.count_distinct(*race).alias("races"))
+        rejected = (
+            self.quarantine.rows_for(chosen)
+            .groupBy(_TARGET)
+            .agg(F.count_if(F.col("rejected_for") == FIELD_COUNT).alias("rows_rejected"))
         )
+        loads = chosen.select(*_TARGET, "extract_date").distinct()
+        counts = loads.join(loaded, _TARGET, "left").join(rejected, _TARGET, "left").fillna(0)
+        return counts.select(*loads.columns, "rows_loaded", "rows_rejected", "races")
 
 
 def _files_to_apply(listing: DataFrame, applied: DataFrame) -> DataFrame:

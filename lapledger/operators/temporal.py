@@ -9,7 +9,8 @@ from lapledger.functions.times import MINUTE_US, whole_units
 from lapledger.operators.sequences import pack
 
 # Slice numbers wrap around after this many, so an interval with absurd bounds is copied at most
-# this often. Rows that meet only through the wrap are parted again by the exact condition.
+# this often. With the default widths a key must span days before two of its slices share a number,
+# and rows that meet only through the wrap are parted again by the exact condition.
 _SLICE_CYCLE = 4096
 
 

@@ -1,26 +1,14 @@
-"""CSV files in the staging folders: landing them, listing them, and reading their records.
+"""The records of staged CSV files, typed by the declared columns of the table that a file is named after."""
 
-A landed file lies at ``series=<id>/folder=<folder>/<file id>_<time written>_<name>``. Folder and name
-are URL-encoded, so that no name can leave the landing folder or hide from a listing.
-"""
-
-import re
-import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapledger.functions.columns import evaluated_once
 from lapledger.functions.csv_fields import split_fields, split_records, typed_value, unquote
 from lapledger.functions.text import empty_to_null
-from lapledger.functions.times import DAY_PATTERN, calendar_day
-from lapledger.workspace import Folder
 
 # Of two records with one key, the one that comes last in this order counts.
 RECORD_ORDER = ["extract_date", "written_at", "file_id", "record_no"]
@@ -34,12 +22,6 @@ _RECORD_PLACE = """series_id bigint, folder string, file_id bigint, written_at t
 BAD_RECORD_SCHEMA = f"{_RECORD_PLACE}, rejected_for string, record string"
 
 _FILE_COLUMNS = ["series_id", "folder", "file_id", "written_at", "table_name", "extract_date"]
-_DATED_NAME = rf"(?s)\A(.+)-({DAY_PATTERN})\.csv\z"
-_LANDED_PATH = r".*/series=(-?[0-9]+)/folder=([^/]*)/(-?[0-9]+)_(-?[0-9]+)_([^/]*)\z"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-# An encoded name too long for a file system continues in a subfolder, after this separator.
-_CONTINUATION = "/~"
 
 
 @dataclass(frozen=True)
@@ -61,6 +43,7 @@ class StagedTable:
         return f"{_RECORD_PLACE}, {self.schema}, season_text string"
 
 
+# The five kinds of staged file, with the columns that their headers name.
 SEASON_FILES = StagedTable(
     "Season",
     """season_year int, race_name string, track_name string, race_round int, race_date date,
@@ -100,56 +83,6 @@ RACE_TELEMETRY_FILES = StagedTable(
 STAGED_TABLES = (SEASON_FILES, QUALIFYING_FILES, RESULT_FILES, QUALIFYING_TELEMETRY_FILES, RACE_TELEMETRY_FILES)
 
 
-def land_files(files: DataFrame, landing_dir: str) -> None:
-    """Write each row of ``staged_files`` as a file of its own, from the executors.
-
-    A file gets its name only when it is complete, so a repeated task or a watching stream does no harm.
-    An empty file is landed as one empty line, because Spark does not list files without bytes.
-    """
-    landing = Folder(files.sparkSession, landing_dir)
-    landing.create()
-    landing_uri = quote(re.sub(r"^s3a:", "s3:", landing.uri), safe=":/@")
-
-    def write_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(landing_uri)
-        for batch in batches:
-            for path, text in zip(batch["path"], batch["file_text"], strict=True):
-                folder, _, name = f"{root}/{path}".rpartition("/")
-                unfinished = f"{folder}/.{uuid.uuid4().hex}"
-                file_system.create_dir(folder)
-                with file_system.open_output_stream(unfinished) as stream:
-                    stream.write(text.as_py().encode() or b"\n")
-                file_system.move(unfinished, f"{folder}/{name}")
-            yield batch.select(["path"])
-
-    written_us = F.timestamp_diff("MICROSECOND", _epoch(), F.col("written_at"))
-    parts = ("series_id", _encoded("folder"), "file_id", written_us, _encoded("file_name"))
-    addressed = files.select(F.format_string("series=%s/folder=%s/%s_%s_%s", *parts).alias("path"), "file_text")
-    addressed.mapInArrow(write_each, "path string").write.format("noop").mode("append").save()
-
-
-def landed_files(spark: SparkSession, landing_dir: str, *, as_stream: bool = False) -> DataFrame:
-    """One row per landed file, with ``table_name`` and ``extract_date`` if its name states them.
-
-    All columns but ``file_text`` come from the path, so files that a filter rules out are not opened.
-    """
-    reader = spark.readStream if as_stream else spark.read
-    found = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", "true").load(landing_dir)
-    path = F.replace(F.replace("_metadata.file_path", F.lit("%25"), F.lit("%")), F.lit(_CONTINUATION))
-    series_id, folder, file_id, written_us, name = (F.regexp_extract(path, _LANDED_PATH, part) for part in range(1, 6))
-    files = found.select(
-        series_id.try_cast("bigint").alias("series_id"),
-        F.url_decode(folder).alias("folder"),
-        file_id.try_cast("bigint").alias("file_id"),
-        F.timestamp_add("MICROSECOND", written_us.try_cast("bigint"), _epoch()).alias("written_at"),
-        F.url_decode(name).alias("file_name"),
-        F.col("content").cast("string").alias("file_text"),
-    )
-    extract_date = calendar_day(F.regexp_extract("file_name", _DATED_NAME, 2))
-    table_name = F.when(extract_date.isNotNull(), F.regexp_extract("file_name", _DATED_NAME, 1))
-    return files.dropna(subset="file_id").withColumns({"table_name": table_name, "extract_date": extract_date})
-
-
 def read_records(files: DataFrame, table: StagedTable, *, need_key: bool) -> DataFrame:
     """The records of a table's files with their declared types, columns matched by header name.
 
@@ -196,12 +129,3 @@ def _split_into_fields(files: DataFrame, names: list[str]) -> DataFrame:
         .withColumn("cells", evaluated_once(cells))
         .select(*_FILE_COLUMNS, "record_no", "record", fits_header.alias("fits_header"), "cells")
     )
-
-
-def _encoded(name: str) -> Column:
-    escaped = F.replace(F.url_encode(name), F.lit("_"), F.lit("%5F"))
-    return F.regexp_replace(escaped, "(.{200})", f"$1{_CONTINUATION}")
-
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01").cast("timestamp_ntz")

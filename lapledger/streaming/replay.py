@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.sources.staged_files import land_files
+from lapledger.sources.landing import land_files
 from lapledger.sources.tables import RawTables
 from lapledger.streaming.job import StreamJob
 from lapledger.workspace import Folder, new_work_folder

@@ -20,14 +20,8 @@ from lapledger.sources.documents import (
     parse_documents,
     race_documents,
 )
-from lapledger.sources.staged_files import (
-    QUALIFYING_FILES,
-    RECORD_ORDER,
-    bad_records,
-    good_records,
-    landed_files,
-    read_records,
-)
+from lapledger.sources.landing import landed_files
+from lapledger.sources.staged_files import QUALIFYING_FILES, RECORD_ORDER, bad_records, good_records, read_records
 from lapledger.sources.tables import RawTables
 from lapledger.streaming.job import StreamJob
 from lapledger.streaming.replay import replay_files, replay_folders, replay_tables

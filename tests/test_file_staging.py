@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from lapledger.jobs.staging import FileStaging, build_manifest
-from lapledger.sources.staged_files import RESULT_FILES, land_files, landed_files
+from lapledger.sources.landing import land_files, landed_files
+from lapledger.sources.staged_files import RESULT_FILES
 from tests.builders import staged_file
 from tests.compare import assert_rows, rows_of
 
@@ -36,6 +37,16 @@ def test_any_name_lands_inside_the_folder_and_is_found_again(land, tmp_path):
     assert {path.name for path in tmp_path.iterdir()} == {"raw-0", "landing zone"}
 
 
+def test_files_land_on_a_file_system_that_only_hadoop_can_reach(spark, make_raw, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.landing.link./shared", tmp_path.as_uri())
+    files = [staged_file("Full", name, "") | {"folder": name} for name in ("", "_a b+%2F*~.csv", "../é", "é" * 127)]
+    for _ in range(2):
+        land_files(make_raw(staged_files=files).staged_files, "viewfs://landing/shared/files")
+    columns = ["file_id", "series_id", "folder", "file_name", "written_at"]
+    found = landed_files(spark, "viewfs://landing/shared/files").select(columns)
+    assert_rows(found, [tuple(file[name] for name in columns) for file in files])
+
+
 def test_an_empty_file_stays_in_the_manifest(land):
     files = land(staged_file("Full", "Season-2016-01-01.csv", ""), staged_file("Full", ".DS_Store", "x"))
     manifest = build_manifest(files)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lapledger.catalog import sql_text
 from lapledger.domain import LAP
-from lapledger.sources.staged_files import land_files
+from lapledger.sources.landing import land_files
 from lapledger.sources.tables import RawTables
 from lapledger.streaming.archive import WeekendArchive
 from lapledger.streaming.championship import DriverPointsStream
