@@ -28,6 +28,7 @@ class TelemetryJob:
 
     A full load takes the range of seasons. An incremental load takes the races since each series' mark,
     but reads qualifying for the whole range again, in a layout with driver names and fresh tyre sets.
+    The job moves no mark. In the folder of a database, it uses those of the database run of the same date.
     """
 
     raw: RawTables

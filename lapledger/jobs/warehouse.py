@@ -11,18 +11,19 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import SEASON, TELEMETRY_SEASONS, LoadType, Seasons
 from lapledger.functions.racing import total_points
+from lapledger.operators.changes import KEPT, classify_changes
 from lapledger.operators.cleaning import stack
 from lapledger.operators.execution import side_by_side
 from lapledger.operators.keys import require_none
 from lapledger.plans.calendar import scheduled_races
 from lapledger.plans.feeds import race_entries
 from lapledger.plans.standings import standings_by_race
-from lapledger.plans.warehouse_grains import warehouse_grains
+from lapledger.plans.warehouse_grains import warehouse_grains, with_last_fetch
 from lapledger.sinks.dimensions import Dimension, DimensionTable, check_keys, with_keys
 from lapledger.sinks.loads import write_table
 from lapledger.sinks.versioned import KeyedTable
 from lapledger.sources.tables import RawTables
-from lapledger.workspace import new_work_folder
+from lapledger.workspace import new_work_folder, temporary_table
 
 _BY_RACE = ("season_year", "race_round", "weekend_id")
 _BY_CAR = (*_BY_RACE, "driver_number")
@@ -52,6 +53,9 @@ DIM_TEAM = Dimension(
     skips_nulls=True,
 )
 
+# A race is loaded again if one of these differs from what the warehouse holds.
+_SIGNS_OF_NEWS = ("last_fetched_at", "event_name", "event_date", "venue")
+
 # The fact tables, and the staged grain that fills each.
 FACTS = {"fact_result": "results", "fact_qualifying": "qualifying", "fact_lap": "laps", "fact_telemetry": "samples"}
 
@@ -75,11 +79,17 @@ class Warehouse:
         self.standings = KeyedTable(spark, f"{folder}/driver_standings", SEASON)
 
     def run(self, raw: RawTables, load_type: LoadType, seasons: Seasons = TELEMETRY_SEASONS) -> None:
-        """Stage and load a range of seasons in full, or incrementally all races that are not loaded yet."""
-        weekends = scheduled_races(raw.race_schedule, seasons if load_type == LoadType.FULL else None)
+        """Stage and load a range of seasons in full, or incrementally all races that are new or have had news.
+
+        So late telemetry and penalties reach the warehouse, however old their race is.
+        """
+        races = scheduled_races(raw.race_schedule, seasons if load_type == LoadType.FULL else None)
+        due = with_last_fetch(raw, races)
         if load_type == LoadType.INCREMENTAL and self.races.exists():
-            weekends = weekends.join(self.races.read(), "weekend_id", "left_anti")
-        self.stage_grains(raw, weekends)
+            compared = classify_changes(due, self.races.read(), ["weekend_id"], _SIGNS_OF_NEWS)
+            due = compared.where(F.col("change_kind") != KEPT).select(due.columns)
+        with temporary_table(due) as weekends:
+            self.stage_grains(raw, weekends)
         self.load_grains(load_type)
 
     def copy_standings(self, raw: RawTables) -> None:

@@ -7,6 +7,7 @@ from lapledger.domain import CAR, ENTRY, LAP, RACE, ROUND
 from lapledger.functions.numbers import whole_number
 from lapledger.functions.racing import known_compound, place
 from lapledger.functions.times import calendar_day, lap_text_ms, without_zone_mark
+from lapledger.operators.cleaning import stack
 from lapledger.operators.execution import id_prefilter
 from lapledger.operators.joins import lookup_join
 from lapledger.plans.feeds import (
@@ -33,6 +34,16 @@ from lapledger.sources.documents import (
 from lapledger.sources.tables import RawTables
 
 
+def with_last_fetch(raw: RawTables, weekends: DataFrame) -> DataFrame:
+    """Add ``last_fetched_at``: when any source last delivered something on each weekend, or null."""
+    feeds = (raw.session_results, raw.laps, raw.weather_samples, raw.car_samples)
+    sources = {"by_feed": (feeds, ["weekend_id"]), "by_document": ((raw.result_docs, raw.qualifying_docs), ROUND)}
+    for name, (tables, key) in sources.items():
+        fetches = stack(*(table.select(*key, "fetched_at") for table in tables))
+        weekends = weekends.join(fetches.groupBy(key).agg(F.max("fetched_at").alias(name)), key, "left")
+    return weekends.withColumn("last_fetched_at", F.greatest(*sources)).drop(*sources)
+
+
 def warehouse_grains(raw: RawTables, weekends: DataFrame) -> dict[str, DataFrame]:
     """All grains of the given scheduled weekends, by the name that they are staged under."""
     rounds = weekends.select("weekend_id", *ROUND)

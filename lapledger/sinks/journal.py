@@ -1,5 +1,6 @@
 """Remembers which steps of a run are done, so that a stopped run goes on where it was."""
 
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import SparkSession
@@ -8,6 +9,8 @@ from lapledger.workspace import Folder
 
 _FINISHED = "finished"
 
+_log = logging.getLogger(__name__)
+
 
 def run_steps(
     spark: SparkSession, journal_dir: str, steps: Mapping[str, Callable[[], object]], stop_after: str | None = None
@@ -22,7 +25,10 @@ def run_steps(
     journal = Folder(spark, journal_dir)
     run = len(journal.find(f"*/{_FINISHED}")) + 1
     for name, step in steps.items():
-        if not journal.has(f"{run}/{name}"):
+        if journal.has(f"{run}/{name}"):
+            _log.info("step %s was done before the restart", name)
+        else:
+            _log.info("starting step %s", name)
             step()
             journal.touch(f"{run}/{name}")
         if name == stop_after:

@@ -1,5 +1,6 @@
 """The dated output of one load: its CSV extracts, quarantine tables and reports."""
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ _CSV_DIALECT = {
 # Text may hold line breaks, so a file is read by a single task; this keeps the files small enough.
 _RECORDS_PER_FILE = 1_000_000
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Load:
@@ -68,6 +71,7 @@ class Load:
         """Write an extract and return it as it reads back from the files."""
         writer = rows.write.mode("overwrite").options(**_CSV_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
         writer.csv(self.csv_path(table))
+        _log.info("wrote %s", self.csv_path(table))
         return self.read_csv(rows.sparkSession, table, rows.schema)
 
     def read_csv(self, spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
@@ -89,4 +93,5 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
     """Write a named Parquet table into a job's folder, in place of its last run's, and return it as written."""
     path = f"{folder}/{name}"
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    _log.info("wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -6,11 +6,12 @@ there. So every write goes to a new numbered folder, which counts only once Spar
 and an upsert writes just the rows that it brings. A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Collection, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -19,8 +20,14 @@ from lapledger.operators.changes import newer_than_stored
 from lapledger.operators.joins import lookup_join
 from lapledger.workspace import Folder, temporary_table
 
+# A larger change also gets a list of its keys. From its size Spark sees if they are few, and then reads the
+# table without shuffling it.
+LARGE_CHANGE_BYTES = 8 << 20
+
 _UNLABELLED = "write"
 
+_log = logging.getLogger(__name__)
+
 
 class _Version(NamedTuple):
     """One write. It supersedes all writes from number ``since`` on; since 0, it is the whole table."""
@@ -93,12 +100,14 @@ class _VersionFolders:
             return self._spark.createDataFrame([], schema).limit(0)
         return self._spark.read.schema(schema).parquet(*map(self._path, versions))
 
-    def _write(self, rows: DataFrame, label: str, since: int | None = None) -> None:
+    def _write(self, rows: DataFrame, label: str, since: int | None = None) -> _Version:
         attempts = [_Version.from_path(path).number for path in self._folder.find("[0-9]*")]
         number = max(attempts, default=0) + 1
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._path(_Version(number, number if since is None else since, label)))
+        version = _Version(number, number if since is None else since, label)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._path(version))
+        _log.info("wrote %s", self._path(version))
         self._schema = self._schema or rows.drop("_removed").schema
+        return version
 
 
 class AppendTable(_VersionFolders):
@@ -152,7 +161,7 @@ class KeyedTable(_VersionFolders):
         if clearing is not None:
             removals = clearing.select(*self.key, F.lit(True).alias("_removed")).distinct()
             change = change.unionByName(removals, allowMissingColumns=True)
-        self._write(change, label)
+        self._write_change(change, label)
 
     def adopt(self, rows: DataFrame) -> None:
         """Start the table as a working copy of these rows, unless it has been started before."""
@@ -190,29 +199,47 @@ class KeyedTable(_VersionFolders):
         return live
 
     def _resolve(self, live: Sequence[_Version], keys: DataFrame | None = None) -> DataFrame:
+        """The rows of the whole table that no change touches, and the newest changes; if given, for some keys."""
+
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if keys is None else lookup_join(rows, keys, self.key, "left_semi")
 
         rows, changes = wanted(self._scan(live[:1])), live[1:]
         if changes:
             changed = wanted(self._newest_changes(changes)).where(~F.col("_removed")).drop("_removed")
-            changed_keys = self._scan(changes).select(self.key).distinct()
-            rows = lookup_join(rows, changed_keys, self.key, "left_anti").unionByName(changed)
+            rows = lookup_join(rows, self._changed_keys(changes), self.key, "left_anti").unionByName(changed)
         return rows.selectExpr(*self.columns)
 
+    def _changed_keys(self, changes: Sequence[_Version]) -> DataFrame:
+        """Each key that the changes touch, with the newest ``_folder`` that has it."""
+        listed = {path.split("/")[1] for path in self._folder.find("keys/*/_SUCCESS")}
+        names = (f"keys/{change.name}" if change.name in listed else change.name for change in changes)
+        keys = self._spark.read.schema(self._known_schema()).parquet(*(f"{self._folder.uri}/{name}" for name in names))
+        return keys.groupBy(self.key).agg(F.max(_folder_name()).alias("_folder"))
+
     def _newest_changes(self, changes: Sequence[_Version]) -> DataFrame:
         rows = self._scan(changes, StructField("_removed", BooleanType()))
         if len(changes) == 1:
             return rows
-        # Folder names start with the padded number, so the newest sorts last.
-        rows = rows.withColumn("_folder", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)))
-        newest = rows.groupBy(self.key).agg(F.max("_folder").alias("_folder"))
-        return rows.join(newest, newest.columns, "left_semi").drop("_folder")
+        newest = self._changed_keys(changes)
+        return rows.withColumn("_folder", _folder_name()).join(newest, newest.columns, "left_semi").drop("_folder")
+
+    def _write_change(self, change: DataFrame, label: str, since: int | None = None) -> None:
+        version = self._write(change, label, since)
+        if self._folder.size(version.name) > LARGE_CHANGE_BYTES:
+            self._scan([version]).select(self.key).distinct().write.parquet(f"{self._folder.uri}/keys/{version.name}")
 
     def _combine_newest(self, live: Sequence[_Version]) -> None:
         """Write the newest folders anew as one. An older one is included once the later ones outweigh it."""
         sizes = [self._folder.size(version.name) for version in live]
         outweighed = (index for index, size in enumerate(sizes[:-1]) if size <= sum(sizes[index + 1 :]))
-        combined = live[next(outweighed, len(live) - 2) :]
-        since = combined[0].since
-        self._write(self._newest_changes(combined) if since else self._resolve(combined), _UNLABELLED, since)
+        first = next(outweighed, len(live) - 2)
+        if first == 0:
+            self.replace(self._resolve(live))
+        else:
+            self._write_change(self._newest_changes(live[first:]), _UNLABELLED, live[first].since)
+
+
+def _folder_name() -> Column:
+    """The version folder that a row was read from. Names start with the padded number, so the newest sorts last."""
+    return F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))

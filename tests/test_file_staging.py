@@ -39,7 +39,8 @@ def test_any_name_lands_inside_the_folder_and_is_found_again(land, tmp_path):
 
 def test_files_land_on_a_file_system_that_only_hadoop_can_reach(spark, make_raw, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.landing.link./shared", tmp_path.as_uri())
-    files = [staged_file("Full", name, "") | {"folder": name} for name in ("", "_a b+%2F*~.csv", "../é", "é" * 127)]
+    files = [staged_file("Full", name, "") | {"folder": name} for name in ("", "_a b+%2F*~.csv", "../é")]
+    files.append(staged_file("Full", "é" * 127, ""))
     for _ in range(2):
         land_files(make_raw(staged_files=files).staged_files, "viewfs://landing/shared/files")
     columns = ["file_id", "series_id", "folder", "file_name", "written_at"]

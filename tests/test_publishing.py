@@ -1,3 +1,4 @@
+from datetime import datetime
 from unittest.mock import patch
 from urllib.parse import unquote
 
@@ -76,3 +77,14 @@ def test_a_sample_reaches_its_driver_and_circuit_through_the_star(spark, make_ra
         star.select("speed", "compound", "rainfall", "full_name", "driver_nationality", "track_name"),
         [(300.0, None, None, "Alex After", "Nowhere", None), (200.0, "WET", True, "Alex After", "Nowhere", "The Ring")],
     )
+
+
+def test_a_race_is_loaded_again_when_its_data_comes_late(spark, make_raw, output):
+    schedule, first = [weekend(1), weekend(2), weekend(3)], [result(101, "1", 1, 25.0), result(102, "1", 1, 25.0)]
+    later = [result(102, "1", 2, 18.0, fetched_at=datetime(2024, 1, 1)), result(103, "1", 3, 15.0)]
+    warehouse = Warehouse(spark, output)
+    for results in (first, first + later):
+        warehouse.run(make_raw(race_schedule=schedule, session_results=results), LoadType.INCREMENTAL)
+    assert_rows(spark.read.parquet(f"{warehouse.stage_dir}/season").select("weekend_id"), [(102,), (103,)])
+    points = warehouse.facts["fact_result"].read().select("weekend_id", "points")
+    assert_rows(points, [(101, 25.0), (102, 18.0), (103, 15.0)])

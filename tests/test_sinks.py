@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from lapledger.domain import LoadType
+from lapledger.sinks import versioned
 from lapledger.sinks.journal import run_steps
 from lapledger.sinks.loads import Load
 from lapledger.sinks.versioned import AppendTable, KeyedTable
@@ -77,6 +78,19 @@ def test_many_small_upserts_never_rewrite_a_large_table(spark, rows, output):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
 
 
+def test_a_large_change_of_few_keys_is_read_without_shuffling_the_table(spark, output, monkeypatch, capsys):
+    monkeypatch.setattr(versioned, "LARGE_CHANGE_BYTES", 10_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 10_000)
+    table = KeyedTable(session, output, ["weekend"])
+    for first in (0, 1, 2):
+        table.upsert(session.range(50_000).selectExpr(f"{first} + id % 2 AS weekend", f"{first} AS load", "id"))
+    table.read().explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    loads = table.read().groupBy("weekend", "load").count()
+    assert_rows(loads, [(0, 0, 25_000), (1, 1, 25_000), (2, 2, 25_000), (3, 2, 25_000)])
+
+
 @pytest.mark.parametrize("write", [KeyedTable.replace, KeyedTable.upsert])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, rows, output, write):
     table = KeyedTable(spark, output, ["id"])
