@@ -16,7 +16,7 @@ from lapledger.jobs.extracts import extract_qualifying, extract_season, marks_be
 from lapledger.jobs.production import Production
 from lapledger.jobs.publishing import CHAMPIONSHIPS, StandingsTable
 from lapledger.operators.cleaning import stack
-from lapledger.operators.execution import side_by_side
+from lapledger.operators.execution import meanwhile, side_by_side
 from lapledger.operators.joins import lookup_join
 from lapledger.plans import grains
 from lapledger.plans.calendar import is_race, scheduled_races
@@ -87,6 +87,7 @@ class Database:
     def run_incremental(self, raw: RawTables, extract_date: date) -> Load:
         """Add the races held since each series' mark. Series that bring nothing new are left alone.
 
+        Their marks stay too, so that a late race is still picked up, until a new year opens the next season.
         An empty output folder starts from the raw load history and the raw staging table.
         """
         load = Load(LoadType.INCREMENTAL, extract_date, self._output_dir)
@@ -95,13 +96,17 @@ class Database:
             lambda: self.history.adopt(raw.load_history),
             lambda: self.results.adopt(raw.stored_results.distinct()),
         )
-        with temporary_table(races_since_mark(raw.race_schedule, marks_before(raw, load))) as weekends:
+        marks = marks_before(raw, load)
+        with temporary_table(races_since_mark(raw.race_schedule, marks)) as weekends:
             side_by_side(
                 self._spark,
                 lambda: self._stage_new_qualifying(raw, load, weekends),
                 lambda: self.results.capture(_extract_results_of(raw, load, weekends), load),
             )
         self.publish_changes(raw.race_schedule, load)
+        in_a_past_season = marks.where(F.year("mark") < extract_date.year)
+        if not in_a_past_season.isEmpty():
+            self.history.record(load, in_a_past_season)
         return load
 
     def publish_changes(self, schedule: DataFrame, load: Load | None = None) -> None:
@@ -180,7 +185,10 @@ def _extract_all_results(raw: RawTables, load: Load, seasons: Seasons) -> DataFr
 
 def _extract_results_of(raw: RawTables, load: Load, weekends: DataFrame) -> DataFrame:
     with screened_documents(load, raw.result_docs.join(weekends, ROUND, "left_semi"), RESULTS_ENDPOINT) as current:
-        return load.write_csv("Results", grains.document_results(flatten_entries(current, RESULTS_ENDPOINT), weekends))
+        entries = flatten_entries(current, RESULTS_ENDPOINT)
+        unnumbered = entries.where(F.col("driver_number").isNull()).withColumn("rejected_for", F.lit("driver_number"))
+        with meanwhile(raw.spark, lambda: load.quarantine("Results", unnumbered)):
+            return load.write_csv("Results", grains.document_results(entries, weekends))
 
 
 def database_full_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.domain import ROUND
-from lapledger.operators.cleaning import stack
 from lapledger.plans.document_checks import endpoint_name, incomplete_entries
 from lapledger.sinks.loads import write_table
 from lapledger.sources.documents import QUALIFYING_ENDPOINT, RESULTS_ENDPOINT, Endpoint, parse_documents
@@ -16,18 +15,19 @@ QUARANTINED = "quarantined"
 
 
 def sort_documents(raw: RawTables, output_dir: str) -> DataFrame:
-    """Write every document, unchanged, to ``documents/verdict=passed`` or ``documents/verdict=quarantined``.
+    """Write every document, unchanged, to ``documents/outcome=passed`` or ``documents/outcome=quarantined``.
 
     One pass writes both, so no document can end up in both or in neither. Returns the quarantined ones.
     """
-    judged = stack(_judge(raw.result_docs, RESULTS_ENDPOINT), _judge(raw.qualifying_docs, QUALIFYING_ENDPOINT))
-    return write_table(judged, output_dir, "documents", ["verdict"]).where(F.col("verdict") == QUARANTINED)
+    results = _with_outcome(raw.result_docs, RESULTS_ENDPOINT)
+    documents = results.unionByName(_with_outcome(raw.qualifying_docs, QUALIFYING_ENDPOINT))
+    return write_table(documents, output_dir, "documents", ["outcome"]).where(F.col("outcome") == QUARANTINED)
 
 
-def _judge(documents: DataFrame, endpoint: Endpoint) -> DataFrame:
-    verdict = F.when(F.col("reason").isNull(), PASSED).otherwise(QUARANTINED)
+def _with_outcome(documents: DataFrame, endpoint: Endpoint) -> DataFrame:
+    outcome = F.when(F.col("reason").isNull(), PASSED).otherwise(QUARANTINED)
     parsed = parse_documents(documents, endpoint.only("position"), keep_bodies=True)
-    return parsed.select(endpoint_name(endpoint), *documents.columns, "reason", verdict.alias("verdict"))
+    return parsed.select(endpoint_name(endpoint), *documents.columns, "reason", outcome.alias("outcome"))
 
 
 def document_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +10,7 @@ from lapledger.domain import ENTRY, QUALIFYING, RACE
 from lapledger.functions.numbers import clamp, positive
 from lapledger.functions.racing import COMPOUNDS, known_compound
 from lapledger.models.holdout import FIRST_HELD_OUT_SEASON, Scored, feature_vector, split_by_season
+from lapledger.operators.groups import with_group_totals
 from lapledger.operators.joins import lookup_join
 from lapledger.plans.calendar import scheduled_races
 from lapledger.plans.feeds import distinct_laps, in_session, is_clean_lap, session_entries, with_weather
@@ -20,6 +21,10 @@ from lapledger.workspace import materialize, new_work_folder
 # A lap whose log slowdown is further than this from the median is a timing fault, not pace.
 _PLAUSIBLE_SPREAD = 0.25
 
+# Laps scatter by about this share of their time for no reason; smaller misses all weigh the same.
+_LAP_NOISE = 0.003
+_REFITS = 2
+
 
 def predict_lap_times(raw: RawTables, first_held_out: int = FIRST_HELD_OUT_SEASON) -> Scored:
     """Predict the held-out clean laps. The baseline scales qualifying by the median training slowdown."""
@@ -36,8 +41,7 @@ def predict_lap_times(raw: RawTables, first_held_out: int = FIRST_HELD_OUT_SEASO
         laps = with_weather(laps.withColumn("lap_end_us", expected_end), raw.weather_samples, "rainfall")
         training, held_out = split_by_season(materialize(laps).withColumn("features", _features()), first_held_out)
         least, most = usual - _PLAUSIBLE_SPREAD, usual + _PLAUSIBLE_SPREAD
-        learner = LinearRegression(labelCol="slowdown", solver="normal", regParam=1e-5)
-        model = learner.fit(training.where(F.col("slowdown").between(least, most)))
+        model = _fit_median(training.where(F.col("slowdown").between(least, most)))
         predicted_us = F.col("quali_us") * F.exp(clamp("prediction", least, most))
         predicted = model.transform(held_out).withColumn("predicted_us", predicted_us)
     return Scored(
@@ -49,10 +53,21 @@ def predict_lap_times(raw: RawTables, first_held_out: int = FIRST_HELD_OUT_SEASO
     )
 
 
+def _fit_median(training: DataFrame) -> LinearRegressionModel:
+    """Least squares, repeated with less weight on the laps that it missed, which approaches a fit of the median."""
+    learner = LinearRegression(labelCol="slowdown", weightCol="weight", solver="normal", regParam=1e-5)
+    model = learner.fit(training.withColumn("weight", F.lit(1.0)))
+    for _ in range(_REFITS):
+        miss = F.greatest(F.abs(F.col("slowdown") - F.col("prediction")), F.lit(_LAP_NOISE))
+        model = learner.fit(model.transform(training).select("features", "slowdown", (1 / miss).alias("weight")))
+    return model
+
+
 def _eligible_laps(raw: RawTables) -> DataFrame:
     """Clean race laps of cars with a qualifying time, with the log of their ``slowdown`` against it."""
     best = F.least(*map(positive, SEGMENT_TIMES)).alias("quali_us")
     qualified = session_entries(raw.session_results, QUALIFYING, *SEGMENT_TIMES).select(*ENTRY, best).dropna()
+    field_time = F.percentile_approx("quali_us", 0.5).alias("field_quali_us")
     qualifying_rain = (
         raw.weather_samples.where(in_session(QUALIFYING))
         .select("weekend_id", "session_time_us", "rainfall")
@@ -64,14 +79,14 @@ def _eligible_laps(raw: RawTables) -> DataFrame:
     clean = raw.laps.where(in_session(RACE) & is_clean_lap())
     return (
         distinct_laps(clean, "lap_time_us", "lap_end_us", "compound", "tyre_life")
-        .join(qualified, ENTRY)
+        .join(with_group_totals(qualified, ["weekend_id"], field_time), ENTRY)
         .transform(lookup_join, seasons.join(qualifying_rain, "weekend_id", "left"), "weekend_id")
         .withColumn("slowdown", F.log(F.col("lap_time_us") / F.col("quali_us")))
     )
 
 
 def _features() -> Column:
-    """Rain now and in qualifying, fuel burnt, and each compound's own pace and wear."""
+    """Rain now and in qualifying, the qualifying gap to the field, fuel burnt, and each compound's pace and wear."""
     tyre_age = clamp("tyre_life", 0, 60)
     on_compound = [(known_compound("compound") == compound).cast("int") for compound in COMPOUNDS]
     on_rain_tyres = known_compound("compound").isin("INTERMEDIATE", "WET")
@@ -79,6 +94,7 @@ def _features() -> Column:
         F.coalesce("rainfall", on_rain_tyres),
         F.col("qualifying_rain"),
         F.col("qualifying_rain") ** 4,
+        clamp(F.log(F.col("quali_us") / F.col("field_quali_us")), -0.03, 0.03),
         clamp("lap_number", 0, 60),
         tyre_age,
         *on_compound,

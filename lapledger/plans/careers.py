@@ -57,24 +57,37 @@ def identify_cars(results: DataFrame, laps: DataFrame, cards: DataFrame, schedul
 
 
 def team_spells(entries: DataFrame) -> DataFrame:
-    """Each driver's unbroken stays with one team in a series. Only a change of team ends a spell."""
-    career = Window.partitionBy("series_id", "driver_ref")
-    by_race = career.orderBy("season_year", "race_round", "weekend_id", "driver_number")
-    race = F.struct("season_year", "race_round")
-    spells = (
-        entries.where(is_filled("driver_ref") & is_filled("team_ref"))
-        .withColumn("moved", ~F.col("team_ref").eqNullSafe(F.lag("team_ref").over(by_race)))
-        .withColumn("spell_no", F.count_if("moved").over(by_race).cast("int"))
-        .groupBy("series_id", "driver_ref", "spell_no", "team_ref")
-        .agg(
-            F.min(race)["season_year"].alias("from_season"),
-            F.min(race)["race_round"].alias("from_round"),
-            F.max(race)["season_year"].alias("to_season"),
-            F.max(race)["race_round"].alias("to_round"),
-            F.count("*").alias("entries"),
-        )
+    """Each driver's unbroken stays with one team in a series. Only a change of team ends a spell.
+
+    Races are first joined into stays season by season, so no task has to order a whole career's races.
+    """
+    career = ["series_id", "driver_ref"]
+    race = F.struct("season_year", "race_round", "weekend_id", "driver_number")
+    races = entries.where(is_filled("driver_ref") & is_filled("team_ref"))
+    stays = races.withColumns({"first": race, "last": race, "entries": F.lit(1)})
+    spells = _join_stays(_join_stays(stays, [*career, "season_year"]), career)
+    return spells.select(
+        *career,
+        "spell_no",
+        "team_ref",
+        F.col("first.season_year").alias("from_season"),
+        F.col("first.race_round").alias("from_round"),
+        F.col("last.season_year").alias("to_season"),
+        F.col("last.race_round").alias("to_round"),
+        "entries",
+        F.lead("spell_no").over(Window.partitionBy(career).orderBy("spell_no")).isNull().alias("is_latest"),
+    )
+
+
+def _join_stays(stays: DataFrame, within: list[str]) -> DataFrame:
+    """Join neighbouring stays with the same team, and number what results from 1."""
+    in_order = Window.partitionBy(within).orderBy("first")
+    return (
+        stays.withColumn("moved", ~F.col("team_ref").eqNullSafe(F.lag("team_ref").over(in_order)))
+        .withColumn("spell_no", F.count_if("moved").over(in_order).cast("int"))
+        .groupBy(*within, "spell_no", "team_ref")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("entries").alias("entries"))
     )
-    return spells.withColumn("is_latest", F.lead("spell_no").over(career.orderBy("spell_no")).isNull())
 
 
 def summarise_teams(entries: DataFrame) -> DataFrame:

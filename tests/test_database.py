@@ -9,6 +9,7 @@ from lapledger.jobs.change_capture import ResultsStaging, run_change_gate
 from lapledger.jobs.database import Database
 from lapledger.jobs.production import Production
 from lapledger.jobs.scheduled import ScheduledRun
+from lapledger.plans.load_planning import load_marks
 from lapledger.plans.result_changes import source_results
 from lapledger.sinks.loads import Load
 from lapledger.workspace import Folder
@@ -60,6 +61,14 @@ def test_a_full_run_is_carried_on_by_incremental_runs_even_after_a_failure(spark
     assert files_in(*kept) == before
 
 
+def test_an_idle_series_reaches_the_next_season(spark, make_raw, output):
+    new_year, last_week = date(2024, 1, 9), date(2024, 1, 2)
+    history = [history_line(1, 1, "Full", MAY), history_line(2, 1, "Full", last_week)]
+    database = Database(spark, output)
+    database.run_incremental(make_raw(race_schedule=SCHEDULE, load_history=history), new_year)
+    assert_rows(load_marks(database.history.read()), [(1, new_year), (2, last_week)])
+
+
 def test_a_second_full_run_leaves_the_same_tables(spark, make_raw, output):
     documents = [document(1, [entry("1"), entry("2", Driver=None)])]
     raw = make_raw(

@@ -92,8 +92,8 @@ def test_the_mark_moves_only_after_the_write_and_a_rerun_gives_the_same(spark, m
 def test_every_document_is_either_passed_or_quarantined(spark, make_raw, output):
     good, failed = document(1, [entry("1")]), document(2, [], http_status=503, body="busy")
     sort_documents(make_raw(result_docs=[good, failed], qualifying_docs=[good]), output)
-    passed = spark.read.parquet(f"{output}/documents/verdict=passed")
-    quarantined = spark.read.parquet(f"{output}/documents/verdict=quarantined")
+    passed = spark.read.parquet(f"{output}/documents/outcome=passed")
+    quarantined = spark.read.parquet(f"{output}/documents/outcome=quarantined")
     assert_rows(passed.select("endpoint", "body"), [("results", good["body"]), ("qualifying", good["body"])])
     assert_rows(quarantined.select("endpoint", "reason", "body"), [("results", "http_error", "busy")])
 
