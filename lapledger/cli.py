@@ -9,6 +9,7 @@ from datetime import date
 from lapledger.catalog import named_queries
 from lapledger.domain import DATABASE_SEASONS, TELEMETRY_SEASONS, LoadType, Seasons
 from lapledger.jobs.database import Database
+from lapledger.jobs.extracts import extract_all
 from lapledger.jobs.publishing import CHAMPIONSHIPS, CareerCache
 from lapledger.jobs.scheduled import ScheduledRun
 from lapledger.jobs.staging import FileStaging
@@ -62,6 +63,12 @@ def run_sql(options: argparse.Namespace) -> None:
     spark.sql(options.statement).show(options.rows, truncate=False)
 
 
+def run_extracts(options: argparse.Namespace) -> None:
+    """Write the season and race grains as dated CSV, for another system to load."""
+    load = Load(options.load_type, options.extract_date, options.output)
+    extract_all(_raw_tables(options), load, options.seasons or DATABASE_SEASONS)
+
+
 def run_database(options: argparse.Namespace) -> None:
     """Extract, stage, normalise and publish the season and race grains."""
     raw = _raw_tables(options)
@@ -162,6 +169,7 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--data", help="folder of the raw tables")
     sql.add_argument("--database", help="output folder of a database run")
+    command("extract", run_extracts, data, output, load_type, extract_date, seasons)
     command("database", run_database, data, output, load_type, extract_date, seasons)
     command("scheduled", run_scheduled, data, output, extract_date, seasons)
     command("telemetry", run_telemetry, data, output, load_type, extract_date, seasons)

@@ -108,6 +108,17 @@ def extract_new_results(raw: RawTables, load: Load) -> DataFrame:
     return written
 
 
+def extract_all(raw: RawTables, load: Load, seasons: Seasons = DATABASE_SEASONS) -> None:
+    """Write all the files of a load, without staging them."""
+    if load.load_type == LoadType.FULL:
+        extract_season(raw, load, seasons)
+        extract_qualifying(raw.qualifying_docs.where(is_race(seasons)), load)
+        extract_results(raw, load, seasons)
+    else:
+        extract_new_qualifying(raw, load)
+        extract_new_results(raw, load)
+
+
 def marks_before(raw: RawTables, load: Load) -> DataFrame:
     """The marks that a load starts from: by its output folder's history, or else by the raw one."""
     history = LoadHistory(raw.spark, load.output_dir)

@@ -3,7 +3,8 @@ import pytest
 from lapledger.catalog import named_queries, sql_text
 from lapledger.cli import build_parser, main
 from lapledger.domain import LoadType, Seasons
-from tests.compare import assert_matches_sql
+from tests.builders import document, entry, weekend
+from tests.compare import assert_matches_sql, assert_rows
 
 TELEMETRY = ["telemetry", "--data", "in", "--output", "out", "--load-type"]
 
@@ -19,6 +20,17 @@ def test_a_query_is_written_to_its_output(spark, sample_dir, output):
     assert_matches_sql(spark.read.parquet(output), sql_text("driver_championship"), sample_dir)
 
 
+def test_an_incremental_extract_goes_on_from_the_date_of_the_full_one(spark, make_raw, output):
+    documents = [document(race_round, [entry("1")]) for race_round in (1, 2)]
+    raw = make_raw(race_schedule=[weekend(1), weekend(2)], result_docs=documents, qualifying_docs=documents)
+    for load_type, day in (("Full", "2023-01-15"), ("Incremental", "2023-02-15")):
+        main(["extract", "--data", raw.data_dir, "--output", output, "--load-type", load_type, "--extract-date", day])
+    assert spark.read.csv(f"{output}/FullProcessed/Season-2023-01-15.csv", header=True).count() == 2
+    for table in ("Qualifying", "Results"):
+        new_rows = spark.read.csv(f"{output}/IncrementalProcessed/{table}-2023-02-15.csv", header=True)
+        assert_rows(new_rows.select("race_name"), [("Race 2",)])
+
+
 def test_load_options_are_typed():
     options = build_parser().parse_args([*TELEMETRY, "Full", "--seasons", "2019-2021"])
     assert (options.load_type, options.seasons) == (LoadType.FULL, Seasons(2019, 2021))
