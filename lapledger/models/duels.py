@@ -13,7 +13,8 @@ from lapledger.operators.cleaning import stack
 from lapledger.operators.groups import with_group_totals, with_shared_rank
 from lapledger.workspace import Folder, materialize
 
-SMALL_LINE_UP = 32
+# Up to this many different results, a line-up's histogram would have about as many nodes, and save nothing.
+SMALL_LINE_UP = 128
 
 # The spacing of a crowd's histogram. It moves a chance by less than 0.0001, and favours neither side.
 _GRID = 0.05
@@ -23,7 +24,8 @@ class Duels:
     """The duels among cars with ``driver_ref`` and ``place``, prepared in a scratch folder for many passes."""
 
     def __init__(self, cars: DataFrame, scratch: Folder) -> None:
-        cars = materialize(with_group_totals(cars, LINE_UP, (F.count("*") > SMALL_LINE_UP).alias("in_crowd")), scratch)
+        in_crowd = F.count_distinct("driver_ref", "place") > SMALL_LINE_UP
+        cars = materialize(with_group_totals(cars, LINE_UP, in_crowd.alias("in_crowd")), scratch)
         self._pairs = materialize(_pair_records(cars.where(~F.col("in_crowd"))), scratch)
         crowds = cars.where("in_crowd")
         self._pools = None if crowds.isEmpty() else materialize(_pool_records(crowds), scratch)
@@ -59,12 +61,16 @@ def win_moments(duels: Column, lead: Column) -> tuple[Column, Column]:
 
 
 def _pair_records(cars: DataFrame) -> DataFrame:
-    opponents = cars.select(*LINE_UP, F.col("driver_ref").alias("opponent"), F.col("place").alias("opponent_place"))
+    """Duels and wins per driver and opponent. Cars of the same driver and place are paired as one."""
+    results = cars.groupBy(*LINE_UP, "driver_ref", "place").count()
+    opponents = results.toDF(*LINE_UP, "opponent", "opponent_place", "opponent_count")
+    duels = F.col("count") * F.col("opponent_count")
+    wins = F.when(F.col("place") < F.col("opponent_place"), duels).otherwise(0)
     return (
-        cars.join(opponents, LINE_UP)
+        results.join(opponents, LINE_UP)
         .where((F.col("driver_ref") != F.col("opponent")) & (F.col("place") != F.col("opponent_place")))
         .groupBy("driver_ref", "opponent")
-        .agg(F.count("*").alias("duels"), F.count_if(F.col("place") < F.col("opponent_place")).alias("wins"))
+        .agg(F.sum(duels).alias("duels"), F.sum(wins).alias("wins"))
     )
 
 

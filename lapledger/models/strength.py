@@ -21,9 +21,9 @@ PRIOR_DUELS = 10
 TOLERANCE = 0.005
 MAX_PASSES = 2000
 
-# Far from level 0 the prior hardly pulls, and a driver is held by the duels instead. The pull is then
-# taken to be at least this share of their variance.
-_LEAST_PULL = 1e-4
+# Far from level 0 the prior's pull drowns in rounding errors, and a driver is held by the duels instead.
+# So the pull is taken to be at least this share of their variance.
+_LEAST_PULL = 1e-8
 
 
 def rate_drivers(entries: DataFrame) -> DataFrame:

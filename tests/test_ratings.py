@@ -31,8 +31,12 @@ def brute_force_strengths(data_dir):
     names = sorted(set(itertools.chain(*beaten)))
     wins = np.array([[beaten[a, b] for b in names] for a in names])
     duels, strengths = wins + wins.T, np.ones(len(names))
-    for _ in range(3000):
-        strengths = (wins.sum(1) + 5) / (10 / (strengths + 1) + (duels / np.add.outer(strengths, strengths)).sum(1))
+    for _ in range(50):
+        chances, prior = strengths[:, None] / np.add.outer(strengths, strengths), strengths / (strengths + 1)
+        surplus = wins.sum(1) + 5 - 10 * prior - (duels * chances).sum(1)
+        coupling = duels * chances * chances.T
+        strengths *= np.exp(np.linalg.solve(np.diag(coupling.sum(1) + 10 * prior * (1 - prior)) - coupling, surplus))
+    assert np.abs(surplus).max() < 1e-6
     return zip(names, duels.sum(1).tolist(), wins.sum(1).tolist(), strengths.tolist(), strict=True)
 
 
@@ -54,7 +58,7 @@ def brute_force_form(data_dir):
 def crowded(make_raw):
     """Races of very different sizes, with shared places and with drivers who appear in several cars."""
     chance = random.Random(3)
-    sizes = {101: 3, 102: 4, 103: 60, 104: 1, 105: 5, 106: 6, 201: 45, 202: 2}
+    sizes = {101: 3, 102: 4, 103: 170, 104: 1, 105: 5, 106: 6, 201: 45, 202: 2}
     results = []
     for weekend_id, size in sizes.items():
         for number in range(size):
@@ -77,6 +81,14 @@ def test_strengths_in_teams_too_large_to_pair(crowded):
     assert_rows(rate_drivers(entries_of(crowded)), brute_force_strengths(crowded.data_dir), tolerance=0.01)
 
 
+def test_two_drivers_with_a_million_duels_are_still_placed_by_the_few_others(make_raw):
+    cars = [("a", 1)] * 700 + [("b", 2)] * 1000 + [("a", 3)] * 300
+    results = [result(101, str(number), place, driver_ref=name) for number, (name, place) in enumerate(cars)]
+    results += [result(102, str(place), place, driver_ref="c" if place == 4 else "b") for place in range(1, 22)]
+    raw = make_raw(race_schedule=[weekend(1), weekend(2)], session_results=results)
+    assert_rows(rate_drivers(entries_of(raw)), brute_force_strengths(raw.data_dir), tolerance=0.01)
+
+
 def test_form(spark, rough_dir):
     assert_rows(driver_rating_history(spark, rough_dir), brute_force_form(rough_dir))
 
