@@ -79,6 +79,12 @@ def run_database(options: argparse.Namespace) -> None:
         database.run_incremental(raw, options.extract_date)
 
 
+def run_catch_up(options: argparse.Namespace) -> None:
+    """Bring late races and later penalties of whole seasons into a database."""
+    raw = _raw_tables(options)
+    Database(raw.spark, options.output).catch_up(raw, options.extract_date, options.seasons or DATABASE_SEASONS)
+
+
 def run_scheduled(options: argparse.Namespace) -> None:
     """Stage race results by a full or an incremental load for each series, and publish what has changed."""
     raw = _raw_tables(options)
@@ -150,7 +156,7 @@ def build_parser() -> argparse.ArgumentParser:
     output = _option("--output", required=True, help="folder that holds the job's tables and state")
     load_type = _option("--load-type", required=True, type=LoadType, choices=list(LoadType))
     extract_date = _option("--extract-date", type=date.fromisoformat, default=date.today(), help="default: today")
-    seasons = _option("--seasons", type=season_range, metavar="FIRST-LAST", help="seasons of a full load")
+    seasons = _option("--seasons", type=season_range, metavar="FIRST-LAST", help="the seasons that are read whole")
     rows = _option("--rows", type=int, default=20, help="how many rows to show")
 
     parser = argparse.ArgumentParser(prog="lapledger", description="Motorsport ETL and analytics on Apache Spark.")
@@ -171,6 +177,7 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("--database", help="output folder of a database run")
     command("extract", run_extracts, data, output, load_type, extract_date, seasons)
     command("database", run_database, data, output, load_type, extract_date, seasons)
+    command("catch-up", run_catch_up, data, output, extract_date, seasons)
     command("scheduled", run_scheduled, data, output, extract_date, seasons)
     command("telemetry", run_telemetry, data, output, load_type, extract_date, seasons)
     command("stage-files", run_file_staging, data, output, load_type)

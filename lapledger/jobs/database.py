@@ -23,6 +23,7 @@ from lapledger.plans.calendar import is_race, scheduled_races
 from lapledger.plans.feeds import race_entries
 from lapledger.plans.load_planning import races_since_mark
 from lapledger.plans.qualifying import SEGMENTS
+from lapledger.plans.result_changes import STAGED_VALUES
 from lapledger.plans.standings import points_table
 from lapledger.sinks.history import LoadHistory
 from lapledger.sinks.loads import Load
@@ -109,6 +110,12 @@ class Database:
             self.history.record(load, in_a_past_season)
         return load
 
+    def catch_up(self, raw: RawTables, extract_date: date, seasons: Seasons = DATABASE_SEASONS) -> None:
+        """Bring in what the marks have passed over, late races and later penalties, by comparing whole seasons."""
+        results = race_entries(raw.session_results, scheduled_races(raw.race_schedule, seasons), *STAGED_VALUES)
+        self.results.capture(results, Load(LoadType.INCREMENTAL, extract_date, self._output_dir))
+        self.publish_changes(raw.race_schedule)
+
     def publish_changes(self, schedule: DataFrame, load: Load | None = None) -> None:
         """Refresh the seasons that have changed in staging since the last publication, by whichever run.
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.times import DAY_PATTERN, calendar_day
+from lapledger.sources.tables import EVERY_FILE
 from lapledger.workspace import Folder
 
 _LANDED_PATH = r".*/series=(-?\d+)/folder=([^/]*)/file=(-?\d+)_(-?\d+)_([^/]*)"
@@ -56,7 +57,7 @@ def landed_files(spark: SparkSession, landing_dir: str, *, as_stream: bool = Fal
     All columns but ``file_text`` come from the path, so files that a filter rules out are not opened.
     """
     reader = spark.readStream if as_stream else spark.read
-    found = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", "true").load(landing_dir)
+    found = reader.format("binaryFile").schema(_BINARY_FILE).options(**EVERY_FILE).load(landing_dir)
     path = F.regexp_replace("_metadata.file_path", _NOT_PART_OF_NAME, "")
     series_id, folder, file_id, written_us, name = (F.regexp_extract(path, _LANDED_PATH, part) for part in range(1, 6))
     files = found.select(

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.sources.schemas import RAW_KEYS, RAW_SCHEMAS
 
+# Reader options. By default a stream would ignore a file that is a week older than the newest one.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class RawTables:
     """Opens each table on first use, with its declared schema."""
@@ -26,8 +29,7 @@ class RawTables:
 
     def stream(self, name: str) -> DataFrame:
         """The files that arrive in a table's folder, at any depth, as a stream."""
-        reader = self.spark.readStream.schema(RAW_SCHEMAS[name]).option("recursiveFileLookup", "true")
-        return reader.parquet(self.path(name))
+        return self.spark.readStream.schema(RAW_SCHEMAS[name]).options(**EVERY_FILE).parquet(self.path(name))
 
     def create_views(self) -> None:
         """Offer every raw table to Spark SQL under its name."""

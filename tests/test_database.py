@@ -69,6 +69,17 @@ def test_an_idle_series_reaches_the_next_season(spark, make_raw, output):
     assert_rows(load_marks(database.history.read()), [(1, new_year), (2, last_week)])
 
 
+def test_catching_up_brings_a_penalty_from_before_the_mark(spark, make_raw, output):
+    tables = {"race_schedule": SCHEDULE, "load_history": [history_line(1, 1, "Full", MARCH)]}
+    raw = make_raw(**tables, stored_results=[result(101, "1", 1, 25.0)], session_results=[result(101, "1", 2, 18.0)])
+    database = Database(spark, output)
+    database.run_incremental(raw, APRIL)
+    assert_rows(database.driver_points.read().select("points"), [(25.0,)])
+    database.catch_up(raw, MAY)
+    assert_rows(database.driver_points.read().select("points"), [(18.0,)])
+    assert_rows(load_marks(database.history.read()), [(1, MARCH)])
+
+
 def test_a_second_full_run_leaves_the_same_tables(spark, make_raw, output):
     documents = [document(1, [entry("1"), entry("2", Driver=None)])]
     raw = make_raw(

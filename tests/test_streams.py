@@ -1,5 +1,6 @@
 """Streams give their result whatever the order of arrival, with repeats and with failures in between."""
 
+import os
 import random
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
@@ -37,12 +38,15 @@ STREAMS = {
 
 
 def deliver(job, raw, wave):
-    """Put a random two thirds of the rows into the inbox. One third comes in both waves."""
+    """Put a random two thirds of the rows into the inbox. One third comes twice, and the later file is older."""
     for table in job.reads:
         rows = pq.read_table(raw.path(table))
         thirds = random.Random(table).choices(range(3), k=len(rows))
         Path(job.inbox.path(table)).mkdir(exist_ok=True)
-        pq.write_table(rows.filter([third != wave for third in thirds]), f"{job.inbox.path(table)}/{wave}.parquet")
+        file = f"{job.inbox.path(table)}/{wave}.parquet"
+        pq.write_table(rows.filter([third != wave for third in thirds]), file)
+        written_at = datetime(2023 - wave, 1, 1).timestamp()
+        os.utime(file, (written_at, written_at))
     if not job.reads:
         land_files(raw.staged_files.where(F.pmod(F.hash("file_id"), 3) != wave), job.inbox.data_dir)
 
