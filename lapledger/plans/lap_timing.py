@@ -84,16 +84,17 @@ def combine_best_sectors(laps: DataFrame) -> DataFrame:
 def lap_chart(laps: DataFrame) -> DataFrame:
     """The running order of each race at the end of each lap."""
     ends = distinct_laps(laps.where(in_session(RACE) & F.col("lap_end_us").isNotNull()), "lap_end_us")
-    # A large race is split by lap for the order and by car for the places gained.
+    # Only the distinct moments of each lap are put in order, however many cars share them.
+    moment = ["weekend_id", "lap_number", "lap_end_us"]
     across_the_line = Window.partitionBy("weekend_id", "lap_number").orderBy("lap_end_us")
-    strictly_ahead = across_the_line.rangeBetween(Window.unboundedPreceding, -1)
-    chart = ends.select(
-        *ENTRY,
-        "lap_number",
-        F.rank().over(across_the_line).alias("running_position"),
+    cars = ends.groupBy(moment).count()
+    order = cars.select(
+        *moment,
+        (F.sum("count").over(across_the_line) - F.col("count") + 1).cast("int").alias("running_position"),
         (F.col("lap_end_us") - F.min("lap_end_us").over(across_the_line)).alias("gap_to_leader_us"),
-        (F.col("lap_end_us") - F.max("lap_end_us").over(strictly_ahead)).alias("gap_ahead_us"),
+        (F.col("lap_end_us") - F.lag("lap_end_us").over(across_the_line)).alias("gap_ahead_us"),
     )
+    chart = ends.join(order, moment).select(*ENTRY, "lap_number", *order.drop(*moment).columns)
     by_lap = Window.partitionBy(ENTRY).orderBy("lap_number")
     follows_directly = F.lag("lap_number").over(by_lap) + 1 == F.col("lap_number")
     gained = F.lag("running_position").over(by_lap) - F.col("running_position")
