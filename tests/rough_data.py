@@ -12,7 +12,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-ODD_TEXTS = [None, "", " ", "\t\r\n", "  ", " 2 ", "0", "R", " R", "1\n", "٣", 'a,"b"\nc\\', "\U0001f3c1", "ｚ"]
+BLANKS = ["", " ", "\t\r\n", "\u00a0\u2003"]
+ODD_TEXTS = [None, *BLANKS, " 2 ", "0", "R", " R", "1\n", "٣", 'a,"b"\nc\\', "\U0001f3c1", "ｚ"]
 ODD_LEAVES = [*ODD_TEXTS, "1234567890", "-2.5", "NaN", "2023-02-30", "2023-1-5", "0:00.000", "1:60.000", "ZZ12:00Z"]
 ODD_DOUBLES = [None, math.nan, math.inf, -math.inf, 0.0, -3.25, 0.5, 99.0, 400.0]
 ODD_INTEGERS = [None, 0, -1, 9]

@@ -14,8 +14,8 @@ def fields(record):
 
 
 CASES = [
-    (text.blank_to_zero, "string", {"": "0", " \t\r\n": "0", " 　": "0", " a ": " a ", None: None}),
-    (text.strip, "string", {"Full \r": "Full", " ": "", " a b ": "a b"}),
+    (text.blank_to_zero, "string", {"": "0", " \t\r\n": "0", "\u00a0\u3000": "0", " a ": " a ", None: None}),
+    (text.strip, "string", {"Full \r": "Full", "\u00a0": "", " a b ": "a b"}),
     (text.is_filled, "string", {None: False, "": False, " ": True}),
     (numbers.whole_number, "string", {"007": 7, "1234567890": None, "1\n": None, " 1": None, "-1": None, "٣": None}),
     (numbers.plain_decimal, "string", {"12.5": 12.5, "-3": -3.0, "1e3": None, "NaN": None, "": None, "1d": None}),

@@ -26,7 +26,7 @@ def rows(spark):
 
 
 def test_csv_gives_back_every_value(spark, output):
-    texts = [None, "", " ", "a\nb", "a\r\nb", "\r", '"', '""', "a,b", "\\", '\\"', "\\N", "#x", "﻿x", "\x00", "é🏁"]
+    texts = [None, "", " ", "a\nb", "a\r\nb", "\r", '"', '""', "a,b", "\\", '\\"', "\\N", "#x", "\ufeffx", "\x00", "é🏁"]
     numbers = [None, math.nan, math.inf, -math.inf, 5e-324, 0.1 + 0.2, 1e300, -2.0] * 2
     values = [(text, number, text) for text, number in zip(texts, numbers, strict=True)]
     load = Load(LoadType.FULL, date(2024, 1, 1), output)
