@@ -1,16 +1,19 @@
 """Helpers for jobs that run more than one Spark action."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # About 50 MB as a broadcast hash table of 64-bit ids.
 MAX_BROADCAST_IDS = 1_000_000
+# So many values of a column are written into a filter; more would make the plan itself slow.
+MAX_LISTED_VALUES = 1000
 
 
 @contextmanager
@@ -19,7 +22,7 @@ def meanwhile(spark: SparkSession, *actions: Callable[[], Any]) -> Iterator[list
 
     The block ends only when all of them have, and then raises the first failure.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         yield futures
     for future in futures:
@@ -32,11 +35,34 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+def scan_filter(wanted: DataFrame, columns: Sequence[str], limit: int = MAX_LISTED_VALUES) -> Column:
+    """A condition by which a scan can skip files and pages that share no value of these integers with ``wanted``.
+
+    It does not replace the join. A column with more than ``limit`` values is not narrowed.
+    """
+    firsts = (wanted.select(F.lit(name), F.col(name).cast("long")).distinct().limit(limit + 1) for name in columns)
+    found = reduce(DataFrame.union, firsts).collect() if columns else []
+    values = {name: [value for column, value in found if column == name] for name in columns}
+    listed = (_is_among(name, some) for name, some in values.items() if len(some) <= limit)
+    return reduce(lambda both, condition: both & condition, listed, F.lit(True))
+
+
 def id_prefilter(ids: DataFrame, limit: int = MAX_BROADCAST_IDS) -> Callable[[DataFrame], DataFrame]:
     """A filter that drops, before any shuffle, rows that a later join on an integer id would drop anyway.
 
-    The ids are counted first. Above ``limit`` nothing is broadcast, and that join does all the work.
+    A few ids are pushed into the scan, and more are counted and broadcast. Above ``limit`` nothing is broadcast,
+    and that join does all the work.
     """
+    few = min(limit, MAX_LISTED_VALUES)
+    first_ids = [row[0] for row in ids.orderBy(*ids.columns).take(few + 1)]
+    if len(first_ids) <= few:
+        return lambda frame: frame.where(_is_among(ids.columns[0], first_ids))
     if ids.count() > limit:
         return lambda frame: frame
     return lambda frame: frame.join(F.broadcast(ids), ids.columns, "left_semi")
+
+
+def _is_among(column: str, values: Sequence[int | None]) -> Column:
+    """As one piece of SQL, since ``isin`` would make a call to the JVM for every value."""
+    listed = ", ".join(str(value) for value in values if value is not None)
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)

@@ -1,6 +1,8 @@
 """The Spark session that the command line uses. The library itself works with any session."""
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +24,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("lapledger").config(map=RECOMMENDED_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def share_import_path(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the library where it is neither installed nor shipped to them."""
+    environment, root = spark.sparkContext.environment, str(Path(__file__).parents[1])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
