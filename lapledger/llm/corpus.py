@@ -1,12 +1,12 @@
 """The corpus tables of one data folder, and the settings that queries and the pipeline share."""
 
 import os
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.llm.byte_bpe import ByteBpe
+from lapledger.session import share_import_path
 
 QUALITY_THRESHOLD = 0.7
 TOXICITY_THRESHOLD = 0.5
@@ -16,7 +16,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The whole table ``documents``, ``pages`` or ``labels``."""
-    _share_import_path(spark)
+    share_import_path(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -47,11 +47,3 @@ def load_tokenizer(spark: SparkSession, file_name: str, folder: str | None = Non
     if not folder:
         raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {file_name}")
     return ByteBpe(spark, os.path.join(folder, file_name))
-
-
-def _share_import_path(spark: SparkSession) -> None:
-    """Let Python workers on this machine import the library where it is neither installed nor shipped to them."""
-    environment, root = spark.sparkContext.environment, str(Path(__file__).parents[2])
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])

@@ -22,17 +22,17 @@ _WITHOUT_SCOPE = set("area base body br col embed head hr html img input link me
 # Open elements that end where one of these starts, although their end tag is left out.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"tr", "td", "th"}
-# Words in a class, id or role that name what surrounds an article.
+# Words in a class, id or role that name what surrounds an article, and those that name other people's texts.
 _FURNITURE_WORDS = set(
     """
-    ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright dialog disclaimer discussion footer gdpr header masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo recommended related replies reply share sharing side
-    sidebar signup social sponsor sponsored subscribe toolbar widget
+    ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie
+    cookies copyright dialog disclaimer footer gdpr header masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo share sharing side sidebar signup social sponsor subscribe toolbar widget
     """.split()
 )
+_OTHER_TEXT_WORDS = set("comment comments discussion recommended related replies reply sponsored".split())
 # Classes that describe a state or one page, not a place in the template.
-_PASSING_CLASS = re.compile(r"(?:has|is|no|with|tag|category|author)[-_]|(?:active|current|even|odd|first|last)$")
+_PASSING_CLASS = re.compile(r"(?:has|is|no|with|tag|category|author)[-_]|(?:active|even|odd|.*-open|.*-closed)$")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -45,8 +45,14 @@ class Container:
     parent: "Container | None" = None
     is_furniture: bool = False
     trust: float = 1.0
+    in_main: bool = False
     score: float = 0.0
 
+    @property
+    def merit(self) -> float:
+        """Within furniture only an ``article`` or ``main`` has a chance: some templates wrap all in a form."""
+        return self.score * self.trust if self.trust == 1 or self.in_main else 0.0
+
     @property
     def tag(self) -> str:
         return self.step.partition(".")[0]
@@ -63,7 +69,7 @@ class Container:
 class _Block(NamedTuple):
     text: str
     linked: int
-    is_heading: bool
+    tag: str
     container: Container
 
 
@@ -92,8 +98,8 @@ class PageLayout(HTMLParser):
 
     def best(self) -> Container | None:
         """The container that this page alone takes for its article; of equals the innermost. None if it has none."""
-        best = max(reversed(self._containers.values()), key=lambda container: container.score * container.trust)
-        return best if best.score * best.trust > 0 else None
+        best = max(reversed(self._containers.values()), key=lambda container: container.merit)
+        return best if best.merit > 0 else None
 
     def choose(self, keys: Sequence[int]) -> Container | None:
         """The first of these paths that the page has, or else its own best."""
@@ -112,7 +118,7 @@ class PageLayout(HTMLParser):
             elif container.parent in inside and container.tag == "header" and article.parent:
                 headers.add(container)
         prose = {container for container in inside if container is article or 2 * linked[container] <= size[container]}
-        kept = (b for b in self._blocks if b.container in prose or b.is_heading and b.container in headers)
+        kept = (b for b in self._blocks if b.container in prose or b.tag in _HEADINGS and b.container in headers)
         return "\n".join(block.text for block in kept)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -126,10 +132,10 @@ class PageLayout(HTMLParser):
         elif tag == self._open[-1].tag and tag in ("a", "p", "li"):
             self.handle_endtag(tag)
         _, container, is_unread, block_tag = self._open[-1]
-        step, is_furniture, is_hidden = _describe(tag, tuple(attrs) if tag != "a" or len(attrs) > 1 else ())
+        step, trust, is_hidden = _describe(tag, tuple(attrs) if tag != "a" or len(attrs) > 1 else ())
         if tag in _CONTAINERS or tag in _FURNITURE or tag in ("ul", "ol"):
-            container = self._child(container, step, is_furniture)
-        elif is_furniture:
+            container = self._child(container, step, trust)
+        elif trust < 1:
             is_hidden = True
         self._open.append(_Element(tag, container, is_unread or is_hidden, tag if tag in _BLOCKS else block_tag))
         self._open_tags[tag] += 1
@@ -153,40 +159,41 @@ class PageLayout(HTMLParser):
         if self._pieces and not self._open[-1].is_unread:
             _, container, _, block_tag = self._open[-1]
             if text := " ".join("".join(self._pieces).split()):
-                self._blocks.append(_Block(text, min(self._linked, len(text)), block_tag in _HEADINGS, container))
+                self._blocks.append(_Block(text, min(self._linked, len(text)), block_tag, container))
             self._pieces, self._linked = [], 0
 
-    def _child(self, parent: Container, step: str, is_furniture: bool) -> Container:
-        key = xxhash.xxh64_intdigest(f"{step} {is_furniture}".encode(), parent.key) >> 1
+    def _child(self, parent: Container, step: str, trust: float) -> Container:
+        key = xxhash.xxh64_intdigest(f"{step} {trust}".encode(), parent.key) >> 1
         if key not in self._containers:
-            child = self._containers[key] = Container(step, key, parent, is_furniture, parent.trust)
-            if is_furniture:
-                child.trust = 0.0
-            elif child.tag in ("article", "main"):
-                # Some templates wrap the whole page in a form, or in an element that is named after its sidebar.
-                child.trust = max(parent.trust, 0.05)
+            in_main = parent.in_main or step.partition(".")[0] in ("article", "main")
+            self._containers[key] = Container(step, key, parent, trust < 1, parent.trust * trust, in_main and trust == 1)
         return self._containers[key]
 
     def _score(self) -> None:
-        """Unlinked text counts for its container, and by half for each one further out; an article gets it whole."""
+        """Unlinked text counts for its container, and by half for each one further out.
+
+        An article, and a container that holds the headline, get the text of their parts whole.
+        """
+        headed = {block.container for block in self._blocks if block.tag == "h1" and not block.linked}
         for block in self._blocks:
             block.container.score += len(block.text) - block.linked
         for container in reversed(self._containers.values()):
-            if container.parent and not container.is_furniture:
-                is_part = container.parent.tag == "article" or container.tag in ("ul", "ol")
-                container.parent.score += container.score * (1.0 if is_part else 0.5)
+            if (parent := container.parent) and not container.is_furniture:
+                is_part = parent.tag == "article" or parent.parent and parent in headed or container.tag in ("ul", "ol")
+                parent.score += container.score * (1.0 if is_part else 0.5)
             if container.tag == "article":
                 container.score *= 3
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attrs: tuple[tuple[str, str | None], ...]) -> tuple[str, bool, bool]:
-    """An element's generalised step, such as ``div.post.post-#``, and whether it is furniture or hidden."""
+def _describe(tag: str, attrs: tuple[tuple[str, str | None], ...]) -> tuple[str, float, bool]:
+    """An element's generalised step, such as ``div.post.post-#``, the trust in its text, and whether it is hidden."""
     values = {name: value or "" for name, value in attrs}
     classes = [name for name in values.get("class", "").split() if not _PASSING_CLASS.match(name)]
     names = " ".join([*classes, values.get("role", ""), "" if tag in _HEADINGS else values.get("id", "")])
-    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", names)}
-    is_furniture = tag in _FURNITURE or tag != "main" and any(w.rstrip("0123456789") in _FURNITURE_WORDS for w in words)
+    words = {word.lower().rstrip("0123456789") for word in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", names)}
+    is_furniture = tag in _FURNITURE or tag != "main" and words & _FURNITURE_WORDS
+    trust = 0.0 if tag == "aside" or words & _OTHER_TEXT_WORDS else 0.05 if is_furniture else 1.0
     is_hidden = tag in _UNREAD or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     general = {"-".join(part if part.isalpha() else "#" for part in re.split("[-_]+", name.lower())) for name in classes}
-    return ".".join([tag, *sorted(general)]), is_furniture, is_hidden
+    return ".".join([tag, *sorted(general)]), trust, is_hidden

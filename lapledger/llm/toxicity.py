@@ -129,11 +129,11 @@ def _forms(vocabulary: pa.Array) -> list[pa.Array]:
     return [vocabulary, *(pc.if_else(pc.greater(lengths, length), stem, nothing) for length, stem in stems)]
 
 
-def _distinct_per_text(words: Words, by_entry: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct pairs of a text's number and a non-null value of one of its words."""
+def _sorted_by_text(words: Words, by_entry: pa.Array, *, distinct: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted pairs of a text's number and a non-null value of one of its words."""
     values = words.spread(by_entry.fill_null(-1))
     pairs = np.sort((words.text_numbers << 32 | values)[values >= 0])
-    return np.divmod(pairs[run_bounds(pairs)[:-1]], 1 << 32)
+    return np.divmod(pairs[run_bounds(pairs)[:-1]] if distinct else pairs, 1 << 32)
 
 
 def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,16 +142,16 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(bounds_of(batch["text"]), 2 * SLICE_SIZE):
             words, is_toxic = plain_words(batch["text"][part]), batch["toxic"][part].to_numpy(zero_copy_only=False)
             for forms in map(pc.dictionary_encode, _forms(words.vocabulary)):
-                text, form = _distinct_per_text(words, forms.indices)
+                text, form = _sorted_by_text(words, forms.indices, distinct=True)
                 counts = np.bincount(2 * form + is_toxic[text], minlength=2 * len(forms.dictionary))
                 yield pa.record_batch({"form": forms.dictionary, "toxic": counts[1::2], "clean": counts[::2]})
 
 
 def _most_telling(candidates: list[str], texts: pa.Array) -> pa.ListArray:
-    """For each text, the two best ranks that its words reach among the candidates."""
+    """For each text, the ranks of its two best words among the candidates."""
     words = plain_words(texts)
     listed = pa.array(candidates, words.vocabulary.type)
     ranks = pc.min_element_wise(*(pc.index_in(forms, listed) for forms in _forms(words.vocabulary)))
-    text, rank = _distinct_per_text(words, ranks)
+    text, rank = _sorted_by_text(words, ranks, distinct=False)
     is_best = np.arange(len(text)) - np.searchsorted(text, text) < 2
     return as_lists(rank[is_best].astype(np.int32), np.searchsorted(text[is_best], np.arange(len(texts) + 1)))
