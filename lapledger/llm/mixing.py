@@ -21,6 +21,7 @@ def mix_sources(
     *,
     epochs: float = 1.0,
     seed: int = 0,
+    numbered: bool = True,
     partition_bytes: int = 32 << 20,
     copies_per_run: int = 256,
 ) -> DataFrame:
@@ -31,19 +32,21 @@ def mix_sources(
     document's count is the Poisson quantile, at its source's rate, of a hash of ``seed`` and ``doc_id``. So the mix
     is the same on every run and retry, and a higher weight only adds copies.
 
-    Returns all columns with ``copy`` (from 0) and ``shuffle_key``, which replace columns of those names, in
-    ascending order of that key. A null source is a source of its own. Every document measures one byte more than
-    its text, so empty and null texts are mixed too. Repeated rows share a count, and a row without an id draws by
-    its text. If no source has a weight, the result is empty.
+    Returns all columns, in ascending order of a ``shuffle_key``. If ``numbered``, that key and ``copy`` (from 0) are
+    added, in place of any columns of those names. A null source is a source of its own. Every document measures one
+    byte more than its text, so empty and null texts are mixed too. Repeated rows share a count, and a row without
+    an id draws by its text. If no source has a weight, the result is empty.
     """
     rates = source_rates(docs, weights, epochs)
     mixed_bytes, top_rate = rates.agg(F.sum(F.col("rate") * F.col("size")), F.max("rate")).first()
     partitions = max(docs.sparkSession.sparkContext.defaultParallelism, int((mixed_bytes or 0) // partition_bytes))
 
     identity = F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), whole_text()))
-    rows = docs.select(F.struct("*").alias("row"), identity.alias("identity"), F.col("source").alias("origin"))
+    # The caller's columns go by their places on the way, so that none can clash with those made here.
+    own = {f"_{place}": name for place, name in enumerate(docs.columns)}
+    rows = docs.select("*", identity, "source").toDF(*own, "identity", "origin")
     counted = rows.join(rates, F.col("origin").eqNullSafe(F.col("source"))).select(
-        "row", "identity", F.arrow_udf(poisson_quantile, "long")(_unit(F.col("identity")), "rate").alias("copies")
+        *own, "identity", F.arrow_udf(poisson_quantile, "long")(_unit(F.col("identity")), "rate").alias("copies")
     )
     runs = counted.where(F.col("copies") > 0).withColumn(
         "first", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(copies_per_run).cast("long")))
@@ -52,16 +55,16 @@ def mix_sources(
         # A tiny source with a large weight would otherwise be multiplied by the few tasks that read it.
         runs = runs.repartition(partitions, "identity", "first")
     last = F.least(F.col("first") + copies_per_run, F.col("copies")) - 1
-    copies = runs.select("row", "identity", F.explode(F.sequence("first", last)).alias("copy"))
+    copies = runs.select(*own, "identity", F.explode(F.sequence("first", last)).alias("copy"))
 
     # The keys are uniform, so their ranges are known and a sort needs no sampling pass.
     shuffled = (
-        copies.select("row", "copy", _unit(F.xxhash64("identity", "copy")).alias("shuffle_key"))
+        copies.select(*own, "copy", _unit(F.xxhash64("identity", "copy")).alias("shuffle_key"))
         .repartitionById(partitions, F.floor(F.col("shuffle_key") * partitions).cast("int"))
         .sortWithinPartitions("shuffle_key")
     )
-    carried = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("copy", "shuffle_key"))
-    return shuffled.select(*carried, "copy", "shuffle_key")
+    added = ("copy", "shuffle_key") if numbered else ()
+    return shuffled.select(*(F.col(place).alias(name) for place, name in own.items() if name.lower() not in added), *added)
 
 
 def source_rates(docs: DataFrame, weights: Mapping[str | None, float] | Column, epochs: float = 1.0) -> DataFrame:

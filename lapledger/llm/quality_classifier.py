@@ -53,8 +53,9 @@ def score_quality(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame, trusted_ids: DataFrame, threshold: float) -> DataFrame:
     """The rows, with all their columns, that ``score_quality`` puts at or above the threshold. No text is shuffled."""
     model = fit_positive_unlabelled(_examples(docs, trusted_ids))
-    described = docs.select(F.struct("*").alias("row"), text_features().alias("features"))
-    return described.where(model.score(F.col("features")) >= threshold).select("row.*")
+    own = [f"_{place}" for place in range(len(docs.columns))]
+    described = docs.select("*", text_features()).toDF(*own, "features")
+    return described.where(model.score(F.col("features")) >= threshold).select(own).toDF(*docs.columns)
 
 
 def fit_positive_unlabelled(
