@@ -34,8 +34,7 @@ def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One shuffled epoch at the sources' target weights. A document that is drawn twice keeps its id both times."""
-    rows = docs.select("doc_id", "text", "source", F.struct(*docs.drop("text")).alias("others"))
-    return mix_sources(rows, corpus.source_weight()).select("text", "others.*").to(docs.schema)
+    return mix_sources(docs, corpus.source_weight(), numbered=False)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
