@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -25,7 +26,8 @@ CHARACTER_TO_BYTE = {character: byte for byte, character in BYTE_TO_CHARACTER.it
 
 # Whether a byte may be the first of a white-space character in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(0x100), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_PIECES_PER_CALL = 512
+_PIECES_PER_RUN = 512
+_MAX_KNOWN_PIECES = 600_000
 
 
 class ByteBpe:
@@ -92,19 +94,20 @@ class _Codec:
         self._sizes = np.diff(bounds)
         self._characters_begun = np.diff(running_bounds(~continues_character)[bounds])
         self._starts_inside_character = continues_character[bounds[:-1]]
+        self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """No token reaches back over a space that leads a word. So each distinct piece between such is encoded once."""
         data, bounds = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = True
+        is_cut[spaces[_leads_word(data, spaces)]] = True
         is_cut[bounds] = True
         # The byte after a text's last one belongs to the next text and says nothing about it.
         is_cut[bounds[1:][np.diff(bounds) > 1] - 1] = False
         cuts = np.flatnonzero(is_cut)
         pieces = as_binaries(data, cuts).dictionary_encode()
-        ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+        ids = self._ids_of(pieces.dictionary).take(pieces.indices)
         return as_lists(ids.flatten(), bounds_of(ids)[np.searchsorted(cuts, bounds)])
 
     def encode_with_offsets(self, texts: pa.Array) -> pa.StructArray:
@@ -121,14 +124,34 @@ class _Codec:
         data, token_bounds = bytes_of(self._bytes.take(lists.flatten()))
         return as_binaries(data, token_bounds[bounds_of(lists)])
 
-    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        words = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of distinct pieces, from memory where they have been met before."""
+        if len(self._known) > _MAX_KNOWN_PIECES:
+            # The commonest pieces were met first.
+            self._known, self._known_ids = (held[: _MAX_KNOWN_PIECES // 2] for held in (self._known, self._known_ids))
+        asked = pc.index_in(self._known, pieces).fill_null(-1).to_numpy()
+        places = np.full(len(pieces), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        unknown = pieces.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(unknown))
+        self._known_ids = pa.concat_arrays([self._known_ids, self._tokenize(unknown)])
+        self._known = pa.concat_arrays([self._known, unknown])
+        return self._known_ids.take(places)
+
+    def _tokenize(self, pieces: pa.Array) -> pa.ListArray:
+        """Pieces are handed to the tokenizer in runs, and its ids are dealt back to them by their bytes."""
+        data, bounds = bytes_of(pieces)
+        may_follow = _leads_word(data, bounds[:-1]) & (np.diff(bounds) > 1)
+        may_follow[::_PIECES_PER_RUN] = False
         ids: list[int] = []
-        for start in range(0, len(words), _PIECES_PER_CALL):
-            some = [words[start : start + _PIECES_PER_CALL]]
-            ids += self._tokenizer.encode_batch_fast(some, is_pretokenized=True, add_special_tokens=False)[0].ids
+        for run in as_binaries(data, bounds[np.append(~may_follow, True)]).cast(pa.string()).to_pylist():
+            ids += self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids
         flat = np.array(ids, np.int32)
-        return as_lists(flat, np.searchsorted(running_bounds(self._sizes[flat]), bounds_of(pieces)))
+        return as_lists(flat, np.searchsorted(running_bounds(self._sizes[flat]), bounds))
+
+
+def _leads_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (data[places] == ord(" ")) & ~_MAY_START_SPACE[data.take(places + 1, mode="clip")]
 
 
 @lru_cache(maxsize=1)
