@@ -5,11 +5,12 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.llm.minhash import Banding, jaccard_matrix, word_ngrams
 from lapledger.llm.texts import sliced_udf, whole_text
+from lapledger.operators.execution import id_prefilter
 from lapledger.operators.graphs import connected_components
 from lapledger.operators.groups import with_group_totals
 from lapledger.operators.joins import lookup_join
@@ -26,7 +27,8 @@ class JaccardJoin:
 
     A bucket is never spelt out as pairs of documents, and never cut off. Its members lie in blocks of about
     ``block_texts`` texts and ``block_bytes`` at most, and each two blocks that share a bucket are one tile, which a
-    task verifies as a matrix product. So a very large group of near copies is spread over the cluster.
+    task verifies as a matrix product. So a very large group of near copies is spread over the cluster. Its *core*,
+    the texts that lie close to its most central one, needs no tiles within itself and so costs only linear time.
 
     A text of fewer than ``n`` words is one n-gram; null, empty and blank texts are therefore copies of each other.
     Rows that share an id are taken for copies. Rows without an id are linked to nothing. Other columns are ignored.
@@ -45,7 +47,7 @@ class JaccardJoin:
         self.banding = Banding.for_recall(threshold, recall)
         self._texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         self._n, self._threshold = n, threshold
-        self._share_of_block = F.greatest(F.col("size") / block_bytes, F.lit(1 / block_texts))
+        self._block_bytes, self._room = block_bytes, F.greatest("size", F.lit(block_bytes // block_texts + 1))
 
     def membership(self) -> DataFrame:
         """Every row's ``doc_id`` with the ``representative`` of its text and the number of its ``copies``."""
@@ -54,23 +56,33 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between representatives once, as ``left_id`` < ``right_id`` with their ``jaccard``."""
-        return self._verify(_pairs, "left_id long, right_id long, jaccard double")
+        candidates = self._candidates.withColumn("in_core", F.lit(False))
+        return self._verify(candidates, _pairs, "left_id long, right_id long, jaccard double")
 
-    def classes(self) -> DataFrame:
-        """Every row's ``doc_id``, ``class_id`` and ``n_links``.
+    def classes(self, count_links: bool = True) -> DataFrame:
+        """Every row's ``doc_id``, ``class_id`` and, if wanted, ``n_links``.
 
         The class is named by the smallest id that chains of links lead to. The links are the other rows that are
         similar to this one, copies included. Tiles report counts and a spanning forest, never their pairs.
         """
-        found = materialize(self._verify(_forest, "representative long, root long, links long"))
+        # Jaccard distance is a metric, so all texts within half the allowed distance of one are linked pairwise.
+        # For classes alone it is enough that they are linked to that one.
+        core = materialize(self._cores((1 + self._threshold) / 2 if count_links else self._threshold))
+        core = with_group_totals(core, ["root"], F.sum("copies").alias("in_all"))
+        flags = core.select("representative", F.lit(True).alias("in_core"))
+        candidates = self._candidates.join(flags, "representative", "left").fillna({"in_core": False})
+        found = self._verify(candidates, _forest, "representative long, root long, links long")
+        found = materialize(found.union(core.select("representative", "root", F.col("in_all") - F.col("copies"))))
+
         components = connected_components(found, ["root"], "representative")
         components = with_group_totals(components, ["component"], F.min("representative").alias("class_id"))
         linked = components.join(found.groupBy("representative").agg(F.sum("links").alias("links")), "representative")
-        return lookup_join(self.membership(), linked, "representative", "left").select(
+        rows = lookup_join(self.membership(), linked, "representative", "left").select(
             "doc_id",
             F.coalesce("class_id", "representative").alias("class_id"),
-            (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+            (F.zeroifnull("links") + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
         )
+        return rows if count_links else rows.drop("n_links")
 
     @cached_property
     def _signed(self) -> DataFrame:
@@ -85,28 +97,65 @@ class JaccardJoin:
         copies = self._signed.where(F.isnotnull("digest")).groupBy("digest", "size", "bands")
         return materialize(copies.agg(F.min("doc_id").alias("representative"), F.count("*").alias("copies")))
 
-    def _verify(self, report: Callable[..., pa.Table], schema: str) -> DataFrame:
-        n, threshold = self._n, self._threshold
-        return self._tiles().applyInArrow(lambda tile: report(tile, *_links(tile, n, threshold)), schema)
-
-    def _tiles(self) -> GroupedData:
-        """The candidates' texts, grouped by the tiles that they take part in."""
+    @cached_property
+    def _met(self) -> DataFrame:
+        """Each ``representative`` with every ``bucket`` in which it is not alone, and that bucket's ``members``."""
         banded = self._distinct.select("representative", F.explode("bands").alias("bucket"))
-        leaders = banded.groupBy("bucket").agg(F.min("representative").alias("leader"), F.count("*").alias("members"))
-        met = materialize(lookup_join(banded, leaders.where(F.col("members") > 1).drop("members"), "bucket"))
-
-        # Similar texts mostly meet the same smallest id, so blocks that follow it leave few tiles between them.
-        homes = met.groupBy("representative").agg(F.min("leader").alias("home"))
-        homes = homes.join(self._distinct.select("representative", "copies", "size"), "representative")
-        homes = with_group_totals(homes, ["home"], F.ceil(F.sum(self._share_of_block)).alias("blocks"))
-        block = F.xxhash64("home", F.pmod(F.xxhash64("representative"), F.col("blocks")))
-        placed = materialize(homes.select("representative", "copies", block.alias("block")))
+        return materialize(with_group_totals(banded, ["bucket"], F.count("*").alias("members")).where("members > 1"))
 
-        neighbours = met.join(placed, "representative").select("bucket", "block").distinct()
-        between = member_pairs(neighbours, ["bucket"], "block").select(F.array("a.block", "b.block").alias("tile"))
-        tiles = between.union(placed.select(F.array("block"))).distinct().withColumn("block", F.explode("tile"))
-        texts = self._texts.toDF("representative", "text").join(placed, "representative")
-        return texts.dropDuplicates(["representative"]).join(tiles, "block").groupBy("tile")
+    @cached_property
+    def _candidates(self) -> DataFrame:
+        """The texts that meet others. A text's ``home`` is its largest bucket, its ``region`` the largest home met."""
+        homes = with_group_totals(self._met, ["representative"], F.max(F.struct("members", "bucket")).alias("home"))
+        regions = with_group_totals(homes, ["bucket"], F.max("home").alias("region")).groupBy("representative", "home")
+        placed = regions.agg(F.max("region")["bucket"].alias("region"), F.sum("members").alias("meetings"))
+        placed = materialize(placed.join(self._distinct.select("representative", "copies", "size"), "representative"))
+        texts = id_prefilter(placed.select("representative"))(self._texts.toDF("representative", "text"))
+        return materialize(texts.join(placed, "representative").dropDuplicates(["representative"]))
+
+    def _cores(self, closeness: float) -> DataFrame:
+        """In each region of several blocks, the texts that are more similar than so to its most central, ``root``."""
+        central = F.max_by("representative", F.struct("meetings", "representative")).alias("root")
+        blocks = F.ceil(F.sum(self._room) / self._block_bytes).alias("blocks")
+        large = self._candidates.groupBy("region").agg(central, blocks).where(F.col("blocks") > 1)
+        centres = large.join(self._candidates.select("representative", "text").toDF("root", "centre"), "root")
+        members = lookup_join(self._candidates, centres, "region")
+        parts = members.withColumn("part", F.pmod(F.xxhash64("representative"), "blocks")).groupBy("root", "part")
+        n, schema = self._n, "representative long, root long, copies long"
+        return parts.applyInArrow(lambda part: _near_centre(part, n, closeness), schema)
+
+    def _verify(self, candidates: DataFrame, report: Callable[..., pa.Table], schema: str) -> DataFrame:
+        """Compare the texts of every tile, and let ``report`` say what was found."""
+        placed, n, threshold = materialize(self._in_blocks(candidates)), self._n, self._threshold
+        texts = self._candidates.select("representative", "copies", "text").join(placed, "representative")
+        tiles = texts.join(self._tiles(placed).withColumn("block", F.explode("tile")), "block").groupBy("tile")
+        return tiles.applyInArrow(lambda tile: report(tile, *_links(tile, n, threshold)), schema)
+
+    def _in_blocks(self, candidates: DataFrame) -> DataFrame:
+        """Lay the homes of a region end to end and cut them into full blocks, few pairs of which share a bucket.
+
+        The blocks of a core form one ``party``, and every other block is a party of its own.
+        """
+        side = ["region", "in_core"]
+        stretches = candidates.groupBy(*side, "home").agg(F.sum(self._room).alias("room"))
+        stretches = stretches.withColumn("end", F.sum("room").over(Window.partitionBy(side).orderBy("home")))
+        place = F.col("end") - 1 - F.pmod(F.xxhash64("representative"), F.col("room"))
+        block = F.xxhash64(*side, F.floor(place / self._block_bytes))
+        party = F.when(F.col("in_core"), F.col("region")).otherwise(block)
+        placed = lookup_join(candidates, stretches, [*side, "home"])
+        return placed.select("representative", "in_core", block.alias("block"), party.alias("party"))
+
+    def _tiles(self, placed: DataFrame) -> DataFrame:
+        """Each ``tile``: a block outside the cores, or two blocks of different parties that share a bucket."""
+        present = self._met.join(placed, "representative").select("bucket", "party", "block").distinct()
+        is_shared = (F.min("party") < F.max("party")).alias("is_shared")
+        present = materialize(with_group_totals(present, ["bucket"], is_shared).where("is_shared").drop("is_shared"))
+        between = member_pairs(present.drop("block").distinct(), ["bucket"], "party")
+        for side in ("a", "b"):
+            blocks = present.toDF("bucket", side, f"block_{side}")
+            between = between.withColumn(side, F.col(f"{side}.party")).join(blocks, ["bucket", side])
+        alone = placed.where(~F.col("in_core")).select(F.array("block").alias("tile"))
+        return alone.union(between.select(F.array("block_a", "block_b"))).distinct()
 
 
 def drop_near_copies(docs: DataFrame, **settings: float) -> DataFrame:
@@ -114,10 +163,16 @@ def drop_near_copies(docs: DataFrame, **settings: float) -> DataFrame:
 
     Rows without an id stay. Of repeated rows one stays.
     """
-    others = JaccardJoin(docs, **settings).classes().where(F.col("doc_id") != F.col("class_id"))
+    others = JaccardJoin(docs, **settings).classes(count_links=False).where(F.col("doc_id") != F.col("class_id"))
     return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).to(docs.schema)
 
 
+def _near_centre(part: pa.Table, n: int, closeness: float) -> pa.Table:
+    texts = pa.concat_arrays([*part["centre"][:1].chunks, *part["text"].chunks])
+    jaccard = jaccard_matrix(*word_ngrams(texts, n), np.arange(1), np.arange(1, len(texts)))
+    return part.select(["representative", "root", "copies"]).filter(jaccard[0] > closeness)
+
+
 def _pairs(tile: pa.Table, one: np.ndarray, other: np.ndarray, jaccard: np.ndarray) -> pa.Table:
     ids = np.sort(tile["representative"].to_numpy()[np.stack([one, other])], axis=0)
     return pa.table({"left_id": ids[0], "right_id": ids[1], "jaccard": jaccard})

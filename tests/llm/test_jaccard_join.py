@@ -4,7 +4,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from lapledger.llm import jaccard_join
 from lapledger.llm.jaccard_join import JaccardJoin, drop_near_copies
 from lapledger.llm.minhash import Banding, word_ngrams
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns
@@ -39,7 +41,7 @@ def test_bands_are_chosen_for_the_wanted_recall():
 
 def test_bands_agree_as_often_as_the_theory_says():
     # Each pair shares 80 of 100 n-grams.
-    pairs = [" ".join(f"w{pair}x{word}" for word in range(first, first + 94)) for pair in range(800) for first in (0, 10)]
+    pairs = [" ".join(f"w{pair}x{first + word}" for word in range(94)) for pair in range(800) for first in (0, 10)]
     bands = np.array(Banding(30, 7).band_hashes(*word_ngrams(pa.array(pairs), 5)).to_pylist())
     agree = bands[::2] == bands[1::2]
     assert agree.mean() == pytest.approx(0.8**7, abs=0.015)
@@ -56,12 +58,23 @@ def test_links_and_classes_match_brute_force(spark, texts, blocks):
             classes[a] = classes[b] = min(classes[a], classes[b])
     degrees = Counter(doc_id for pair in links for doc_id in pair)
     assert sorted(join.classes().collect()) == [(doc_id, classes[doc_id], degrees[doc_id]) for doc_id in texts]
+    if blocks:
+        assert dict(join.classes(count_links=False).collect()) == classes
 
     representatives = {row.representative for row in join.membership().collect()}
     assert len(representatives) == len({text or "" for text in texts.values()})
     assert sorted(join.pairs().collect()) == [(*pair, links[pair]) for pair in links if representatives >= {*pair}]
 
 
+def test_a_large_group_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def no_tile(*_):
+        raise AssertionError("a tile was compared")
+
+    monkeypatch.setattr(jaccard_join, "_forest", no_tile)
+    docs = spark.range(20_000).toDF("doc_id").withColumn("text", F.concat_ws(" ", F.lit(prose(1)), "doc_id"))
+    assert JaccardJoin(docs).classes().groupBy("class_id", "n_links").count().collect() == [(0, 19_999, 20_000)]
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     rows = [(length, " ".join(f"w{word}" for word in range(length + 4))) for length in (10, 8, 6)]
     assert JaccardJoin(documents(spark, rows)).pairs().collect() == [(8, 10, 0.8)]
@@ -69,7 +82,7 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
 
 def test_dropping_keeps_the_first_of_each_class(spark):
     text = prose(1, 200)
-    rows = [(5, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (None, text), (7, prose(2)), (8, None), (9, "")]
+    rows = [(5, text), *[(3, edited(text, 1, 1))] * 2, (None, text), (7, prose(2)), (8, None), (9, "")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
