@@ -70,8 +70,10 @@ class Scanner:
 
         is_quoted = (count([_QUOTE], len(words.codes), 0) % 2 == 1) & (count([_QUOTE], self.window_words, 0) > 0)
         is_quoted &= count([_QUOTE], 0, self.window_words) > 0
+        is_reported = count(_REPORTING, self.cue_words, 0) > 0
+        is_addressed = count(_ADDRESSING, self.cue_words, self.cue_words) > 0
         context = np.select(
-            [is_quoted, count(_REPORTING, self.cue_words, 0) > 0, count(_ADDRESSING, self.cue_words, self.cue_words) > 0],
+            [is_quoted, is_reported, is_addressed],
             [self.if_quoted, self.if_reported, self.if_addressed],
             1.0,
         )

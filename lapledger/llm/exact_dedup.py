@@ -46,7 +46,8 @@ class DigestIndex:
     def empty(cls, spark: SparkSession, expected_documents: int) -> "DigestIndex":
         """An index with enough buckets for so many documents. More can be added; the filters then grow."""
         buckets = max(spark.sparkContext.defaultParallelism, expected_documents // DIGESTS_PER_BUCKET)
-        tables = (spark.createDataFrame([], schema).limit(0) for schema in (from_arrow_schema(_FILTERS), _KEYS, _CONTENT))
+        schemas = (from_arrow_schema(_FILTERS), _KEYS, _CONTENT)
+        tables = (spark.createDataFrame([], schema).limit(0) for schema in schemas)
         return cls(buckets, *tables)
 
     @classmethod

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lapledger.llm.page_layout import PageLayout
-from lapledger.llm.texts import SLICE_SIZE, bounds_of, sliced_udf, slices, whole_text
+from lapledger.llm.page_layout import BODY_KEY, PageLayout
+from lapledger.llm.texts import sliced_batches, sliced_udf, whole_text
 from lapledger.operators.groups import with_group_totals
 from lapledger.operators.joins import lookup_join
 from lapledger.workspace import materialize
@@ -44,7 +44,8 @@ def winning_paths(pages: DataFrame, min_share: float = 0.2, min_votes: int = 2)
     ballots = pages.select(_host(), sliced_udf(_best_paths, "long")(whole_text("html")).alias("path"))
     votes = materialize(ballots.groupBy("host", "path").agg(F.count("*").alias("votes"))).dropna()
     votes = with_group_totals(votes, ["host"], F.sum("votes").alias("cast"))
-    won = votes.where((F.col("votes") >= F.greatest(min_share * F.col("cast"), F.lit(min_votes))) & (F.col("path") != 0))
+    needed = F.greatest(min_share * F.col("cast"), F.lit(min_votes))
+    won = votes.where((F.col("votes") >= needed) & (F.col("path") != BODY_KEY))
     ranked = F.array_sort(F.collect_list(F.struct(-F.col("votes"), "path")))["path"]
     # Once written, the table's true size tells Spark whether to broadcast it or to shuffle the pages.
     return materialize(won.groupBy("host").agg(ranked.alias("paths")))
@@ -60,11 +61,10 @@ def _best_paths(htmls: pa.Array) -> pa.Array:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(bounds_of(batch["html"]), SLICE_SIZE):
-            pages = batch[part].to_pylist()
-            for page in pages:
-                layout = PageLayout(page["html"])
-                article = layout.choose(page["paths"] or ())
-                page.update(text=layout.text_of(article) if article else "", path=article and article.path)
-            yield pa.RecordBatch.from_pylist(pages, _ARTICLES)
+    for batch in sliced_batches(batches, "html"):
+        pages = batch.to_pylist()
+        for page in pages:
+            layout = PageLayout(page["html"])
+            article = layout.choose(page["paths"] or ())
+            page.update(text=layout.text_of(article) if article else "", path=article and article.path)
+        yield pa.RecordBatch.from_pylist(pages, _ARTICLES)

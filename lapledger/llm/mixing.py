@@ -64,7 +64,8 @@ def mix_sources(
         .sortWithinPartitions("shuffle_key")
     )
     added = ("copy", "shuffle_key") if numbered else ()
-    return shuffled.select(*(F.col(place).alias(name) for place, name in own.items() if name.lower() not in added), *added)
+    carried = (F.col(place).alias(name) for place, name in own.items() if name.lower() not in added)
+    return shuffled.select(*carried, *added)
 
 
 def source_rates(docs: DataFrame, weights: Mapping[str | None, float] | Column, epochs: float = 1.0) -> DataFrame:

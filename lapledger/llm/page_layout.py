@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 import xxhash
 
+BODY_KEY = 0
+
 # HTML elements by the part that they play in a page.
 _CONTAINERS = {"article", "center", "div", "main", "section", "td"}
 _FURNITURE = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
@@ -17,7 +19,9 @@ _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _BLOCKS = _CONTAINERS | _FURNITURE | _HEADINGS | set(
     "address blockquote caption dd details dl dt figcaption figure li ol p pre summary table th tr ul".split()
 )
-_UNREAD = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _WITHOUT_SCOPE = set("area base body br col embed head hr html img input link meta param source track wbr".split())
 # Open elements that end where one of these starts, although their end tag is left out.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -85,7 +89,7 @@ class PageLayout(HTMLParser):
 
     def __init__(self, html: str) -> None:
         super().__init__()
-        body = Container("body", 0)
+        body = Container("body", BODY_KEY)
         self._containers = {body.key: body}
         self._open, self._open_tags = [_Element("", body, False, "")], Counter()
         self._blocks: list[_Block] = []
@@ -166,7 +170,9 @@ class PageLayout(HTMLParser):
         key = xxhash.xxh64_intdigest(f"{step} {trust}".encode(), parent.key) >> 1
         if key not in self._containers:
             in_main = parent.in_main or step.partition(".")[0] in ("article", "main")
-            self._containers[key] = Container(step, key, parent, trust < 1, parent.trust * trust, in_main and trust == 1)
+            is_furniture = trust < 1
+            child = Container(step, key, parent, is_furniture, parent.trust * trust, in_main and not is_furniture)
+            self._containers[key] = child
         return self._containers[key]
 
     def _score(self) -> None:
@@ -195,5 +201,5 @@ def _describe(tag: str, attrs: tuple[tuple[str, str | None], ...]) -> tuple[str,
     is_furniture = tag in _FURNITURE or tag != "main" and words & _FURNITURE_WORDS
     trust = 0.0 if tag == "aside" or words & _OTHER_TEXT_WORDS else 0.05 if is_furniture else 1.0
     is_hidden = tag in _UNREAD or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    general = {"-".join(part if part.isalpha() else "#" for part in re.split("[-_]+", name.lower())) for name in classes}
+    general = {re.sub(r"[^-_]+", lambda part: part[0] if part[0].isalpha() else "#", name.lower()) for name in classes}
     return ".".join([tag, *sorted(general)]), trust, is_hidden

@@ -34,6 +34,11 @@ def sliced_udf(
     return in_slices
 
 
+def sliced_batches(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts in ``column`` are of bounded size."""
+    return (batch[part] for batch in batches for part in slices(bounds_of(batch[column]), size))
+
+
 def slices(bounds: np.ndarray, size: int) -> Iterator[slice]:
     """Runs of items that together measure at most ``size``. A larger item is a run of its own."""
     start = 0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lapledger.llm.abuse_scan import EVIDENCE, Scanner, plain_words
 from lapledger.llm.fuzzy_lexicon import NO_TERM, STEM_MARK
-from lapledger.llm.texts import SLICE_SIZE, Words, as_lists, bounds_of, run_bounds, sliced_udf, slices, whole_text
+from lapledger.llm.texts import SLICE_SIZE, Words, as_lists, run_bounds, sliced_batches, sliced_udf, whole_text
 from lapledger.workspace import Folder, materialize
 
 # Common English insults, with which a lexicon starts before any label is seen.
@@ -138,13 +138,12 @@ def _sorted_by_text(words: Words, by_entry: pa.Array, *, distinct: bool) -> tupl
 
 def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean texts of a slice each word and each stem stands."""
-    for batch in batches:
-        for part in slices(bounds_of(batch["text"]), 2 * SLICE_SIZE):
-            words, is_toxic = plain_words(batch["text"][part]), batch["toxic"][part].to_numpy(zero_copy_only=False)
-            for forms in map(pc.dictionary_encode, _forms(words.vocabulary)):
-                text, form = _sorted_by_text(words, forms.indices, distinct=True)
-                counts = np.bincount(2 * form + is_toxic[text], minlength=2 * len(forms.dictionary))
-                yield pa.record_batch({"form": forms.dictionary, "toxic": counts[1::2], "clean": counts[::2]})
+    for batch in sliced_batches(batches, "text", 2 * SLICE_SIZE):
+        words, is_toxic = plain_words(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
+        for forms in map(pc.dictionary_encode, _forms(words.vocabulary)):
+            text, form = _sorted_by_text(words, forms.indices, distinct=True)
+            counts = np.bincount(2 * form + is_toxic[text], minlength=2 * len(forms.dictionary))
+            yield pa.record_batch({"form": forms.dictionary, "toxic": counts[1::2], "clean": counts[::2]})
 
 
 def _most_telling(candidates: list[str], texts: pa.Array) -> pa.ListArray:

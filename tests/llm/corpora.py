@@ -23,8 +23,8 @@ ODD_TEXTS = [
     "x",
     "two  spaces,\ttabs\x0b and a trailing one ",
     "it's they'll I'M 'd <|endoftext|> 12345 3.14",
-    "naïve ÉCOLE İstanbul  no-break   em 　wide \x85next \x1c\x00 end",
-    "日本語のテキスト 🎉🎉 👩‍🔬 \U0010ffff",
+    "naïve ÉCOLE İstanbul \u00a0no-break \u2003 em \u3000wide \x85next \x1c\x00 end",
+    "日本語のテキスト 🎉🎉 👩\u200d🔬 \U0010ffff",
     "a" * 3000,
     "ab " * 2000,
 ]

@@ -15,7 +15,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 def tricky_texts() -> list[str | None]:
     """Random strings of the pieces at which a split can go wrong."""
-    pieces = [" ", " ", "  ", "\n", "\t", "\r", " ", " ", "　", "'", "'s", "a", "the", "é", "7", "!", "…", "🎉"]
+    pieces = [" ", " ", "  ", "\n", "\t", "\r", "\u00a0", "\u2003", "\u3000"]
+    pieces += ["'", "'s", "a", "the", "é", "7", "!", "…", "🎉"]
     chance = random.Random(1)
     mixed = ["".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(3000)]
     return [*ODD_TEXTS, *ODD_TEXTS, *mixed, prose(1, 400_000)]
@@ -52,15 +53,16 @@ def test_a_character_that_a_slice_cuts_is_replaced_but_its_bytes_stay(spark, tok
     bpe = ByteBpe(spark, f"{tokenizer_dir}/byte_bpe_50k.json")
     encoded = documents(spark, [(1, "a🎉b")]).select(bpe.encode().alias("ids"))
     head, tail, nothing = F.slice("ids", 1, 2), F.slice("ids", 3, 9), F.lit(None).cast("array<int>")
-    row = encoded.select(bpe.decode(head), F.concat(bpe.decode_bytes(head), bpe.decode_bytes(tail)), bpe.decode(nothing))
-    assert tuple(row.first()) == ("a�", "a🎉b".encode(), "")
+    rejoined = F.concat(bpe.decode_bytes(head), bpe.decode_bytes(tail))
+    row = encoded.select(bpe.decode(head), rejoined, bpe.decode(nothing))
+    assert tuple(row.first()) == ("a\ufffd", "a🎉b".encode(), "")
 
 
 def test_bytes_that_are_no_text_and_empty_tables_are_taken(spark, tokenizer_dir):
     bpe = ByteBpe(spark, f"{tokenizer_dir}/byte_bpe_50k.json")
     # Deliberately corrupted text, made up for the test.
     broken = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
-    assert broken.select(bpe.decode(bpe.encode())).first()[0] == "a�b"
+    assert broken.select(bpe.decode(bpe.encode())).first()[0] == "a\ufffdb"
     assert documents(spark, []).select(bpe.encode_with_offsets()).collect() == []
 
 

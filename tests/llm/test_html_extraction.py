@@ -9,6 +9,7 @@ from lapledger.llm.page_layout import PageLayout
 from tests.llm.corpora import prose, with_clashing_columns
 
 STORY = "The story itself, which is long enough to outweigh the rest of the page."
+SCRAPS = "<p> </p> <li> <td> <tr> </div> <div> <a> <svg> <nav> <!-- <![ <? < > & &#x &#9 x ' =".split()
 
 
 def main_text(html: str) -> str:
@@ -35,7 +36,7 @@ def unmarked_page(number: int, story: str, remarks: str) -> str:
     [
         ("<article><h1>A &amp;\n B</h1><p>x<b>y</b> &#233;&nbsp;&lt;p&gt;<br>z<p>&amp;lt;", "A & B\nxy é <p>\nz\n&lt;"),
         ("<title>t</title><style>p{}</style><script>a='</p>'</script><!-- <p>c --><p>text", "text"),
-        ("<article><ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c</table>end</article>", "one\ntwo\na\nb\nc\nend"),
+        ("<article><ul><li>1<li>2</ul><table><tr><td>a<td>b<tr><td>c</table>end</article>", "1\n2\na\nb\nc\nend"),
         ("<article><header><h1>Title</h1><p>By someone</header><p>Body</p><footer>Tags</footer>", "Title\nBody"),
         (f"<article><h1>Title</h1><div><div><p>{STORY}</div></div></article>", f"Title\n{STORY}"),
         (f"<div class='post'><h1>Title</h1><div class='body'><p>{STORY}</div></div>", f"Title\n{STORY}"),
@@ -43,7 +44,7 @@ def unmarked_page(number: int, story: str, remarks: str) -> str:
         (f"<form><nav>Menu</nav><main><p>{STORY}</main></form>", STORY),
         (f"<article><p>{STORY}</article><div id=comments><article><p>{STORY * 5}</article></div>", STORY),
         (f"<article><p>Short</article><div id=comments><article><p>{STORY * 50}</article></div>", "Short"),
-        (f"<article><p>See <a href=/>this</a>.<div><a href=/>Next</a></div><p>{STORY}</article>", f"See this.\n{STORY}"),
+        (f"<article><p>See <a href=/>this</a>.<div><a href=/>Next</a></div><p>{STORY}", f"See this.\n{STORY}"),
         ("<article><p>a<span hidden>b</span>c<p style='display: none'>d<p class=notice>e<p>f</article>", "ac\nf"),
         ("<article><p>a<div class='ad-slot'>b</div><aside>c</aside><form>d<button>e</button></form><p>f", "a\nf"),
         ("<nav>Menu</nav><div class=ad>Buy</div><footer>Imprint</footer>", ""),
@@ -61,7 +62,7 @@ def test_deep_and_long_pages_are_read_whole():
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> </div> <div> <a> <svg> <nav> <!-- <![ <? < > & &#x &#9 x ' =".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_makes_the_reader_fail(pieces):
     assert "\n\n" not in main_text("".join(pieces))
 

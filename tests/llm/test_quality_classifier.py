@@ -50,7 +50,7 @@ def test_the_optimiser_finds_the_least_non_negative_risk(prior):
 @pytest.mark.parametrize("prior", [0.3, 0.8])
 def test_prior_and_classes_are_recovered_without_negatives(spark, prior):
     features, is_good, trusted = two_clouds(4000, prior)
-    examples = spark.createDataFrame(zip(features.tolist(), trusted.tolist()), "features array<double>, trusted boolean")
+    examples = spark.createDataFrame(zip(features.tolist(), trusted.tolist()), ["features", "trusted"])
     model = fit_positive_unlabelled(examples.coalesce(2))
     assert model.prior == pytest.approx(prior, abs=0.04)
     assert ((features @ model.weights + model.bias > 0) == is_good).mean() > 0.98

@@ -21,7 +21,7 @@ def brute_force(text: str) -> tuple[int, ...]:
 
 def test_measures_match_brute_force(spark):
     chance = random.Random(0)
-    pieces = ["a ", "a ", "b ", "A", "\n", "\n", "\r", " ", " ", "#|", "🎉"]
+    pieces = ["a ", "a ", "b ", "A", "\n", "\n", "\r", " ", "\u00a0", "#|", "🎉"]
     texts = [*ODD_TEXTS, "a b c x a b c", "x\n \nx\n \nx ", prose(1, 60_000), *map(junk, range(4))]
     texts += ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(300)]
     measured = text_measures(with_clashing_columns(documents(spark, enumerate(texts)))).select("doc_id", *BASE)
@@ -37,7 +37,7 @@ def test_accuracies_are_recovered_without_labels():
     chance, accuracies = random.Random(0), [0.95, 0.85, 0.75, 0.6, 0.5]
 
     def votes(truth):
-        return tuple(0 if chance.random() < 0.3 else truth if chance.random() < right else -truth for right in accuracies)
+        return tuple((chance.random() > 0.3) * (truth if chance.random() < right else -truth) for right in accuracies)
 
     patterns = Counter(votes(1 if chance.random() < 0.7 else -1) for _ in range(30_000))
     model = LabelModel.fit(list(patterns.items()), len(accuracies))

@@ -64,7 +64,8 @@ def test_articles_of_the_sample_pages_are_exact(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "folds", "fold"), [(queries.quality_scores, "quality", 4, 2), (queries.toxicity_scores, "toxic", 5, 0)]
+    ("query", "label", "folds", "fold"),
+    [(queries.quality_scores, "quality", 4, 2), (queries.toxicity_scores, "toxic", 5, 0)],
 )
 def test_classifiers_are_accurate_on_labels_that_they_never_read(spark, large_dir, tmp_path, query, label, folds, fold):
     labels = spark.read.parquet(f"{large_dir}/labels.parquet")

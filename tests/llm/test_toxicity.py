@@ -44,7 +44,7 @@ def labelled(spark):
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.text("abé", min_size=1, max_size=11), unique=True, max_size=8), st.lists(st.text("abéx", max_size=12)))
+@given(st.lists(st.text("abé", min_size=1, max_size=11), unique=True), st.lists(st.text("abéx", max_size=12)))
 def test_the_automaton_finds_the_nearest_term_within_its_edits(terms, others):
     words = [*others, *(changed for term in terms for changed in (term, term[1:], f"x{term[:-1]}", f"{term}ab"))]
     for word, term, edits in zip(words, *FuzzyLexicon(terms).match(pa.array(words, pa.string()))):
@@ -59,7 +59,7 @@ def test_a_stem_takes_any_ending_but_no_misspelling():
 
 def test_context_separates_abuse_from_quotation(spark):
     abusive = ["You idiot!", "you stup1d m0ron", "You are an idiiot,a morron.", f'"Fine." You idiot. "{prose(1)}"']
-    harmless = ['He wrote "you stupid idiot" to me.', "Le mot «idiot» est ancien.", "The word moron is old.", "An idea."]
+    harmless = ['Kim wrote "you stupid idiot".', "Le mot «idiot» est ancien.", "The word moron is old.", "An idea."]
     assert min(scores(spark, ToxicityModel(), abusive)) > 0.5 > max(scores(spark, ToxicityModel(), harmless))
 
 
