@@ -8,16 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, StringType
 
-from lapledger.functions.text import matches
+from lapledger.functions.numbers import any_number
 from lapledger.functions.times import calendar_day
 
 _FIELD_AFTER_COMMA = r',((?:"[^"]*+"?|[^,"]++)*+)'
-_NUMBER = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
-
-
-def split_records(text: Column) -> Column:
-    """The non-empty lines of a file, ended by LF, CRLF or the file's end."""
-    return F.array_remove(F.split(text, r"\r?\n"), "")
 
 
 def split_fields(record: Column) -> Column:
@@ -38,5 +32,5 @@ def typed_value(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, DateType):
         return calendar_day(text)
     if isinstance(data_type, DoubleType):
-        return F.when(matches(text, _NUMBER), text).cast(data_type)
+        return any_number(text)
     return text if isinstance(data_type, StringType) else text.try_cast(data_type)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lapledger.functions.columns import ColumnOrName, as_column
 from lapledger.functions.text import matches
 
+_EXACT = "decimal(27,9)"
+
 
 def whole_number(text: ColumnOrName) -> Column:
     """One to nine ASCII digits as an integer."""
@@ -19,6 +21,12 @@ def plain_decimal(text: ColumnOrName) -> Column:
     return F.when(matches(text, r"-?[0-9]+(\.[0-9]+)?"), as_column(text)).cast("double")
 
 
+def any_number(text: ColumnOrName) -> Column:
+    """A number that may have a sign, an exponent and spaces around it. A bare cast would also take ``25d``."""
+    pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
+    return F.when(matches(text, pattern), as_column(text)).cast("double")
+
+
 def finite(value: ColumnOrName) -> Column:
     """The value, or null if it is NaN or infinite."""
     return F.when(F.abs(as_column(value).cast("double")) < math.inf, as_column(value))
@@ -30,14 +38,13 @@ def positive(value: ColumnOrName) -> Column:
 
 
 def exact_amount(value: ColumnOrName) -> Column:
-    """A double as a decimal, with 0 for null, NaN and infinity.
+    """A double as a decimal, with 0 for null, NaN, infinity and what ``excess_amount`` takes.
 
     Sums of decimals do not depend on the order of the rows, so ties stay ties on every run.
     """
-    return F.coalesce(as_column(value).try_cast("decimal(27,9)"), F.lit(0))
+    return F.coalesce(as_column(value).try_cast(_EXACT), F.lit(0))
 
 
-def clamp(value: ColumnOrName, least: float, greatest: float) -> Column:
-    """The value, or the nearer bound if it lies outside. Null stays null."""
-    value = as_column(value)
-    return F.when(value < least, least).when(value > greatest, greatest).otherwise(value)
+def excess_amount(value: ColumnOrName) -> Column:
+    """A finite double that is too large for ``exact_amount``, and 0 for any other."""
+    return F.coalesce(F.when(as_column(value).try_cast(_EXACT).isNull(), finite(value)), F.lit(0.0))

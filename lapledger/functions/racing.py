@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lapledger.functions.columns import ColumnOrName, as_column
-from lapledger.functions.numbers import exact_amount, whole_number
+from lapledger.functions.numbers import exact_amount, excess_amount, whole_number
 
 PODIUM_PLACES = 3
 
@@ -55,7 +55,7 @@ def published_points(amount: Column) -> Column:
 
 def total_points(points: ColumnOrName) -> Column:
     """Aggregate: the published sum of points, to which null and non-finite values add nothing."""
-    return published_points(F.sum(exact_amount(points)))
+    return published_points(F.sum(exact_amount(points))) + F.sum(excess_amount(points))
 
 
 def cascaded_segment_times(*segments: str) -> list[Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger.domain import ENTRY, RACE, SEASON
-from lapledger.functions.numbers import exact_amount
+from lapledger.functions.numbers import exact_amount, excess_amount
 from lapledger.functions.racing import place, published_points, total_points
 from lapledger.functions.text import is_filled
 from lapledger.operators.groups import with_shared_rank
@@ -51,19 +51,18 @@ def standings_by_race(entries: DataFrame, entrant: str) -> DataFrame:
     scores = (
         entries.where(is_filled(entrant) & F.col("event_date").isNotNull())
         .groupBy(*SEASON, F.col("event_date").alias("race_date"), entrant)
-        .agg(F.sum(exact_amount("points")).alias("scored"))
+        .agg(F.sum(exact_amount("points")).alias("scored"), F.sum(excess_amount("points")).alias("excess"))
     )
     entrants = scores.select(*SEASON, entrant).distinct()
     race_dates = scores.select(*SEASON, "race_date").distinct()
-    scored = F.coalesce("scored", F.lit(0))
+    scored, excess = F.zeroifnull("scored"), F.zeroifnull("excess")
     so_far = Window.partitionBy(*SEASON, entrant).orderBy("race_date")
+    cumulative = published_points(F.sum(scored).over(so_far)) + F.sum(excess).over(so_far)
     totals = (
         entrants.join(race_dates, SEASON)
         .join(scores, [*SEASON, "race_date", entrant], "left")
-        .withColumns(
-            {"points": published_points(scored), "cumulative_points": published_points(F.sum(scored).over(so_far))}
-        )
-        .drop("scored")
+        .withColumns({"points": published_points(scored) + excess, "cumulative_points": cumulative})
+        .drop("scored", "excess")
     )
     return _with_standing(totals, [*SEASON, "race_date"], "cumulative_points")
 

@@ -28,7 +28,7 @@ CASES = [
     (times.lap_text_ms, "string", {"1:23.456": 83_456, "10:00.001": 600_001, "0:00.000": None, "1:60.000": None}),
     (times.clock_text, "bigint", {0: "00:00.000000", 3_599_999_999: "59:59.999999", -1: "0", None: "0"}),
     (times.clock_text, "bigint", {5_254_500_000: "1:27:34.500000", 90_000_000_000: "25:00:00.000000"}),
-    (csv_fields.split_records, "string", {"a\r\n\r\nb\n \nc": ["a", "b", " ", "c"], "": []}),
+    (numbers.any_number, "string", {" +1e3 ": 1000.0, ".5": 0.5, "25d": None, "3f": None, "NaN": None}),
     (fields, "string", {",a,": ["", "a", ""], '"a,b","say ""hi""",""': ["a,b", 'say "hi"', ""]}),
 ]
 
@@ -56,6 +56,11 @@ def test_points_add_up_exactly_and_skip_what_is_no_number(spark):
     assert rows_of(points.agg(racing.total_points("points"))) == [(1.01,)]
 
 
+def test_points_too_large_for_a_decimal_still_count(spark):
+    points = frame(spark, "points double", [(1e300,), (1e300,), (1.0,), (math.inf,)])
+    assert rows_of(points.agg(racing.total_points("points"))) == [(2e300,)]
+
+
 def test_a_very_long_quoted_field_is_split(spark):
     record = frame(spark, "record string", [('a,"' + '"",' * 100_000 + '",b',)])
     assert rows_of(record.select(F.size(fields(F.col("record"))))) == [(3,)]
