@@ -70,12 +70,13 @@ class Endpoint:
         return Endpoint(self.name, self.entry_list, {name: self.entry_fields[name] for name in names})
 
     @property
-    def schema(self) -> str:
-        """The declared schema of a whole document."""
-        entry = _struct_fields(list(self.entry_fields.values()))
-        race = f"{_struct_fields(list(RACE_FIELDS.values()))}, {self.entry_list}: array<struct<{entry}>>"
-        race_table = f"struct<Races: array<struct<{race}>>>"
-        return f"struct<MRData: struct<limit: string, total: string, RaceTable: {race_table}>>"
+    def entry_type(self) -> str:
+        """The declared type of one entry."""
+        return f"struct<{_struct_fields(list(self.entry_fields.values()))}>"
+
+    def race_type(self, entry_type: str) -> str:
+        """The declared type of one race whose entries are read as the given type."""
+        return f"struct<{_struct_fields(list(RACE_FIELDS.values()))}, {self.entry_list}: array<{entry_type}>>"
 
 
 RESULTS_ENDPOINT = Endpoint("results", "Results", _ENTRY_FIELDS | _RESULT_FIELDS)
@@ -87,34 +88,71 @@ def parse_documents(documents: DataFrame, endpoint: Endpoint, *, keep_bodies: bo
 
     The bodies of good documents are dropped unless they are asked for.
     """
-    # Spark's parser stops after the first value. Inside a wrapper, ``complete`` is reached only if
-    # nothing follows that value, so trailing garbage is noticed too.
-    wrapped = F.concat(F.lit('{"document":'), F.col("body"), F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"document {endpoint.schema}, complete boolean, unread string", _STRICT_JSON)
-    # Broken syntax and an unexpected shape both leave text unread; a second look tells them apart.
-    second_look = F.from_json(wrapped, "complete boolean", _STRICT_JSON)["complete"]
-    valid_json = F.when(F.col("parsed.unread").isNull(), F.col("parsed.complete")).otherwise(second_look)
-    races = F.col("parsed.document.MRData.RaceTable.Races")
+    typed = _read_sealed(_value_type(endpoint.race_type(endpoint.entry_type)))
+    # Broken syntax and an unexpected shape both leave text unread, and one odd element costs its whole list.
+    # Only such documents are read again, element by element.
+    values = F.when(F.col("typed.unread").isNull(), F.transform("typed.values", _envelope)).otherwise(
+        F.transform(_read_sealed("string")["values"], lambda value: _envelope_by_element(value, endpoint))
+    )
+    opening, document, closing = (F.get("values", place) for place in range(3))
+    is_one_value = (F.size("values") == 3) & (opening["seal"] == F.col("seal")) & (closing["seal"] == F.col("seal"))
     reason = (
         F.when(F.col("http_status").isNull(), "no_response")
         .when(~F.col("http_status").between(200, 299), "http_error")
         .when(F.col("body").isNull() | is_blank("body"), "empty_body")
-        .when(valid_json.isNull(), "malformed")
-        .when(races.isNull(), "no_data")
+        .when(~is_one_value.eqNullSafe(True), "malformed")
+        .when(document["races"].isNull(), "no_data")
+    )
+    judged = (
+        documents.withColumn("seal", F.xxhash64("body").cast("string"))
+        .withColumn("typed", evaluated_once(typed))
+        .withColumn("values", evaluated_once(values))
+        .withColumn("reason", reason)
     )
-    judged = documents.withColumn("parsed", evaluated_once(parsed)).withColumn("reason", reason)
     return judged.select(
         *ROUND,
         *DOCUMENT_ORDER,
         "http_status",
-        F.col("parsed.document.MRData.limit").alias("page_limit"),
-        F.col("parsed.document.MRData.total").alias("announced"),
-        races.alias("races"),
+        *(document[name].alias(name) for name in ("page_limit", "announced", "races")),
         "reason",
         F.when(F.col("reason").isNotNull() | F.lit(keep_bodies), F.col("body")).alias("body"),
     )
 
 
+def _read_sealed(value_type: str) -> Column:
+    """The body parsed as the middle one of three ``values``, between two seals.
+
+    Spark's parser stops after the first value, so it would not notice what follows. In a list, any such text breaks
+    the syntax or displaces a seal. A body cannot supply a seal of its own, as that is its hash.
+    """
+    seal = F.concat(F.lit('{"seal":"'), "seal", F.lit('"}'))
+    sealed = F.concat(F.lit('{"values":['), seal, F.lit(","), "body", F.lit(","), seal, F.lit("]}"))
+    return F.from_json(sealed, f"values array<{value_type}>, unread string", _STRICT_JSON)
+
+
+def _value_type(race_type: str) -> str:
+    data = f"struct<limit: string, total: string, RaceTable: struct<Races: array<{race_type}>>>"
+    return f"struct<seal: string, MRData: {data}>"
+
+
+def _envelope(value: Column) -> Column:
+    data = value["MRData"]
+    parts = {"page_limit": data["limit"], "announced": data["total"], "races": data["RaceTable"]["Races"]}
+    return F.struct(value["seal"].alias("seal"), *(part.alias(name) for name, part in parts.items()))
+
+
+def _envelope_by_element(value: Column, endpoint: Endpoint) -> Column:
+    """The envelope of a value that is still text. A race or entry that is no object has no fields."""
+
+    def with_entries(race: Column) -> Column:
+        entries = F.transform(race[endpoint.entry_list], lambda text: F.from_json(text, endpoint.entry_type))
+        return race.withField(endpoint.entry_list, entries)
+
+    envelope = _envelope(F.from_json(value, _value_type("string")))
+    races = F.transform(envelope["races"], lambda text: F.from_json(text, endpoint.race_type("string")))
+    return envelope.withField("races", F.transform(races, with_entries))
+
+
 def good_documents(parsed: DataFrame) -> DataFrame:
     """Documents that arrived whole, including those whose empty race list marks a season's end."""
     return parsed.where(F.col("reason").isNull())
@@ -138,12 +176,18 @@ def current_documents(parsed: DataFrame) -> DataFrame:
 
 
 def flatten_races(documents: DataFrame) -> DataFrame:
-    """One row per race of each document."""
-    return documents.select(*ROUND, *DOCUMENT_ORDER, F.explode("races").alias("race")).select(
-        *ROUND, *DOCUMENT_ORDER, *_flat_columns("race", RACE_FIELDS)
+    """One row per race of each document; ``race_no`` counts them from 1."""
+    return documents.select(*ROUND, *DOCUMENT_ORDER, F.posexplode("races").alias("race_index", "race")).select(
+        *ROUND, *DOCUMENT_ORDER, (F.col("race_index") + 1).alias("race_no"), *_flat_columns("race", RACE_FIELDS)
     )
 
 
+def whole_races(races: DataFrame) -> DataFrame:
+    """One row per document of flattened races. A race may be split, so each field takes its first value."""
+    firsts = (F.min_by(name, F.when(F.isnotnull(name), F.col("race_no"))).alias(name) for name in RACE_FIELDS)
+    return races.groupBy(*ROUND, *DOCUMENT_ORDER).agg(*firsts)
+
+
 def flatten_entries(documents: DataFrame, endpoint: Endpoint, *, keep_empty_races: bool = False) -> DataFrame:
     """One row per entry, with the fields of its race.
 

@@ -13,6 +13,8 @@ SEASON_END = '{"MRData": {"RaceTable": {"Races": []}}}'
 def test_each_bad_document_gets_the_first_reason_that_applies(make_raw):
     good = document(1, [entry("1")])["body"]
     malformed = (good[:-1], good + "}", good + " x", good * 2, "{'a': 1}", '{"a": NaN}')
+    tails = (',"x":1', ',"complete":true} <html>', ",1", "]}", f'],"values":[0,{good}')
+    malformed += tuple(good + tail for tail in tails)
     without_races = ("null", "7", f"[{good}]", '{"MRData": ""}', SEASON_END.replace("[]", "{}"))
     cases = [
         (None, good, "no_response"),
@@ -22,6 +24,8 @@ def test_each_bad_document_gets_the_first_reason_that_applies(make_raw):
         *((200, body, "malformed") for body in malformed),
         *((200, body, "no_data") for body in without_races),
         (200, SEASON_END, None),
+        (200, SEASON_END.replace("[]", '[{}, "x"]'), None),
+        (200, '{"a": 1, "a": 2, ' + good[1:], None),
         (299, f"\n{good}\n", None),
         (200, document(1, [entry("1", Driver="unexpected")])["body"], None),
     ]
@@ -49,3 +53,14 @@ def test_entries_are_counted_through_a_split_race(make_raw):
     entries = current_entries(make_raw(result_docs=[split]).result_docs, RESULTS_ENDPOINT)
     numbered = entries.select("race_no", "entry_in_race", "entry_no", "driver_ref")
     assert_rows(numbered, [(1, 1, 1, "d7"), (1, 2, 2, None), (4, 1, 3, "d7")])
+
+
+def test_an_element_that_is_no_object_costs_none_of_its_neighbours(make_raw):
+    races = [{"raceName": "A", "Results": [entry("1"), "x", [3], entry("2")]}, "x", {"Results": "none"}]
+    races.append({"Results": [entry("3", Driver=[])], "Circuit": 7, "raceName": "B"})
+    odd = document(1, [], body=json.dumps({"MRData": {"RaceTable": {"Races": races}}}))
+    entries = current_entries(make_raw(result_docs=[odd]).result_docs, RESULTS_ENDPOINT)
+    assert_rows(
+        entries.select("race_name", "entry_no", "driver_number", "team_ref"),
+        [("A", 1, "1", "red"), ("A", 2, None, None), ("A", 3, None, None), ("A", 4, "2", "red"), ("B", 5, "3", "red")],
+    )
