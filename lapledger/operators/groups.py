@@ -1,7 +1,8 @@
-"""Per-group picks, totals, ranks and medians that never sort a group's rows in one task.
+"""Per-group picks, totals, ranks and medians that keep a group's whole rows out of any single task.
 
 Each of them is commonly written as a window over the group. Here the rows are aggregated first,
-which Spark does before the shuffle, and results are joined back in a way that it can split.
+which Spark does before the shuffle, and results are joined back in a way that it can split. Ranks and
+medians still order a group's distinct values, each with its count, in one task.
 """
 
 from collections.abc import Sequence

@@ -21,21 +21,27 @@ def interval_join(
     moment: str,
     bounds: tuple[str, str],
     slice_width: int = 2 * MINUTE_US,
+    *,
+    keep_unmatched: bool = False,
 ) -> DataFrame:
     """Pair each distinct point with every interval of its key for which ``start <= moment < end``.
 
     Null bounds match nothing. The frames may share no column but the key. The points are packed by the
     join key, so one shuffle serves both to drop their repeats and to join them. ``slice_width`` affects
-    only the speed and is best near the usual length of an interval.
+    only the speed and is best near the usual length of an interval. With ``keep_unmatched``, a point in no
+    interval stays, once, with nulls.
     """
     start, end = bounds
     # Points compress so well that their files' size could tempt Spark to broadcast them.
-    packs = pack(points, key, moment, _cyclic_slice(F.col(moment), slice_width)).hint("merge")
-    return (
-        packs.join(_per_slice(intervals, bounds, slice_width), [*key, "_slice"])
-        .select(*intervals.columns, F.inline("_rows"))
-        .where((F.col(start) <= F.col(moment)) & (F.col(moment) < F.col(end)))
-    )
+    packs = pack(points, key, moment, cyclic_slice(F.col(moment), slice_width)).hint("merge")
+    sliced, place = per_slice(intervals, bounds, slice_width), [*key, "_slice"]
+    if not keep_unmatched:
+        pairs = packs.join(sliced, place).select(*intervals.columns, F.inline("_rows"))
+        return pairs.where((F.col(start) <= F.col(moment)) & (F.col(moment) < F.col(end)))
+    in_slices = sliced.groupBy(place).agg(F.collect_list(F.struct(*intervals.drop(*key).columns)).alias("_intervals"))
+    unpacked = packs.join(in_slices, place, "left").select(*key, "_intervals", F.inline("_rows"))
+    holding = F.filter("_intervals", lambda held: (held[start] <= F.col(moment)) & (F.col(moment) < held[end]))
+    return unpacked.select(*points.columns, F.inline_outer(holding))
 
 
 def overlap_join(
@@ -50,10 +56,10 @@ def overlap_join(
     (left_start, left_end), (right_start, right_end) = left_bounds, right_bounds
     first_shared_moment = F.greatest(F.least(*left_bounds), F.least(*right_bounds))
     return (
-        _per_slice(left, left_bounds, slice_width)
-        .join(_per_slice(right, right_bounds, slice_width), [*key, "_slice"])
+        per_slice(left, left_bounds, slice_width)
+        .join(per_slice(right, right_bounds, slice_width), [*key, "_slice"])
         .where((F.col(left_start) < F.col(right_end)) & (F.col(right_start) < F.col(left_end)))
-        .where(F.col("_slice") == _cyclic_slice(first_shared_moment, slice_width))
+        .where(F.col("_slice") == cyclic_slice(first_shared_moment, slice_width))
         .drop("_slice")
     )
 
@@ -94,12 +100,13 @@ def asof_join(
     )
 
 
-def _cyclic_slice(moment: Column, slice_width: int) -> Column:
+def cyclic_slice(moment: Column, slice_width: int) -> Column:
+    """The number of the slice that a moment lies in."""
     return F.pmod(whole_units(moment, slice_width), F.lit(_SLICE_CYCLE))
 
 
-def _per_slice(intervals: DataFrame, bounds: tuple[str, str], slice_width: int) -> DataFrame:
-    """A copy of each bounded interval for every slice between its bounds."""
+def per_slice(intervals: DataFrame, bounds: tuple[str, str], slice_width: int) -> DataFrame:
+    """A copy of each bounded interval for every ``_slice`` between its bounds."""
     first = whole_units(F.least(*bounds), slice_width)
     last = F.least(whole_units(F.greatest(*bounds), slice_width), first + _SLICE_CYCLE - 1)
     return (

@@ -66,6 +66,10 @@ def with_weather(laps: DataFrame, weather: DataFrame, *readings: str) -> DataFra
     return asof_join(laps, reports, SESSION, "lap_end_us", "weather_time_us")
 
 
-def samples_on_laps(samples: DataFrame, laps: DataFrame, *columns: str) -> DataFrame:
-    """One row per distinct sample and lap of its car during which it was taken; laps must not repeat."""
-    return interval_join(samples.select(*SAMPLE, *columns), laps, CAR, "session_time_us", LAP_BOUNDS)
+def samples_on_laps(samples: DataFrame, laps: DataFrame, *columns: str, keep_others: bool = False) -> DataFrame:
+    """One row per distinct sample and lap of its car during which it was taken; laps must not repeat.
+
+    With ``keep_others``, a sample outside all laps stays, with a null lap.
+    """
+    points = samples.select(*SAMPLE, *columns)
+    return interval_join(points, laps, CAR, "session_time_us", LAP_BOUNDS, keep_unmatched=keep_others)

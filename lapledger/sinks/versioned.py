@@ -8,6 +8,7 @@ and an upsert writes just the rows that it brings. A table has one writer at a t
 
 import logging
 from collections.abc import Collection, Sequence
+from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -17,6 +18,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from lapledger.domain import LoadType
 from lapledger.operators.changes import newer_than_stored
+from lapledger.operators.execution import scan_filter
 from lapledger.operators.joins import lookup_join
 from lapledger.workspace import Folder, temporary_table
 
@@ -25,6 +27,8 @@ from lapledger.workspace import Folder, temporary_table
 LARGE_CHANGE_BYTES = 8 << 20
 
 _UNLABELLED = "write"
+# A page is the least that a read can skip to.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 _log = logging.getLogger(__name__)
 
@@ -47,12 +51,27 @@ class _Version(NamedTuple):
 
 
 class _VersionFolders:
-    """The numbered folders of one table. Each carries a label that says which run or batch wrote it."""
+    """The numbered folders of one table. Each carries a label that says which run or batch wrote it.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
+    Files are sorted by the integer columns ``sort_by``, so that a filter on them skips all other pages. With
+    ``partition_by``, a filter on that column opens no other files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        *,
+        sort_by: Sequence[str] = (),
+        partition_by: str | None = None,
+    ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema) if schema else None
+        self._sort_by = list(sort_by)
+        self._partition_by = [partition_by] if partition_by else []
+        self._listed: list[_Version] = []
 
     @property
     def columns(self) -> list[str]:
@@ -81,7 +100,11 @@ class _VersionFolders:
         return self._scan([version for version in later if version.label != _UNLABELLED])
 
     def _versions(self) -> list[_Version]:
-        return [_Version.from_path(path) for path in self._folder.find("[0-9]*/_SUCCESS")]
+        """The completed writes. Numbers are taken in turn, so the last listing holds until the next one is."""
+        last = self._listed[-1] if self._listed else None
+        if not last or not self._folder.has(f"{last.name}/_SUCCESS") or self._folder.find(f"{last.number + 1:010d}-*"):
+            self._listed = [_Version.from_path(path) for path in self._folder.find("[0-9]*/_SUCCESS")]
+        return self._listed
 
     def _path(self, version: _Version) -> str:
         return f"{self._folder.uri}/{version.name}"
@@ -91,21 +114,34 @@ class _VersionFolders:
             written = self._versions()
             if not written:
                 raise FileNotFoundError(f"no table has been written to {self._folder.uri}")
-            self._schema = self._spark.read.parquet(self._path(written[-1])).drop("_removed").schema
+            path = f"{self._folder.uri}/columns" if self._partition_by else self._path(written[-1])
+            self._schema = self._spark.read.parquet(path).drop("_removed").schema
         return self._schema
 
     def _scan(self, versions: Sequence[_Version], *extra: StructField) -> DataFrame:
         schema = StructType([*self._known_schema().fields, *extra])
         if not versions:
             return self._spark.createDataFrame([], schema).limit(0)
-        return self._spark.read.schema(schema).parquet(*map(self._path, versions))
+        # Spark finds partitions below one folder at a time.
+        groups = [[version] for version in versions] if self._partition_by else [versions]
+        return reduce(DataFrame.union, (self._spark.read.schema(schema).parquet(*map(self._path, g)) for g in groups))
 
     def _write(self, rows: DataFrame, label: str, since: int | None = None) -> _Version:
-        attempts = [_Version.from_path(path).number for path in self._folder.find("[0-9]*")]
-        number = max(attempts, default=0) + 1
+        earlier = self._versions()
+        number = earlier[-1].number + 1 if earlier else 1
+        while self._folder.find(f"{number:010d}-*"):
+            number += 1
         version = _Version(number, number if since is None else since, label)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._path(version))
+        if self._partition_by and not earlier:
+            # Without rows a partitioned write leaves no file that could tell the columns.
+            rows.drop("_removed").limit(0).write.mode("append").parquet(f"{self._folder.uri}/columns")
+        writer = rows.write
+        if self._sort_by:
+            writer = rows.sortWithinPartitions(*self._partition_by, *self._sort_by).write.options(**_SMALL_PAGES)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*self._partition_by).parquet(self._path(version))
         _log.info("wrote %s", self._path(version))
+        self._listed = [*earlier, version]
         self._schema = self._schema or rows.drop("_removed").schema
         return version
 
@@ -131,9 +167,17 @@ class KeyedTable(_VersionFolders):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None, max_folders: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        schema: str | None = None,
+        max_folders: int = 16,
+        *,
+        sort_by: Sequence[str] = (),
+        partition_by: str | None = None,
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, sort_by=sort_by, partition_by=partition_by)
         self.key = list(key)
         self._max_folders = max_folders
 
@@ -141,9 +185,11 @@ class KeyedTable(_VersionFolders):
         """The current rows, or those from before the first write labelled ``before``."""
         return self._resolve(self._live(before))
 
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``wanted``."""
-        return self._resolve(self._live(), wanted.select(self.key).distinct())
+    def rows_for(self, wanted: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """The current rows whose key, or the given part of it, occurs in ``wanted``."""
+        columns = list(columns or self.key)
+        nearby = self.read().where(scan_filter(wanted, [name for name in self._sort_by if name in columns]))
+        return lookup_join(nearby, wanted.select(columns).distinct(), columns, "left_semi").selectExpr(*self.columns)
 
     def replace(self, rows: DataFrame, label: str = _UNLABELLED) -> None:
         """Make these rows the whole table, once they are all written."""
@@ -198,31 +244,34 @@ class KeyedTable(_VersionFolders):
             live = [*(earlier for earlier in live if earlier.number < version.since), version]
         return live
 
-    def _resolve(self, live: Sequence[_Version], keys: DataFrame | None = None) -> DataFrame:
-        """The rows of the whole table that no change touches, and the newest changes; if given, for some keys."""
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else lookup_join(rows, keys, self.key, "left_semi")
-
-        rows, changes = wanted(self._scan(live[:1])), live[1:]
+    def _resolve(self, live: Sequence[_Version]) -> DataFrame:
+        """The rows of the whole table that no change touches, and the newest changes."""
+        rows, changes = self._scan(live[:1]), live[1:]
         if changes:
-            changed = wanted(self._newest_changes(changes)).where(~F.col("_removed")).drop("_removed")
+            changed = self._newest_changes(changes).where(~F.col("_removed")).drop("_removed")
             rows = lookup_join(rows, self._changed_keys(changes), self.key, "left_anti").unionByName(changed)
         return rows.selectExpr(*self.columns)
 
     def _changed_keys(self, changes: Sequence[_Version]) -> DataFrame:
         """Each key that the changes touch, with the newest ``_folder`` that has it."""
-        listed = {path.split("/")[1] for path in self._folder.find("keys/*/_SUCCESS")}
-        names = (f"keys/{change.name}" if change.name in listed else change.name for change in changes)
-        keys = self._spark.read.schema(self._known_schema()).parquet(*(f"{self._folder.uri}/{name}" for name in names))
-        return keys.groupBy(self.key).agg(F.max(_folder_name()).alias("_folder"))
+        names = [change.name for change in changes]
+        listed = {path.split("/")[1] for path in self._folder.find(f"keys/{{{','.join(names)}}}/_SUCCESS")}
+        paths = (f"{self._folder.uri}/{'keys/' * (name in listed)}{name}" for name in names)
+        keys = self._spark.read.schema(self._known_schema()).option("recursiveFileLookup", "true").parquet(*paths)
+        return keys.groupBy(self.key).agg(F.max(self._folder_name()).alias("_folder"))
 
     def _newest_changes(self, changes: Sequence[_Version]) -> DataFrame:
-        rows = self._scan(changes, StructField("_removed", BooleanType()))
+        removed = StructField("_removed", BooleanType())
         if len(changes) == 1:
-            return rows
+            return self._scan(changes, removed)
+        named = (self._scan([change], removed).withColumn("_folder", F.lit(change.name)) for change in changes)
         newest = self._changed_keys(changes)
-        return rows.withColumn("_folder", _folder_name()).join(newest, newest.columns, "left_semi").drop("_folder")
+        return reduce(DataFrame.union, named).join(newest, newest.columns, "left_semi").drop("_folder")
+
+    def _folder_name(self) -> Column:
+        """The version folder that a row was read from. Names start with the padded number, so the newest sorts last."""
+        parent, grandparent = (F.split_part("_metadata.file_path", F.lit("/"), F.lit(level)) for level in (-2, -3))
+        return F.when(parent.rlike("^[0-9]"), parent).otherwise(grandparent) if self._partition_by else parent
 
     def _write_change(self, change: DataFrame, label: str, since: int | None = None) -> None:
         version = self._write(change, label, since)
@@ -238,8 +287,3 @@ class KeyedTable(_VersionFolders):
             self.replace(self._resolve(live))
         else:
             self._write_change(self._newest_changes(live[first:]), _UNLABELLED, live[first].since)
-
-
-def _folder_name() -> Column:
-    """The version folder that a row was read from. Names start with the padded number, so the newest sorts last."""
-    return F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
