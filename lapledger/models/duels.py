@@ -1,57 +1,72 @@
 """Race duels between team-mates: who had how many, and how many they should win at given levels.
 
 Two cars of one line-up duel if their drivers and their places differ. A driver whose level is higher by
-``lead`` wins with chance 1 / (1 + exp(-lead)). Small line-ups are paired up. Larger ones, called *crowds*,
-never are: their wins follow from ranks, and their expected wins from a histogram of levels.
+``lead`` wins with chance 1 / (1 + exp(-lead)). Cars are never paired up, whatever the size of a line-up:
+wins follow from ranks, and expected wins from a histogram of levels.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.domain import LINE_UP
-from lapledger.operators.cleaning import stack
 from lapledger.operators.groups import with_group_totals, with_shared_rank
+from lapledger.operators.joins import lookup_join
 from lapledger.workspace import Folder, materialize
 
-# Up to this many different results, a line-up's histogram would have about as many nodes, and save nothing.
-SMALL_LINE_UP = 128
-
-# The spacing of a crowd's histogram. It moves a chance by less than 0.0001, and favours neither side.
-_GRID = 0.05
+# A level is spread over four nodes of this spacing by cubic interpolation. That moves a chance by less than
+# 0.00003, and favours neither side.
+_GRID = 0.25
+_NODES = (-1, 0, 1, 2)
 
 
 class Duels:
     """The duels among cars with ``driver_ref`` and ``place``, prepared in a scratch folder for many passes."""
 
     def __init__(self, cars: DataFrame, scratch: Folder) -> None:
-        in_crowd = F.count_distinct("driver_ref", "place") > SMALL_LINE_UP
-        cars = materialize(with_group_totals(cars, LINE_UP, in_crowd.alias("in_crowd")), scratch)
-        self._pairs = materialize(_pair_records(cars.where(~F.col("in_crowd"))), scratch)
-        crowds = cars.where("in_crowd")
-        self._pools = None if crowds.isEmpty() else materialize(_pool_records(crowds), scratch)
+        self._pools = materialize(_pool_records(materialize(cars, scratch)), scratch)
 
     def records(self) -> DataFrame:
-        """``duels`` and ``wins`` of every driver who has any.
+        """``duels`` and ``wins`` of every driver who has any, and what a solver needs to know of them.
 
-        ``due`` is the wins in all the meetings that ``expectations`` covers; in a crowd these include a
-        driver's meetings with their own cars.
+        ``due`` is the wins in all the meetings that ``expectations`` covers, ``own_meetings`` of which are with the
+        driver's own cars. ``home`` is the driver's team with the most duels, and ``at_home`` the share of the
+        driver's duels that are against others of that home.
         """
-        parts = self._pairs.withColumn("due", F.col("wins"))
-        if self._pools is not None:
-            parts = stack(parts, self._pools.withColumn("due", F.when(F.col("contested"), F.col("wins"))))
-        totals = (F.sum(name).cast("long").alias(name) for name in ("duels", "wins"))
-        return parts.groupBy("driver_ref").agg(*totals, F.sum("due").alias("due")).where(F.col("duels") > 0)
+        members = self._pools.where("contested").withColumn("team_ref", F.col("pool.team_ref"))
+        members = with_group_totals(members, ["team_ref"], F.sum("duels").alias("team_duels"))
+        home = F.max(F.struct("team_duels", "team_ref"))["team_ref"]
+        members = with_group_totals(members, ["driver_ref"], home.alias("home"))
+        members = with_group_totals(members, ["pool", "home"], F.sum("cars").alias("home_cars"))
+        signed_cars = F.col("sign") * F.col("cars")
+        meetings = members.groupBy("driver_ref", "home").agg(
+            F.sum("wins").alias("due"),
+            F.sum(signed_cars * F.col("cars")).alias("own_meetings"),
+            F.sum(signed_cars * (F.col("home_cars") - F.col("cars"))).alias("at_home"),
+        )
+        totals = self._pools.groupBy("driver_ref").agg(*(F.sum(n).cast("long").alias(n) for n in ("duels", "wins")))
+        drivers = totals.where(F.col("duels") > 0).join(meetings, "driver_ref")
+        return drivers.withColumn("at_home", F.col("at_home") / F.col("duels"))
 
     def expectations(self, levels: DataFrame) -> DataFrame:
-        """Each driver's ``expected`` wins and their ``variance``, given ``driver_ref`` and ``level``."""
-        parts = (
-            self._pairs.join(levels.toDF("opponent", "opponent_level"), "opponent")
-            .join(levels, "driver_ref")
-            .select("driver_ref", *win_moments(F.col("duels"), F.col("level") - F.col("opponent_level")))
+        """Each driver's ``expected`` wins and their ``variance``, given ``driver_ref`` and ``level``.
+
+        Each driver's cars are shared among the nearest nodes of the grid, and only nodes meet.
+        """
+        members = self._pools.where("contested").join(levels, "driver_ref")
+        shares = members.select("pool", "sign", "driver_ref", F.inline(_node_shares(F.col("level"), F.col("cars"))))
+        histogram = shares.groupBy("pool", "node").agg(F.sum("share").alias("cars"))
+        meetings = (
+            histogram.groupBy("pool")
+            .agg(F.collect_list(F.struct("node", "cars")).alias("nodes"))
+            .withColumn("node", F.explode("nodes.node"))
+            .withColumn("other", F.explode("nodes"))
+            .select("pool", "node", *win_moments(F.col("other.cars"), (F.col("node") - F.col("other.node")) * _GRID))
         )
-        if self._pools is not None:
-            parts = parts.unionByName(_pool_expectations(self._pools.where("contested").join(levels, "driver_ref")))
-        return _summed_moments(parts, "driver_ref")
+        weighted = ((F.col("sign") * F.col("share") * F.col(name)).alias(name) for name in ("expected", "variance"))
+        parts = lookup_join(shares, _summed_moments(meetings, "pool", "node"), ["pool", "node"])
+        return _summed_moments(parts.select("driver_ref", *weighted), "driver_ref")
 
 
 def win_moments(duels: Column, lead: Column) -> tuple[Column, Column]:
@@ -60,25 +75,11 @@ def win_moments(duels: Column, lead: Column) -> tuple[Column, Column]:
     return (duels * chance).alias("expected"), (duels * chance / (1 + F.exp(lead))).alias("variance")
 
 
-def _pair_records(cars: DataFrame) -> DataFrame:
-    """Duels and wins per driver and opponent. Cars of the same driver and place are paired as one."""
-    results = cars.groupBy(*LINE_UP, "driver_ref", "place").count()
-    opponents = results.toDF(*LINE_UP, "opponent", "opponent_place", "opponent_count")
-    duels = F.col("count") * F.col("opponent_count")
-    wins = F.when(F.col("place") < F.col("opponent_place"), duels).otherwise(0)
-    return (
-        results.join(opponents, LINE_UP)
-        .where((F.col("driver_ref") != F.col("opponent")) & (F.col("place") != F.col("opponent_place")))
-        .groupBy("driver_ref", "opponent")
-        .agg(F.sum(duels).alias("duels"), F.sum(wins).alias("wins"))
-    )
-
-
 def _pool_records(cars: DataFrame) -> DataFrame:
-    """A crowd's duels by inclusion and exclusion, per pool and driver.
+    """A line-up's duels by inclusion and exclusion, per pool and driver.
 
     In a *pool* every car meets every car, and equal places count half a win. The duels are the meetings
-    of the whole crowd, less those at one place and those of one driver, plus those that were taken away
+    of the whole line-up, less those at one place and those of one driver, plus those that were taken away
     twice. A pool of a single driver is not ``contested``: at any level, it gives what is expected.
     """
     pools = (
@@ -109,20 +110,15 @@ def _pool_records(cars: DataFrame) -> DataFrame:
     )
 
 
-def _pool_expectations(members: DataFrame) -> DataFrame:
-    """Each driver's cars are shared between the two nearest nodes of the grid, and only nodes meet."""
-    position = F.col("level") / _GRID
-    shares = members.withColumn("node", F.explode(F.array(F.floor(position), F.floor(position) + 1))).withColumn(
-        "share", F.col("cars") * (1 - F.abs(position - F.col("node")))
-    )
-    histogram = shares.groupBy("pool", "node").agg(F.sum("share").alias("cars"))
-    meetings = (
-        histogram.select("pool", "node")
-        .join(histogram.withColumnRenamed("node", "other_node"), "pool")
-        .select("pool", "node", *win_moments(F.col("cars"), (F.col("node") - F.col("other_node")) * _GRID))
-    )
-    weighted = ((F.col("sign") * F.col("share") * F.col(name)).alias(name) for name in ("expected", "variance"))
-    return shares.join(_summed_moments(meetings, "pool", "node"), ["pool", "node"]).select("driver_ref", *weighted)
+def _node_shares(level: Column, cars: Column) -> Column:
+    """The nodes around a level, each with the ``share`` of the cars that Lagrange's formula gives it."""
+    below = F.floor(level / _GRID)
+    beyond = level / _GRID - below
+
+    def share(node: int) -> Column:
+        return math.prod(((beyond - other) / (node - other) for other in _NODES if other != node), start=cars)
+
+    return F.array(*(F.struct((below + node).alias("node"), share(node).alias("share")) for node in _NODES))
 
 
 def _summed_moments(parts: DataFrame, *key: str) -> DataFrame:

@@ -2,28 +2,34 @@
 
 This is the Bradley-Terry model: a driver of strength s beats one of strength t with chance s / (s + t).
 Everyone is also credited with a few wins and losses against strength 1, which makes the solution
-unique. It is found on log strengths, called *levels*, by gradient steps of which each is a Spark job.
+unique. It is found on log strengths, called *levels*, by approximate Newton steps on two scales: each
+driver alone, and each team as a whole. The second keeps the passes few however large a team is.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.domain import LINE_UP
-from lapledger.functions.numbers import clamp
 from lapledger.functions.racing import place
 from lapledger.functions.text import is_filled
 from lapledger.models.duels import Duels, win_moments
+from lapledger.operators.joins import lookup_join
 from lapledger.plans.feeds import race_entries
+from lapledger.session import share_import_path
 from lapledger.sources.tables import RawTables
 from lapledger.workspace import Folder, materialize
 
 PRIOR_DUELS = 10
-TOLERANCE = 0.005
-MAX_PASSES = 2000
+# No level is left with a longer Newton step than this. The step is only an estimate, hence the wide margin to 1%.
+TOLERANCE = 3e-4
+
+_BALANCING_ROUNDS = 8
 
-# Far from level 0 the prior's pull drowns in rounding errors, and a driver is held by the duels instead.
-# So the pull is taken to be at least this share of their variance.
-_LEAST_PULL = 1e-8
+_log = logging.getLogger(__name__)
 
 
 def rate_drivers(entries: DataFrame) -> DataFrame:
@@ -31,57 +37,105 @@ def rate_drivers(entries: DataFrame) -> DataFrame:
     placed = entries.select(*LINE_UP, "driver_ref", place("finish_position").alias("place")).where(
         F.col("place").isNotNull() & is_filled("driver_ref") & is_filled("team_ref")
     )
+    share_import_path(entries.sparkSession)
     with Folder.temporary(entries.sparkSession) as scratch:
         solved = _solve(Duels(placed, scratch), scratch)
         return materialize(solved.select("driver_ref", "duels", "wins", F.exp("level").alias("strength")))
 
 
 def _solve(duels: Duels, scratch: Folder) -> DataFrame:
-    """Step until every surplus of wins is too small to hold a level more than the tolerance off.
-
-    Each driver's step is that surplus over its variance. Its length is scaled for all alike by the two
-    rules of Barzilai and Borwein (1988) in turn, which need only three sums over the last step.
-    """
-    state = duels.records().withColumns(dict.fromkeys(("level", "step", "surplus"), F.lit(0.0)))
-    for number in range(MAX_PASSES):
-        state = materialize(_evaluate(state, duels), scratch)
-        relief = F.col("earlier_surplus") - F.col("surplus")
-        error, step_step, step_relief, relief_relief = state.agg(
-            F.max(F.abs("surplus") / F.col("pull")),
-            F.sum(F.col("step") ** 2 * F.col("variance")),
-            F.sum(F.col("step") * relief),
-            F.sum(relief**2 / F.col("variance")),
-        ).first()
-        if error is None or error < TOLERANCE:
+    """Step until no level has further to go than the tolerance."""
+    state = duels.records().withColumns(dict.fromkeys(("level", "step", "surplus", "newton"), F.lit(0.0)))
+    state = materialize(state, scratch)
+    step, surplus, newton = F.col("step"), F.col("surplus"), F.col("newton")
+    relief, turn = F.col("earlier_surplus") - surplus, F.col("earlier_newton") - newton
+    products = {
+        "step_surplus": step * surplus,
+        "step_relief": step * relief,
+        "newton_surplus": newton * surplus,
+        "newton_relief": newton * relief,
+        "turn_surplus": turn * surplus,
+        "turn_relief": turn * relief,
+    }
+    while True:
+        state = materialize(_with_newton_step(materialize(_evaluate(state, duels), scratch)), scratch)
+        totals = (F.sum(product).alias(name) for name, product in products.items())
+        sums = state.agg(F.max(F.abs(newton)).alias("longest"), *totals).first()
+        _log.info("the longest step left is %s", sums.longest)
+        if sums.longest is None or not sums.longest > TOLERANCE:
             return state
-        scale = 1.0
-        if step_relief > 0:
-            scale = step_relief / relief_relief if number % 2 else step_step / step_relief
-        step = clamp(scale * F.col("surplus") / F.col("variance"), -1.0, 1.0)
-        state = state.withColumns({"step": step, "level": F.col("level") + step})
-    raise RuntimeError(f"driver strengths have not settled after {MAX_PASSES} passes")
+        of_newton, of_turn, of_step = _step_mixture(sums)
+        reach = 1 + F.abs("level") / 2
+        move = F.greatest(-reach, F.least(reach, of_newton * newton + of_turn * turn + of_step * step))
+        state = state.withColumns({"step": move, "level": F.col("level") + move})
+
+
+def _step_mixture(sums: Row) -> tuple[float, float, float]:
+    """How much to take of the Newton step, of its last change and of the last step: BFGS with a memory of one."""
+    if sums.step_relief <= 0:
+        return 1.0, 0.0, 0.0
+    unfinished = sums.step_surplus / sums.step_relief
+    if unfinished < -0.5:
+        # The last step went more than twice too far. Go back along it.
+        return 0.0, 0.0, unfinished
+    if sums.turn_relief <= 0:
+        return 1.0, 0.0, 0.0
+    scale = min(2.0, max(0.3, sums.step_relief / sums.turn_relief))
+    of_step = unfinished + scale * (unfinished * sums.turn_relief - sums.newton_relief) / sums.step_relief
+    gain = scale * (sums.newton_surplus - unfinished * sums.turn_surplus) + of_step * sums.step_surplus
+    return (scale, -scale * unfinished, of_step) if gain > 0 else (scale, 0.0, 0.0)
 
 
 def _evaluate(state: DataFrame, duels: Duels) -> DataFrame:
-    """Each driver's ``surplus`` of actual over expected wins at the current levels, prior included."""
-    expectations = duels.expectations(state.select("driver_ref", "level"))
+    """Each driver's ``surplus`` of actual over expected wins at the current levels, prior included.
+
+    Its variance is split into what is ``coupled`` to others of the same home, and what is ``anchored`` elsewhere.
+    """
     prior_expected, prior_variance = win_moments(F.lit(PRIOR_DUELS), F.col("level"))
-    return (
-        state.drop("variance")
-        .join(expectations, "driver_ref")
-        .select(
-            "driver_ref",
-            "duels",
-            "wins",
-            "due",
-            "level",
-            "step",
-            F.col("surplus").alias("earlier_surplus"),
-            (F.col("due") + PRIOR_DUELS / 2 - F.col("expected") - prior_expected).alias("surplus"),
-            (F.col("variance") + prior_variance).alias("variance"),
-            F.greatest(prior_variance, _LEAST_PULL * F.col("variance")).alias("pull"),
-        )
-    )
+    variance = F.greatest(F.col("variance") - F.col("own_meetings") / 4, F.lit(0.0))
+    results = {
+        "earlier_surplus": F.col("surplus"),
+        "earlier_newton": F.col("newton"),
+        "surplus": F.col("due") + PRIOR_DUELS / 2 - F.col("expected") - prior_expected,
+        "coupled": variance * F.col("at_home"),
+        "anchored": variance * (1 - F.col("at_home")) + prior_variance,
+    }
+    expectations = duels.expectations(state.select("driver_ref", "level"))
+    return state.join(expectations, "driver_ref").withColumns(results).drop("expected", "variance", "newton")
+
+
+def _with_newton_step(state: DataFrame) -> DataFrame:
+    """Add ``newton``: a driver's own step, plus the shift of their home at the two whole levels around theirs."""
+    beyond = F.col("level") - F.floor("level")
+
+    def between(lower: Column, upper: Column) -> Column:
+        return (1 - beyond) * lower + beyond * upper
+
+    on_rungs = state.withColumn("rung", F.explode(F.array(F.floor("level"), F.floor("level") + 1)))
+    share = 1 - F.abs(F.col("level") - F.col("rung"))
+    totals = (F.sum(share * F.col(name)).alias(name) for name in ("surplus", "coupled", "anchored"))
+    ladders = on_rungs.groupBy("home", "rung").agg(*totals).groupBy("home")
+    shifts = ladders.applyInArrow(_team_shifts, "home string, rung long, shift double, next_shift double")
+    own_step = F.col("surplus") / (F.col("coupled") + F.col("anchored"))
+    shifted = lookup_join(state.withColumn("rung", F.floor("level")), shifts, ["home", "rung"])
+    return shifted.select(*state.columns, (own_step + between(F.col("shift"), F.col("next_shift"))).alias("newton"))
+
+
+def _team_shifts(ladder: pa.Table) -> pa.Table:
+    """How much further each whole level of a team should move than its drivers' own steps take it.
+
+    Team-mates hold each other in place, so each alone hardly moves although all should. Newton's equation is
+    therefore solved for the rungs, whose links are scaled until they add up to each rung's coupled variance.
+    """
+    ladder = ladder.sort_by("rung")
+    rungs, surplus, coupled, anchored = (ladder[name].to_numpy() for name in ("rung", "surplus", "coupled", "anchored"))
+    nearness, scales = 1 - np.tanh(np.subtract.outer(rungs, rungs) / 2) ** 2, np.sqrt(coupled)
+    for _ in range(_BALANCING_ROUNDS):
+        scales = np.sqrt(scales * coupled / np.maximum(nearness @ scales, 1e-300))
+    links = nearness * np.outer(scales, scales)
+    stiffness = links.sum(axis=1) + anchored + 1e-9
+    shifts = np.linalg.solve(np.diag(stiffness) - links, surplus) - surplus / stiffness
+    return pa.table({"home": ladder["home"], "rung": rungs, "shift": shifts, "next_shift": np.roll(shifts, -1)})
 
 
 def driver_strength(spark: SparkSession, data_dir: str) -> DataFrame:

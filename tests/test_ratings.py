@@ -1,6 +1,7 @@
 """Strength and form against plain Python that follows their definitions word for word."""
 
 import itertools
+import logging
 import random
 from collections import Counter, defaultdict
 
@@ -77,7 +78,7 @@ def test_strengths(spark, rough_dir):
     assert_rows(driver_strength(spark, rough_dir), brute_force_strengths(rough_dir), tolerance=0.01)
 
 
-def test_strengths_in_teams_too_large_to_pair(crowded):
+def test_strengths_in_teams_of_very_different_sizes(crowded):
     assert_rows(rate_drivers(entries_of(crowded)), brute_force_strengths(crowded.data_dir), tolerance=0.01)
 
 
@@ -89,6 +90,21 @@ def test_two_drivers_with_a_million_duels_are_still_placed_by_the_few_others(mak
     assert_rows(rate_drivers(entries_of(raw)), brute_force_strengths(raw.data_dir), tolerance=0.01)
 
 
+def test_a_team_of_thousands_settles_in_a_few_dozen_passes(make_raw, caplog):
+    size = 3000
+    raw = make_raw(race_schedule=[weekend(1)], session_results=[result(101, str(n), n + 1) for n in range(size)])
+    with caplog.at_level(logging.INFO, "lapledger.models.strength"):
+        rated = rate_drivers(entries_of(raw)).orderBy("wins").collect()
+    assert len(caplog.records) <= 30
+
+    levels = np.log([row.strength for row in rated])
+    chances, prior = 1 / (1 + np.exp(-np.subtract.outer(levels, levels))), 1 / (1 + np.exp(-levels))
+    surplus = np.arange(size) + 5 - 10 * prior - (chances.sum(1) - 0.5)
+    coupling = chances * chances.T
+    to_go = np.linalg.solve(np.diag(coupling.sum(1) + 10 * prior * (1 - prior)) - coupling, surplus)
+    assert np.abs(to_go).max() < 0.005
+
+
 def test_form(spark, rough_dir):
     assert_rows(driver_rating_history(spark, rough_dir), brute_force_form(rough_dir))
 
