@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from lapledger.domain import SAMPLE
 from lapledger.functions.racing import MAX_RPM, MAX_SPEED, TOP_GEAR, valid_gear
 from lapledger.models.holdout import FIRST_HELD_OUT_SEASON, Scored, feature_vector, split_by_season
+from lapledger.operators.execution import id_prefilter
+from lapledger.operators.joins import lookup_join
 from lapledger.plans.calendar import scheduled_races
 from lapledger.plans.feeds import distinct_samples
 from lapledger.sources.tables import RawTables
@@ -23,7 +25,9 @@ def predict_gears(samples: DataFrame, schedule: DataFrame, first_held_out: int =
     All training samples are counted per cell and gear in one pass. The tree then learns from the
     weighted cells, whose number does not grow with the data.
     """
-    training, held_out = split_by_season(_cells(samples, schedule), first_held_out)
+    # The weekends are split first, so that each sample is shuffled for its own side only.
+    sides = split_by_season(scheduled_races(schedule), first_held_out)
+    training, held_out = (_cells(samples, races) for races in sides)
     features = feature_vector(F.col("ratio_cell"), F.col("speed_cell"))
     labelled = training.withColumn("label", valid_gear("n_gear")).where(F.col("label").isNotNull())
     counts = materialize(labelled.groupBy("ratio_cell", "speed_cell", "label").count())
@@ -41,14 +45,15 @@ def predict_gears(samples: DataFrame, schedule: DataFrame, first_held_out: int =
     )
 
 
-def _cells(samples: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Believable samples of championship rounds, each once, with their cell."""
+def _cells(samples: DataFrame, races: DataFrame) -> DataFrame:
+    """Believable samples of the given weekends, each once, with their cell."""
     speed, rpm = F.col("speed"), F.col("rpm")
     believable = samples.where((speed > 0) & (speed <= MAX_SPEED) & (rpm > 0) & (rpm <= MAX_RPM)).withColumns(
         {"ratio_cell": F.floor(_RATIO_STEPS * (F.log(rpm) - F.log(speed))), "speed_cell": F.ceil(speed / _SPEED_STEP)}
     )
-    seasons = scheduled_races(schedule).select("weekend_id", "season_year")
-    return distinct_samples(believable, "n_gear", "ratio_cell", "speed_cell").join(seasons, "weekend_id")
+    weekends = races.select("weekend_id")
+    distinct = distinct_samples(id_prefilter(weekends)(believable), "n_gear", "ratio_cell", "speed_cell")
+    return lookup_join(distinct, weekends, "weekend_id", "left_semi")
 
 
 def gear_model(spark: SparkSession, data_dir: str) -> DataFrame:

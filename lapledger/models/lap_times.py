@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.domain import ENTRY, QUALIFYING, RACE
-from lapledger.functions.numbers import clamp, positive
+from lapledger.functions.numbers import positive
 from lapledger.functions.racing import COMPOUNDS, known_compound
 from lapledger.models.holdout import FIRST_HELD_OUT_SEASON, Scored, feature_vector, split_by_season
 from lapledger.operators.groups import with_group_totals
@@ -18,12 +18,8 @@ from lapledger.plans.qualifying import SEGMENT_TIMES
 from lapledger.sources.tables import RawTables
 from lapledger.workspace import materialize, new_work_folder
 
-# A lap whose log slowdown is further than this from the median is a timing fault, not pace.
-_PLAUSIBLE_SPREAD = 0.25
-
-# Laps scatter by about this share of their time for no reason; smaller misses all weigh the same.
-_LAP_NOISE = 0.003
-_REFITS = 2
+# In each fit, misses below this share of a lap's time all weigh the same. The last is how much laps scatter anyway.
+_SMALL_MISSES = (0.05, 0.003, 0.003)
 
 
 def predict_lap_times(raw: RawTables, first_held_out: int = FIRST_HELD_OUT_SEASON) -> Scored:
@@ -40,9 +36,8 @@ def predict_lap_times(raw: RawTables, first_held_out: int = FIRST_HELD_OUT_SEASO
         expected_end = ((usual_lead_in or 0) + F.col("lap_number") * baseline).try_cast("bigint")
         laps = with_weather(laps.withColumn("lap_end_us", expected_end), raw.weather_samples, "rainfall")
         training, held_out = split_by_season(materialize(laps).withColumn("features", _features()), first_held_out)
-        least, most = usual - _PLAUSIBLE_SPREAD, usual + _PLAUSIBLE_SPREAD
-        model = _fit_median(training.where(F.col("slowdown").between(least, most)))
-        predicted_us = F.col("quali_us") * F.exp(clamp("prediction", least, most))
+        model = _fit_median(training, usual)
+        predicted_us = F.col("quali_us") * F.exp("prediction")
         predicted = model.transform(held_out).withColumn("predicted_us", predicted_us)
     return Scored(
         predicted.select(*ENTRY, "lap_number", "quali_us", "lap_time_us", "predicted_us"),
@@ -53,13 +48,17 @@ def predict_lap_times(raw: RawTables, first_held_out: int = FIRST_HELD_OUT_SEASO
     )
 
 
-def _fit_median(training: DataFrame) -> LinearRegressionModel:
-    """Least squares, repeated with less weight on the laps that it missed, which approaches a fit of the median."""
+def _fit_median(training: DataFrame, usual: float) -> LinearRegressionModel:
+    """Least squares on all laps, repeated with less weight on those that it missed, which approaches their median.
+
+    The first weights come from the usual slowdown, so a timing fault never gets the chance to drag the fit away.
+    """
     learner = LinearRegression(labelCol="slowdown", weightCol="weight", solver="normal", regParam=1e-5)
-    model = learner.fit(training.withColumn("weight", F.lit(1.0)))
-    for _ in range(_REFITS):
-        miss = F.greatest(F.abs(F.col("slowdown") - F.col("prediction")), F.lit(_LAP_NOISE))
-        model = learner.fit(model.transform(training).select("features", "slowdown", (1 / miss).alias("weight")))
+    estimated = training.withColumn("prediction", F.lit(usual))
+    for small_miss in _SMALL_MISSES:
+        miss = F.greatest(F.abs(F.col("slowdown") - F.col("prediction")), F.lit(small_miss))
+        model = learner.fit(estimated.select("features", "slowdown", (1 / miss).alias("weight")))
+        estimated = model.transform(training)
     return model
 
 
@@ -87,21 +86,26 @@ def _eligible_laps(raw: RawTables) -> DataFrame:
 
 def _features() -> Column:
     """Rain now and in qualifying, the qualifying gap to the field, fuel burnt, and each compound's pace and wear."""
-    tyre_age = clamp("tyre_life", 0, 60)
+    tyre_age = _damped(F.col("tyre_life"), 30)
     on_compound = [(known_compound("compound") == compound).cast("int") for compound in COMPOUNDS]
     on_rain_tyres = known_compound("compound").isin("INTERMEDIATE", "WET")
     return feature_vector(
         F.coalesce("rainfall", on_rain_tyres),
         F.col("qualifying_rain"),
         F.col("qualifying_rain") ** 4,
-        clamp(F.log(F.col("quali_us") / F.col("field_quali_us")), -0.03, 0.03),
-        clamp("lap_number", 0, 60),
+        _damped(F.log(F.col("quali_us") / F.col("field_quali_us")), 0.01),
+        _damped(F.col("lap_number"), 30),
         tyre_age,
         *on_compound,
         *(flag * tyre_age for flag in on_compound),
     )
 
 
+def _damped(value: Column, scale: float) -> Column:
+    """About linear up to the scale and logarithmic beyond it, so that extreme values count without dominating."""
+    return F.asinh(value / scale)
+
+
 def _median_error(estimate: Column) -> Column:
     return F.percentile_approx(F.abs(estimate - F.col("lap_time_us")), 0.5)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.groups import with_group_totals
 from lapledger.operators.joins import lookup_join
+from lapledger.operators.pairs import member_pairs
 from lapledger.workspace import Folder, materialize
 
 
@@ -42,6 +43,7 @@ def neighbour_counts(memberships: DataFrame, group: Sequence[str], member: str,
 
     Members of small groups are paired. Members of large groups are only counted: those who belong to
     the same set of large groups form a class, and classes that share a group are neighbours as a whole.
+    Classes meet under the name of their least member, in blocks, so that many of them still spread over many tasks.
     """
     sized = with_group_totals(memberships, group, F.count("*").alias("size"))
     sized = sized.select(F.struct(*group).alias("group"), F.col(member).alias("member"), "size")
@@ -49,14 +51,12 @@ def neighbour_counts(memberships: DataFrame, group: Sequence[str], member: str,
     small, large = sized.where(is_small).drop("size"), sized.where(~is_small).drop("size")
 
     class_of = large.groupBy("member").agg(F.array_sort(F.collect_list("group")).alias("class"))
-    classes = class_of.groupBy("class").count().withColumn("group", F.explode("class"))
-    reach = (
-        classes.select("class", "group")
-        .join(classes.withColumnRenamed("class", "other_class"), "group")
-        .dropDuplicates(["class", "other_class"])
-        .groupBy("class")
-        .agg((F.sum("count") - 1).alias("neighbours"))
-    )
+    classes = class_of.groupBy("class").agg(F.min("member").alias("name"), F.count("*").alias("members"))
+    met = member_pairs(classes.select(F.explode("class").alias("group"), "name", "members"), ["group"], "name")
+    both_ways = F.array(F.struct("a.name", "b.members"), F.struct("b.name", "a.members"))
+    others = met.select("a", "b").distinct().select(F.inline(both_ways))
+    reach = others.union(classes.select("name", F.col("members") - 1)).groupBy("name").agg(F.sum("members"))
+    reach = classes.select("name", "class").join(reach.toDF("name", "neighbours"), "name")
     through_large = lookup_join(class_of, reach, "class").select("member", "neighbours")
 
     counted_already = (F.col("member") == F.col("other")) | F.arrays_overlap("class", "other_class")
