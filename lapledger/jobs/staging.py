@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.domain import LoadType
-from lapledger.functions.csv_fields import split_fields, split_records
+from lapledger.functions.csv_fields import split_fields
 from lapledger.operators.cleaning import stack
 from lapledger.operators.execution import side_by_side
 from lapledger.operators.groups import latest_per_key, with_group_totals
 from lapledger.operators.joins import lookup_join
 from lapledger.sinks.versioned import KeyedTable
-from lapledger.sources.landing import land_files, landed_files
+from lapledger.sources.landing import Landing, file_blocks
 from lapledger.sources.staged_files import (
     BAD_RECORD_SCHEMA,
     FIELD_COUNT,
@@ -27,7 +27,7 @@ from lapledger.sources.staged_files import (
     read_records,
 )
 from lapledger.sources.tables import RawTables
-from lapledger.workspace import materialize, new_work_folder, temporary_table
+from lapledger.workspace import Folder, materialize, new_work_folder, temporary_table
 
 _TARGET = ["series_id", "table_name"]
 _LISTING = "file_id bigint, series_id bigint, folder string, table_name string, extract_date date"
@@ -52,38 +52,41 @@ class FileStaging:
         key = ["series_id", *table.key]
         return KeyedTable(self._spark, f"{self._folder}/current/{table.name}", key, table.record_schema)
 
-    def load_full(self, files: DataFrame) -> DataFrame:
+    def load_full(self, landing: Landing) -> DataFrame:
         """Replace each series' rows by its newest full files, and count what the tables then hold."""
-        files = files.where(_is_for(STAGED_TABLES) & _in_folder(LoadType.FULL))
-        listing = files.select(self._applied.columns)
+        listing = landing.files().select(self._applied.columns)
+        listing = listing.where(_is_for(STAGED_TABLES) & _in_folder(LoadType.FULL))
         chosen = materialize(_with_full_date(listing, listing).where(F.col("extract_date") == F.col("full_date")))
-        self._read_into(self._replace_series, files.join(chosen, "file_id", "left_semi"), STAGED_TABLES, need_key=False)
+        lines = landing.lines().where(F.col("path").contains(f"{LoadType.FULL}Processed"))
+        self._read_into(self._replace_series, lines, chosen, STAGED_TABLES, need_key=False)
         return self._counts(chosen)
 
-    def load_incremental(self, files: DataFrame) -> None:
+    def load_incremental(self, landing: Landing) -> None:
         """Bring ``Results`` and ``Qualifying`` up to date: a new full file first, then what is dated later.
 
         Files that an earlier call has applied are passed over, unless a new full file lies beneath them.
         """
-        files = files.where(_is_for(_UPSERTED_TABLES))
         with (
-            temporary_table(files.select(self._applied.columns)) as listing,
+            temporary_table(landing.files().where(_is_for(_UPSERTED_TABLES)).select(self._applied.columns)) as listing,
             temporary_table(_files_to_apply(listing, self._applied.read())) as chosen,
         ):
             if not chosen.isEmpty():
-                new_files = files.join(chosen, "file_id", "left_semi")
-                self._read_into(self._upsert_files, new_files, _UPSERTED_TABLES, need_key=True)
+                self._read_into(self._upsert_files, landing.lines(), chosen, _UPSERTED_TABLES, need_key=True)
                 self._applied.upsert(chosen)
 
-    def _read_into(self, load: Callable, files: DataFrame, tables: Sequence[StagedTable], *, need_key: bool) -> None:
-        """Open the many small files once, quarantine bad records, and let ``load`` take each table's good ones."""
-        with temporary_table(files.hint("rebalance")) as texts:
-            records = {table: read_records(texts, table, need_key=need_key) for table in tables}
-            side_by_side(
-                self._spark,
-                lambda: self.quarantine.upsert(stack(*map(bad_records, records.values()))),
-                *(partial(load, table, texts.where(_is_for([table])), records[table]) for table in tables),
-            )
+    def _read_into(
+        self, load: Callable, lines: DataFrame, files: DataFrame, tables: Sequence[StagedTable], *, need_key: bool
+    ) -> None:
+        """Parse each record of the files once, let ``load`` take each table's good ones, and quarantine the rest."""
+
+        def parse_and_load(table: StagedTable) -> DataFrame:
+            records = materialize(read_records(lines, table, need_key=need_key, files=files), scratch)
+            load(table, files.where(_is_for([table])), records)
+            return bad_records(records)
+
+        with Folder.temporary(self._spark) as scratch:
+            rejected = side_by_side(self._spark, *(partial(parse_and_load, table) for table in tables))
+            self.quarantine.upsert(stack(*rejected))
 
     def _replace_series(self, table: StagedTable, files: DataFrame, records: DataFrame) -> None:
         self.loaded(table).upsert(good_records(records), clearing=files)
@@ -127,20 +130,22 @@ def _with_full_date(listing: DataFrame, known: DataFrame) -> DataFrame:
     return lookup_join(listing, newest, _TARGET, "left")
 
 
-def build_manifest(files: DataFrame) -> DataFrame:
+def build_manifest(landing: Landing) -> DataFrame:
     """Each file's target table, date, columns and records, and the number of files in its folder."""
-    listed = files.where(~F.col("file_name").contains("DS_Store"))
-    folders = listed.groupBy("series_id", "folder").agg(F.count("*").alias("folder_files"))
-    described = listed.withColumn("records", split_records(F.col("file_text"))).select(
+    listed = landing.files().where(~F.col("file_name").contains("DS_Store"))
+    listed = with_group_totals(listed, ["series_id", "folder"], F.count("*").alias("folder_files"))
+    columns, records = F.max(F.array_size(split_fields(F.col("header")))), F.sum("lines") - F.count("header_row")
+    sizes = file_blocks(landing.lines()).groupBy("file_id").agg(columns.alias("columns"), records.alias("records"))
+    return listed.join(sizes, "file_id", "left").select(
         "file_id",
         "series_id",
         "folder",
         "table_name",
         "extract_date",
-        F.zeroifnull(F.array_size(split_fields(F.get("records", 0)))).alias("column_count"),
-        F.greatest(F.array_size("records") - 1, F.lit(0)).cast("bigint").alias("record_count"),
+        F.zeroifnull("columns").alias("column_count"),
+        F.zeroifnull("records").alias("record_count"),
+        "folder_files",
     )
-    return lookup_join(described, folders, ["series_id", "folder"]).select(*described.columns, "folder_files")
 
 
 def _in_folder(load_type: LoadType) -> Column:
@@ -151,10 +156,10 @@ def _is_for(tables: Sequence[StagedTable]) -> Column:
     return F.col("table_name").isin([table.name for table in tables])
 
 
-def _land(raw: RawTables) -> DataFrame:
-    landing_dir = new_work_folder(raw.spark, "landing")
-    land_files(raw.staged_files, landing_dir)
-    return landed_files(raw.spark, landing_dir)
+def _land(raw: RawTables) -> Landing:
+    landing = Landing(raw.spark, new_work_folder(raw.spark, "landing"))
+    landing.land(raw.staged_files)
+    return landing
 
 
 def staged_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,94 +1,137 @@
-"""The landing folder of staged files: putting files there and finding them again.
+"""The landing folder of staged files: putting files there, and finding them and their lines again.
 
-A file is landed as ``series=<id>/folder=<folder>/file=<file id>_<time written>_<name>``. Folder and name are
-URL-encoded with ``~`` in place of ``%``, so that no name can leave the landing folder, hide from a listing
-or be encoded a second time on its way.
+Anyone may put a plain ``<folder>/TABLE-date.csv`` there, as a file or as a folder of parts, below ``series=<id>`` or
+else for series 0. A file from the table ``staged_files`` keeps its id and time, and is landed as
+``series=<id>/folder=<folder>/file=<file id>_<time written>_<name>``. Its folder and name are URL-encoded with ``~``
+in place of ``%``, so that no name can leave the landing folder, hide from a listing or be encoded twice on its way.
 """
 
-import uuid
-from collections.abc import Iterator
-from pathlib import Path
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions.times import DAY_PATTERN, calendar_day
+from lapledger.operators.joins import lookup_join
 from lapledger.sources.tables import EVERY_FILE
 from lapledger.workspace import Folder
 
-_LANDED_PATH = r".*/series=(-?\d+)/folder=([^/]*)/file=(-?\d+)_(-?\d+)_([^/]*)"
+_BLOCK = ["_task", "_block"]
+_SERIES = r"/series=(-?\d+)/"
+_LANDED_PATH = r"/folder=([^/]*)/file=(-?\d+)_(-?\d+)_([^/]*)"
+_PART_FILE = r"(?<=\.csv)/part-[^/]*\z"
 _DATED_NAME = rf"(?s)\A(.+)-({DAY_PATTERN})\.csv\z"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Encoding can triple the longest name that a file system allows, so a name may continue on further levels.
 _NAME_LEVELS = ("file", "more1", "more2", "more3")
 _LEVEL_LENGTH = 240
 _NOT_PART_OF_NAME = r"/more\d=|__HIVE_DEFAULT_PARTITION__"
 
-
-def land_files(files: DataFrame, landing_dir: str) -> None:
-    """Write each row of ``staged_files`` as a file of its own, from the executors.
-
-    A file gets its name only when it is complete, so a repeated task or a watching stream does no harm.
-    It may gain a final line break, which changes no record; Spark would not list a file without bytes.
-    """
-    landing = Folder(files.sparkSession, landing_dir)
-    landing.create()
-    written_us = F.timestamp_diff("MICROSECOND", _epoch(), F.col("written_at"))
-    name = F.concat_ws("_", "file_id", written_us, _encoded("file_name"))
-    pieces = F.split(name, rf"(?<=\G.{{{_LEVEL_LENGTH}}})", len(_NAME_LEVELS))
-    addressed = files.select(
-        F.col("series_id").alias("series"),
-        _encoded("folder").alias("folder"),
-        *(F.get(pieces, index).alias(level) for index, level in enumerate(_NAME_LEVELS)),
-        "file_text",
-    )
-    if landing.uri.startswith("file:"):
-        _write_to_mount(addressed, landing.uri.removeprefix("file:"))
-    else:
-        writer = addressed.write.partitionBy(addressed.columns[:-1]).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").text(landing.uri, lineSep="\r\n")
-
-
-def landed_files(spark: SparkSession, landing_dir: str, *, as_stream: bool = False) -> DataFrame:
-    """One row per landed file, with ``table_name`` and ``extract_date`` if its name states them.
-
-    All columns but ``file_text`` come from the path, so files that a filter rules out are not opened.
-    """
-    reader = spark.readStream if as_stream else spark.read
-    found = reader.format("binaryFile").schema(_BINARY_FILE).options(**EVERY_FILE).load(landing_dir)
-    path = F.regexp_replace("_metadata.file_path", _NOT_PART_OF_NAME, "")
-    series_id, folder, file_id, written_us, name = (F.regexp_extract(path, _LANDED_PATH, part) for part in range(1, 6))
-    files = found.select(
-        series_id.try_cast("bigint").alias("series_id"),
-        _decoded(folder).alias("folder"),
-        file_id.try_cast("bigint").alias("file_id"),
-        F.timestamp_add("MICROSECOND", written_us.try_cast("bigint"), _epoch()).alias("written_at"),
-        _decoded(name).alias("file_name"),
-        F.col("content").cast("string").alias("file_text"),
+# Each task moves its finished files into place itself, so that the end of the job has nothing left to move.
+_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
+
+class Landing:
+    """A landing folder on any file system that Hadoop can reach."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._folder = Folder(spark, path)
+
+    def land(self, files: DataFrame) -> None:
+        """Write each row of ``staged_files`` that is not there yet as a file of its own, from the executors.
+
+        A file appears only when it is complete, so a watching stream does no harm. It gains a final line break,
+        which changes no record; Spark would not list a file without bytes.
+        """
+        if self._folder.find("series=*"):
+            files = files.join(self.files(), "file_id", "left_anti")
+        written_us = F.timestamp_diff("MICROSECOND", _epoch(), F.col("written_at"))
+        name = F.concat_ws("_", "file_id", written_us, _encoded("file_name"))
+        levels = _NAME_LEVELS[: (files.agg(F.max(F.length(name))).first()[0] or 0) // _LEVEL_LENGTH + 1]
+        pieces = F.split(name, rf"(?<=\G.{{{_LEVEL_LENGTH}}})", len(levels))
+        addressed = files.select(
+            F.col("series_id").alias("series"),
+            _encoded("folder").alias("folder"),
+            *(F.get(pieces, index).alias(level) for index, level in enumerate(levels)),
+            "file_text",
+        )
+        spread = addressed.repartition(self._spark.sparkContext.defaultParallelism, "file")
+        writer = spread.write.partitionBy(addressed.columns[:-1]).options(**_COMMIT_IN_TASKS)
+        writer.mode("append").text(self._folder.uri, lineSep="\r\n")
+
+    def files(self) -> DataFrame:
+        """One row per file, with ``table_name`` and ``extract_date`` if its name states them. None is opened."""
+        found = self._spark.read.format("binaryFile").options(**EVERY_FILE).load(self._folder.uri)
+        return _described(found.select(*_origin())).dropDuplicates(["file_id"])
+
+    def lines(self) -> DataFrame:
+        """Every non-empty ``line`` with its file's ``path``. Files that a filter on it rules out are not opened."""
+        return _lines(self._spark.read.options(**EVERY_FILE).text(self._folder.uri, lineSep="\n"))
+
+    def stream_lines(self, max_batch_bytes: int) -> DataFrame:
+        """The same rows as a stream, whose batches hold whole files."""
+        reader = self._spark.readStream.options(**EVERY_FILE, maxBytesPerTrigger=max_batch_bytes)
+        return _lines(reader.text(self._folder.uri, lineSep="\n"))
+
+
+def file_blocks(lines: DataFrame) -> DataFrame:
+    """One row for each stretch of a file that one task reads: the file's columns and ``header``, and its ``lines``."""
+    blocks = _in_blocks(lines).groupBy(*_BLOCK, "path", "modified_at", "block_start")
+    blocks = blocks.agg(F.count("*").alias("lines"), F.min(F.struct("_row", "line")).alias("first"))
+    in_part = Window.partitionBy("file_id", "path").orderBy("block_start")
+    in_file = Window.partitionBy("file_id").orderBy("path", "block_start")
+    return _described(blocks, "*").withColumns(
+        {
+            "header": F.first("first.line").over(in_part),
+            "header_row": F.when(F.row_number().over(in_part) == 1, F.col("first._row")),
+            "_shift": F.sum("lines").over(in_file) - F.col("lines") - F.col("first._row"),
+        }
     )
-    extract_date = calendar_day(F.regexp_extract("file_name", _DATED_NAME, 2))
-    table_name = F.when(extract_date.isNotNull(), F.regexp_extract("file_name", _DATED_NAME, 1))
-    return files.dropna(subset="file_id").withColumns({"table_name": table_name, "extract_date": extract_date})
 
 
-def _write_to_mount(addressed: DataFrame, root: str) -> None:
-    """On a mounted file system tasks write the files directly. Spark's writer spends a folder on each."""
+def block_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The lines of some of their blocks, but for headers, as ``record`` and ``record_no`` with the block's columns."""
+    joined = lookup_join(_in_blocks(lines).select(*_BLOCK, "_row", F.col("line").alias("record")), blocks, _BLOCK)
+    records = joined.where(~F.col("_row").eqNullSafe(F.col("header_row")))
+    return records.withColumn("record_no", F.col("_row") + F.col("_shift"))
+
+
+def _in_blocks(lines: DataFrame) -> DataFrame:
+    """Number the lines as they are scanned, which gives the same numbers on every scan of the same files."""
+    block = F.xxhash64("path", "block_start")
+    numbers = {"_row": F.monotonically_increasing_id(), "_task": F.spark_partition_id(), "_block": block}
+    return lines.withColumns(numbers)
 
-    def write_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, text in zip(batch["path"], batch["file_text"], strict=True):
-                target = Path(root, path.as_py())
-                target.parent.mkdir(parents=True, exist_ok=True)
-                unfinished = target.with_name(f".{uuid.uuid4().hex}")
-                unfinished.write_bytes(text.as_py().encode() or b"\n")
-                unfinished.replace(target)
-            yield batch.select(["path"])
 
-    path = F.concat_ws("/", *(F.concat(F.lit(f"{level}="), level) for level in addressed.columns[:-1]))
-    files = addressed.select(path.alias("path"), "file_text")
-    files.mapInArrow(write_each, "path string").write.format("noop").mode("append").save()
+def _origin() -> tuple[Column, Column]:
+    return F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("modified_at")
+
+
+def _lines(text: DataFrame) -> DataFrame:
+    line = F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1)).otherwise(F.col("value"))
+    start = F.col("_metadata.file_block_start").alias("block_start")
+    return text.where(~F.col("value").isin("", "\r")).select(*_origin(), start, line.alias("line"))
+
+
+def _described(found: DataFrame, *kept: str) -> DataFrame:
+    """What each ``path`` says of its file. A plain file's id is the hash of its path."""
+    path = F.regexp_replace("path", f"{_NOT_PART_OF_NAME}|{_PART_FILE}", "")
+    folder, file_id, written_us, name = (F.regexp_extract(path, _LANDED_PATH, part) for part in range(1, 5))
+    written_at = F.timestamp_add("MICROSECOND", written_us.try_cast("bigint"), _epoch())
+    plain_path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    landed_or_plain = {
+        "folder": (_decoded(folder), F.split_part(plain_path, F.lit("/"), F.lit(-2))),
+        "file_id": (file_id.try_cast("bigint"), F.xxhash64(path)),
+        "written_at": (written_at, F.col("modified_at").cast("timestamp_ntz")),
+        "file_name": (_decoded(name), F.split_part(plain_path, F.lit("/"), F.lit(-1))),
+    }
+    files = found.select(
+        F.zeroifnull(F.regexp_extract("path", _SERIES, 1).try_cast("bigint")).alias("series_id"),
+        *(F.when(file_id != "", one).otherwise(other).alias(name) for name, (one, other) in landed_or_plain.items()),
+        *kept,
+    )
+    extract_date = calendar_day(F.regexp_extract("file_name", _DATED_NAME, 2))
+    table_name = F.when(extract_date.isNotNull(), F.regexp_extract("file_name", _DATED_NAME, 1))
+    return files.withColumns({"table_name": table_name, "extract_date": extract_date})
 
 
 def _encoded(name: str) -> Column:

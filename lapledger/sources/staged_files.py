@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapledger.functions.columns import evaluated_once
-from lapledger.functions.csv_fields import split_fields, split_records, typed_value, unquote
+from lapledger.functions.csv_fields import split_fields, typed_value, unquote
 from lapledger.functions.text import empty_to_null
+from lapledger.sources.landing import block_records, file_blocks
 
 # Of two records with one key, the one that comes last in this order counts.
 RECORD_ORDER = ["extract_date", "written_at", "file_id", "record_no"]
@@ -18,7 +19,7 @@ FIELD_COUNT = "field_count"
 MISSING_KEY = "missing_key"
 
 _RECORD_PLACE = """series_id bigint, folder string, file_id bigint, written_at timestamp_ntz,
-    table_name string, extract_date date, record_no int"""
+    table_name string, extract_date date, record_no bigint"""
 BAD_RECORD_SCHEMA = f"{_RECORD_PLACE}, rejected_for string, record string"
 
 _FILE_COLUMNS = ["series_id", "folder", "file_id", "written_at", "table_name", "extract_date"]
@@ -83,14 +84,23 @@ RACE_TELEMETRY_FILES = StagedTable(
 STAGED_TABLES = (SEASON_FILES, QUALIFYING_FILES, RESULT_FILES, QUALIFYING_TELEMETRY_FILES, RACE_TELEMETRY_FILES)
 
 
-def read_records(files: DataFrame, table: StagedTable, *, need_key: bool) -> DataFrame:
-    """The records of a table's files with their declared types, columns matched by header name.
+def may_be_for(table: StagedTable) -> Column:
+    """A cheap test of a line's ``path``, by which the files of other tables are never opened."""
+    return F.col("path").contains(f"{table.name}-")
+
+
+def read_records(lines: DataFrame, table: StagedTable, *, need_key: bool, files: DataFrame | None = None) -> DataFrame:
+    """The records of a table's files, or of those among ``files``, typed and with columns matched by header name.
 
     ``rejected_for`` is ``field_count`` or, with ``need_key``, ``missing_key``; for a good record it is
     empty. A rejected ``record`` is kept as it was, and so is every season's text, as ``season_text``.
     """
     declared = table.fields
-    records = _split_into_fields(files.where(F.col("table_name") == table.name), declared.names)
+    lines = lines.where(may_be_for(table))
+    blocks = file_blocks(lines).where(F.col("table_name") == table.name)
+    if files is not None:
+        blocks = blocks.join(files, "file_id", "left_semi")
+    records = _split_into_fields(lines, blocks, declared.names)
     cells = {name: F.get("cells", index) for index, name in enumerate(declared.names)}
     values = {field.name: typed_value(cells[field.name], field.dataType) for field in declared}
     typed = records.withColumns(values | {"season_text": cells["season_year"]})
@@ -111,20 +121,18 @@ def bad_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("rejected_for") != "").select(*_FILE_COLUMNS, "record_no", "rejected_for", "record")
 
 
-def _split_into_fields(files: DataFrame, names: list[str]) -> DataFrame:
+def _split_into_fields(lines: DataFrame, blocks: DataFrame, names: list[str]) -> DataFrame:
     """One row per record whose ``cells`` hold the text of the named fields, or null where that is empty."""
     places = F.transform(F.split(F.lit(",".join(names)), ","), lambda name: F.array_position("header", name) - 1)
     headed = (
-        files.select(*_FILE_COLUMNS, evaluated_once(split_records(F.col("file_text"))).alias("records"))
-        .withColumn("header", F.transform(split_fields(F.get("records", 0)), unquote))
+        blocks.withColumn("header", F.transform(split_fields(F.col("header")), unquote))
         .withColumn("places", places.cast("array<int>"))
         .withColumn("width", F.array_size("header"))
     )
     cells = F.transform("places", lambda place: empty_to_null(unquote(F.get("fields", place))))
     fits_header = F.array_size("fields") == F.col("width")
     return (
-        headed.select("*", F.posexplode("records").alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
+        block_records(lines, headed)
         .withColumn("fields", evaluated_once(split_fields(F.col("record"))))
         .withColumn("cells", evaluated_once(cells))
         .select(*_FILE_COLUMNS, "record_no", "record", fits_header.alias("fits_header"), "cells")

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from lapledger.jobs.staging import FileStaging, build_manifest
-from lapledger.sources.landing import land_files, landed_files
-from lapledger.sources.staged_files import RESULT_FILES
+from lapledger.sources.landing import Landing
+from lapledger.sources.staged_files import RESULT_FILES, read_records
 from tests.builders import staged_file
 from tests.compare import assert_rows, rows_of
 
@@ -16,11 +16,12 @@ HEADER = "season_year,race_name,car_number,race_points\n"
 
 @pytest.fixture
 def land(spark, make_raw, tmp_path):
-    """Adds files to one landing folder, and returns all that lie there."""
+    """Adds files to one landing folder, and returns it."""
 
     def add(*files):
-        land_files(make_raw(staged_files=list(files)).staged_files, str(tmp_path / "landing zone"))
-        return landed_files(spark, str(tmp_path / "landing zone"))
+        landing = Landing(spark, str(tmp_path / "landing zone"))
+        landing.land(make_raw(staged_files=list(files)).staged_files)
+        return landing
 
     return add
 
@@ -32,8 +33,10 @@ def results_file(load_type, day, records, series_id=1):
 def test_any_name_lands_inside_the_folder_and_is_found_again(land, tmp_path):
     names = ["", ".hidden", "_SUCCESS", "../../../out.csv", "a b+%2F*.csv", "x._COPYING_", "é" * 127, "~/~"]
     files = [staged_file("../Full", name, f"é{name}\r") for name in names]
-    columns = ["file_id", "series_id", "folder", "file_name", "written_at", "file_text"]
-    assert_rows(land(*files).select(columns), [tuple(file[name] for name in columns) for file in files])
+    columns = ["file_id", "series_id", "folder", "file_name", "written_at"]
+    landing = land(*files)
+    assert_rows(landing.files().select(columns), [tuple(file[name] for name in columns) for file in files])
+    assert_rows(landing.lines().select("line"), [(file["file_text"],) for file in files])
     assert {path.name for path in tmp_path.iterdir()} == {"raw-0", "landing zone"}
 
 
@@ -41,27 +44,34 @@ def test_files_land_on_a_file_system_that_only_hadoop_can_reach(spark, make_raw,
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.landing.link./shared", tmp_path.as_uri())
     files = [staged_file("Full", name, "") | {"folder": name} for name in ("", "_a b+%2F*~.csv", "../é")]
     files.append(staged_file("Full", "é" * 127, ""))
+    files.append(results_file("Full", 1, '2016,"Grand Prix, é",7,25\n2016,B,8,18'))
+    landing = Landing(spark, "viewfs://landing/shared/files")
     for _ in range(2):
-        land_files(make_raw(staged_files=files).staged_files, "viewfs://landing/shared/files")
+        landing.land(make_raw(staged_files=files).staged_files)
     columns = ["file_id", "series_id", "folder", "file_name", "written_at"]
-    found = landed_files(spark, "viewfs://landing/shared/files").select(columns)
-    assert_rows(found, [tuple(file[name] for name in columns) for file in files])
+    assert_rows(landing.files().select(columns), [tuple(file[name] for name in columns) for file in files])
+    staging = FileStaging(spark, "viewfs://landing/shared/staging")
+    staging.load_full(landing)
+    stored = staging.loaded(RESULT_FILES).read().select("race_name", "race_points")
+    assert_rows(stored, [("Grand Prix, é", 25.0), ("B", 18.0)])
 
 
 def test_an_empty_file_stays_in_the_manifest(land):
-    files = land(staged_file("Full", "Season-2016-01-01.csv", ""), staged_file("Full", ".DS_Store", "x"))
-    manifest = build_manifest(files)
+    landing = land(staged_file("Full", "Season-2016-01-01.csv", ""), staged_file("Full", ".DS_Store", "x"))
+    manifest = build_manifest(landing)
     assert_rows(manifest.select("table_name", "column_count", "record_count", "folder_files"), [("Season", 0, 0, 1)])
 
 
-def test_a_full_load_goes_by_column_name_and_replaces_only_its_series(spark, land, output):
+def test_a_full_load_goes_by_column_name_and_replaces_only_its_series(spark, make_raw, land, output):
     staging = FileStaging(spark, output)
     staging.load_full(land(*(results_file("Full", 1, "2016,Old,1,1\n", series_id) for series_id in (1, 2, 3))))
 
     text = 'car_number,"notes, extra",race_name,season_year\r\n7,,"A, ""B""",2016\r\n\r\n7,,,2016\r\n7,short\r\n'
-    newer = land(staged_file("Full", "Results-2016-01-02.csv", text), results_file("Full", 2, "", series_id=2))
+    files = [staged_file("Full", "Results-2016-01-02.csv", text), results_file("Full", 2, "", series_id=2)]
+    newer = Landing(spark, f"{output}/newer")
+    newer.land(make_raw(staged_files=files).staged_files)
     for _ in range(2):
-        counts = staging.load_full(newer.where("series_id < 3"))
+        counts = staging.load_full(newer)
     assert_rows(counts, [(1, "Results", date(2016, 1, 2), 2, 1, 1), (2, "Results", date(2016, 1, 2), 0, 0, 0)])
     stored = staging.loaded(RESULT_FILES).read().select("series_id", "race_name", "car_number", "race_points")
     assert_rows(stored, [(1, 'A, "B"', "7", None), (1, None, "7", None), (3, "Old", "1", 1.0)])
@@ -87,3 +97,33 @@ def test_incremental_files_are_applied_once_and_a_new_full_file_starts_over(spar
     assert set(Path(output).rglob("*")) == written
 
     assert points_after(results_file("Full", 5, "2016,A,1,5\n2016,A,4,4\n")) == {"1": 10.0, "3": None, "4": 4.0}
+
+
+def test_plain_files_and_folders_of_parts_are_found_and_loaded(spark, tmp_path, output):
+    texts = {
+        "FullProcessed/Results-2016-01-01.csv": HEADER + "2016,A,1,1\n2016,A,2,2\n",
+        "IncrementalProcessed/Results-2016-01-02.csv/part-0.csv": HEADER + "2016,A,2,20\n",
+        "IncrementalProcessed/Results-2016-01-02.csv/part-1.csv": "car_number,race_name,season_year\r\n3,A,2016",
+        "series=7/FullProcessed/Results-2016-01-01.csv": HEADER + "2016,A,1,7\n",
+        "FullProcessed/my notes+1.txt": "stray",
+    }
+    for name, text in texts.items():
+        (tmp_path / "in box" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in box" / name).write_text(text)
+    landing, staging = Landing(spark, f"{tmp_path}/in box"), FileStaging(spark, output)
+    staging.load_incremental(landing)
+    stored = staging.current(RESULT_FILES).read().select("series_id", "car_number", "race_points")
+    assert_rows(stored, [(0, "1", 1.0), (0, "2", 20.0), (0, "3", None), (7, "1", 7.0)])
+    counted = build_manifest(landing).where("series_id = 0").select("table_name", "record_count")
+    assert_rows(counted, [("Results", 2), ("Results", 2), (None, 0)])
+    assert_rows(landing.files().where("table_name IS NULL").select("file_name"), [("my notes+1.txt",)])
+
+
+def test_a_large_file_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_path):
+    (tmp_path / "Results-2016-01-01.csv").write_text(HEADER + "".join(f"2016,A,1,{n}\n\n" for n in range(1, 5001)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    lines = Landing(session, str(tmp_path)).lines()
+    assert lines.select("block_start").distinct().count() > 5
+    records = read_records(lines, RESULT_FILES, need_key=True)
+    assert_rows(records.select("record_no", "race_points"), [(n, float(n)) for n in range(1, 5001)])
