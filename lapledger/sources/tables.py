@@ -27,9 +27,10 @@ class RawTables:
         identified = " AND ".join(f"{column} IS NOT NULL" for column in RAW_KEYS[name])
         return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name)).where(identified)
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, max_batch_bytes: int) -> DataFrame:
         """The files that arrive in a table's folder, at any depth, as a stream."""
-        return self.spark.readStream.schema(RAW_SCHEMAS[name]).options(**EVERY_FILE).parquet(self.path(name))
+        reader = self.spark.readStream.options(**EVERY_FILE, maxBytesPerTrigger=max_batch_bytes)
+        return reader.schema(RAW_SCHEMAS[name]).parquet(self.path(name))
 
     def create_views(self) -> None:
         """Offer every raw table to Spark SQL under its name."""

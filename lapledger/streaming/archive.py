@@ -1,61 +1,72 @@
 """The memory of the lap and sample streams."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.domain import LAP, SAMPLE
-from lapledger.plans.feeds import distinct_laps, distinct_samples
-from lapledger.sinks.versioned import AppendTable
+from lapledger.domain import CAR
+from lapledger.operators.execution import scan_filter
+from lapledger.operators.joins import lookup_join
+from lapledger.operators.sequences import pack
+from lapledger.sinks.versioned import AppendTable, KeyedTable
 from lapledger.sources.schemas import raw_columns
 
+_CELL = ["weekend_id", "_slice", "_car_bucket"]
+_CAR_BUCKETS = 8
+# What tells a car's rows apart in each table.
+_ORDER = {"laps": "lap_number", "car_samples": "session_time_us"}
 
-class WeekendArchive:
+
+class SlicedArchive:
     """Every distinct row that a stream has seen, stored once under the batch that first brought it.
 
-    A small index lists the weekends of each batch. A new batch opens only the batches that share a
-    weekend with it, so its cost follows those weekends and not the age of the stream.
+    A row lies in a *cell*: its weekend, a bucket of its car, and the ``_slice`` of the clock or of the laps that
+    the stream gives it. An index lists the batches of each cell, and files are sorted by cell. A new batch reads
+    only the cells that it touches, so its cost follows its own size, not the weekend's or the age of the stream.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], distinct: Callable[..., DataFrame]
-    ) -> None:
-        self._key = list(key)
-        self._distinct = distinct
-        self._rows = AppendTable(spark, f"{path}/rows", schema)
-        self._index = AppendTable(spark, f"{path}/weekends", "weekend_id bigint, label string")
-
-    @classmethod
-    def of_laps(cls, spark: SparkSession, folder: str, columns: Sequence[str]) -> "WeekendArchive":
-        """The archive of some columns of ``laps`` in a stream's folder."""
-        return cls(spark, f"{folder}/laps", raw_columns("laps", columns), LAP, distinct_laps)
-
-    @classmethod
-    def of_samples(cls, spark: SparkSession, folder: str, columns: Sequence[str]) -> "WeekendArchive":
-        """The archive of some columns of ``car_samples`` in a stream's folder."""
-        return cls(spark, f"{folder}/samples", raw_columns("car_samples", columns), SAMPLE, distinct_samples)
+    def __init__(self, spark: SparkSession, folder: str, table: str, columns: Sequence[str]) -> None:
+        self._columns, self._order = list(columns), _ORDER[table]
+        cell = "_slice bigint, _car_bucket bigint"
+        rows = f"{raw_columns(table, columns)}, {cell}"
+        self._rows = AppendTable(spark, f"{folder}/{table}/rows", rows, sort_by=_CELL)
+        index = f"weekend_id bigint, {cell}, label string"
+        self._index = KeyedTable(spark, f"{folder}/{table}/cells", [*_CELL, "label"], index, sort_by=_CELL)
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._rows.read()
+        return self._rows.read().select(self._columns)
 
-    def absorb(self, batch: DataFrame, label: str, weekends: DataFrame | None = None) -> DataFrame:
-        """Store the unseen rows of a batch, and return all rows of its weekends with a flag ``is_new``.
+    def absorb(self, batch: DataFrame, label: str, around: DataFrame | None = None) -> DataFrame:
+        """Store the unseen rows of a batch, and return all rows of its cells with a flag ``is_new``.
 
-        ``weekends`` may widen the batch's weekends. Absorbing a batch again gives the same answer.
+        ``around`` may widen the batch's cells to those of more rows. Absorbing a batch again gives the same answer.
         """
-        touched = batch if weekends is None else weekends
-        self._index.append(touched.select("weekend_id", F.lit(label).alias("label")).distinct(), label)
+        if label not in self._index.labels():
+            touched = _in_cells(batch if around is None else around)
+            self._index.upsert(touched.select(*_CELL, F.lit(label).alias("label")).distinct(), label)
         earlier = self._earlier_rows(label)
-        distinct = self._distinct(batch, *(name for name in self._rows.columns if name not in self._key))
-        self._rows.append(distinct.join(earlier, self._key, "left_anti"), label)
-        new = self._rows.written_under({label})
-        return new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+        packs = pack(batch.select(*self._columns, F.col("_slice").alias("slice")), CAR, self._order, F.col("slice"))
+        # Stored rows are packed alike, so the batch's one shuffle also serves to find what is new in it.
+        known = earlier.groupBy(*CAR, "_slice").agg(F.collect_list(self._order).alias("_known"))
+        is_known = F.coalesce(F.array_contains("_known", F.col(self._order)), F.lit(False))
+        unseen = packs.join(known, [*CAR, "_slice"], "left").select("*", F.inline("_rows")).where(~is_known)
+        self._rows.append(_in_cells(unseen).select(self._rows.columns), label)
+        new = self._rows.written_under({label}).withColumn("is_new", F.lit(True))
+        return new.unionByName(earlier.withColumn("is_new", F.lit(False))).drop("_car_bucket")
 
     def _earlier_rows(self, label: str) -> DataFrame:
-        weekends = self._index.written_under({label}).select("weekend_id")
-        sharing = self._index.written_under(self._index.labels() - {label}).join(weekends, "weekend_id", "left_semi")
-        # At most one name per earlier batch.
-        labels = {row.label for row in sharing.select("label").distinct().collect()}
-        return self._rows.written_under(labels).join(weekends, "weekend_id", "left_semi")
+        if not self._rows.labels() - {label}:
+            return self._rows.written_under(())
+        cells = self._index.written_under({label}).select(_CELL)
+        is_near = scan_filter(cells, _CELL)
+        sharing = self._index.read().where(is_near).join(cells, _CELL, "left_semi")
+        # One name for each batch that has touched these very cells.
+        labels = {row.label for row in sharing.select("label").distinct().collect()} - {label}
+        return lookup_join(self._rows.written_under(labels).where(is_near), cells, _CELL, "left_semi")
+
+
+def _in_cells(rows: DataFrame) -> DataFrame:
+    bucket = F.pmod(F.xxhash64("session_code", "driver_number"), F.lit(_CAR_BUCKETS))
+    return rows.withColumns({"_slice": F.col("_slice").cast("bigint"), "_car_bucket": bucket})

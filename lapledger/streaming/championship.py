@@ -29,7 +29,7 @@ class DriverPointsStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, inbox_dir: str, static_dir: str | None = None) -> None:
         super().__init__(spark, folder, inbox_dir)
         self._static = RawTables(spark, static_dir or inbox_dir)
-        self.results = KeyedTable(spark, f"{folder}/results", ENTRY, _RESULTS)
+        self.results = KeyedTable(spark, f"{folder}/results", ENTRY, _RESULTS, sort_by=["weekend_id"])
         self.championship = KeyedTable(spark, f"{folder}/championship", SEASON, _CHAMPIONSHIP)
 
     def source(self) -> DataFrame:
@@ -41,7 +41,8 @@ class DriverPointsStream(StreamJob):
         self.results.upsert_newer(fetched, ["fetched_at"], label)
         if label in self.results.labels():
             seasons = self.results.written_under({label}).select(SEASON).distinct()
-            table = points_table(lookup_join(self.results.read(), seasons, SEASON), "driver_ref")
+            results = self.results.rows_for(races.join(seasons, SEASON), ["weekend_id"])
+            table = points_table(lookup_join(results, seasons, SEASON), "driver_ref")
             self.championship.upsert(table, label, clearing=seasons)
 
     def result(self) -> DataFrame:

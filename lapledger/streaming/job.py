@@ -16,6 +16,8 @@ class StreamJob(ABC):
 
     # The raw tables that the stream watches, and the columns that it needs of each.
     reads: ClassVar[Mapping[str, Sequence[str]]] = {}
+    # A backlog is worked off in batches of at most so much of each table.
+    max_batch_bytes = 64 << 30
 
     def __init__(self, spark: SparkSession, folder: str, inbox_dir: str) -> None:
         self.spark = spark
@@ -24,7 +26,7 @@ class StreamJob(ABC):
 
     def source(self) -> DataFrame:
         """The stream that batches are cut from: by default, the tables in ``reads`` below each other."""
-        return stack(*(self.inbox.stream(table).select(*columns) for table, columns in self.reads.items()))
+        return stack(*(self.inbox.stream(name, self.max_batch_bytes).select(*self.reads[name]) for name in self.reads))
 
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:

@@ -12,15 +12,16 @@ from lapledger.plans.strategy import completed_stops, touches_pit_lane
 from lapledger.sinks.versioned import AppendTable, KeyedTable
 from lapledger.sources.schemas import raw_columns
 from lapledger.sources.tables import RawTables
-from lapledger.streaming.archive import WeekendArchive
+from lapledger.streaming.archive import SlicedArchive
 from lapledger.streaming.job import StreamJob
 from lapledger.streaming.replay import replay_folders, replay_tables
 
 _CAR = raw_columns("laps", CAR)
+_LAPS_PER_SLICE = 16
 
 
 class LeaderboardStream(StreamJob):
-    """Best laps, gaps and standings. A batch refreshes the sessions for which it brings a new lap."""
+    """Best laps, gaps and standings. A batch adds its new laps to the totals of their sessions."""
 
     reads = {"laps": [*LAP, "lap_time_us"]}
 
@@ -28,13 +29,13 @@ class LeaderboardStream(StreamJob):
         super().__init__(spark, folder, inbox_dir)
         board = f"""{_CAR}, lap_count bigint, last_lap int, last_lap_us bigint,
             best_lap_us bigint, gap_us bigint, standing int"""
-        self.laps = WeekendArchive.of_laps(spark, folder, self.reads["laps"])
-        self.board = KeyedTable(spark, f"{folder}/leaderboard", SESSION, board)
+        self.laps = SlicedArchive(spark, folder, "laps", self.reads["laps"])
+        self.board = KeyedTable(spark, f"{folder}/leaderboard", SESSION, board, sort_by=["weekend_id"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        laps = self.laps.absorb(batch, label)
-        changed = laps.where("is_new").select(SESSION).distinct()
-        self.board.upsert(leaderboard(lookup_join(laps, changed, SESSION)), label)
+        laps = self.laps.absorb(_by_laps(batch), label).where("is_new")
+        if label not in self.board.labels():
+            self.board.upsert(leaderboard(laps, self.board.rows_for(laps)), label)
 
     def result(self) -> DataFrame:
         return self.board.read()
@@ -52,14 +53,15 @@ class PitStopStream(StreamJob):
         super().__init__(spark, folder, inbox_dir)
         stops = """weekend_id bigint, driver_number string, lap_number int,
             pit_duration bigint, new_compound string, fresh_set boolean"""
-        self.pit_laps = WeekendArchive.of_laps(spark, folder, self.reads["laps"])
+        self.pit_laps = SlicedArchive(spark, folder, "laps", self.reads["laps"])
         self.stops = AppendTable(spark, f"{folder}/stops", stops)
 
     def source(self) -> DataFrame:
         return super().source().where(in_session(RACE) & touches_pit_lane())
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        laps = self.pit_laps.absorb(batch, label)
+        neighbours = F.explode(F.array(*(F.col("lap_number").cast("long") + step for step in (-1, 0, 1))))
+        laps = self.pit_laps.absorb(_by_laps(batch), label, around=_by_laps(batch.withColumn("lap_number", neighbours)))
         announced = completed_stops(laps.where(~F.col("is_new")))
         self.stops.append(completed_stops(laps).join(announced, LAP, "left_anti").select(self.stops.columns), label)
 
@@ -67,13 +69,25 @@ class PitStopStream(StreamJob):
         return self.stops.read()
 
 
-def leaderboard(laps: DataFrame) -> DataFrame:
-    """Per car of laps without repeats: its last and best lap, its gap and its standing in the session."""
-    cars = laps.groupBy(CAR).agg(
-        F.count("*").alias("lap_count"),
-        F.max("lap_number").alias("last_lap"),
-        F.max_by("lap_time_us", "lap_number").alias("last_lap_us"),
-        F.min(positive("lap_time_us")).alias("best_lap_us"),
+def _by_laps(laps: DataFrame) -> DataFrame:
+    return laps.withColumn("_slice", F.floor(F.col("lap_number") / _LAPS_PER_SLICE))
+
+
+def leaderboard(new_laps: DataFrame, earlier_board: DataFrame) -> DataFrame:
+    """A board with unseen laps added. Per car: its last and best lap, its gap and its standing in the session."""
+    as_totals = new_laps.select(
+        *CAR,
+        F.lit(1).alias("lap_count"),
+        F.col("lap_number").alias("last_lap"),
+        F.col("lap_time_us").alias("last_lap_us"),
+        positive("lap_time_us").alias("best_lap_us"),
+    )
+    parts = as_totals.unionByName(earlier_board.select(as_totals.columns))
+    cars = parts.groupBy(CAR).agg(
+        F.sum("lap_count").alias("lap_count"),
+        F.max("last_lap").alias("last_lap"),
+        F.max_by("last_lap_us", "last_lap").alias("last_lap_us"),
+        F.min("best_lap_us").alias("best_lap_us"),
     )
     fastest = cars.groupBy(SESSION).agg(F.min("best_lap_us").alias("fastest_us"))
     ranked = lookup_join(with_shared_rank(cars, SESSION, "best_lap_us", "standing"), fastest, SESSION)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.sources.landing import land_files
+from lapledger.sources.landing import Landing
 from lapledger.sources.tables import RawTables
 from lapledger.streaming.job import StreamJob
 from lapledger.workspace import Folder, new_work_folder
@@ -42,7 +42,7 @@ def replay_files(job: StreamJob, raw: RawTables, waves: int = WAVES) -> DataFram
     """Land the staged files in a stream's inbox in waves, stopping it after each, and return its result."""
     wave_of_file = _wave(raw, "staged_files", waves)
     for wave in range(waves):
-        land_files(raw.staged_files.where(wave_of_file == wave), job.inbox.data_dir)
+        Landing(raw.spark, job.inbox.data_dir).land(raw.staged_files.where(wave_of_file == wave))
         job.catch_up()
     return job.result()
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.domain import ROUND
+from lapledger.domain import ROUND, SEASON
 from lapledger.functions.numbers import plain_decimal, whole_number
 from lapledger.functions.racing import NO_FASTEST_LAP, cascaded_segment_times
 from lapledger.operators.execution import meanwhile
 from lapledger.operators.groups import latest_per_key
 from lapledger.plans.qualifying import SEGMENTS
-from lapledger.sinks.versioned import AppendTable, KeyedTable
+from lapledger.sinks.versioned import KeyedTable
 from lapledger.sources.documents import (
     DOCUMENT_ORDER,
     QUALIFYING_ENDPOINT,
@@ -20,8 +20,15 @@ from lapledger.sources.documents import (
     parse_documents,
     race_documents,
 )
-from lapledger.sources.landing import landed_files
-from lapledger.sources.staged_files import QUALIFYING_FILES, RECORD_ORDER, bad_records, good_records, read_records
+from lapledger.sources.landing import Landing
+from lapledger.sources.staged_files import (
+    QUALIFYING_FILES,
+    RECORD_ORDER,
+    bad_records,
+    good_records,
+    may_be_for,
+    read_records,
+)
 from lapledger.sources.tables import RawTables
 from lapledger.streaming.job import StreamJob
 from lapledger.streaming.replay import replay_files, replay_folders, replay_tables
@@ -39,13 +46,13 @@ class ResultDocumentStream(StreamJob):
         super().__init__(spark, folder, inbox_dir)
         schema = f"""{_DOCUMENT_ENTRY}, doc_id bigint, race_name string, driver_number string, driver_ref string,
             team_ref string, start_pos int, finishing_pos int, points double, fastest_lap string, race_status string"""
-        self.staging = KeyedTable(spark, f"{folder}/staging", ROUND, schema)
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine")
+        self.staging = KeyedTable(spark, f"{folder}/staging", ROUND, schema, sort_by=SEASON)
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["doc_id"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
         with (
             temporary_table(parse_documents(batch, RESULTS_ENDPOINT)) as parsed,
-            meanwhile(self.spark, lambda: self.quarantine.append(bad_documents(parsed), label)),
+            meanwhile(self.spark, lambda: self.quarantine.upsert(bad_documents(parsed), label)),
         ):
             # A race without entries leaves a placeholder row, which keeps older documents from coming back.
             entries = flatten_entries(current_documents(parsed), RESULTS_ENDPOINT, keep_empty_races=True)
@@ -73,8 +80,8 @@ class QualifyingDocumentStream(StreamJob):
         super().__init__(spark, folder, inbox_dir)
         schema = f"""{_DOCUMENT_ENTRY}, driver_number string, doc_id bigint, driver_name string,
             driver_identifier string, team_id string, quali_pos int, q1_time string, q2_time string, q3_time string"""
-        self.staging = KeyedTable(spark, f"{folder}/staging", [*ROUND, "driver_number"], schema)
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine")
+        self.staging = KeyedTable(spark, f"{folder}/staging", [*ROUND, "driver_number"], schema, sort_by=SEASON)
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["doc_id"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
         staged_names = {"surname": "driver_name", "driver_code": "driver_identifier", "team_ref": "team_id"}
@@ -82,7 +89,7 @@ class QualifyingDocumentStream(StreamJob):
         order = [*DOCUMENT_ORDER, "entry_no"]
         with (
             temporary_table(parse_documents(batch, endpoint)) as parsed,
-            meanwhile(self.spark, lambda: self.quarantine.append(bad_documents(parsed), label)),
+            meanwhile(self.spark, lambda: self.quarantine.upsert(bad_documents(parsed), label)),
         ):
             rows = (
                 flatten_entries(race_documents(parsed), endpoint)
@@ -98,24 +105,25 @@ class QualifyingDocumentStream(StreamJob):
 
 
 class QualifyingFileStream(StreamJob):
-    """Qualifying from the CSV files that are landed in the inbox. The newest file's record of each car wins."""
+    """Qualifying from the CSV files that appear in the inbox. The newest file's record of each car wins."""
 
     def __init__(self, spark: SparkSession, folder: str, inbox_dir: str) -> None:
         super().__init__(spark, folder, inbox_dir)
         schema = """series_id bigint, season_year int, race_round int, car_no string, race_name string,
             driver_id string, team_name string, quali_pos int, best_q1 string, best_q2 string, best_q3 string,
-            extract_date date, written_at timestamp_ntz, file_id bigint, record_no int"""
-        self.staging = KeyedTable(spark, f"{folder}/staging", ["series_id", *QUALIFYING_FILES.key], schema)
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine")
+            extract_date date, written_at timestamp_ntz, file_id bigint, record_no bigint"""
+        key = ["series_id", *QUALIFYING_FILES.key]
+        self.staging = KeyedTable(spark, f"{folder}/staging", key, schema, sort_by=SEASON)
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["file_id"])
 
     def source(self) -> DataFrame:
-        files = landed_files(self.spark, self.inbox.data_dir, as_stream=True)
-        return files.where(F.col("table_name") == QUALIFYING_FILES.name)
+        lines = Landing(self.spark, self.inbox.data_dir).stream_lines(self.max_batch_bytes)
+        return lines.where(may_be_for(QUALIFYING_FILES))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         with (
             temporary_table(read_records(batch, QUALIFYING_FILES, need_key=True)) as records,
-            meanwhile(self.spark, lambda: self.quarantine.append(bad_records(records), label)),
+            meanwhile(self.spark, lambda: self.quarantine.upsert(bad_records(records), label)),
         ):
             rows = good_records(records).select(self.staging.columns)
             self.staging.upsert_newer(latest_per_key(rows, self.staging.key, RECORD_ORDER), RECORD_ORDER, label)

@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.domain import CAR, LAP, SAMPLE
+from lapledger.functions.times import MINUTE_US
+from lapledger.operators.cleaning import stack
 from lapledger.operators.execution import side_by_side
+from lapledger.operators.temporal import cyclic_slice, per_slice
 from lapledger.plans.driving import summarise_minutes
-from lapledger.plans.feeds import CHANNELS, LAP_BOUNDS, samples_on_laps
+from lapledger.plans.feeds import CHANNELS, LAP_BOUNDS
 from lapledger.sinks.versioned import AppendTable, KeyedTable
 from lapledger.sources.schemas import raw_columns
 from lapledger.sources.tables import RawTables
-from lapledger.streaming.archive import WeekendArchive
+from lapledger.streaming.archive import SlicedArchive
 from lapledger.streaming.job import StreamJob
 from lapledger.streaming.replay import replay_folders, replay_tables
 
 _CAR = raw_columns("laps", CAR)
+_SLICE_MINUTES = 5
 
 
 class SampleIngestStream(StreamJob):
@@ -24,10 +28,10 @@ class SampleIngestStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, inbox_dir: str) -> None:
         super().__init__(spark, folder, inbox_dir)
-        self.samples = WeekendArchive.of_samples(spark, folder, self.reads["car_samples"])
+        self.samples = SlicedArchive(spark, folder, "car_samples", self.reads["car_samples"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.samples.absorb(batch, label)
+        self.samples.absorb(_by_minutes(batch), label)
 
     def result(self) -> DataFrame:
         """Control totals of the table, per car."""
@@ -50,11 +54,11 @@ class MinuteFiguresStream(StreamJob):
         super().__init__(spark, folder, inbox_dir)
         minutes = f"""{_CAR}, minute_start timestamp_ntz, samples bigint, braking_samples bigint,
             mean_speed double, top_speed double, top_rpm double, mean_throttle double"""
-        self.samples = WeekendArchive.of_samples(spark, folder, self.reads["car_samples"])
+        self.samples = SlicedArchive(spark, folder, "car_samples", self.reads["car_samples"])
         self.minutes = KeyedTable(spark, f"{folder}/minutes", [*CAR, "minute_start"], minutes)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        samples = self.samples.absorb(batch, label)
+        samples = self.samples.absorb(_by_minutes(batch), label)
         minutes = summarise_minutes(samples, F.bool_or("is_new").alias("changed"))
         self.minutes.upsert(minutes.where("changed").drop("changed"), label)
 
@@ -71,20 +75,26 @@ class LapTelemetryStream(StreamJob):
         super().__init__(spark, folder, inbox_dir)
         matches = f"""{_CAR}, lap_number int, session_time_us bigint, time_in_lap_us bigint,
             compound string, tyre_life int, {raw_columns("car_samples", CHANNELS)}"""
-        self.laps = WeekendArchive.of_laps(spark, folder, self.reads["laps"])
-        self.samples = WeekendArchive.of_samples(spark, folder, self.reads["car_samples"])
+        self.laps = SlicedArchive(spark, folder, "laps", self.reads["laps"])
+        self.samples = SlicedArchive(spark, folder, "car_samples", self.reads["car_samples"])
         self.matches = AppendTable(spark, f"{folder}/matches", matches)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         is_lap = F.col("lap_number").isNotNull()
+        # A lap is archived in every slice that it covers, which is where its samples look for it.
+        width = _SLICE_MINUTES * MINUTE_US
+        new_laps = per_slice(batch.where(is_lap), LAP_BOUNDS, width)
+        new_samples = batch.where(~is_lap).withColumn("_slice", cyclic_slice(F.col("session_time_us"), width))
         laps, samples = side_by_side(
             self.spark,
-            lambda: self.laps.absorb(batch.where(is_lap), label, weekends=batch),
-            lambda: self.samples.absorb(batch.where(~is_lap), label, weekends=batch),
+            lambda: self.laps.absorb(new_laps, label, around=stack(new_laps, new_samples)),
+            lambda: self.samples.absorb(new_samples, label, around=stack(new_laps, new_samples)),
         )
         matches = (
-            samples_on_laps(samples, laps.withColumnRenamed("is_new", "is_new_lap"), *CHANNELS, "is_new")
+            samples.hint("merge")
+            .join(laps.withColumnRenamed("is_new", "is_new_lap"), [*CAR, "_slice"])
             .where(F.col("is_new") | F.col("is_new_lap"))
+            .where("lap_start_us <= session_time_us AND session_time_us < lap_end_us")
             .withColumn("time_in_lap_us", F.col("session_time_us") - F.col("lap_start_us"))
         )
         self.matches.append(matches.select(self.matches.columns), label)
@@ -93,6 +103,12 @@ class LapTelemetryStream(StreamJob):
         return self.matches.read()
 
 
+def _by_minutes(samples: DataFrame) -> DataFrame:
+    """Slice samples by the time of day, so that no minute is split."""
+    minutes = F.timestamp_diff("MINUTE", F.lit("0001-01-01").cast("timestamp_ntz"), F.col("sampled_at"))
+    return samples.withColumn("_slice", F.zeroifnull(F.floor(minutes / _SLICE_MINUTES)))
+
+
 def stream_telemetry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals per car after all samples have streamed into the table."""
     job = SampleIngestStream(spark, *replay_folders(spark))

@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 
 from lapledger.catalog import sql_text
 from lapledger.domain import LAP
-from lapledger.sources.landing import land_files
+from lapledger.operators.cleaning import stack
+from lapledger.sources.landing import Landing
 from lapledger.sources.tables import RawTables
-from lapledger.streaming.archive import WeekendArchive
+from lapledger.streaming.archive import SlicedArchive
 from lapledger.streaming.championship import DriverPointsStream
 from lapledger.streaming.live_timing import LeaderboardStream, PitStopStream
 from lapledger.streaming.replay import replay_folders
 from lapledger.streaming.staging import QualifyingDocumentStream, QualifyingFileStream, ResultDocumentStream
 from lapledger.streaming.telemetry import LapTelemetryStream, MinuteFiguresStream, SampleIngestStream
-from tests.builders import document, entry, frame, result, weekend
+from lapledger.workspace import materialize
+from tests.builders import document, entry, frame, lap, result, weekend
 from tests.compare import assert_matches_sql, assert_rows
+from tests.costs import rows_read
 
 STREAMS = {
     "stream_result_documents": ResultDocumentStream,
@@ -48,7 +51,7 @@ def deliver(job, raw, wave):
         written_at = datetime(2023 - wave, 1, 1).timestamp()
         os.utime(file, (written_at, written_at))
     if not job.reads:
-        land_files(raw.staged_files.where(F.pmod(F.hash("file_id"), 3) != wave), job.inbox.data_dir)
+        Landing(raw.spark, job.inbox.data_dir).land(raw.staged_files.where(F.pmod(F.hash("file_id"), 3) != wave))
 
 
 def run_with_failure(job_class, raw):
@@ -69,7 +72,7 @@ def run_with_failure(job_class, raw):
     with pytest.raises(StreamingQueryException, match="planned failure"):
         FailsAfterWriting(raw.spark, *folders).catch_up()
     job.catch_up()
-    return job.result()
+    return job
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +83,26 @@ def results(spark, small_dir) -> dict[str, Future]:
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_disorder_repeats_and_a_failure_change_nothing(name, results, small_dir):
-    assert_matches_sql(results[name].result(), sql_text(name), small_dir)
+    assert_matches_sql(results[name].result().result(), sql_text(name), small_dir)
+
+
+@pytest.mark.parametrize("endpoint", ["result", "qualifying"])
+def test_every_bad_document_is_quarantined_once(endpoint, results, small_dir):
+    sql = f"SELECT doc_id, reason FROM ({sql_text('document_quarantine')}) WHERE endpoint LIKE '{endpoint}%'"
+    quarantined = results[f"stream_{endpoint}_documents"].result().quarantine.read()
+    assert not quarantined.isEmpty()
+    assert_matches_sql(quarantined.select("doc_id", "reason"), sql, small_dir)
+
+
+def test_a_plain_file_is_streamed_and_its_bad_records_are_quarantined_once(spark):
+    job = QualifyingFileStream(spark, *replay_folders(spark))
+    file = Path(job.inbox.data_dir, "FullProcessed", "Qualifying-2016-01-01.csv")
+    file.parent.mkdir(parents=True)
+    file.write_text("season_year,race_round,car_no\n2016,1,7\n2016,1,\nshort\n")
+    job.catch_up()
+    job.apply(Landing(spark, job.inbox.data_dir).lines(), "again")
+    assert_rows(job.result().select("car_no"), [("7",)])
+    assert_rows(job.quarantine.read().select("record_no", "rejected_for"), [(2, "missing_key"), (3, "field_count")])
 
 
 def test_an_emptied_round_is_not_refilled_by_an_older_document(spark, make_raw):
@@ -106,14 +128,49 @@ def test_a_running_stream_drops_a_season_whose_last_driver_is_blanked(spark, mak
         query.stop()
 
 
-def test_the_archive_opens_only_batches_that_share_a_weekend(spark, output):
+def test_the_archive_opens_only_batches_that_share_a_cell(spark, output):
     def laps(*rows):
-        numbered = frame(spark, "weekend_id bigint, lap_number int", rows)
+        numbered = frame(spark, "weekend_id bigint, _slice bigint, lap_number int", rows)
         return numbered.withColumns({"session_code": F.lit("R"), "driver_number": F.lit("1")})
 
-    archive = WeekendArchive.of_laps(spark, output, LAP)
-    archive.absorb(laps((1, 1), (3, 1)), "first")
-    archive.absorb(laps((2, 1)), "unrelated")
-    known = archive.absorb(laps((1, 1), (1, 2), (1, 2)), "late")
+    archive = SlicedArchive(spark, output, "laps", LAP)
+    archive.absorb(laps((1, 0, 1), (1, 1, 20), (3, 0, 1)), "first")
+    archive.absorb(laps((2, 0, 1), (1, 1, 21)), "unrelated")
+    known = archive.absorb(laps((1, 0, 1), (1, 0, 2), (1, 0, 2)), "late")
     assert_rows(known.select("weekend_id", "lap_number", "is_new"), [(1, 1, False), (1, 2, True)])
     assert not any("unrelated" in file for file in known.inputFiles())
+
+
+@pytest.mark.parametrize("job_class", [MinuteFiguresStream, LapTelemetryStream])
+def test_one_late_sample_reads_only_its_slice_of_a_long_race(spark, job_class):
+    car = ("1L AS weekend_id", "'R' AS session_code", "string(id % 20) AS driver_number")
+    readings = ("9000D AS rpm", "200D AS speed", "5 AS n_gear", "50D AS throttle", "false AS brake")
+    samples = spark.range(0, 100_000, 1, 1).selectExpr(*car, "id div 20 * 4000000 AS session_time_us", *readings)
+    samples = samples.withColumn("sampled_at", F.timestamp_micros("session_time_us").cast("timestamp_ntz"))
+    bounds = ("id div 20 * 100000000 AS lap_start_us", "(id div 20 + 1) * 100000000 AS lap_end_us")
+    tyres = ("'SOFT' AS compound", "1 AS tyre_life")
+    laps = spark.range(4000).selectExpr(*car, "int(id div 20) AS lap_number", *bounds, *tyres)
+    is_late = F.expr("driver_number = '7' AND session_time_us = 8000000000")
+
+    job = job_class(spark, *replay_folders(spark))
+    job.apply(stack(samples.where(~is_late), laps.limit(4000 * ("laps" in job.reads))), "race")
+    late = materialize(stack(samples.where(is_late), laps.limit(0)))
+    assert rows_read(spark, lambda: job.apply(late, "late")) < 20_000
+    counted = F.sum("samples") if job_class is MinuteFiguresStream else F.count("*")
+    assert job.result().agg(counted).first()[0] == 100_000
+
+
+def test_one_new_document_reads_only_its_series(spark, make_raw):
+    job = ResultDocumentStream(spark, *replay_folders(spark))
+    stored = ("id div 100 AS series_id", "2023 AS season_year", "int(id % 100) AS race_round", "1 AS entry_no")
+    job.staging.replace(spark.range(100_000, numPartitions=2).selectExpr(*stored))
+    documents = make_raw(result_docs=[document(1, [entry("1"), entry("2")], series_id=500)]).result_docs
+    assert rows_read(spark, lambda: job.apply(documents, "new")) < 3000
+    assert job.result().count() == 100_001
+
+
+def test_a_stop_is_announced_whose_laps_lie_in_two_slices_and_batches(spark, make_raw):
+    job = PitStopStream(spark, *replay_folders(spark))
+    for label, half in (("out", lap(101, "1", 16, pit_out_us=30)), ("in", lap(101, "1", 15, pit_in_us=10))):
+        job.apply(make_raw(laps=[half]).laps, label)
+    assert_rows(job.result().select("lap_number", "pit_duration"), [(15, 20)])
