@@ -1,22 +1,23 @@
 """Loads of the telemetry grain."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.domain import QUALIFYING, RACE, TELEMETRY_SEASONS, LoadType, Seasons
-from lapledger.jobs.extracts import marks_before
 from lapledger.operators.cleaning import stack
 from lapledger.operators.execution import id_prefilter, side_by_side
 from lapledger.plans import telemetry_grain
 from lapledger.plans.calendar import scheduled_races
 from lapledger.plans.feeds import in_session
-from lapledger.plans.load_planning import races_since_mark
+from lapledger.plans.load_planning import load_marks, races_since_mark
+from lapledger.sinks.history import LoadHistory
 from lapledger.plans.telemetry_grain import SessionFeeds
 from lapledger.sinks.journal import run_steps
 from lapledger.sinks.loads import Load
+from lapledger.sinks.versioned import KeyedTable
 from lapledger.sources.tables import RawTables
 
 TABLE_NAMES = {QUALIFYING: "QualifyingTelem", RACE: "RaceTelem"}
@@ -28,7 +29,9 @@ class TelemetryJob:
 
     A full load takes the range of seasons. An incremental load takes the races since each series' mark,
     but reads qualifying for the whole range again, in a layout with driver names and fresh tyre sets.
-    The job moves no mark. In the folder of a database, it uses those of the database run of the same date.
+
+    Telemetry has marks of its own, so it loses no race to a load of results that ran before it. Until a
+    series has one, its mark is that of the raw load history, or else the first load into the output folder.
     """
 
     raw: RawTables
@@ -51,21 +54,50 @@ class TelemetryJob:
         written, _ = side_by_side(
             self.raw.spark,
             lambda: self.load.write_csv(table, self._rows(session_code, feeds)),
-            lambda: self.load.report(f"{table}_skipped", telemetry_grain.skipped_parts(feeds)),
+            lambda: self._report_cars(table, feeds),
         )
+        if session_code == RACE:
+            self._move_marks()
         return written
 
     def report(self) -> DataFrame:
         """The report of the finished run: one row per scheduled session."""
-        return self.raw.spark.read.parquet(f"{self.load.report_dir}/sessions")
+        return self._reported("sessions")
+
+    def _report_cars(self, table: str, feeds: SessionFeeds) -> None:
+        cars = self.load.report(f"{table}_cars", telemetry_grain.car_totals(feeds))
+        self.load.report(f"{table}_skipped", telemetry_grain.skipped_parts(cars))
 
     def _write_report(self) -> None:
-        reports = []
-        for session_code, table in TABLE_NAMES.items():
-            feeds = self._feeds(session_code)
-            written = self.load.read_csv(self.raw.spark, table, self._rows(session_code, feeds).schema)
-            reports.append(telemetry_grain.session_report(feeds, written))
-        self.load.report("sessions", stack(*reports))
+        cars = stack(*(self._reported(f"{table}_cars") for table in TABLE_NAMES.values()))
+        self.load.report("sessions", telemetry_grain.session_report(cars))
+
+    def _reported(self, name: str) -> DataFrame:
+        return self.raw.spark.read.parquet(f"{self.load.report_dir}/{name}")
+
+    @cached_property
+    def _own_marks(self) -> KeyedTable:
+        path = f"{self.load.output_dir}/telemetry_marks"
+        return KeyedTable(self.raw.spark, path, ["series_id"], "series_id bigint, mark date")
+
+    def _marks(self) -> DataFrame:
+        """The marks from before this load, so that a rerun takes the same races."""
+        folder_history = LoadHistory(self.raw.spark, self.load.output_dir).read()
+        first_loads = folder_history.select("series_id", F.col("extract_date").alias("mark")).dropna()
+        sources = (self._own_marks.read(before=self.load.label), load_marks(self.raw.load_history), first_loads)
+        ranked = stack(*(marks.withColumn("rank", F.lit(rank)) for rank, marks in enumerate(sources)))
+        return ranked.groupBy("series_id").agg(F.min(F.struct("rank", "mark"))["mark"].alias("mark"))
+
+    def _move_marks(self) -> None:
+        """A full load of past seasons has not seen the races since the mark, and so leaves it where it is."""
+        day = self.load.extract_date
+        if self.load.load_type == LoadType.INCREMENTAL:
+            series = self._marks()
+        elif self.seasons.first <= day.year <= self.seasons.last:
+            series = self.raw.race_schedule
+        else:
+            return
+        self._own_marks.upsert(series.select("series_id", F.lit(day).alias("mark")).distinct(), self.load.label)
 
     def _rows(self, session_code: str, feeds: SessionFeeds) -> DataFrame:
         if session_code == RACE:
@@ -77,7 +109,7 @@ class TelemetryJob:
     def _feeds(self, session_code: str) -> SessionFeeds:
         raw = self.raw
         if session_code == RACE and self.load.load_type == LoadType.INCREMENTAL:
-            weekends = races_since_mark(raw.race_schedule, marks_before(raw, self.load))
+            weekends = races_since_mark(raw.race_schedule, self._marks())
         else:
             weekends = scheduled_races(raw.race_schedule, self.seasons)
         of_these_weekends = id_prefilter(weekends.select("weekend_id"))

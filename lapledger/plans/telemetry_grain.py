@@ -47,6 +47,7 @@ BUSINESS_NAMES = {
 }
 _CLOCK_TEXTS = {"lap_time": "lap_time_us", "s1_time": "sector1_us", "s2_time": "sector2_us", "s3_time": "sector3_us"}
 _LAP_DETAILS = (*_CLOCK_TEXTS.values(), "compound", "tyre_life", "stint", "team_name", "is_accurate")
+_NEEDED_FEEDS = ("laps", "weather", "telemetry")
 
 # The columns of each published table, in order.
 QUALIFYING_LAYOUT = """
@@ -102,44 +103,40 @@ def race_telemetry(feeds: SessionFeeds) -> DataFrame:
     return _per_sample(feeds, laps, "occur_of_rain_race").select(RACE_LAYOUT)
 
 
-def session_outcomes(feeds: SessionFeeds) -> DataFrame:
-    """Each session's ``outcome``: the first feed that it lacks, or ``loaded``."""
-    sessions = feeds.sessions.select(SESSION)
-    needed = {"no_laps": feeds.laps, "no_weather": feeds.weather, "no_telemetry": feeds.samples}
-    for gap, feed in needed.items():
-        sessions = sessions.join(feed.select(*SESSION, F.lit(False).alias(gap)).distinct(), SESSION, "left")
-    outcome = F.coalesce(*(F.when(F.col(gap).isNull(), gap) for gap in needed), F.lit("loaded"))
-    return sessions.select(*SESSION, outcome.alias("outcome"))
-
-
-def skipped_parts(feeds: SessionFeeds) -> DataFrame:
-    """What a load leaves out: whole sessions (no ``driver_number``), and silent cars of loaded sessions."""
-    outcomes = session_outcomes(feeds)
-    loaded = F.col("outcome") == "loaded"
-    silent_cars = (
-        feeds.laps.select(CAR)
-        .distinct()
-        .join(feeds.samples.select(CAR).distinct(), CAR, "left_anti")
-        .transform(lookup_join, outcomes.where(loaded), SESSION, "left_semi")
-    )
-    return stack(silent_cars.withColumn("outcome", F.lit("no_telemetry")), outcomes.where(~loaded))
-
-
-def session_report(feeds: SessionFeeds, written: DataFrame) -> DataFrame:
-    """Each session's outcome, with rows and cars counted in what was written for one kind of session."""
-    rows = written.groupBy("weekend_id", F.col("car_no").alias("driver_number")).agg(F.count("*").alias("rows"))
-    counts = (
-        feeds.laps.select(CAR)
-        .distinct()
-        .join(rows, ["weekend_id", "driver_number"], "left")
-        .groupBy(*SESSION, F.lit("loaded").alias("outcome"))
-        .agg(
-            F.sum("rows").alias("rows_written"),
-            F.count("rows").alias("cars_loaded"),
-            F.count_if(F.col("rows").isNull()).alias("cars_skipped"),
-        )
+def car_totals(feeds: SessionFeeds) -> DataFrame:
+    """Per car of the sessions: which feeds have it, and how many ``rows`` it gives. Both reports follow from this.
+
+    Every session also has a row without a car, which is where its weather is noted.
+    """
+    on_laps = samples_on_laps(feeds.samples, distinct_laps(feeds.laps, *LAP_BOUNDS), keep_others=True)
+    parts = stack(
+        on_laps.groupBy(CAR).agg(F.count("lap_number").alias("rows")).withColumn("telemetry", F.lit(True)),
+        feeds.laps.select(*CAR, F.lit(True).alias("laps")),
+        feeds.weather.select(*SESSION, F.lit(True).alias("weather")),
+        feeds.sessions.select(SESSION),
     )
-    return session_outcomes(feeds).join(counts, [*SESSION, "outcome"], "left").fillna(0)
+    present = ((F.count(feed) > 0).alias(feed) for feed in _NEEDED_FEEDS)
+    totals = parts.groupBy(CAR).agg(*present, F.zeroifnull(F.sum("rows")).alias("rows"))
+    return totals.join(feeds.sessions, SESSION, "left_semi")
+
+
+def session_report(cars: DataFrame) -> DataFrame:
+    """From ``car_totals``, each session's ``outcome``: the first feed that it lacks, or ``loaded`` with counts."""
+    gap = F.coalesce(*(F.when(~F.bool_or(feed), f"no_{feed}") for feed in _NEEDED_FEEDS))
+    counts = {
+        "rows_written": F.sum("rows"),
+        "cars_loaded": F.count_if(F.col("rows") > 0),
+        "cars_skipped": F.count_if(F.col("laps") & (F.col("rows") == 0)),
+    }
+    if_loaded = (F.when(gap.isNull(), count).otherwise(0).alias(name) for name, count in counts.items())
+    return cars.groupBy(SESSION).agg(F.coalesce(gap, F.lit("loaded")).alias("outcome"), *if_loaded)
+
+
+def skipped_parts(cars: DataFrame) -> DataFrame:
+    """From ``car_totals``, what a load leaves out: whole sessions (no car), and silent cars of loaded sessions."""
+    outcomes, loaded = session_report(cars).select(*SESSION, "outcome"), F.col("outcome") == "loaded"
+    silent = cars.where(F.col("laps") & ~F.col("telemetry")).select(*CAR, F.lit("no_telemetry").alias("outcome"))
+    return stack(lookup_join(silent, outcomes.where(loaded), SESSION, "left_semi"), outcomes.where(~loaded))
 
 
 def business_laps(laps: DataFrame, schedule: DataFrame, results: DataFrame) -> DataFrame:

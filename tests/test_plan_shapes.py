@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapledger.catalog import named_queries
+from lapledger.operators.graphs import neighbour_counts
 from lapledger.operators.groups import with_group_totals
+from tests.builders import lap, reading, weekend
+from tests.costs import rows_read, stages_of
 
 LAZY_QUERIES = [name for name, query in named_queries().items() if query.__module__.startswith("lapledger.plans.")]
 
@@ -54,3 +57,35 @@ def test_samples_are_shuffled_only_in_packs(plan_of, name):
     assert "partial_collect_set" in plan
     assert not re.search(r"hashpartitioning\([^)]*session_time_us", plan)
     assert "pos_x" not in plan
+
+
+@pytest.fixture
+def many_samples(make_raw):
+    """Two races with 10,000 samples each, one of them in a held-out season. Every sample is a pack of its own."""
+    channels = {"speed": 100.0, "rpm": 9000.0, "n_gear": 3}
+    return make_raw(
+        race_schedule=[weekend(1, season_year=2022), weekend(2)],
+        laps=[lap(101, "1", 1)],
+        weather_samples=[reading(101, "", 0)],
+        car_samples=[reading(race, "1", 600 * n, **channels) for race in (101, 102) for n in range(10_000)],
+    )
+
+
+def test_a_telemetry_run_with_its_reports_scans_the_samples_twice(spark, many_samples):
+    assert rows_read(spark, lambda: named_queries()["telemetry_run"](spark, many_samples.data_dir)) < 2.1 * 20_000
+
+
+def test_the_gear_model_shuffles_each_sample_once(spark, many_samples):
+    stages = stages_of(spark, lambda: named_queries()["gear_model"](spark, many_samples.data_dir))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.1 * 20_000
+
+
+def test_a_large_group_with_uneven_attendance_is_paired_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    everyone = session.range(1500).selectExpr("id AS member", "explode(sequence(0, 11)) AS meeting")
+    attended = everyone.where("meeting = 11 OR getbit(member, meeting) = 1")
+    counts = []
+    stages = stages_of(session, lambda: counts.extend(neighbour_counts(attended, ["meeting"], "member").collect()))
+    assert sorted(counts) == [(member, 1499) for member in range(1500)]
+    assert max(stages, key=lambda stage: stage.shuffleWriteRecords()).numTasks() >= 8

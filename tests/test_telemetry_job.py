@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from lapledger.domain import RACE, LoadType, Seasons
+from lapledger.jobs.extracts import extract_new_results
 from lapledger.jobs.telemetry import TelemetryJob
 from lapledger.sinks.loads import Load
 from tests.builders import SECOND, history_line, lap, reading, weekend
@@ -67,3 +68,9 @@ def test_a_restart_leaves_the_written_qualifying_alone(raw, output):
             (103, "R", "no_laps", 0, 0, 0),
         ],
     )
+
+
+def test_telemetry_that_runs_a_day_after_the_results_loads_the_race_once(raw, output):
+    extract_new_results(raw, Load(LoadType.INCREMENTAL, date(2023, 1, 10), output))
+    loads = (Load(LoadType.INCREMENTAL, date(2023, 1, day), output) for day in (11, 11, 12))
+    assert [TelemetryJob(raw, load).extract(RACE).count() for load in loads] == [2, 2, 0]
