@@ -7,6 +7,10 @@ WITH qualifying AS (
     UNION ALL SELECT 'fact_qualifying', weekend_id FROM qualifying
     UNION ALL SELECT 'fact_lap', weekend_id FROM (SELECT DISTINCT * FROM laps)
     UNION ALL SELECT 'fact_telemetry', weekend_id FROM (${samples_on_laps})
+    UNION ALL
+    SELECT 'fact_telemetry', weekend_id
+    FROM (SELECT DISTINCT weekend_id, session_code, driver_number, session_time_us FROM car_samples)
+    ANTI JOIN (${samples_on_laps}) USING (weekend_id, session_code, driver_number, session_time_us)
 )
 SELECT series_id, season_year, fact, count(DISTINCT weekend_id) AS races, count(*) AS row_count
 FROM facts JOIN race_schedule USING (weekend_id)

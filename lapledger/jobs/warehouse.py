@@ -5,25 +5,27 @@ stage knows the raw feeds; the side that loads it knows only the stage.
 """
 
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.domain import SEASON, TELEMETRY_SEASONS, LoadType, Seasons
+from lapledger.domain import ROUND, SEASON, TELEMETRY_SEASONS, LoadType, Seasons
 from lapledger.functions.racing import total_points
-from lapledger.operators.changes import KEPT, classify_changes
+from lapledger.jobs.deliveries import Deliveries
+from lapledger.operators.changes import INSERTED, KEPT, classify_changes
 from lapledger.operators.cleaning import stack
 from lapledger.operators.execution import side_by_side
 from lapledger.operators.keys import require_none
 from lapledger.plans.calendar import scheduled_races
 from lapledger.plans.feeds import race_entries
 from lapledger.plans.standings import standings_by_race
-from lapledger.plans.warehouse_grains import warehouse_grains, with_last_fetch
+from lapledger.plans.warehouse_grains import GRAIN_SOURCES, warehouse_grains
 from lapledger.sinks.dimensions import Dimension, DimensionTable, check_keys, with_keys
 from lapledger.sinks.loads import write_table
 from lapledger.sinks.versioned import KeyedTable
 from lapledger.sources.tables import RawTables
-from lapledger.workspace import new_work_folder, temporary_table
+from lapledger.workspace import Folder, materialize, new_work_folder
 
 _BY_RACE = ("season_year", "race_round", "weekend_id")
 _BY_CAR = (*_BY_RACE, "driver_number")
@@ -53,8 +55,8 @@ DIM_TEAM = Dimension(
     skips_nulls=True,
 )
 
-# A race is loaded again if one of these differs from what the warehouse holds.
-_SIGNS_OF_NEWS = ("last_fetched_at", "event_name", "event_date", "venue")
+# What ``dim_race`` takes from the schedule beside the round.
+_SCHEDULED = ("event_name", "event_date", "venue", "event_format")
 
 # The fact tables, and the staged grain that fills each.
 FACTS = {"fact_result": "results", "fact_qualifying": "qualifying", "fact_lap": "laps", "fact_telemetry": "samples"}
@@ -64,8 +66,8 @@ class Warehouse:
     """The tables of one warehouse folder.
 
     Facts point to ``dim_race`` by ``weekend_id``, and an incremental load replaces the weekends that
-    it brings. Samples point to their lap and reach driver and team through it, so the largest table is
-    loaded without a join.
+    it brings. Samples point to their lap, if they have one, and reach driver and team through it. All
+    facts are partitioned by season.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -75,22 +77,31 @@ class Warehouse:
         self.drivers = DimensionTable(spark, folder, DIM_DRIVER)
         self.teams = DimensionTable(spark, folder, DIM_TEAM)
         self.races = KeyedTable(spark, f"{folder}/dim_race", ["weekend_id"])
-        self.facts = {name: KeyedTable(spark, f"{folder}/{name}", ["weekend_id"]) for name in FACTS}
+        self.facts = {
+            name: KeyedTable(spark, f"{folder}/{name}", ["weekend_id"], partition_by="season_year") for name in FACTS
+        }
+        self._deliveries = Deliveries(spark, f"{folder}/deliveries", chain(*GRAIN_SOURCES.values()))
         self.standings = KeyedTable(spark, f"{folder}/driver_standings", SEASON)
 
     def run(self, raw: RawTables, load_type: LoadType, seasons: Seasons = TELEMETRY_SEASONS) -> None:
-        """Stage and load a range of seasons in full, or incrementally all races that are new or have had news.
+        """Stage and load a range of seasons in full, or incrementally the new races and the facts that have had news.
 
-        So late telemetry and penalties reach the warehouse, however old their race is.
+        So late telemetry and penalties reach the warehouse, however old their race is, and a penalty rewrites
+        no telemetry.
         """
-        races = scheduled_races(raw.race_schedule, seasons if load_type == LoadType.FULL else None)
-        due = with_last_fetch(raw, races)
-        if load_type == LoadType.INCREMENTAL and self.races.exists():
-            compared = classify_changes(due, self.races.read(), ["weekend_id"], _SIGNS_OF_NEWS)
-            due = compared.where(F.col("change_kind") != KEPT).select(due.columns)
-        with temporary_table(due) as weekends:
-            self.stage_grains(raw, weekends)
-        self.load_grains(load_type)
+        with Folder.temporary(self._spark) as scratch:
+            news = self._deliveries.find_news(raw.data_dir, scratch)
+            raw = RawTables(self._spark, raw.data_dir)
+            races = scheduled_races(raw.race_schedule, seasons if load_type == LoadType.FULL else None)
+            if load_type == LoadType.INCREMENTAL and self.races.exists():
+                due = self._outdated(races, news.signatures)
+            else:
+                due = races.withColumn("grains", F.lit(list(GRAIN_SOURCES)))
+            due = materialize(due, scratch)
+            if load_type == LoadType.FULL or not self.races.exists() or not due.isEmpty():
+                self.stage_grains(raw, due)
+                self.load_grains(load_type)
+            self._deliveries.acknowledge(news)
 
     def copy_standings(self, raw: RawTables) -> None:
         """Stage the drivers' standings after every race, and load them."""
@@ -99,7 +110,7 @@ class Warehouse:
         self.load_standings()
 
     def stage_grains(self, raw: RawTables, weekends: DataFrame) -> None:
-        """Write the season, race and telemetry grains of the given scheduled weekends to the stage."""
+        """Write the season grain of scheduled weekends to the stage, and the others that their ``grains`` list."""
         grains = warehouse_grains(raw, weekends).items()
         side_by_side(self._spark, *(partial(write_table, rows, self.stage_dir, name) for name, rows in grains))
 
@@ -113,14 +124,22 @@ class Warehouse:
             lambda: self.drivers.merge(*with_cars),
             lambda: self.teams.merge(*with_cars),
         )
-        loads = (
-            partial(self.facts[name].load, self._with_keys(staged[grain]), load_type, clearing=staged["season"])
-            for name, grain in FACTS.items()
-        )
+        earlier_writes = {table: table.last_write() for table in (self.races, *self.facts.values())}
+
+        def load(table: KeyedTable, grain: str, clearing: DataFrame | None = None) -> None:
+            rows = self._with_keys(staged[grain]).drop("grains")
+            if load_type == LoadType.FULL:
+                table.replace(rows, load_type)
+            elif clearing is None or not table.exists() or not clearing.isEmpty():
+                table.upsert(rows, load_type, clearing)
+
+        due = {grain: staged["season"].where(F.array_contains("grains", grain)) for grain in FACTS.values()}
+        loads = (partial(load, self.facts[name], grain, due[grain]) for name, grain in FACTS.items())
         side_by_side(self._spark, *loads)
         # The races come last: a weekend counts as loaded only when all its facts are there.
-        self.races.load(self._with_keys(staged["season"]), load_type)
-        check_keys(self.circuits, self.drivers, self.teams, self.races, *self.facts.values())
+        load(self.races, "season")
+        written = (table.written_after(number) for table, number in earlier_writes.items())
+        check_keys(self.circuits, self.drivers, self.teams, *written)
 
     def load_standings(self) -> None:
         """Replace the seasons that the staged standings bring, and check that no row was lost or added."""
@@ -151,6 +170,19 @@ class Warehouse:
             F.max_by("count", "cumulative_points").alias("leaders"),
         )
 
+    def _outdated(self, races: DataFrame, news: DataFrame) -> DataFrame:
+        """The races that differ from ``dim_race`` or have had news, with the ``grains`` that those news go into."""
+        loaded = self.races.read().select("weekend_id", *ROUND, *_SCHEDULED)
+        delivered = news.groupBy("weekend_id").agg(F.collect_set("source").alias("sources"))
+        with_news = races.join(delivered, "weekend_id", "left")
+        compared = classify_changes(with_news, loaded, ["weekend_id", *ROUND], _SCHEDULED)
+        grains = (
+            F.when((F.col("change_kind") == INSERTED) | F.arrays_overlap("sources", F.lit(list(sources))), grain)
+            for grain, sources in GRAIN_SOURCES.items()
+        )
+        due = compared.where((F.col("change_kind") != KEPT) | F.isnotnull("sources"))
+        return due.select(*races.columns, F.array_compact(F.array(*grains)).alias("grains"))
+
     def _staged(self, name: str) -> DataFrame:
         return self._spark.read.parquet(f"{self.stage_dir}/{name}")
 

@@ -7,7 +7,6 @@ from lapledger.domain import CAR, ENTRY, LAP, RACE, ROUND
 from lapledger.functions.numbers import whole_number
 from lapledger.functions.racing import known_compound, place
 from lapledger.functions.times import calendar_day, lap_text_ms, without_zone_mark
-from lapledger.operators.cleaning import stack
 from lapledger.operators.execution import id_prefilter
 from lapledger.operators.joins import lookup_join
 from lapledger.plans.feeds import (
@@ -30,50 +29,52 @@ from lapledger.sources.documents import (
     current_entries,
     flatten_races,
     parse_documents,
+    whole_races,
 )
 from lapledger.sources.tables import RawTables
 
-
-def with_last_fetch(raw: RawTables, weekends: DataFrame) -> DataFrame:
-    """Add ``last_fetched_at``: when any source last delivered something on each weekend, or null."""
-    feeds = (raw.session_results, raw.laps, raw.weather_samples, raw.car_samples)
-    sources = {"by_feed": (feeds, ["weekend_id"]), "by_document": ((raw.result_docs, raw.qualifying_docs), ROUND)}
-    for name, (tables, key) in sources.items():
-        fetches = stack(*(table.select(*key, "fetched_at") for table in tables))
-        weekends = weekends.join(fetches.groupBy(key).agg(F.max("fetched_at").alias(name)), key, "left")
-    return weekends.withColumn("last_fetched_at", F.greatest(*sources)).drop(*sources)
+# The raw tables that each grain is made from.
+GRAIN_SOURCES = {
+    "season": ("result_docs",),
+    "qualifying": ("qualifying_docs",),
+    "results": ("session_results",),
+    "laps": ("laps", "weather_samples", "session_results"),
+    "samples": ("car_samples", "laps"),
+}
 
 
 def warehouse_grains(raw: RawTables, weekends: DataFrame) -> dict[str, DataFrame]:
-    """All grains of the given scheduled weekends, by the name that they are staged under."""
-    rounds = weekends.select("weekend_id", *ROUND)
-    results, laps, weather, samples = map(
-        id_prefilter(weekends.select("weekend_id")),
-        (raw.session_results, raw.laps, raw.weather_samples, raw.car_samples),
-    )
+    """The grains by the name that they are staged under, each for the weekends whose ``grains`` list it."""
+
+    def feeds_for(grain: str) -> tuple[DataFrame, ...]:
+        rounds = weekends.where(F.array_contains("grains", grain)).select("weekend_id", *ROUND)
+        return rounds, *map(id_prefilter(rounds.select("weekend_id")), (getattr(raw, n) for n in GRAIN_SOURCES[grain]))
+
+    qualified = weekends.where(F.array_contains("grains", "qualifying")).select("weekend_id", *ROUND)
     return {
-        "season": _season_grain(raw.result_docs.join(rounds, ROUND, "left_semi"), weekends),
-        "results": lookup_join(_result_grain(results), rounds, "weekend_id"),
-        "qualifying": _qualifying_grain(raw.qualifying_docs.join(rounds, ROUND, "left_semi")).join(rounds, ROUND),
-        "laps": lookup_join(_lap_grain(laps, weather, results), rounds, "weekend_id"),
-        "samples": _sample_grain(samples, lookup_join(laps, rounds, "weekend_id", "left_semi")),
+        "season": _season_grain(weekends, raw.result_docs.join(weekends, ROUND, "left_semi")),
+        "qualifying": _qualifying_grain(raw.qualifying_docs.join(qualified, ROUND, "left_semi")).join(qualified, ROUND),
+        "results": _result_grain(*feeds_for("results")),
+        "laps": _lap_grain(*feeds_for("laps")),
+        "samples": _sample_grain(*feeds_for("samples")),
     }
 
 
-def _season_grain(documents: DataFrame, weekends: DataFrame) -> DataFrame:
+def _season_grain(weekends: DataFrame, documents: DataFrame) -> DataFrame:
     """One row per weekend, with the start time and circuit that its results document names."""
     current = current_documents(parse_documents(documents, RESULTS_ENDPOINT.only("position")))
-    races = flatten_races(current.withColumn("races", F.slice("races", 1, 1))).select(
+    races = whole_races(flatten_races(current)).select(
         *ROUND, without_zone_mark("race_time").alias("start_time"), "circuit_ref", "track_name", "city", "country"
     )
     return weekends.drop("country").join(races, ROUND, "left")
 
 
-def _result_grain(results: DataFrame) -> DataFrame:
+def _result_grain(rounds: DataFrame, results: DataFrame) -> DataFrame:
     people = ("driver_ref", "full_name", "team_ref", "team_name")
     outcome = ("grid_position", "race_time_us", "status_text", "points")
     entries = session_entries(results, RACE, *people, "finish_position", *outcome)
-    return entries.select(*ENTRY, *people, place("finish_position").alias("finish_pos"), *outcome)
+    cars = entries.select(*ENTRY, *people, place("finish_position").alias("finish_pos"), *outcome)
+    return lookup_join(cars, rounds, "weekend_id")
 
 
 def _qualifying_grain(documents: DataFrame) -> DataFrame:
@@ -90,13 +91,15 @@ def _qualifying_grain(documents: DataFrame) -> DataFrame:
     return last_entry_per_number(typed).drop("entry_no")
 
 
-def _lap_grain(laps: DataFrame, weather: DataFrame, results: DataFrame) -> DataFrame:
+def _lap_grain(rounds: DataFrame, laps: DataFrame, weather: DataFrame, results: DataFrame) -> DataFrame:
     details = ("lap_time_us", *SECTORS, *LAP_BOUNDS, "pit_in_us", "pit_out_us", "stint", "tyre_life", "is_accurate")
     tyres = laps.withColumn("compound", known_compound("compound"))
     described = with_weather(distinct_laps(tyres, *details, "compound"), weather, *WEATHER_READINGS)
-    return lookup_join(described, latest_results(results, "driver_ref", "team_ref"), CAR, "left")
+    driven = lookup_join(described, latest_results(results, "driver_ref", "team_ref"), CAR, "left")
+    return lookup_join(driven, rounds, "weekend_id")
 
 
-def _sample_grain(samples: DataFrame, laps: DataFrame) -> DataFrame:
-    on_laps = samples_on_laps(samples, distinct_laps(laps, *LAP_BOUNDS), *CHANNELS)
-    return on_laps.select(*LAP, "session_time_us", *CHANNELS)
+def _sample_grain(rounds: DataFrame, samples: DataFrame, laps: DataFrame) -> DataFrame:
+    """Every sample; one that lies outside all laps has no ``lap_number``."""
+    on_laps = samples_on_laps(samples, distinct_laps(laps, *LAP_BOUNDS), *CHANNELS, keep_others=True)
+    return lookup_join(on_laps, rounds, "weekend_id").select(*LAP, "session_time_us", *CHANNELS, "season_year")

@@ -83,7 +83,10 @@ class DimensionTable:
         spec = self.dimension
         columns = [F.max(spec.surrogate_key).alias(spec.surrogate_key)]
         for name in spec.attributes:
-            columns += [F.max_by(name, f"{name}_seen").alias(name), F.max(f"{name}_seen").alias(f"{name}_seen")]
+            # A correction comes from the same place as the stored value, and has no key yet.
+            seen = f"{name}_seen"
+            recency = F.when(F.isnotnull(seen), F.struct(seen, F.isnull(spec.surrogate_key)))
+            columns += [F.max_by(name, recency).alias(name), F.max(seen).alias(seen)]
         return rows.groupBy(*spec.natural_key).agg(
             *columns, F.min("first_season").alias("first_season"), F.max("last_season").alias("last_season")
         )
@@ -96,9 +99,9 @@ def with_keys(rows: DataFrame, *dimensions: DimensionTable) -> DataFrame:
     return rows
 
 
-def check_keys(*tables: DimensionTable | KeyedTable) -> None:
+def check_keys(*tables: DimensionTable | KeyedTable | DataFrame) -> None:
     """Raise unless the keys of each dimension among the tables are unique and resolve from all the others."""
-    contents = {table: table.read() for table in tables}
+    contents = {table: table if isinstance(table, DataFrame) else table.read() for table in tables}
     violations = {}
     for table, entities in contents.items():
         if isinstance(table, DimensionTable):

@@ -1,3 +1,4 @@
+import json
 from datetime import datetime
 from unittest.mock import patch
 from urllib.parse import unquote
@@ -7,11 +8,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from lapledger.domain import LoadType, Seasons
+from lapledger.jobs.deliveries import Deliveries
 from lapledger.jobs.publishing import CareerCache, driver_standings_by_race
 from lapledger.jobs.warehouse import Warehouse
 from lapledger.operators.keys import IntegrityError
+from lapledger.workspace import Folder
 from tests.builders import document, entry, failing, lap, reading, result, weekend
 from tests.compare import assert_rows
+from tests.costs import rows_read
 
 TWO_SEASONS = [weekend(1, season_year=2022), weekend(2)]
 
@@ -88,3 +92,45 @@ def test_a_race_is_loaded_again_when_its_data_comes_late(spark, make_raw, output
     assert_rows(spark.read.parquet(f"{warehouse.stage_dir}/season").select("weekend_id"), [(102,), (103,)])
     points = warehouse.facts["fact_result"].read().select("weekend_id", "points")
     assert_rows(points, [(101, 25.0), (102, 18.0), (103, 15.0)])
+
+
+def test_only_the_facts_of_a_source_with_news_are_rewritten(spark, make_raw, output):
+    tables = {
+        "race_schedule": TWO_SEASONS,
+        "laps": [lap(101, "1", 1), lap(102, "1", 1)],
+        "car_samples": [reading(101, "1", 5), reading(102, "2", 5), *(reading(102, "1", at) for at in (5, 500, 500))],
+    }
+    results = [result(102, "1", 1, 25.0)]
+    warehouse = Warehouse(spark, output)
+    warehouse.run(make_raw(**tables, session_results=results), LoadType.INCREMENTAL)
+    telemetry = warehouse.facts["fact_telemetry"]
+    assert_rows(telemetry.read().select("weekend_id", "lap_number"), [(101, 1), (102, 1), (102, None), (102, None)])
+
+    split_race = json.loads(document(2, [])["body"])
+    split_race["MRData"]["RaceTable"]["Races"].insert(0, {"raceName": "First half"})
+    landed_late = {
+        "session_results": [*results, result(102, "1", 2, 18.0, fetched_at=datetime(2024, 1, 1))],
+        "qualifying_docs": [document(2, [entry("1")], fetched_at=datetime(2023, 1, 1))],
+        "result_docs": [document(2, [], body=json.dumps(split_race), fetched_at=datetime(2023, 1, 1))],
+    }
+    warehouse = Warehouse(spark, output)
+    raw = make_raw(**tables, **landed_late)
+    warehouse.run(raw, LoadType.INCREMENTAL)
+    assert telemetry.last_write() == 1
+    assert_rows(warehouse.facts["fact_result"].read().select("points"), [(18.0,)])
+    assert_rows(warehouse.facts["fact_qualifying"].read().select("weekend_id", "quali_pos"), [(102, 1)])
+    described = warehouse.races.read().join(warehouse.circuits.read(), "circuit_key")
+    assert_rows(described.select("start_time", "track_name"), [("14:00:00", "The Ring")])
+    assert rows_read(spark, telemetry.read().where("season_year = 2022").collect) == 1
+
+
+def test_only_new_files_of_a_source_are_opened_to_find_its_news(spark, make_raw, output):
+    samples = f"{output}/raw/car_samples.parquet"
+    make_raw(car_samples=[reading(101, "1", second) for second in range(5000)]).car_samples.write.parquet(samples)
+    deliveries, found = Deliveries(spark, f"{output}/state", ["car_samples"]), []
+    with Folder.temporary(spark) as scratch:
+        deliveries.acknowledge(deliveries.find_news(f"{output}/raw", scratch))
+        old_fetch = reading(102, "1", 0, fetched_at=datetime(2020, 1, 1))
+        make_raw(car_samples=[old_fetch]).car_samples.write.parquet(samples, "append")
+        assert rows_read(spark, lambda: found.append(deliveries.find_news(f"{output}/raw", scratch))) < 100
+        assert_rows(found[0].signatures.select("weekend_id", "rows"), [(102, 1)])
