@@ -8,16 +8,18 @@ from datetime import date
 
 from lapledger.catalog import named_queries
 from lapledger.domain import DATABASE_SEASONS, TELEMETRY_SEASONS, LoadType, Seasons
+from lapledger.jobs.catch_up import CatchUp
 from lapledger.jobs.database import Database
+from lapledger.jobs.extract_staging import ExtractStaging
 from lapledger.jobs.extracts import extract_all
 from lapledger.jobs.publishing import CHAMPIONSHIPS, CareerCache
-from lapledger.jobs.scheduled import ScheduledRun
+from lapledger.jobs.scheduled import ScheduledDatabaseRun
 from lapledger.jobs.staging import FileStaging
 from lapledger.jobs.telemetry import TelemetryJob
 from lapledger.jobs.warehouse import Warehouse
 from lapledger.session import build_session
 from lapledger.sinks.loads import Load
-from lapledger.sources.landing import land_files, landed_files
+from lapledger.sources.landing import Landing
 from lapledger.sources.tables import RawTables
 from lapledger.streaming.championship import DriverPointsStream
 from lapledger.streaming.job import StreamJob
@@ -80,18 +82,17 @@ def run_database(options: argparse.Namespace) -> None:
 
 
 def run_catch_up(options: argparse.Namespace) -> None:
-    """Bring late races and later penalties of whole seasons into a database."""
-    raw = _raw_tables(options)
-    Database(raw.spark, options.output).catch_up(raw, options.extract_date, options.seasons or DATABASE_SEASONS)
+    """Bring late races into a database, and the later penalties of whole seasons."""
+    catch_up = CatchUp(_raw_tables(options), options.extract_date, options.output)
+    catch_up.load_late_races()
+    catch_up.load_penalties(options.seasons or DATABASE_SEASONS)
+    catch_up.lacking.read().show()
 
 
 def run_scheduled(options: argparse.Namespace) -> None:
-    """Stage race results by a full or an incremental load for each series, and publish what has changed."""
-    raw = _raw_tables(options)
-    run = ScheduledRun(raw, options.extract_date, options.output, options.seasons or DATABASE_SEASONS)
-    run.run()
-    Database(raw.spark, options.output).publish_changes(raw.race_schedule)
-    run.summary().show()
+    """Bring a database up to date by a full or an incremental load for each series, as its history asks."""
+    seasons = options.seasons or DATABASE_SEASONS
+    ScheduledDatabaseRun(_raw_tables(options), options.extract_date, options.output, seasons).run()
 
 
 def run_telemetry(options: argparse.Namespace) -> None:
@@ -102,15 +103,22 @@ def run_telemetry(options: argparse.Namespace) -> None:
     job.report().groupBy("session_code", "outcome").count().show()
 
 
+def run_extract_staging(options: argparse.Namespace) -> None:
+    """Stage the CSV files that one load has written, and report stray ones."""
+    load = Load(options.load_type, options.extract_date, options.folder)
+    ExtractStaging(build_session(), options.output).stage(load).show(truncate=False)
+
+
 def run_file_staging(options: argparse.Namespace) -> None:
-    """Land the staged CSV files and load them into staging tables."""
-    raw, landing_dir = _raw_tables(options), f"{options.output}/landing"
-    land_files(raw.staged_files, landing_dir)
-    staging, files = FileStaging(raw.spark, options.output), landed_files(raw.spark, landing_dir)
+    """Load a backlog of CSV files of many series and dates into staging tables."""
+    spark = build_session()
+    staging, landing = FileStaging(spark, options.output), Landing(spark, options.folder or f"{options.output}/landing")
+    if options.data:
+        landing.land(RawTables(spark, options.data).staged_files)
     if options.load_type == LoadType.FULL:
-        staging.load_full(files).show()
+        staging.load_full(landing).show()
     else:
-        staging.load_incremental(files)
+        staging.load_incremental(landing)
 
 
 def run_warehouse(options: argparse.Namespace) -> None:
@@ -180,7 +188,11 @@ def build_parser() -> argparse.ArgumentParser:
     command("catch-up", run_catch_up, data, output, extract_date, seasons)
     command("scheduled", run_scheduled, data, output, extract_date, seasons)
     command("telemetry", run_telemetry, data, output, load_type, extract_date, seasons)
-    command("stage-files", run_file_staging, data, output, load_type)
+    stage = command("stage", run_extract_staging, output, load_type, extract_date)
+    stage.add_argument("--folder", required=True, help="folder that holds FullProcessed and IncrementalProcessed")
+    backlog = command("stage-files", run_file_staging, output, load_type).add_mutually_exclusive_group(required=True)
+    backlog.add_argument("--folder", help="folder in which the files lie")
+    backlog.add_argument("--data", help="folder of the raw tables, whose staged_files are landed first")
     command("warehouse", run_warehouse, data, output, load_type, seasons)
     stream = command("stream", run_stream, data, output)
     stream.add_argument("name", choices=STREAMS)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lapledger.domain import ENTRY, LoadType
 from lapledger.jobs.extracts import marks_before
 from lapledger.operators.changes import KEPT
+from lapledger.operators.execution import id_prefilter
 from lapledger.plans.feeds import race_entries
 from lapledger.plans.load_planning import races_since_mark
-from lapledger.plans.result_changes import STAGED_VALUES, compare_with_stored, gate_decisions
+from lapledger.plans.result_changes import ENTRANT_NAMES, STAGED_VALUES, compare_with_stored, gate_decisions
 from lapledger.sinks.loads import Load
 from lapledger.sinks.versioned import KeyedTable
 from lapledger.sources.schemas import RAW_SCHEMAS
@@ -19,10 +20,14 @@ from lapledger.workspace import temporary_table
 
 
 class ResultsStaging(KeyedTable):
-    """The staging table of race results in an output folder: one row per weekend and car."""
+    """The staging table of race results in an output folder: one row per weekend and car.
+
+    A row also has the names of its driver and team, if the load that wrote it had them.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        super().__init__(spark, f"{output_dir}/staging/Results", ENTRY, RAW_SCHEMAS["stored_results"])
+        schema = ", ".join([RAW_SCHEMAS["stored_results"], *(f"{name} string" for name in ENTRANT_NAMES)])
+        super().__init__(spark, f"{output_dir}/staging/Results", ENTRY, schema, sort_by=["weekend_id"])
 
     def capture(self, incoming: DataFrame, load: Load) -> bool:
         """Upsert the incoming results that are new or changed. Without any, write nothing and say so."""
@@ -32,14 +37,16 @@ class ResultsStaging(KeyedTable):
 
 def staged_rows(results: DataFrame, extract_date: date) -> DataFrame:
     """Results as the staging table stores them, stamped with the load's date."""
-    return results.select(*ENTRY, *STAGED_VALUES, F.lit(extract_date).alias("extract_date"))
+    names = (name for name in ENTRANT_NAMES if name in results.columns)
+    return results.select(*ENTRY, *STAGED_VALUES, F.lit(extract_date).alias("extract_date"), *names)
 
 
 def run_change_gate(raw: RawTables, load: Load) -> DataFrame:
     """Decide per series whether to go on, and hand on the new and changed rows as ``ChangedResults``."""
     marks = marks_before(raw, load)
-    incoming = race_entries(raw.session_results, races_since_mark(raw.race_schedule, marks), *STAGED_VALUES)
-    compared = compare_with_stored(incoming, raw.stored_results)
+    weekends = races_since_mark(raw.race_schedule, marks)
+    results, stored = map(id_prefilter(weekends.select("weekend_id")), (raw.session_results, raw.stored_results))
+    compared = compare_with_stored(race_entries(results, weekends, *STAGED_VALUES), stored)
     with temporary_table(compared.select("series_id", *ENTRY, *STAGED_VALUES, "change_kind")) as rows:
         load.write_csv("ChangedResults", rows.where(F.col("change_kind") != KEPT))
         return load.report("change_gate", gate_decisions(rows, marks))
@@ -56,5 +63,5 @@ def change_capture_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = ResultsStaging(spark, load.output_dir)
     staging.adopt(raw.stored_results.distinct())
     staging.capture(race_entries(raw.session_results, raw.race_schedule, *STAGED_VALUES), load)
-    after = staging.read()
+    after = staging.read().drop(*ENTRANT_NAMES)
     return compare_with_stored(after, staging.read(before=load.label)).select(*after.columns, "change_kind")

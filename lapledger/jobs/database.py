@@ -1,49 +1,40 @@
-"""Whole database runs: extract, stage, normalise, publish, and only then record the load.
+"""Whole database runs: extract, stage, normalise, publish, and only then date the load.
 
 Full and incremental runs work on the same tables, so a folder can be started with a full run and
 kept current with incremental ones. A stopped run is simply started again.
 """
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.domain import DATABASE_SEASONS, QUERY_EXTRACT_DATE, ROUND, SEASON, LoadType, Seasons
+from lapledger.functions.numbers import any_number, plain_decimal
 from lapledger.jobs.change_capture import ResultsStaging, staged_rows
-from lapledger.jobs.extracts import extract_qualifying, extract_season, marks_before, screened_documents
+from lapledger.jobs.extracts import extract_cars_of, extract_qualifying, extract_season, marks_before
 from lapledger.jobs.production import Production
 from lapledger.jobs.publishing import CHAMPIONSHIPS, StandingsTable
 from lapledger.operators.cleaning import stack
-from lapledger.operators.execution import meanwhile, side_by_side
+from lapledger.operators.execution import side_by_side
 from lapledger.operators.joins import lookup_join
 from lapledger.plans import grains
-from lapledger.plans.calendar import is_race, scheduled_races
+from lapledger.plans.calendar import is_race
 from lapledger.plans.feeds import race_entries
 from lapledger.plans.load_planning import races_since_mark
 from lapledger.plans.qualifying import SEGMENTS
-from lapledger.plans.result_changes import STAGED_VALUES
+from lapledger.plans.result_changes import ENTRANT_NAMES
 from lapledger.plans.standings import points_table
 from lapledger.sinks.history import LoadHistory
 from lapledger.sinks.loads import Load
 from lapledger.sinks.versioned import KeyedTable
-from lapledger.sources.documents import DOCUMENT_ORDER, RESULTS_ENDPOINT, flatten_entries
+from lapledger.sources.documents import DOCUMENT_ORDER, QUALIFYING_ENDPOINT, RESULTS_ENDPOINT
+from lapledger.sources.extract_files import QUALIFYING_EXTRACT, RESULTS_EXTRACT, SEASON_EXTRACT
 from lapledger.sources.tables import RawTables
 from lapledger.workspace import Folder, new_work_folder, temporary_table
 
-# Names and codes collide, and cleaning alters text. So a run's files end with these source columns.
-_QUALIFYING_CARRIED = ("driver_ref", "team_ref", "circuit_ref", *DOCUMENT_ORDER, "entry_no")
-_RESULTS_CARRIED = ("driver_ref", "team_ref", "finish_position", "status_text")
-
-_STAGED_QUALIFYING = """
-    series_id bigint, season_year int, race_name string, track_name string, race_round int, quali_date date,
-    quali_time string, country string, city string, quali_pos int, car_no int, driver_id string, forename string,
-    surname string, driver_nationality string, date_of_birth date, team_name string, team_nationality string,
-    best_q1 string, best_q2 string, best_q3 string,
-    driver_ref string, team_ref string, circuit_ref string, fetched_at timestamp_ntz, doc_id bigint, entry_no int
-"""
-
 # How the columns of the files are called in the staging table of results and in document entries.
 _STAGED_RESULT_NAMES = {"car_number": "driver_number", "start_pos": "grid_position", "race_points": "points"}
 _ENTRY_NAMES = {
@@ -63,8 +54,10 @@ class Database:
         self._output_dir = output_dir
         self._bookmarks = Folder(spark, f"{output_dir}/published/bookmarks")
         self.history = LoadHistory(spark, output_dir)
-        self.season = KeyedTable(spark, f"{output_dir}/staging/Season", ROUND)
-        self.qualifying = KeyedTable(spark, f"{output_dir}/staging/Qualifying", ROUND, _STAGED_QUALIFYING)
+        self.season, self.qualifying = (
+            KeyedTable(spark, f"{output_dir}/staging/{extract.name}", ROUND, extract.schema, sort_by=SEASON)
+            for extract in (SEASON_EXTRACT, QUALIFYING_EXTRACT)
+        )
         self.results = ResultsStaging(spark, output_dir)
         self.production = Production(spark, f"{output_dir}/production")
         self.standings = {name: StandingsTable(spark, f"{output_dir}/published", name) for name in CHAMPIONSHIPS}
@@ -73,75 +66,99 @@ class Database:
     def run_full(self, raw: RawTables, extract_date: date, seasons: Seasons = DATABASE_SEASONS) -> Load:
         """Replace the content of the database by a range of seasons, and start a new load history."""
         load = Load(LoadType.FULL, extract_date, self._output_dir)
-        documents = raw.qualifying_docs.where(is_race(seasons))
-        side_by_side(
-            self._spark,
-            lambda: self.season.replace(extract_season(raw, load, seasons), load.label),
-            lambda: self.qualifying.replace(extract_qualifying(documents, load, *_QUALIFYING_CARRIED), load.label),
-            lambda: self.results.replace(_extract_all_results(raw, load, seasons), load.label),
-        )
-        self._publish(self.qualifying.read(), raw.race_schedule, LoadType.FULL)
+        self.stage_seasons(raw, load, seasons)
+        self._publish_all(raw.race_schedule)
         self.history.record(load, raw.race_schedule)
-        self._mark_published()
         return load
 
     def run_incremental(self, raw: RawTables, extract_date: date) -> Load:
-        """Add the races held since each series' mark. Series that bring nothing new are left alone.
+        """Add the races held since each series' mark. The tables of series that bring nothing new are left alone.
 
-        Their marks stay too, so that a late race is still picked up, until a new year opens the next season.
-        An empty output folder starts from the raw load history and the raw staging table.
+        Every series with a mark gets a history line at the start, and its date, the new mark, at the end. A race
+        that is published only after that is left to the catch-up.
         """
         load = Load(LoadType.INCREMENTAL, extract_date, self._output_dir)
+        self.adopt(raw)
+        marks = marks_before(raw, load)
+        self.history.begin(load, marks)
+        self.stage_weekends(raw, load, races_since_mark(raw.race_schedule, marks), read_points=any_number)
+        self.publish_changes(raw.race_schedule)
+        self.history.record(load, marks)
+        return load
+
+    def adopt(self, raw: RawTables) -> None:
+        """Start an empty folder from the raw load history and the raw staging table."""
         side_by_side(
             self._spark,
             lambda: self.history.adopt(raw.load_history),
             lambda: self.results.adopt(raw.stored_results.distinct()),
         )
-        marks = marks_before(raw, load)
-        with temporary_table(races_since_mark(raw.race_schedule, marks)) as weekends:
-            side_by_side(
-                self._spark,
-                lambda: self._stage_new_qualifying(raw, load, weekends),
-                lambda: self.results.capture(_extract_results_of(raw, load, weekends), load),
-            )
-        self.publish_changes(raw.race_schedule, load)
-        in_a_past_season = marks.where(F.year("mark") < extract_date.year)
-        if not in_a_past_season.isEmpty():
-            self.history.record(load, in_a_past_season)
-        return load
 
-    def catch_up(self, raw: RawTables, extract_date: date, seasons: Seasons = DATABASE_SEASONS) -> None:
-        """Bring in what the marks have passed over, late races and later penalties, by comparing whole seasons."""
-        results = race_entries(raw.session_results, scheduled_races(raw.race_schedule, seasons), *STAGED_VALUES)
-        self.results.capture(results, Load(LoadType.INCREMENTAL, extract_date, self._output_dir))
-        self.publish_changes(raw.race_schedule)
+    def stage_seasons(self, raw: RawTables, load: Load, seasons: Seasons, series: DataFrame | None = None) -> None:
+        """Extract all grains of some seasons. The files replace all that is staged, or all of the given series."""
 
-    def publish_changes(self, schedule: DataFrame, load: Load | None = None) -> None:
-        """Refresh the seasons that have changed in staging since the last publication, by whichever run.
+        def of_series(rows: DataFrame) -> DataFrame:
+            return rows if series is None else lookup_join(rows, series, "series_id", "left_semi")
 
-        With a ``load``, the series of those seasons then get its line in their history.
+        def stage(table: KeyedTable, extract: Callable[[DataFrame, Load], DataFrame], source: DataFrame) -> None:
+            rows = extract(of_series(source.where(is_race(seasons))), load)
+            if series is None:
+                table.replace(rows, load.label)
+            else:
+                staged = table.read().join(raw.race_schedule, "weekend_id") if table is self.results else table.read()
+                table.upsert(rows, load.label, clearing=of_series(staged))
+
+        side_by_side(
+            self._spark,
+            lambda: stage(self.season, extract_season, raw.result_docs),
+            lambda: stage(self.qualifying, extract_qualifying, raw.qualifying_docs),
+            lambda: stage(self.results, partial(_extract_timed_results, raw.session_results), raw.race_schedule),
+        )
+
+    def stage_weekends(
+        self, raw: RawTables, load: Load, weekends: DataFrame, read_points: Callable[[str], Column] = plain_decimal
+    ) -> list[DataFrame]:
+        """Extract the results and the qualifying of scheduled weekends from their documents, and return both.
+
+        Only what is new or changed is upserted into staging.
         """
+
+        def result_layout(entries: DataFrame) -> DataFrame:
+            return grains.new_result_rows(entries.join(due, ROUND), read_points)
+
+        def stage_results() -> DataFrame:
+            written = extract_cars_of(due, load, raw.result_docs, RESULTS_ENDPOINT, result_layout)
+            names = _STAGED_RESULT_NAMES | {"driver_status_update": "status_text"}
+            self.results.capture(RESULTS_EXTRACT.conform(written).withColumnsRenamed(names), load)
+            return written
+
+        def stage_qualifying() -> DataFrame:
+            written = extract_cars_of(due, load, raw.qualifying_docs, QUALIFYING_ENDPOINT, grains.new_qualifying_rows)
+            self.qualifying.upsert_newer(QUALIFYING_EXTRACT.conform(written), DOCUMENT_ORDER, load.label)
+            return written
+
+        with temporary_table(weekends.select("weekend_id", *ROUND)) as due:
+            return side_by_side(self._spark, stage_results, stage_qualifying)
+
+    def publish_changes(self, schedule: DataFrame) -> None:
+        """Refresh the seasons that have changed in staging since the last publication, by whichever run."""
         published = self._published_writes()
-        results_write, qualifying_write = published or (0, 0)
-        results = self.results.written_after(results_write).join(schedule, "weekend_id")
-        qualifying = self.qualifying.written_after(qualifying_write)
-        with temporary_table(stack(results.select(SEASON), qualifying.select(SEASON)).distinct()) as seasons:
-            if not published:
-                self._publish(self.qualifying.read(), schedule, LoadType.FULL)
-            elif seasons.isEmpty():
-                return
-            else:
-                weekends = schedule.join(seasons, SEASON)
-                self._publish(self.qualifying.rows_for(qualifying), weekends, LoadType.INCREMENTAL)
-            if load:
-                self.history.record(load, seasons)
-        self._mark_published()
+        if not published:
+            self._publish_all(schedule)
+            return
+        results, qualifying, season = map(KeyedTable.written_after, self._staging_tables(), published)
+        changed = (results.join(schedule, "weekend_id"), qualifying, season)
+        with temporary_table(stack(*(rows.select(SEASON) for rows in changed)).distinct()) as seasons:
+            if not seasons.isEmpty():
+                staged = (self.qualifying.rows_for(qualifying), self.season.rows_for(seasons, SEASON))
+                self._publish(*staged, schedule.join(seasons, SEASON), LoadType.INCREMENTAL)
 
     def create_views(self) -> None:
-        """Offer the production and published tables of a loaded database to Spark SQL, as they are now."""
+        """Offer the production and published tables to Spark SQL as they are now, and each race date's standings."""
         published = {table.name: table for table in self.standings.values()} | {"driver_points": self.driver_points}
         for name, table in (self.production.written_tables() | published).items():
             table.read().createOrReplaceTempView(name)
+        side_by_side(self._spark, *(table.create_dated_views for table in self.standings.values()))
 
     def row_counts(self, load: Load) -> DataFrame:
         """The rows of the main tables per season, those that the full load quarantined included."""
@@ -158,44 +175,36 @@ class Database:
         rows = stack(*(table.select(*SEASON, F.lit(name).alias("table_name")) for name, table in tables))
         return rows.groupBy(rows.columns).agg(F.count("*").alias("row_count"))
 
-    def _stage_new_qualifying(self, raw: RawTables, load: Load, weekends: DataFrame) -> None:
-        documents = raw.qualifying_docs.join(weekends, ROUND, "left_semi")
-        extracted = extract_qualifying(documents, load, *_QUALIFYING_CARRIED)
-        self.qualifying.upsert_newer(extracted, DOCUMENT_ORDER, load.label)
+    def _publish_all(self, schedule: DataFrame) -> None:
+        self._publish(self.qualifying.read(), self.season.read(), schedule, LoadType.FULL)
 
-    def _publish(self, qualifying: DataFrame, weekends: DataFrame, load_type: LoadType) -> None:
+    def _publish(self, qualifying: DataFrame, season: DataFrame, weekends: DataFrame, load_type: LoadType) -> None:
         """Write everything downstream of staging, for staged qualifying rows and the weekends of whole seasons."""
         entries = qualifying.withColumns({name: F.col(name).cast("string") for name in _ENTRY_NAMES})
+        entries = entries.withColumnsRenamed(_ENTRY_NAMES)
         with temporary_table(lookup_join(self.results.read(), weekends, "weekend_id")) as results:
             races = results.where(is_race())
             side_by_side(
                 self._spark,
-                lambda: self.production.load(load_type, entries.withColumnsRenamed(_ENTRY_NAMES), races, weekends),
+                lambda: self.production.load(load_type, entries, races, weekends, season),
                 lambda: self.driver_points.load(points_table(results, "driver_ref"), load_type, clearing=weekends),
                 *(partial(table.publish, races, load_type, weekends) for table in self.standings.values()),
             )
+        self._bookmarks.touch("-".join(str(table.last_write()) for table in self._staging_tables()))
 
-    def _published_writes(self) -> tuple[int, ...] | None:
-        """The last writes to the staged results and qualifying that have been published, if any have."""
-        return max((tuple(map(int, name.split("-"))) for name in self._bookmarks.find("*")), default=None)
-
-    def _mark_published(self) -> None:
-        self._bookmarks.touch(f"{self.results.last_write()}-{self.qualifying.last_write()}")
+    def _staging_tables(self) -> tuple[KeyedTable, ...]:
+        return self.results, self.qualifying, self.season
 
-
-def _extract_all_results(raw: RawTables, load: Load, seasons: Seasons) -> DataFrame:
-    weekends = scheduled_races(raw.race_schedule, seasons)
-    entries = race_entries(raw.session_results, weekends, "driver_ref", "team_ref", *grains.RESULT_INPUTS)
-    written = load.write_csv("Results", grains.result_rows(entries, *_RESULTS_CARRIED))
-    return staged_rows(written.withColumnsRenamed(_STAGED_RESULT_NAMES), load.extract_date)
+    def _published_writes(self) -> tuple[int, ...] | None:
+        """The last write to each staging table that has been published, if any have."""
+        return max((tuple(map(int, name.split("-"))) for name in self._bookmarks.find("*-*-*")), default=None)
 
 
-def _extract_results_of(raw: RawTables, load: Load, weekends: DataFrame) -> DataFrame:
-    with screened_documents(load, raw.result_docs.join(weekends, ROUND, "left_semi"), RESULTS_ENDPOINT) as current:
-        entries = flatten_entries(current, RESULTS_ENDPOINT)
-        unnumbered = entries.where(F.col("driver_number").isNull()).withColumn("rejected_for", F.lit("driver_number"))
-        with meanwhile(raw.spark, lambda: load.quarantine("Results", unnumbered)):
-            return load.write_csv("Results", grains.document_results(entries, weekends))
+def _extract_timed_results(results: DataFrame, weekends: DataFrame, load: Load) -> DataFrame:
+    written = load.write_csv("Results", grains.result_rows(race_entries(results, weekends, *grains.RESULT_INPUTS)))
+    # The file marks a blank name with a 0.
+    named = written.withColumns({name: F.nullif(name, F.lit("0")) for name in ENTRANT_NAMES})
+    return staged_rows(named.withColumnsRenamed(_STAGED_RESULT_NAMES), load.extract_date)
 
 
 def database_full_run(spark: SparkSession, data_dir: str) -> DataFrame:

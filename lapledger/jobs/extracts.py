@@ -1,21 +1,23 @@
 """Extracts of the season and race grains: from the raw sources to dated CSV.
 
 Bad documents and rejected rows go to quarantine and never stop a load. Every extract returns its rows
-as they read back from the written files.
+as they read back from the written files; the named queries leave the carried columns out.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lapledger.domain import DATABASE_SEASONS, LoadType, Seasons
+from lapledger.domain import DATABASE_SEASONS, ROUND, LoadType, Seasons
 from lapledger.operators.execution import meanwhile
 from lapledger.operators.joins import lookup_join
 from lapledger.plans import grains
 from lapledger.plans.calendar import is_race
 from lapledger.plans.feeds import race_entries
 from lapledger.plans.load_planning import in_mark_season, load_marks
+from lapledger.plans.result_changes import last_entry_per_number
 from lapledger.sinks.history import LoadHistory
 from lapledger.sinks.loads import Load
 from lapledger.sources.documents import (
@@ -58,9 +60,8 @@ def documents_of_mark_season(documents: DataFrame, marks: DataFrame) -> DataFram
     return lookup_join(documents, marks, "series_id").where(in_mark_season())
 
 
-def extract_season(raw: RawTables, load: Load, seasons: Seasons = DATABASE_SEASONS) -> DataFrame:
-    """Write ``Season``: the calendar according to the results documents."""
-    documents = raw.result_docs.where(is_race(seasons))
+def extract_season(documents: DataFrame, load: Load) -> DataFrame:
+    """Write ``Season``: the calendar according to these results documents."""
     with (
         screened_documents(load, documents, RESULTS_ENDPOINT.only("position")) as current,
         screened_rows(load, "Season", grains.season_rows(flatten_races(current))) as calendar,
@@ -68,10 +69,10 @@ def extract_season(raw: RawTables, load: Load, seasons: Seasons = DATABASE_SEASO
         return load.write_csv("Season", grains.with_race_ordinal(calendar))
 
 
-def extract_qualifying(documents: DataFrame, load: Load, *carried: str) -> DataFrame:
-    """Write ``Qualifying``: one row per entry of these documents, followed by any carried columns."""
+def extract_qualifying(documents: DataFrame, load: Load) -> DataFrame:
+    """Write ``Qualifying``: one row per entry of these documents."""
     with screened_documents(load, documents, QUALIFYING_ENDPOINT) as current:
-        checked = grains.qualifying_rows(flatten_entries(current, QUALIFYING_ENDPOINT), *carried)
+        checked = grains.qualifying_rows(flatten_entries(current, QUALIFYING_ENDPOINT))
         with screened_rows(load, "Qualifying", checked) as rows:
             return load.write_csv("Qualifying", rows)
 
@@ -89,8 +90,8 @@ def extract_new_qualifying(raw: RawTables, load: Load) -> DataFrame:
     marks = marks_before(raw, load)
     documents = documents_of_mark_season(raw.qualifying_docs, marks)
     with screened_documents(load, documents, QUALIFYING_ENDPOINT) as current:
-        checked = grains.new_qualifying_rows(flatten_entries(current, QUALIFYING_ENDPOINT), marks)
-        with screened_rows(load, "Qualifying", checked) as rows:
+        entries = grains.not_loaded_yet(flatten_entries(current, QUALIFYING_ENDPOINT), marks)
+        with screened_rows(load, "Qualifying", grains.new_qualifying_rows(entries)) as rows:
             return load.write_csv("Qualifying", rows)
 
 
@@ -101,17 +102,39 @@ def extract_new_results(raw: RawTables, load: Load) -> DataFrame:
     marks = marks_before(raw, load)
     documents = documents_of_mark_season(raw.result_docs, marks)
     with screened_documents(load, documents, RESULTS_ENDPOINT) as current:
-        checked = grains.new_result_rows(flatten_entries(current, RESULTS_ENDPOINT), marks)
+        entries = grains.not_loaded_yet(flatten_entries(current, RESULTS_ENDPOINT), marks)
+        weekends = raw.race_schedule.groupBy(ROUND).agg(F.min("weekend_id").alias("weekend_id"))
+        checked = grains.new_result_rows(lookup_join(entries, weekends, ROUND, "left"))
         with screened_rows(load, "Results", checked) as rows:
             written = load.write_csv("Results", rows)
     history.record(load, marks)
     return written
 
 
+def extract_cars_of(
+    weekends: DataFrame, load: Load, documents: DataFrame, endpoint: Endpoint, layout: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Write each car's last entry in the current documents of scheduled weekends, in an incremental ``layout``.
+
+    A database must not lose a car over a missing detail, so only entries without a number go to quarantine.
+    """
+    table = endpoint.name.title()
+    with screened_documents(load, documents.join(weekends, ROUND, "left_semi"), endpoint) as current:
+        entries = flatten_entries(current, endpoint)
+        unnumbered = entries.where(F.col("driver_number").isNull()).withColumn("rejected_for", F.lit("driver_number"))
+        undocumented = weekends.join(current, ROUND, "left_anti").select("weekend_id", *ROUND)
+        with meanwhile(
+            weekends.sparkSession,
+            lambda: load.quarantine(table, unnumbered),
+            lambda: load.report(f"{table}_lacking", undocumented),
+        ):
+            return load.write_csv(table, layout(last_entry_per_number(entries)).drop("rejected_for"))
+
+
 def extract_all(raw: RawTables, load: Load, seasons: Seasons = DATABASE_SEASONS) -> None:
     """Write all the files of a load, without staging them."""
     if load.load_type == LoadType.FULL:
-        extract_season(raw, load, seasons)
+        extract_season(raw.result_docs.where(is_race(seasons)), load)
         extract_qualifying(raw.qualifying_docs.where(is_race(seasons)), load)
         extract_results(raw, load, seasons)
     else:
@@ -127,25 +150,29 @@ def marks_before(raw: RawTables, load: Load) -> DataFrame:
 
 def full_load_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full load of the race calendar."""
-    return extract_season(RawTables(spark, data_dir), Load.in_work_folder(spark, LoadType.FULL))
+    documents = RawTables(spark, data_dir).result_docs.where(is_race(DATABASE_SEASONS))
+    return extract_season(documents, Load.in_work_folder(spark, LoadType.FULL)).drop(*grains.SEASON_CARRIED)
 
 
 def full_load_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full load of qualifying, one row per driver and race."""
     documents = RawTables(spark, data_dir).qualifying_docs.where(is_race(DATABASE_SEASONS))
-    return extract_qualifying(documents, Load.in_work_folder(spark, LoadType.FULL))
+    return extract_qualifying(documents, Load.in_work_folder(spark, LoadType.FULL)).drop(*grains.QUALIFYING_CARRIED)
 
 
 def full_load_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full load of race results, with places gained and readable race times."""
-    return extract_results(RawTables(spark, data_dir), Load.in_work_folder(spark, LoadType.FULL))
+    load = Load.in_work_folder(spark, LoadType.FULL)
+    return extract_results(RawTables(spark, data_dir), load).drop(*grains.RESULTS_CARRIED)
 
 
 def incremental_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental load of qualifying."""
-    return extract_new_qualifying(RawTables(spark, data_dir), Load.in_work_folder(spark, LoadType.INCREMENTAL))
+    load = Load.in_work_folder(spark, LoadType.INCREMENTAL)
+    return extract_new_qualifying(RawTables(spark, data_dir), load).drop(*grains.NEW_QUALIFYING_CARRIED)
 
 
 def incremental_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental load of race results."""
-    return extract_new_results(RawTables(spark, data_dir), Load.in_work_folder(spark, LoadType.INCREMENTAL))
+    load = Load.in_work_folder(spark, LoadType.INCREMENTAL)
+    return extract_new_results(RawTables(spark, data_dir), load).drop(*grains.NEW_RESULTS_CARRIED)

@@ -5,38 +5,54 @@ them. So every key resolves at any moment, even after a run that stopped halfway
 """
 
 from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger.domain import ENTRY, ROUND, LoadType
 from lapledger.functions.numbers import whole_number
 from lapledger.functions.racing import place
-from lapledger.functions.text import is_filled
+from lapledger.functions.text import blank_to_null, is_filled
 from lapledger.functions.times import calendar_day, lap_text_ms, without_zone_mark
 from lapledger.operators.changes import classify_changes
 from lapledger.operators.execution import meanwhile, side_by_side
 from lapledger.operators.groups import latest_per_key
 from lapledger.operators.joins import lookup_join
+from lapledger.plans.calendar import scheduled_races
 from lapledger.plans.feeds import race_entries
 from lapledger.plans.load_planning import load_marks
 from lapledger.plans.qualifying import SEGMENTS
+from lapledger.plans.result_changes import ENTRANT_NAMES, STAGED_VALUES
 from lapledger.sinks.dimensions import Dimension, DimensionTable, check_keys, with_keys
 from lapledger.sinks.versioned import KeyedTable
 from lapledger.sources.documents import (
     DOCUMENT_ORDER,
     QUALIFYING_ENDPOINT,
+    RACE_FIELDS,
+    RESULTS_ENDPOINT,
+    current_documents,
     current_entries,
     flatten_entries,
+    flatten_races,
     parse_documents,
     race_documents,
+    whole_races,
 )
 from lapledger.sources.tables import RawTables
 from lapledger.workspace import new_work_folder, temporary_table
 
 # Later races come last, so a late document on an old race overwrites nothing newer.
-_BY_RACE_AND_FETCH = ("season_year", "race_round", "fetched_at", "doc_id", "entry_no")
-_BY_RACE_AND_LANDING = ("season_year", "race_round", "doc_id", "entry_no")
+# Results have no document, and so give way to any document of their round.
+_BY_RACE_AND_FETCH = ("season_year", "race_round", "fetched_at", "doc_id", "entry_no", *ENTRY)
+_BY_RACE_AND_LANDING = ("season_year", "race_round", "doc_id", "entry_no", *ENTRY)
+_ORDER_TYPES = {
+    "fetched_at": "timestamp_ntz",
+    "doc_id": "bigint",
+    "entry_no": "int",
+    "weekend_id": "bigint",
+    "driver_number": "string",
+}
 
 _DRIVER_TEXTS = ("driver_code", "car_no", "forename", "surname", "nationality", "date_of_birth")
 DRIVERS = Dimension(
@@ -65,8 +81,16 @@ CIRCUITS = Dimension(
 RACES = Dimension(
     name="races",
     surrogate_key="race_key",
-    natural_key=ROUND,
-    attributes={"race_name": "string", "circuit_key": "bigint"},
+    # A round is nearly always one race. Should the schedule give it several weekends, each is a heat.
+    natural_key=[*ROUND, "heat"],
+    # Circuits change their names, so a race keeps the one that it was held under.
+    attributes={
+        "race_name": "string",
+        "race_date": "date",
+        "race_time": "string",
+        "track_name": "string",
+        "circuit_key": "bigint",
+    },
     order=_BY_RACE_AND_FETCH,
     skips_nulls=True,
 )
@@ -83,8 +107,9 @@ QUALIFYING_SESSIONS = Dimension(
 class Production:
     """The production tables of one folder.
 
-    They are fed with *entries*, the flattened entries of qualifying documents, and with *results*,
-    race results with the columns of the schedule. Both must bring whole rounds.
+    They are fed with *entries*, the flattened entries of qualifying documents, with *results*, race results
+    with their entrants' names and the columns of the schedule, and with the *season*, the flattened races of
+    results documents. All must bring whole rounds.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -102,37 +127,59 @@ class Production:
     def load(
         self,
         load_type: LoadType,
-        entries: DataFrame,
+        entries: DataFrame | None = None,
         results: DataFrame | None = None,
         weekends: DataFrame | None = None,
+        season: DataFrame | None = None,
     ) -> None:
         """Merge the entities, then write the tables that point to them, and check the whole.
 
-        ``weekends`` are those that the results cover, including any that no longer have a result.
+        ``weekends`` are the scheduled ones that results and season cover, including any that no longer have a result.
         """
-        mentions = [_entry_mentions(entries), *([] if results is None else [_result_mentions(results)])]
-        side_by_side(
-            self._spark,
-            lambda: self.drivers.merge(*mentions),
-            lambda: self.teams.merge(*mentions),
-            lambda: self.qualifying_sessions.merge(mentions[0]),
-            lambda: self._merge_circuits_and_races(mentions),
-        )
-        writes = [lambda: self._write_qualifying(entries, load_type)]
+        entrants, races, merges, writes = [], [], [], []
+        if entries is not None:
+            mentions = _entry_mentions(entries)
+            entrants.append(mentions)
+            races.append(mentions)
+            merges.append(lambda: self.qualifying_sessions.merge(mentions))
+            writes.append(lambda: self._write_qualifying(entries, load_type))
         if results is not None:
+            heats = _with_heat(weekends)
+            results = lookup_join(results, heats.select("weekend_id", "heat"), "weekend_id")
+            entrants += _result_mentions(results)
+            races.append(_race_mentions(heats, results, season))
             writes.append(lambda: self.results.load(self._keyed_results(results), load_type, weekends))
             writes.append(lambda: self.race_team.load(self._team_links(results), load_type, weekends))
+        side_by_side(
+            self._spark,
+            lambda: self.drivers.merge(*entrants),
+            lambda: self.teams.merge(*entrants),
+            lambda: self._merge_circuits_and_races(races),
+            *merges,
+        )
         side_by_side(self._spark, *writes)
         self.check()
 
     def load_team_links(self, results: DataFrame) -> None:
         """Write only the races, the teams and the links between them."""
-        mentions = _result_mentions(results)
-        with meanwhile(self._spark, lambda: self.races.merge(mentions)):
-            self.teams.merge(mentions)
-        self.race_team.replace(self._team_links(results))
+        heats = _with_heat(results.select("weekend_id", *ROUND, "event_name", "event_date").distinct())
+        with meanwhile(self._spark, lambda: self.races.merge(_race_mentions(heats, results))):
+            self.teams.merge(*_result_mentions(results))
+        self.race_team.replace(self._team_links(lookup_join(results, heats.select("weekend_id", "heat"), "weekend_id")))
         self.check()
 
+    def named_results(self) -> DataFrame:
+        """The results joined back to their races, drivers and teams."""
+        details = {
+            self.races: ["track_name", "race_date", "race_time"],
+            self.drivers: ["forename", "surname"],
+            self.teams: ["team_name"],
+        }
+        rows, keys = self.results.read(), [table.dimension.surrogate_key for table in details]
+        for key, (table, names) in zip(keys, details.items(), strict=True):
+            rows = lookup_join(rows, table.read().select(key, *names), key, "left")
+        return rows.select(*ENTRY, *keys, *chain(*details.values()), "points")
+
     def load_driver_links(self, entries: DataFrame) -> None:
         """Write only the drivers, the qualifying sessions and the links between them."""
         mentions = _entry_mentions(entries)
@@ -161,8 +208,8 @@ class Production:
         check_keys(*self.written_tables().values())
 
     def _merge_circuits_and_races(self, mentions: Sequence[DataFrame]) -> None:
-        self.circuits.merge(mentions[0])
-        self.races.merge(with_keys(mentions[0], self.circuits), *mentions[1:])
+        self.circuits.merge(*mentions)
+        self.races.merge(*(with_keys(some, self.circuits) for some in mentions))
 
     def _write_qualifying(self, entries: DataFrame, load_type: LoadType) -> None:
         """Write the qualifying rows and driver links of each round, unless a newer document is stored."""
@@ -170,7 +217,8 @@ class Production:
         if load_type == LoadType.INCREMENTAL and self.qualifying.exists():
             documents = documents.unionByName(self.qualifying.rows_for(entries).select(documents.columns))
         newest = entries.join(latest_per_key(documents, ROUND, DOCUMENT_ORDER), documents.columns)
-        rows = with_keys(newest, self.qualifying_sessions, self.races, self.drivers, self.teams).select(
+        first_heats = newest.withColumn("heat", F.lit(1))
+        rows = with_keys(first_heats, self.qualifying_sessions, self.races, self.drivers, self.teams).select(
             *ROUND,
             "entry_no",
             "qualifying_key",
@@ -202,7 +250,7 @@ class Production:
     def _team_links(self, results: DataFrame) -> DataFrame:
         return (
             results.where(is_filled("team_ref"))
-            .groupBy("weekend_id", "team_ref", *ROUND)
+            .groupBy("weekend_id", "team_ref", *ROUND, "heat")
             .agg(F.count("*").alias("cars"))
             .transform(with_keys, self.races, self.teams)
             .select("weekend_id", "race_key", "team_ref", "team_key", *ROUND, "cars")
@@ -211,16 +259,43 @@ class Production:
 
 def _entry_mentions(entries: DataFrame) -> DataFrame:
     """Document entries under the names of the entity tables' attributes."""
-    return entries.withColumnsRenamed({"permanent_number": "car_no", "driver_nationality": "nationality"}).withColumns(
-        {"quali_date": calendar_day("race_date"), "quali_time": without_zone_mark("race_time")}
+    named = entries.withColumnsRenamed({"permanent_number": "car_no", "driver_nationality": "nationality"})
+    day, time = calendar_day("race_date"), without_zone_mark("race_time")
+    typed = {"quali_date": day, "race_date": day, "quali_time": time, "race_time": time, "heat": F.lit(1)}
+    return _orderable(named.withColumns(typed))
+
+
+def _result_mentions(results: DataFrame) -> list[DataFrame]:
+    """Race results as mentions of drivers and teams. A blank name says nothing."""
+    names = {name: blank_to_null(name) for name in ENTRANT_NAMES if name in results.columns}
+    cars = _orderable(results.withColumns(names))
+    return [cars.drop("team_name"), cars.where(F.isnotnull("team_name"))]
+
+
+def _race_mentions(heats: DataFrame, results: DataFrame, season: DataFrame | None = None) -> DataFrame:
+    """The scheduled races that have results or a document, as that describes them or else as the schedule does."""
+    races = heats.join(results.select("weekend_id", F.lit(True).alias("was_held")).distinct(), "weekend_id", "left")
+    if season is None:
+        races = _orderable(races.withColumns(dict.fromkeys(RACE_FIELDS, F.lit(None).cast("string"))))
+    else:
+        dated = season.withColumn("race_date", calendar_day(F.col("race_date").cast("string")))
+        races = _orderable(races.drop("country").join(whole_races(dated), ROUND, "left"))
+    return races.where(F.col("was_held") | F.isnotnull("doc_id")).withColumns(
+        {
+            "race_name": F.coalesce("race_name", "event_name"),
+            "race_date": F.coalesce(F.col("race_date").cast("date"), "event_date"),
+            "race_time": without_zone_mark("race_time"),
+        }
     )
 
 
-def _result_mentions(results: DataFrame) -> DataFrame:
-    """Race results as mentions, which give way to any document of the same round."""
-    no_document = {"fetched_at": "timestamp_ntz", "doc_id": "bigint", "entry_no": "int"}
-    named = results.select(*ROUND, "driver_ref", "team_ref", F.col("event_name").alias("race_name"))
-    return named.withColumns({name: F.lit(None).cast(data_type) for name, data_type in no_document.items()})
+def _with_heat(weekends: DataFrame) -> DataFrame:
+    return weekends.withColumn("heat", F.row_number().over(Window.partitionBy(ROUND).orderBy("weekend_id")))
+
+
+def _orderable(mentions: DataFrame) -> DataFrame:
+    absent = {name: F.lit(None).cast(kind) for name, kind in _ORDER_TYPES.items() if name not in mentions.columns}
+    return mentions.withColumns(absent)
 
 
 def _all_entries(documents: DataFrame) -> DataFrame:
@@ -249,10 +324,23 @@ def production_tables_incremental(spark: SparkSession, data_dir: str) -> DataFra
     return teams.select("team_ref", "team_key", *TEAMS.attributes, "change_kind")
 
 
+def production_race_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the production tables from the season and results grains; returns the results with dates and names."""
+    raw, production = RawTables(spark, data_dir), Production(spark, new_work_folder(spark, "production"))
+    feed = raw.session_results.withColumnsRenamed({"first_name": "forename", "last_name": "surname"})
+    documents = current_documents(parse_documents(raw.result_docs, RESULTS_ENDPOINT.only("position")))
+    with (
+        temporary_table(race_entries(feed, raw.race_schedule, *STAGED_VALUES, *ENTRANT_NAMES)) as results,
+        temporary_table(flatten_races(documents)) as season,
+    ):
+        production.load(LoadType.FULL, results=results, weekends=scheduled_races(raw.race_schedule), season=season)
+    return production.named_results()
+
+
 def link_race_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which teams took part in which race, with how many cars."""
     raw, production = RawTables(spark, data_dir), Production(spark, new_work_folder(spark, "production"))
-    with temporary_table(race_entries(raw.session_results, raw.race_schedule, "driver_ref", "team_ref")) as results:
+    with temporary_table(race_entries(raw.session_results, raw.race_schedule, "team_ref", "team_name")) as results:
         production.load_team_links(results)
     return production.race_team.read().drop("race_key")
 

@@ -33,15 +33,24 @@ class StandingsTable(KeyedTable):
 
     def create_view(self, race_date: date) -> str:
         """Offer one date's standings as a view such as ``driver_standings_2023_05_07``; returns the name."""
-        view = f"{self.name}_{race_date:%Y_%m_%d}"
-        self.read().where(F.col("race_date") == race_date).createOrReplaceTempView(view)
-        return view
+        return self._offer(self.read(), race_date)
+
+    def create_dated_views(self) -> list[str]:
+        """Offer the view of every race date. However many series there are, the calendar bounds their number."""
+        standings = self.read()
+        race_dates = sorted(row.race_date for row in standings.select("race_date").distinct().collect())
+        return [self._offer(standings, race_date) for race_date in race_dates]
 
     def create_latest_view(self) -> str | None:
         """Offer the view of the newest race date, if there is one."""
         race_date = self.read().agg(F.max("race_date")).first()[0]
         return self.create_view(race_date) if race_date else None
 
+    def _offer(self, standings: DataFrame, race_date: date) -> str:
+        view = f"{self.name}_{race_date:%Y_%m_%d}"
+        standings.where(f"race_date = DATE '{race_date}'").createOrReplaceTempView(view)
+        return view
+
 
 class CareerCache(KeyedTable):
     """Career figures per driver, which spare dashboards the query over all results."""

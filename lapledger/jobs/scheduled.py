@@ -1,25 +1,29 @@
-"""The run that a scheduler calls: each series gets the kind of load that its history asks for."""
+"""The runs that a scheduler calls: each series gets the kind of load that its history asks for."""
 
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.domain import DATABASE_SEASONS, QUERY_EXTRACT_DATE, LoadType, Seasons
-from lapledger.jobs.change_capture import ResultsStaging, staged_rows
-from lapledger.operators.execution import side_by_side
+from lapledger.domain import DATABASE_SEASONS, QUERY_EXTRACT_DATE, SEASON, LoadType, Seasons
+from lapledger.jobs.change_capture import staged_rows
+from lapledger.jobs.database import Database
+from lapledger.operators.cleaning import stack
+from lapledger.operators.execution import id_prefilter
+from lapledger.operators.joins import lookup_join
 from lapledger.plans.feeds import race_entries
-from lapledger.plans.load_planning import choose_load_types, is_due
+from lapledger.plans.load_planning import choose_load_types, held_since_mark, is_due
 from lapledger.plans.result_changes import STAGED_VALUES
-from lapledger.sinks.history import LoadHistory
 from lapledger.sinks.journal import run_steps
-from lapledger.sinks.loads import write_table
+from lapledger.sinks.loads import Load, write_table
 from lapledger.sources.tables import RawTables
 from lapledger.workspace import new_work_folder
 
 
-class ScheduledRun:
-    """Brings the staging table of race results up to date, in a state folder that outlives the run.
+class _PlannedRun(ABC):
+    """A run on the database in a state folder, which starts with the step ``plan`` and ends with ``history``.
 
     The first run in a folder starts from the raw load history and the raw staging table. The plan is
     written down first, so a restart keeps the load types although the history may have moved on.
@@ -28,58 +32,105 @@ class ScheduledRun:
     def __init__(self, raw: RawTables, extract_date: date, state_dir: str, seasons: Seasons = DATABASE_SEASONS) -> None:
         self._raw = raw
         self._extract_date = extract_date
+        self._state_dir = state_dir
         self._seasons = seasons
         self._label = f"Scheduled-{extract_date}"
         self._run_dir = f"{state_dir}/runs/{self._label}"
-        self.history = LoadHistory(raw.spark, state_dir)
-        self.results = ResultsStaging(raw.spark, state_dir)
+        self.database = Database(raw.spark, state_dir)
 
     def run(self, stop_after: str | None = None) -> None:
-        """Do the steps ``plan``, ``extract``, ``staging`` and ``history``, or those that are left."""
-        steps = {"plan": self._plan, "extract": self._extract, "staging": self._stage, "history": self._record}
+        """Do all steps, or those that a stopped run has left."""
+        steps = {"plan": self._plan, **self._loading_steps(), "history": self._record}
         run_steps(self._raw.spark, f"{self._run_dir}/journal", steps, stop_after)
 
+    @abstractmethod
+    def _loading_steps(self) -> dict[str, Callable[[], object]]:
+        """The steps between those two, each of which must be safe to repeat."""
+
+    def _plan(self) -> None:
+        self.database.adopt(self._raw)
+        plan = choose_load_types(self.database.history.read(before=self._label), self._raw.race_schedule)
+        write_table(plan, self._run_dir, "plan")
+
+    def _record(self) -> None:
+        self.database.history.record_each(self._written("plan"), self._extract_date, self._label)
+
+    def _series_for(self, load_type: LoadType) -> DataFrame:
+        return self._written("plan").where(F.col("load_type") == load_type)
+
+    def _written(self, step: str) -> DataFrame:
+        return self._raw.spark.read.parquet(f"{self._run_dir}/{step}")
+
+
+class ScheduledDatabaseRun(_PlannedRun):
+    """Carries season, qualifying and results through CSV, staging and production to the standings of every date."""
+
+    def standings(self) -> DataFrame:
+        """Both championships after every race date, with the type of load that each series got."""
+        tables = (
+            table.read().withColumns({"championship": F.lit(f"{name}s"), "entrant_ref": F.col(table.entrant)})
+            for name, table in self.database.standings.items()
+        )
+        rows = lookup_join(stack(*tables), self._written("plan"), "series_id")
+        points = F.col("cumulative_points").alias("points")
+        return rows.select(*SEASON, "championship", "race_date", "entrant_ref", "load_type", points, "standing")
+
+    def _loading_steps(self) -> dict[str, Callable[[], object]]:
+        return {
+            "full": self._stage_full,
+            "incremental": self._stage_incremental,
+            "publish": lambda: self.database.publish_changes(self._raw.race_schedule),
+        }
+
+    def _stage_full(self) -> None:
+        series = self._series_for(LoadType.FULL)
+        if not series.isEmpty():
+            load = Load(LoadType.FULL, self._extract_date, self._state_dir)
+            self.database.stage_seasons(self._raw, load, self._seasons, series)
+
+    def _stage_incremental(self) -> None:
+        weekends = self._raw.race_schedule.join(self._series_for(LoadType.INCREMENTAL), "series_id")
+        load = Load(LoadType.INCREMENTAL, self._extract_date, self._state_dir)
+        self.database.stage_weekends(self._raw, load, weekends.where(held_since_mark("event_date")))
+
+
+class ScheduledRun(_PlannedRun):
+    """The light run: it brings only the staging table of race results up to date, from the timing feed."""
+
     def summary(self) -> DataFrame:
         """Per series: its load type, the rows extracted and staged, and the length of its history."""
         counted = {
             "extracted_rows": self._written("extract"),
-            "staged_rows": self.results.read().join(self._raw.race_schedule, "weekend_id"),
-            "history_lines": self.history.read(),
+            "staged_rows": self.database.results.read().join(self._raw.race_schedule, "weekend_id"),
+            "history_lines": self.database.history.read(),
         }
         summary = self._written("plan").select("series_id", "load_type")
         for name, rows in counted.items():
             summary = summary.join(rows.groupBy("series_id").agg(F.count("*").alias(name)), "series_id", "left")
         return summary.fillna(0)
 
-    def _plan(self) -> None:
-        side_by_side(
-            self._raw.spark,
-            lambda: self.history.adopt(self._raw.load_history),
-            lambda: self.results.adopt(self._raw.stored_results.distinct()),
-        )
-        plan = choose_load_types(self.history.read(before=self._label), self._raw.race_schedule)
-        write_table(plan, self._run_dir, "plan")
+    def _loading_steps(self) -> dict[str, Callable[[], object]]:
+        return {"extract": self._extract, "staging": self._stage}
 
     def _extract(self) -> None:
-        weekends = self._planned_weekends().where(is_due("load_type", self._seasons))
-        write_table(race_entries(self._raw.session_results, weekends, *STAGED_VALUES), self._run_dir, "extract")
+        planned = self._raw.race_schedule.join(self._written("plan"), "series_id")
+        weekends = planned.where(is_due("load_type", self._seasons))
+        results = id_prefilter(weekends.select("weekend_id"))(self._raw.session_results)
+        write_table(race_entries(results, weekends, *STAGED_VALUES), self._run_dir, "extract")
 
     def _stage(self) -> None:
-        replaced = self._planned_weekends().where(F.col("load_type") == LoadType.FULL)
-        self.results.upsert(
-            staged_rows(self._written("extract"), self._extract_date),
-            self._label,
-            clearing=self.results.read().join(replaced, "weekend_id", "left_semi"),
-        )
-
-    def _record(self) -> None:
-        self.history.record_each(self._written("plan"), self._extract_date, self._label)
-
-    def _planned_weekends(self) -> DataFrame:
-        return self._raw.race_schedule.join(self._written("plan"), "series_id")
-
-    def _written(self, step: str) -> DataFrame:
-        return self._raw.spark.read.parquet(f"{self._run_dir}/{step}")
+        staging = self.database.results
+        replaced = self._raw.race_schedule.join(self._series_for(LoadType.FULL), "series_id")
+        rows = staged_rows(self._written("extract"), self._extract_date)
+        staging.upsert(rows, self._label, clearing=staging.read().join(replaced, "weekend_id", "left_semi"))
+
+
+def scheduled_database_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole scheduled run, with a load type for each series; returns both standings after every race date."""
+    run = ScheduledDatabaseRun(RawTables(spark, data_dir), QUERY_EXTRACT_DATE, new_work_folder(spark, "scheduled"))
+    run.run()
+    run.database.create_views()
+    return run.standings()
 
 
 def scheduled_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:

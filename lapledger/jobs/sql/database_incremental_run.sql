@@ -1,5 +1,8 @@
 WITH incoming AS (
-    SELECT weekend_id, driver_number, driver_ref, try_cast(points_text AS DOUBLE) AS points, entry_no
+    SELECT weekend_id, driver_number, driver_ref,
+        try_cast(regexp_extract(points_text, '^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$') AS DOUBLE)
+            AS points,
+        entry_no
     FROM (${document_entries}) JOIN (${races_since_mark}) USING (series_id, season_year, race_round)
     WHERE endpoint = 'results' AND is_current AND driver_number IS NOT NULL
 ), staged AS (

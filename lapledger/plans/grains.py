@@ -2,14 +2,17 @@
 
 Rows that come from documents carry ``rejected_for``: the required columns that are missing or
 unreadable, joined by commas, and empty for a row that can be loaded.
+
+Names and codes collide, and cleaning alters text. So each layout is followed by its *carried* columns:
+what staging needs of the source beside it.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.domain import ENTRY, ROUND, SEASON
+from lapledger.domain import ROUND, SEASON
 from lapledger.functions.numbers import plain_decimal, whole_number
 from lapledger.functions.racing import (
     NO_FASTEST_LAP,
@@ -26,7 +29,7 @@ from lapledger.operators.joins import lookup_join
 from lapledger.plans.document_checks import REQUIRED_QUALIFYING_FIELDS
 from lapledger.plans.load_planning import held_since_mark
 from lapledger.plans.qualifying import SEGMENTS
-from lapledger.plans.result_changes import last_entry_per_number
+from lapledger.sources.documents import DOCUMENT_ORDER
 
 _REQUIRED_OF_RACE = ("race_name", "track_name", "race_date", "race_time", "country", "city")
 _REQUIRED_OF_NEW_ENTRY = ("race_name", "race_date", "surname", "driver_code", "position", "team_ref")
@@ -35,6 +38,8 @@ _REQUIRED_OF_NEW_RESULT = (*_REQUIRED_OF_NEW_ENTRY, "track_name", "permanent_num
 
 # The columns of the timing feed from which ``result_rows`` are made.
 RESULT_INPUTS = (
+    "driver_ref",
+    "team_ref",
     "team_name",
     "first_name",
     "last_name",
@@ -45,6 +50,16 @@ RESULT_INPUTS = (
     "points",
 )
 
+_ORIGIN = ("circuit_ref", *DOCUMENT_ORDER)
+SEASON_CARRIED = (*_ORIGIN, "race_no")
+QUALIFYING_CARRIED = ("driver_ref", "team_ref", *_ORIGIN, "entry_no")
+RESULTS_CARRIED = ("driver_ref", "team_ref", "finish_position", "status_text")
+NEW_QUALIFYING_CARRIED = (
+    *("track_name", "quali_time", "country", "city", "car_no", "forename", "driver_nationality", "date_of_birth"),
+    *("team_name", "team_nationality", "driver_ref", *_ORIGIN, "entry_no"),
+)
+NEW_RESULTS_CARRIED = ("weekend_id", "car_number", "driver_ref", "forename", "team_name", "finish_position")
+
 
 def accepted(rows: DataFrame) -> DataFrame:
     """The checked rows that can be loaded."""
@@ -67,6 +82,7 @@ def season_rows(races: DataFrame) -> DataFrame:
         without_zone_mark("race_time").alias("race_time"),
         "country",
         "city",
+        *SEASON_CARRIED,
         _rejected_for(_REQUIRED_OF_RACE),
     )
 
@@ -74,11 +90,12 @@ def season_rows(races: DataFrame) -> DataFrame:
 def with_race_ordinal(calendar: DataFrame) -> DataFrame:
     """Number each season's rounds from 1, without the gaps that rejected or missing rounds leave."""
     ordinals = with_shared_rank(calendar.select(ROUND).distinct(), SEASON, "race_round", "race_ordinal")
-    return calendar.join(ordinals, ROUND).select(*calendar.columns, "race_ordinal")
+    layout = calendar.drop(*SEASON_CARRIED).columns
+    return calendar.join(ordinals, ROUND).select(*layout, "race_ordinal", *SEASON_CARRIED)
 
 
-def qualifying_rows(entries: DataFrame, *carried: str) -> DataFrame:
-    """Flattened qualifying entries in the layout of a full load, checked, with any carried columns."""
+def qualifying_rows(entries: DataFrame) -> DataFrame:
+    """Flattened qualifying entries in the layout of a full load, checked."""
     typed = entries.withColumns(
         {
             "race_date": calendar_day("race_date"),
@@ -106,13 +123,13 @@ def qualifying_rows(entries: DataFrame, *carried: str) -> DataFrame:
         "team_name",
         "team_nationality",
         *(F.coalesce(segment, F.lit(NO_QUALIFYING_TIME)).alias(f"best_{segment}") for segment in SEGMENTS),
-        *carried,
+        *QUALIFYING_CARRIED,
         _rejected_for(REQUIRED_QUALIFYING_FIELDS.values()),
     )
 
 
-def result_rows(entries: DataFrame, *carried: str) -> DataFrame:
-    """Race entries of the timing feed in the layout of a full load, with any carried columns unchanged."""
+def result_rows(entries: DataFrame) -> DataFrame:
+    """Race entries of the timing feed in the layout of a full load."""
     return entries.select(
         "series_id",
         "weekend_id",
@@ -128,13 +145,19 @@ def result_rows(entries: DataFrame, *carried: str) -> DataFrame:
         places_gained_text("grid_position", place("finish_position")).alias("pos_change"),
         "season_year",
         blank_to_zero("event_name").alias("race_name"),
-        *carried,
+        *RESULTS_CARRIED,
     )
 
 
-def new_qualifying_rows(entries: DataFrame, marks: DataFrame) -> DataFrame:
-    """Qualifying entries of races held since the mark, in the layout of an incremental load, checked."""
-    return _not_loaded_yet(entries, marks).select(
+def new_qualifying_rows(entries: DataFrame) -> DataFrame:
+    """Flattened qualifying entries in the layout of an incremental load, checked."""
+    typed = {
+        "race_date": calendar_day("race_date"),
+        "date_of_birth": calendar_day("date_of_birth"),
+        "quali_time": without_zone_mark("race_time"),
+        "car_no": whole_number("permanent_number"),
+    }
+    return entries.withColumns(typed).select(
         *ROUND,
         "race_name",
         F.col("race_date").alias("quali_date"),
@@ -144,13 +167,21 @@ def new_qualifying_rows(entries: DataFrame, marks: DataFrame) -> DataFrame:
         whole_number("position").alias("quali_pos"),
         F.col("team_ref").alias("team_id"),
         *cascaded_segment_times(*SEGMENTS),
+        *NEW_QUALIFYING_CARRIED,
         _rejected_for(_REQUIRED_OF_NEW_QUALIFYING),
     )
 
 
-def new_result_rows(entries: DataFrame, marks: DataFrame) -> DataFrame:
-    """Result entries of races held since the mark, in the layout of an incremental load, checked."""
-    return _not_loaded_yet(entries, marks).select(
+def new_result_rows(entries: DataFrame, read_points: Callable[[str], Column] = plain_decimal) -> DataFrame:
+    """Flattened result entries with their ``weekend_id`` in the layout of an incremental load, checked."""
+    # Documents number all cars through; only the position's text tells that one was not classified.
+    unclassified = F.col("position_text").isNotNull() & place("position_text").isNull()
+    typed = {
+        "race_date": calendar_day("race_date"),
+        "car_number": F.col("driver_number"),
+        "finish_position": F.when(unclassified, UNCLASSIFIED).otherwise(F.col("position")),
+    }
+    return entries.withColumns(typed).select(
         *ROUND,
         "race_name",
         "track_name",
@@ -162,35 +193,17 @@ def new_result_rows(entries: DataFrame, marks: DataFrame) -> DataFrame:
         whole_number("grid").alias("start_pos"),
         whole_number("position").alias("finishing_pos"),
         F.coalesce("fastest_lap", F.lit(NO_FASTEST_LAP)).alias("fastest_lap"),
-        plain_decimal("points").alias("points"),
+        read_points("points").alias("points"),
         F.col("status").alias("race_status"),
+        *NEW_RESULTS_CARRIED,
         _rejected_for(_REQUIRED_OF_NEW_RESULT),
     )
 
 
-def document_results(entries: DataFrame, weekends: DataFrame) -> DataFrame:
-    """Result entries of current documents in the shape of the staging table, for the given weekends."""
-    # Documents number all cars through; only the position's text tells that one was not classified.
-    unclassified = F.col("position_text").isNotNull() & place("position_text").isNull()
-    staged = entries.select(
-        *ROUND,
-        "entry_no",
-        "driver_number",
-        "driver_ref",
-        "team_ref",
-        F.when(unclassified, UNCLASSIFIED).otherwise(F.col("position")).alias("finish_position"),
-        plain_decimal("grid").alias("grid_position"),
-        F.col("status").alias("status_text"),
-        F.col("points").try_cast("double").alias("points"),
-    )
-    cars = last_entry_per_number(staged).join(weekends.select("weekend_id", *ROUND), ROUND)
-    return cars.select(*ENTRY, *(name for name in staged.columns if name not in ("entry_no", *ENTRY)))
-
-
-def _not_loaded_yet(entries: DataFrame, marks: DataFrame) -> DataFrame:
-    """Entries after the mark, and those with an unreadable date, which are then rejected."""
-    dated = lookup_join(entries.withColumn("race_date", calendar_day("race_date")), marks, "series_id")
-    return dated.where(F.col("race_date").isNull() | held_since_mark("race_date"))
+def not_loaded_yet(entries: DataFrame, marks: DataFrame) -> DataFrame:
+    """Entries that their document dates after the mark, and those with an unreadable date, to be rejected."""
+    dated = lookup_join(entries.withColumn("race_day", calendar_day("race_date")), marks, "series_id")
+    return dated.where(F.col("race_day").isNull() | held_since_mark("race_day"))
 
 
 def _rejected_for(required: Iterable[str]) -> Column:

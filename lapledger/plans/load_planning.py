@@ -36,6 +36,12 @@ def races_since_mark(schedule: DataFrame, marks: DataFrame) -> DataFrame:
     return lookup_join(schedule, marks, "series_id").where(held_since_mark("event_date")).drop("mark")
 
 
+def passed_over(schedule: DataFrame, marks: DataFrame, staged: DataFrame) -> DataFrame:
+    """The races up to their series' mark that have no staged result, and that no incremental load will take."""
+    held = lookup_join(scheduled_races(schedule), marks, "series_id").where(F.col("event_date") <= F.col("mark"))
+    return held.join(staged.select("weekend_id").distinct(), "weekend_id", "left_anti").drop("mark")
+
+
 def is_due(load_type: str, seasons: Seasons) -> Column:
     """True for the scheduled weekends that a load takes, given the column with its type."""
     return F.when(F.col(load_type) == LoadType.FULL, is_race(seasons)).otherwise(held_since_mark("event_date"))
@@ -92,7 +98,7 @@ def find_backfill(raw: RawTables) -> DataFrame:
     result_documents = race_documents(parse_documents(raw.result_docs, RESULTS_ENDPOINT.only("position")))
     qualifying_documents = race_documents(parse_documents(raw.qualifying_docs, QUALIFYING_ENDPOINT.only("position")))
     flags = ["no_results_doc", "no_qualifying_doc", "no_session_results", "behind_mark"]
-    passed_over = F.col("not_stored") & (F.col("event_date") <= F.col("mark"))
+    is_behind = F.col("not_stored") & (F.col("event_date") <= F.col("mark"))
     return (
         scheduled_races(raw.race_schedule)
         .transform(_flag_absence, result_documents, ROUND, "no_results_doc")
@@ -100,7 +106,7 @@ def find_backfill(raw: RawTables) -> DataFrame:
         .transform(_flag_absence, raw.session_results.where(in_session(RACE)), ["weekend_id"], "no_session_results")
         .transform(_flag_absence, raw.stored_results, ["weekend_id"], "not_stored")
         .transform(lookup_join, load_marks(raw.load_history), "series_id", "left")
-        .withColumn("behind_mark", F.coalesce(passed_over, F.lit(False)))
+        .withColumn("behind_mark", F.coalesce(is_behind, F.lit(False)))
         .where(F.greatest(*flags))
         .select("weekend_id", *ROUND, *flags)
     )

@@ -14,6 +14,7 @@ from lapledger.sources.tables import RawTables
 
 # What the staging table holds of a car's race result, beside its key and extract date.
 STAGED_VALUES = ("driver_ref", "team_ref", "finish_position", "grid_position", "status_text", "points")
+ENTRANT_NAMES = ("forename", "surname", "team_name")
 
 # A new version of a result starts when one of these changes.
 _OUTCOME = ("finish_position", "status_text", "points")

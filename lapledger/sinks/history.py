@@ -14,32 +14,39 @@ from lapledger.sources.schemas import RAW_SCHEMAS
 class LoadHistory(KeyedTable):
     """The history lines of every series.
 
-    A run reads the history as it was ``before`` its own label and records itself last. So a rerun
-    or a restart starts from the same marks, and a mark never gets ahead of the data.
+    A run reads the history as it was ``before`` its own label, and its lines get their date last. So a
+    rerun or a restart starts from the same marks, and a mark never gets ahead of the data.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, f"{output_dir}/load_history", ["series_id"], RAW_SCHEMAS["load_history"])
 
+    def begin(self, load: Load, covered: DataFrame) -> None:
+        """Give the series that occur in ``covered`` the load's line, as yet without a date."""
+        self.record_each(_typed_series(load, covered), None, load.label)
+
     def record(self, load: Load, covered: DataFrame) -> None:
         """Record a finished load for the series that occur in ``covered``."""
-        series = covered.select("series_id", F.lit(load.load_type).alias("load_type")).distinct()
-        self.record_each(series, load.extract_date, load.label)
+        self.record_each(_typed_series(load, covered), load.extract_date, load.label)
+
+    def record_each(self, series: DataFrame, extract_date: date | None, label: str) -> None:
+        """Record each series' ``load_type``: a full load starts its history anew, another adds one line.
 
-    def record_each(self, series: DataFrame, extract_date: date, label: str) -> None:
-        """Record each series' ``load_type``: a full load starts its history anew, another adds one line."""
+        A series that already has a line of this label keeps that one, which is given the date if it has none.
+        """
         is_full = F.col("load_type") == LoadType.FULL
-        continuing = series.where(~is_full).join(self.written_under({label}), self.key, "left_anti")
-        kept = self.rows_for(continuing)
+        kept = self.rows_for(series.where(~is_full))
         lengths = kept.groupBy(self.key).agg(F.max("line_no").alias("last_line_no"))
-        new_lines = (
-            continuing.unionByName(series.where(is_full))
-            .join(lengths, self.key, "left")
-            .select(
-                "series_id",
-                (F.zeroifnull("last_line_no") + 1).alias("line_no"),
-                F.col("load_type").alias("line_text"),
-                F.lit(extract_date).alias("extract_date"),
-            )
+        begun = self.written_under({label}).groupBy(self.key).agg(F.max("line_no").alias("own_line_no"))
+        line_no = F.when(is_full, 1).otherwise(F.coalesce("own_line_no", F.zeroifnull("last_line_no") + 1))
+        own_lines = (
+            series.join(lengths, self.key, "left")
+            .join(begun, self.key, "left")
+            .select("series_id", line_no, "load_type", F.lit(extract_date).cast("date"))
         )
-        self.upsert(kept.unionByName(new_lines), label)
+        lines = kept.union(own_lines).groupBy("series_id", "line_no")
+        self.upsert(lines.agg(*(F.max(name).alias(name) for name in ("line_text", "extract_date"))), label)
+
+
+def _typed_series(load: Load, covered: DataFrame) -> DataFrame:
+    return covered.select("series_id", F.lit(load.load_type).alias("load_type")).distinct()

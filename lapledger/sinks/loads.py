@@ -63,9 +63,18 @@ class Load:
         """The folder of Parquet tables that report on the load."""
         return f"{self.output_dir}/reports/{self.label}"
 
+    @property
+    def csv_dir(self) -> str:
+        """The folder with the extracts of all loads of this type."""
+        return f"{self.output_dir}/{self.load_type}Processed"
+
+    def csv_name(self, table: str) -> str:
+        """What an extract is called in that folder."""
+        return f"{table}-{self.extract_date}.csv"
+
     def csv_path(self, table: str) -> str:
         """The folder of CSV part files that holds an extract."""
-        return f"{self.output_dir}/{self.load_type}Processed/{table}-{self.extract_date}.csv"
+        return f"{self.csv_dir}/{self.csv_name(table)}"
 
     def write_csv(self, table: str, rows: DataFrame) -> DataFrame:
         """Write an extract and return it as it reads back from the files."""

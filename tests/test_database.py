@@ -5,10 +5,12 @@ from unittest.mock import patch
 import pytest
 
 from lapledger.domain import LoadType
+from lapledger.jobs.catch_up import CatchUp
 from lapledger.jobs.change_capture import ResultsStaging, run_change_gate
 from lapledger.jobs.database import Database
+from lapledger.jobs.extracts import extract_all
 from lapledger.jobs.production import Production
-from lapledger.jobs.scheduled import ScheduledRun
+from lapledger.jobs.scheduled import ScheduledDatabaseRun, ScheduledRun
 from lapledger.plans.load_planning import load_marks
 from lapledger.plans.result_changes import source_results
 from lapledger.sinks.loads import Load
@@ -52,21 +54,37 @@ def test_a_full_run_is_carried_on_by_incremental_runs_even_after_a_failure(spark
     assert_rows(links, [(101, "red"), (102, "red"), (102, "blue"), (201, "red")])
     database.create_views()
     assert_rows(spark.sql("SELECT race_round, driver_ref FROM driver_qualifying"), [(1, "d1"), (2, "d1"), (2, "d2")])
-    history = [(1, 1, "Full", JANUARY), (1, 2, "Incremental", APRIL), (2, 1, "Full", JANUARY)]
-    assert_rows(database.history.read(), history)
+    assert_rows(spark.sql("SELECT driver_ref FROM driver_standings_2023_01_01"), [("d1",), ("d2",), ("d9",)])
+    lines = [(1, "Full", JANUARY), (2, "Incremental", None), (3, "Incremental", APRIL)]
+    assert_rows(database.history.read(), [(series_id, *line) for series_id in (1, 2) for line in lines])
 
-    kept = [f"{output}/{name}" for name in ("staging", "production", "published", "load_history")]
+    kept = [f"{output}/{name}" for name in ("staging", "production", "published")]
     before = files_in(*kept)
     database.run_incremental(raw, MAY)
     assert files_in(*kept) == before
 
 
-def test_an_idle_series_reaches_the_next_season(spark, make_raw, output):
-    new_year, last_week = date(2024, 1, 9), date(2024, 1, 2)
-    history = [history_line(1, 1, "Full", MAY), history_line(2, 1, "Full", last_week)]
+def test_every_series_with_a_mark_gets_one_line_that_is_dated_last(spark, make_raw, output):
+    history = [history_line(1, 1, "Full", MARCH), history_line(2, 1, "Full", None)]
+    raw, database = make_raw(race_schedule=SCHEDULE, load_history=history), Database(spark, output)
+    with patch.object(Database, "stage_weekends", side_effect=OSError), pytest.raises(OSError):
+        database.run_incremental(raw, MAY)
+    assert_rows(database.history.read().where("line_no > 1"), [(1, 2, "Incremental", None)])
+    database.run_incremental(raw, MAY)
+    assert_rows(database.history.read().where("line_no > 1"), [(1, 2, "Incremental", MAY)])
+
+
+def test_a_database_reads_only_numbers_as_points_and_writes_the_layout_of_the_extracts(spark, make_raw, output):
+    entries = [entry("1", points="25d", Q2="1:19.000"), entry("2", points="3f"), entry("3", points="1e1")]
+    documents = {"result_docs": [document(2, entries)], "qualifying_docs": [document(2, entries)]}
+    raw = make_raw(race_schedule=SCHEDULE, load_history=[history_line(1, 1, "Full", JANUARY)], **documents)
     database = Database(spark, output)
-    database.run_incremental(make_raw(race_schedule=SCHEDULE, load_history=history), new_year)
-    assert_rows(load_marks(database.history.read()), [(1, new_year), (2, last_week)])
+    load, plain = database.run_incremental(raw, MARCH), Load(LoadType.INCREMENTAL, MARCH, f"{output}/plain")
+    assert_rows(database.driver_points.read().select("driver_ref", "points"), [("d1", 0.0), ("d2", 0.0), ("d3", 10.0)])
+    assert_rows(database.qualifying.read().select("best_q2").distinct(), [("0",)])
+    extract_all(raw, plain)
+    for table in ("Qualifying", "Results"):
+        assert spark.read.csv(load.csv_path(table)).first() == spark.read.csv(plain.csv_path(table)).first()
 
 
 def test_catching_up_brings_a_penalty_from_before_the_mark(spark, make_raw, output):
@@ -75,9 +93,69 @@ def test_catching_up_brings_a_penalty_from_before_the_mark(spark, make_raw, outp
     database = Database(spark, output)
     database.run_incremental(raw, APRIL)
     assert_rows(database.driver_points.read().select("points"), [(25.0,)])
-    database.catch_up(raw, MAY)
+    CatchUp(raw, MAY, output).load_penalties()
     assert_rows(database.driver_points.read().select("points"), [(18.0,)])
-    assert_rows(load_marks(database.history.read()), [(1, MARCH)])
+    assert_rows(load_marks(database.history.read()), [(1, APRIL)])
+
+
+def test_late_races_are_caught_up_until_both_of_their_documents_are_in(make_raw, output):
+    tables = {
+        "race_schedule": [*SCHEDULE, weekend(4)],
+        "load_history": [history_line(series_id, 1, "Full", MARCH) for series_id in (1, 2)],
+        "stored_results": [result(101, "1", 1, 25.0), result(201, "9", 1, 10.0)],
+        "result_docs": [document(n, [entry("2", points="1"), entry("2", points="25"), entry(None)]) for n in (1, 2, 4)],
+    }
+    first = CatchUp(make_raw(**tables, qualifying_docs=[document(2, [], http_status=503)]), APRIL, output)
+    table = first.championships_after(first.load_late_races())
+    assert_rows(table, [(1, 2023, "d1", 0, 0, 25.0, 1), (1, 2023, "d2", 1, 0, 25.0, 1)])
+    assert_rows(first.lacking.read().select("weekend_id", "grain"), [(102, "Qualifying")])
+
+    second = CatchUp(make_raw(**tables, qualifying_docs=[document(2, [entry("3")])]), MAY, output)
+    second.load_late_races()
+    database = second.database
+    assert_rows(second.lacking.read(), [])
+    assert_rows(database.production.driver_qualifying.read().select("race_round", "driver_ref"), [(2, "d3")])
+    assert dict(rows_of(database.driver_points.read().select("driver_ref", "points"))) == {"d1": 25, "d2": 25, "d9": 10}
+    assert_rows(load_marks(database.history.read()), [(1, MARCH), (2, MARCH)])
+
+    kept = [f"{output}/{name}" for name in ("staging", "production", "published", "load_history")]
+    before = files_in(*kept)
+    assert_rows(second.load_late_races(), [])
+    assert files_in(*kept) == before
+
+
+def test_a_scheduled_run_takes_each_series_through_all_grains_although_it_stops(spark, make_raw, output):
+    documents = [document(2, [entry("2", points="18")]), document(1, [entry("9", team="blue")], series_id=2)]
+    raw = make_raw(
+        race_schedule=SCHEDULE,
+        load_history=[history_line(*line) for line in ((1, 1, "Full", JANUARY), (2, 1, "", None), (2, 2, "Full", MAY))],
+        stored_results=[result(101, "1", 1, 25.0), result(201, "8", 1, 99.0)],
+        session_results=[result(201, "7", 1, 10.0, team_ref="green", team_name="Green", last_name="Seven")],
+        result_docs=documents,
+        qualifying_docs=documents,
+    )
+    with patch.object(Database, "publish_changes", side_effect=OSError), pytest.raises(OSError):
+        ScheduledDatabaseRun(raw, MARCH, output).run()
+    run = ScheduledDatabaseRun(raw, MARCH, output)
+    run.run()
+
+    production = run.database.production
+    final = run.standings().where("championship = 'drivers' AND (series_id = 2 OR month(race_date) = 2)")
+    assert_rows(
+        final.select("entrant_ref", "load_type", "points", "standing"),
+        [("d1", "Incremental", 25.0, 1), ("d2", "Incremental", 18.0, 2), ("d7", "Full", 10.0, 1)],
+    )
+    history = [(1, 1, "Full", JANUARY), (1, 2, "Incremental", MARCH), (2, 1, "Full", MARCH)]
+    assert_rows(run.database.history.read(), history)
+    names = [("d1", None), ("d2", "Number 2"), ("d7", "Seven"), ("d9", "Number 9")]
+    assert_rows(production.drivers.read().select("driver_ref", "surname"), names)
+    assert_rows(production.teams.read().select("team_name"), [("Red",), ("Blue",), ("Green",)])
+    assert_rows(
+        production.races.read().select("series_id", "race_date", "race_time"),
+        [(1, date(2023, 1, 1), None), (1, date(2023, 2, 1), "14:00:00"), (2, date(2023, 1, 1), "14:00:00")],
+    )
+    files = {path.parent.name[0] + path.name.partition("-")[0] for path in Path(output).glob("*Processed/*.csv")}
+    assert files == {"FSeason", "FQualifying", "FResults", "IQualifying", "IResults"}
 
 
 def test_a_second_full_run_leaves_the_same_tables(spark, make_raw, output):

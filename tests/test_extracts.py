@@ -7,6 +7,7 @@ from lapledger.domain import LoadType
 from lapledger.jobs import extracts
 from lapledger.jobs.exports import export_laps
 from lapledger.jobs.quarantine import sort_documents
+from lapledger.plans import grains
 from lapledger.sinks.history import LoadHistory
 from lapledger.sinks.loads import Load
 from tests.builders import document, entry, history_line, lap, result, weekend
@@ -34,9 +35,9 @@ def test_season_keeps_its_last_round_and_quarantines_the_rest(spark, make_raw, f
         document(3, [], body="<html>"),
         document(4, []),
     ]
-    calendar = extracts.extract_season(make_raw(result_docs=documents), full)
+    calendar = extracts.extract_season(make_raw(result_docs=documents).result_docs, full)
     assert_rows(
-        calendar,
+        calendar.drop(*grains.SEASON_CARRIED),
         [
             (1, 2023, "Race 1", "The Ring", 1, date(2023, 1, 1), "14:00:00", "Land", "Town", 1),
             (1, 2023, "Race 4", "The Ring", 4, date(2023, 4, 1), "14:00:00", "Land", "Town", 2),
@@ -56,7 +57,7 @@ def test_results_are_cleaned_and_start_the_history(spark, make_raw, full):
     ]
     written = extracts.extract_results(make_raw(race_schedule=[weekend(0), weekend(1)], session_results=results), full)
     assert_rows(
-        written,
+        written.drop(*grains.RESULTS_CARRIED),
         [
             (1, 101, "1", "Red", "0", None, 2, 5.0, "1:27:34.500000", "Finished", 18.0, "3", 2023, "Race 1"),
             (1, 101, "2", None, None, None, None, 5.0, "0", "Engine", 0.0, "R", 2023, "Race 1"),

@@ -1,14 +1,14 @@
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from lapledger.domain import LoadType
-from lapledger.jobs.production import Production
+from lapledger.jobs.production import Production, production_race_results
 from lapledger.operators.keys import IntegrityError
 from lapledger.sources.documents import QUALIFYING_ENDPOINT, current_entries
 from lapledger.workspace import materialize
-from tests.builders import document, entry
+from tests.builders import document, entry, result, weekend
 from tests.compare import assert_rows, rows_of
 
 
@@ -63,3 +63,25 @@ def test_a_link_that_does_not_resolve_fails_the_check(spark, entries_of, output)
     links.replace(links.read().withColumn("driver_key", -F.col("driver_key")))
     with pytest.raises(IntegrityError, match="driver_key missing from drivers: 1"):
         production.check()
+
+
+def test_results_get_dated_races_and_the_last_names_that_were_given(spark, make_raw):
+    raw = make_raw(
+        race_schedule=[weekend(1), weekend(2), weekend(2, weekend_id=112, event_date=date(2023, 2, 2))],
+        result_docs=[document(1, [], race={"date": "2023-01-03"}), document(2, [], race={"date": "2023-02-30"})],
+        session_results=[
+            result(101, "1", 1, 25.0, last_name="Before", team_name="Red"),
+            result(102, "1", 1, last_name="After", team_name=" "),
+            result(112, "2", 1, last_name="Nobody", driver_ref="", team_ref=None),
+        ],
+    )
+    rows = production_race_results(spark, raw.data_dir)
+    assert rows.select("race_key").distinct().count() == 3
+    assert_rows(
+        rows.select("weekend_id", F.isnull("driver_key"), "race_date", "race_time", "surname", "team_name"),
+        [
+            (101, False, date(2023, 1, 3), "14:00:00", "After", "Red"),
+            (102, False, date(2023, 2, 1), "14:00:00", "After", "Red"),
+            (112, True, date(2023, 2, 2), "14:00:00", None, None),
+        ],
+    )
