@@ -12,7 +12,9 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     action()
     context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
-    return list(map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+    # A long session forgets skipped stages first.
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return list(map(context.statusStore().lastStageAttempt, known))
 
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
