@@ -3,6 +3,7 @@
 import base64
 import json
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -45,24 +46,34 @@ class ByteBpe:
         _require_plain_byte_level(json.loads(definition))
         self._definition = spark.sparkContext.broadcast(definition)
 
+    @property
+    def codec(self) -> "Codec":
+        """The tokenizer of the calling process, for work on Arrow arrays inside a task."""
+        return _codec(self._definition.value)
+
+    def apply(self, work: Callable[["Codec", pa.Array], pa.Array], values: Column, result_type: str) -> Column:
+        """Do several steps on texts or ids in one go. Each column function of a query takes a Python worker."""
+        return sliced_udf(lambda some: work(self.codec, some), result_type)(values)
+
     def encode(self, text: ColumnOrName = "text") -> Column:
         """The token ids of a text."""
-        definition = self._definition
-        return sliced_udf(lambda texts: _codec(definition.value).encode(texts), "array<int>")(whole_text(text))
+        return self.apply(Codec.encode, whole_text(text), "array<int>")
 
     def encode_with_offsets(self, text: ColumnOrName = "text") -> Column:
         """A struct of ``ids`` and, in code points, the ``starts`` and ``ends`` of the characters that each touches.
 
         Where a character is split over several tokens, all of them cover it.
         """
-        definition = self._definition
         layout = "struct<ids: array<int>, starts: array<int>, ends: array<int>>"
-        return sliced_udf(lambda texts: _codec(definition.value).encode_with_offsets(texts), layout)(whole_text(text))
+        return self.apply(Codec.encode_with_offsets, whole_text(text), layout)
+
+    def encode_verified(self, text: ColumnOrName = "text") -> Column:
+        """A struct of ``ids`` and ``round_trip``: whether they decode to the text again."""
+        return self.apply(Codec.encode_verified, whole_text(text), "struct<ids: array<int>, round_trip: boolean>")
 
     def decode_bytes(self, ids: ColumnOrName = "ids") -> Column:
         """The exact bytes that ids stand for. An id outside the vocabulary is an error."""
-        definition = self._definition
-        return sliced_udf(lambda lists: _codec(definition.value).decode(lists), "binary")(as_column(ids))
+        return self.apply(Codec.decode, as_column(ids), "binary")
 
     def decode(self, ids: ColumnOrName = "ids") -> Column:
         """The text that ids stand for.
@@ -73,8 +84,8 @@ class ByteBpe:
         return F.make_valid_utf8(self.decode_bytes(ids).cast("string"))
 
 
-class _Codec:
-    """The tokenizer of one Python worker, with the bytes of each of its tokens."""
+class Codec:
+    """What the column functions of ``ByteBpe`` do, on Arrow arrays of non-null texts or of id lists."""
 
     def __init__(self, definition: str) -> None:
         # Spark already runs one task on every core.
@@ -120,6 +131,10 @@ class _Codec:
         offsets = (as_lists(places.astype(np.int32), bounds) for places in (starts, ends))
         return pa.StructArray.from_arrays([lists, *offsets], ["ids", "starts", "ends"])
 
+    def encode_verified(self, texts: pa.Array) -> pa.StructArray:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, pc.equal(self.decode(ids), texts)], ["ids", "round_trip"])
+
     def decode(self, lists: pa.ListArray) -> pa.Array:
         data, token_bounds = bytes_of(self._bytes.take(lists.flatten()))
         return as_binaries(data, token_bounds[bounds_of(lists)])
@@ -155,8 +170,8 @@ def _leads_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _codec(definition: str) -> _Codec:
-    return _Codec(definition)
+def _codec(definition: str) -> Codec:
+    return Codec(definition)
 
 
 def _definition_from_ranks(lines: str) -> str:

@@ -2,7 +2,6 @@
 
 import hashlib
 import zlib
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.llm import corpus
+from lapledger.llm.byte_bpe import Codec
 from lapledger.llm.corpus import read_table
 from lapledger.llm.exact_dedup import exact_groups
 from lapledger.llm.html_extraction import extract_articles
@@ -18,7 +18,7 @@ from lapledger.llm.mixing import mix_sources
 from lapledger.llm.quality_classifier import score_quality
 from lapledger.llm.quality_rules import judge_by_rules
 from lapledger.llm.substring_dedup import remove_repeats
-from lapledger.llm.texts import bounds_of, sliced_udf
+from lapledger.llm.texts import bounds_of, sliced_udf, whole_text
 from lapledger.llm.token_records import TokenRecords
 from lapledger.llm.toxicity import ToxicityModel
 from lapledger.workspace import new_work_folder
@@ -42,7 +42,9 @@ def token_record_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     records = TokenRecords(spark, new_work_folder(spark, "token-records"))
     records.write(docs, corpus.load_tokenizer(spark, corpus.TOKENIZER_FILE), END_OF_DOCUMENT)
-    return records.read().select("doc_id", "start", _token_count(), _of_id_bytes(zlib.crc32, "long").alias("ids_crc32"))
+    checksum = sliced_udf(lambda lists: pa.array(map(zlib.crc32, _id_bytes(lists)), pa.int64()), "long")
+    digests = {"n_tokens": F.size("ids").cast("long"), "ids_crc32": checksum(F.col("ids"))}
+    return records.read().withColumns(digests).drop("ids")
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,15 +80,9 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to, and the characters they cover."""
     docs = read_table(spark, data_dir, "documents")
     tokenizer = corpus.load_tokenizer(spark, corpus.RANKS_FILE)
-    encoded = docs.select("doc_id", tokenizer.encode_with_offsets("text").alias("tokens")).select("doc_id", "tokens.*")
-    covered = F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).cast("long")
-    return encoded.select("doc_id", "ids", covered.alias("n_chars")).select(
-        "doc_id",
-        _token_count(),
-        _of_id_bytes(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
-        F.sha2(tokenizer.decode_bytes("ids"), 256).alias("decoded_sha256"),
-        "n_chars",
-    )
+    layout = "struct<n_tokens: long, ids_sha256: string, decoded_sha256: string, n_chars: long>"
+    digests = tokenizer.apply(_round_trip_digests, whole_text(), layout)
+    return docs.select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
 
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,15 +113,17 @@ def _predictions(scores: DataFrame, held_out: Column, threshold: float) -> DataF
     )
 
 
-def _token_count() -> Column:
-    return F.size("ids").cast("long").alias("n_tokens")
-
-
-def _of_id_bytes(digest: Callable[[np.ndarray], int | str], result_type: str) -> Column:
-    """A digest of each row's ``ids`` as little-endian unsigned 32-bit integers."""
+def _round_trip_digests(codec: Codec, texts: pa.Array) -> pa.StructArray:
+    ids, _, ends = codec.encode_with_offsets(texts).flatten()
+    columns = {
+        "n_tokens": np.diff(bounds_of(ids)),
+        "ids_sha256": [hashlib.sha256(some).hexdigest() for some in _id_bytes(ids)],
+        "decoded_sha256": [hashlib.sha256(data).hexdigest() for data in codec.decode(ids).to_pylist()],
+        "n_chars": [offsets[-1].as_py() if len(offsets) else 0 for offsets in ends],
+    }
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    def digest_each(lists: pa.ListArray) -> pa.Array:
-        ids = lists.flatten().to_numpy().astype("<u4")
-        return pa.array([digest(some) for some in np.split(ids, bounds_of(lists)[1:-1])])
 
-    return sliced_udf(digest_each, result_type)(F.col("ids"))
+def _id_bytes(lists: pa.ListArray) -> list[np.ndarray]:
+    """Each list of ids as little-endian unsigned 32-bit integers."""
+    return np.split(lists.flatten().to_numpy().astype("<u4"), bounds_of(lists)[1:-1])
