@@ -114,15 +114,18 @@ class JaccardJoin:
         return materialize(texts.join(placed, "representative").dropDuplicates(["representative"]))
 
     def _cores(self, closeness: float) -> DataFrame:
-        """In each region of several blocks, the texts that are more similar than so to its most central, ``root``."""
+        """In each region of several blocks, the texts above that similarity to its most central one, the ``root``."""
         central = F.max_by("representative", F.struct("meetings", "representative")).alias("root")
         blocks = F.ceil(F.sum(self._room) / self._block_bytes).alias("blocks")
         large = self._candidates.groupBy("region").agg(central, blocks).where(F.col("blocks") > 1)
-        centres = large.join(self._candidates.select("representative", "text").toDF("root", "centre"), "root")
-        members = lookup_join(self._candidates, centres, "region")
-        parts = members.withColumn("part", F.pmod(F.xxhash64("representative"), "blocks")).groupBy("root", "part")
+        members = lookup_join(self._candidates, large, "region").select(
+            "root", F.pmod(F.xxhash64("representative"), "blocks").alias("part"), "representative", "copies", "text"
+        )
+        texts = self._candidates.select("representative", "text").toDF("centre", "text")
+        centres = lookup_join(members.select("root", "part").distinct().toDF("centre", "for_part"), texts, "centre")
+        parts = members.groupBy("root", "part").cogroup(centres.groupBy("centre", "for_part"))
         n, schema = self._n, "representative long, root long, copies long"
-        return parts.applyInArrow(lambda part: _near_centre(part, n, closeness), schema)
+        return parts.applyInArrow(lambda part, centre: _near_centre(part, centre, n, closeness), schema)
 
     def _verify(self, candidates: DataFrame, report: Callable[..., pa.Table], schema: str) -> DataFrame:
         """Compare the texts of every tile, and let ``report`` say what was found."""
@@ -167,8 +170,8 @@ def drop_near_copies(docs: DataFrame, **settings: float) -> DataFrame:
     return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).to(docs.schema)
 
 
-def _near_centre(part: pa.Table, n: int, closeness: float) -> pa.Table:
-    texts = pa.concat_arrays([*part["centre"][:1].chunks, *part["text"].chunks])
+def _near_centre(part: pa.Table, centre: pa.Table, n: int, closeness: float) -> pa.Table:
+    texts = pa.concat_arrays([*centre["text"].chunks, *part["text"].chunks])
     jaccard = jaccard_matrix(*word_ngrams(texts, n), np.arange(1), np.arange(1, len(texts)))
     return part.select(["representative", "root", "copies"]).filter(jaccard[0] > closeness)
 
