@@ -37,6 +37,7 @@ _FURNITURE_WORDS = set(
 _OTHER_TEXT_WORDS = set("comment comments discussion recommended related replies reply sponsored".split())
 # Classes that describe a state or one page, not a place in the template.
 _PASSING_CLASS = re.compile(r"(?:has|is|no|with|tag|category|author)[-_]|(?:active|even|odd|.*-open|.*-closed)$")
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -94,8 +95,8 @@ class PageLayout(HTMLParser):
         self._open, self._open_tags = [_Element("", body, False, "")], Counter()
         self._blocks: list[_Block] = []
         self._pieces, self._linked = [], 0
-        # Browsers read a marked section as a comment, whereas the parser rejects those that it does not know.
-        self.feed(html.replace("<![", "<!-["))
+        # The parser rejects marked sections that it does not know, and character numbers with thousands of digits.
+        self.feed(_LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<!-[")))
         self.close()
         self._end_block()
         self._score()

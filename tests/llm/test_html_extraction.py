@@ -48,6 +48,7 @@ def unmarked_page(number: int, story: str, remarks: str) -> str:
         ("<article><p>a<span hidden>b</span>c<p style='display: none'>d<p class=notice>e<p>f</article>", "ac\nf"),
         ("<article><p>a<div class='ad-slot'>b</div><aside>c</aside><form>d<button>e</button></form><p>f", "a\nf"),
         ("<nav>Menu</nav><div class=ad>Buy</div><footer>Imprint</footer>", ""),
+        pytest.param(f"<p>&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd", id="long numbers"),
         ("no markup at all", "no markup at all"),
         ("</div></p><![odd]><p>stray</span> tags", "stray tags"),
     ],

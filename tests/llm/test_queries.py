@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lapledger.llm import corpus, queries, statements
+from lapledger.llm.__main__ import main
 
 
 def table(folder: str, name: str) -> list[dict]:
@@ -103,7 +104,8 @@ def test_exact_copies_are_caught_by_the_looser_deduplications(spark, sample_dir)
     assert all(cut.n_removed == cut.n_bytes * (cut.n_bytes >= 50) for cut in map(cuts.get, copies))
 
 
-def test_the_mix_holds_about_one_epoch_of_every_source(spark, sample_dir):
-    rows, sources = queries.mixed_documents(spark, sample_dir).agg(F.count("*"), F.count_distinct("source")).first()
+def test_the_mix_holds_about_one_epoch_of_every_source(spark, sample_dir, output):
+    main(["mixed_documents", "--data", sample_dir, "--output", output])
+    rows, sources = spark.read.parquet(output).agg(F.count("*"), F.count_distinct("source")).first()
     docs = table(sample_dir, "documents")
     assert (rows, sources) == (pytest.approx(len(docs), rel=0.1), len({row["source"] for row in docs}))
