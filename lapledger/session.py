@@ -6,11 +6,13 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+_SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_HOT_JOINS: "true",
     # Whole runs use more than the default of 100 generated classes, and would compile them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -26,6 +28,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def split_hot_joins(spark: SparkSession) -> None:
+    """Switch on the one setting that joins with hot keys rely on, unless the session's owner has chosen."""
+    if spark.conf.get(_SPLIT_HOT_JOINS, None) is None:
+        spark.conf.set(_SPLIT_HOT_JOINS, "true")
+
+
 def share_import_path(spark: SparkSession) -> None:
     """Let Python workers on this machine import the library where it is neither installed nor shipped to them."""
     environment, root = spark.sparkContext.environment, str(Path(__file__).parents[1])

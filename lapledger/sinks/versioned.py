@@ -27,6 +27,8 @@ from lapledger.workspace import Folder, temporary_table
 LARGE_CHANGE_BYTES = 8 << 20
 
 _UNLABELLED = "write"
+# Put into the last completed folder by the write that follows it.
+_FOLLOWED = "_FOLLOWED"
 # A page is the least that a read can skip to.
 _SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
@@ -100,9 +102,9 @@ class _VersionFolders:
         return self._scan([version for version in later if version.label != _UNLABELLED])
 
     def _versions(self) -> list[_Version]:
-        """The completed writes. Numbers are taken in turn, so the last listing holds until the next one is."""
+        """The completed writes. The folder is listed again only when another write has begun since."""
         last = self._listed[-1] if self._listed else None
-        if not last or not self._folder.has(f"{last.name}/_SUCCESS") or self._folder.find(f"{last.number + 1:010d}-*"):
+        if not last or not self._folder.has(f"{last.name}/_SUCCESS") or self._folder.has(f"{last.name}/{_FOLLOWED}"):
             self._listed = [_Version.from_path(path) for path in self._folder.find("[0-9]*/_SUCCESS")]
         return self._listed
 
@@ -126,11 +128,16 @@ class _VersionFolders:
         groups = [[version] for version in versions] if self._partition_by else [versions]
         return reduce(DataFrame.union, (self._spark.read.schema(schema).parquet(*map(self._path, g)) for g in groups))
 
+    def _next_number(self, last: _Version | None) -> int:
+        """Take the number after the last completed write, or after the attempts that have failed since."""
+        if last and not self._folder.has(f"{last.name}/{_FOLLOWED}"):
+            self._folder.touch(f"{last.name}/{_FOLLOWED}")
+            return last.number + 1
+        return max((_Version.from_path(path).number for path in self._folder.find("[0-9]*")), default=0) + 1
+
     def _write(self, rows: DataFrame, label: str, since: int | None = None) -> _Version:
         earlier = self._versions()
-        number = earlier[-1].number + 1 if earlier else 1
-        while self._folder.find(f"{number:010d}-*"):
-            number += 1
+        number = self._next_number(earlier[-1] if earlier else None)
         version = _Version(number, number if since is None else since, label)
         if self._partition_by and not earlier:
             # Without rows a partitioned write leaves no file that could tell the columns.

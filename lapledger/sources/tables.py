@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapledger.session import split_hot_joins
 from lapledger.sources.schemas import RAW_KEYS, RAW_SCHEMAS
 
 # Reader options. By default a stream would ignore a file that is a week older than the newest one.
@@ -14,6 +15,7 @@ class RawTables:
     """Opens each table on first use, with its declared schema."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        split_hot_joins(spark)
         self.spark = spark
         self.data_dir = data_dir
 

@@ -1,7 +1,7 @@
 import math
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 from urllib.parse import urlparse
 
 import pytest
@@ -13,7 +13,7 @@ from lapledger.sinks import versioned
 from lapledger.sinks.journal import run_steps
 from lapledger.sinks.loads import Load
 from lapledger.sinks.versioned import AppendTable, KeyedTable
-from lapledger.workspace import new_work_folder, shared_folder, temporary_table
+from lapledger.workspace import Folder, new_work_folder, shared_folder, temporary_table
 from tests.builders import failing, frame
 from tests.compare import assert_rows
 
@@ -102,6 +102,28 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, rows, output, write):
     assert_rows(table.read(), [(1, "new")])
 
 
+def test_a_table_is_listed_again_only_after_another_writer(spark, rows, output):
+    table = KeyedTable(spark, output, ["id"])
+    table.replace(rows((1, "old")))
+    with patch.object(Folder, "find", side_effect=AssertionError):
+        table.replace(rows((1, "own")))
+        assert_rows(table.read(), [(1, "own")])
+    KeyedTable(spark, output, ["id"]).upsert(rows((1, "theirs")))
+    assert_rows(table.read(), [(1, "theirs")])
+
+
+def test_a_partitioned_table_starts_empty_and_moves_keys_between_partitions(spark, rows, output):
+    def opened():
+        return KeyedTable(spark, output, ["id"], max_folders=3, partition_by=rows().columns[1])
+
+    opened().replace(rows())
+    assert_rows(opened().read(), [])
+    for change in ([(1, "a"), (2, "a"), (3, "a")], [(1, "b")], [(2, None)], [(1, "c")]):
+        opened().upsert(rows(*change))
+    opened().upsert(rows(), clearing=rows((3, "a")))
+    assert_rows(opened().read(), [(1, "c"), (2, None)])
+
+
 def test_files_of_a_write_that_never_finished_are_not_read(spark, rows, output):
     table = KeyedTable(spark, output, ["id"])
     table.replace(rows((1, "old")))
