@@ -1,5 +1,6 @@
 """Toxicity scores from a lexicon that is learnt from labels, matched loosely and weighed in context."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -7,7 +8,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lapledger.llm.abuse_scan import EVIDENCE, Scanner, plain_words
@@ -93,7 +94,7 @@ def _learn_terms(
     surprise = toxic * F.log(precision / base) + F.coalesce(clean * F.log((1 - precision) / (1 - base)), F.lit(0))
     telling = counts.where((precision >= max(min_precision, base)) & (surprise >= min_surprise))
     ranked = telling.orderBy(surprise.desc(), F.col("form").endswith(STEM_MARK), F.length("form").desc(), "form")
-    candidates = ranked.limit(max_words).collect()
+    candidates = list(_without_idle_stems(ranked.limit(max_words).collect()))
 
     nominate = sliced_udf(partial(_most_telling, [row.form for row in candidates]), "array<int>")
     nominated = examples.where("toxic").select(nominate(F.col("text")).alias("ranks")).distinct()
@@ -101,6 +102,16 @@ def _learn_terms(
     return {row.form: row.toxic / (row.toxic + row.clean + 2) for row in (candidates[rank] for rank in ranks)}
 
 
+def _without_idle_stems(ranked: Sequence[Row], min_gain: float = 1.1) -> Iterator[Row]:
+    """Leave out a stem that owes nearly all its toxic texts to one better form, as ``lose*`` does to "loser"."""
+    explained: Counter[str] = Counter()
+    for row in ranked:
+        if row.toxic >= min_gain * explained[row.form]:
+            yield row
+        for stem in (row.form[:length] + STEM_MARK for length in _STEM_LENGTHS if length < len(row.form)):
+            explained[stem] = max(explained[stem], row.toxic)
+
+
 def _ordinary_neighbours(scanner: Scanner, counts: DataFrame, max_words: int) -> tuple[str, ...]:
     """Words that the scanner would take for a term, but that stand more often in clean texts than in toxic ones."""
     is_matched = sliced_udf(lambda words: pa.array(scanner.match(words)[0] != NO_TERM), "boolean")

@@ -80,6 +80,14 @@ def test_learnt_terms_catch_held_out_and_misspelt_abuse(spark, labelled):
     assert min(scores(spark, model, toxic)) > 0.5 > max(scores(spark, model, [*clean, *ODD_TEXTS]))
 
 
+def test_a_stem_is_not_learnt_from_one_insult_that_starts_with_it(spark):
+    texts = [f"{prose(n, 30)} {('Snorkwit.', 'Snorkwit.', 'Grumblax.', *[''] * 7)[n % 10]}" for n in range(400)]
+    texts[2:6] = [f"{text} Snorkel{ending}." for text, ending in zip(texts[2:6], "abcd")]
+    labels = spark.createDataFrame([(n, int(n % 10 < 3)) for n in range(400)], "doc_id long, toxic int")
+    model = ToxicityModel.fit(documents(spark, enumerate(texts)), labels, seed_terms=())
+    assert model.scanner.terms == ("snorkwit", "grumblax")
+
+
 def test_only_the_stated_number_of_labels_is_read(labelled):
     assert ToxicityModel.fit(*labelled, max_examples=2).scanner.terms == SEED_TERMS
 
