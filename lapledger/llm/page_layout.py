@@ -26,17 +26,19 @@ _WITHOUT_SCOPE = set("area base body br col embed head hr html img input link me
 # Open elements that end where one of these starts, although their end tag is left out.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"tr", "td", "th"}
-# Words in a class, id or role that name what surrounds an article, and those that name other people's texts.
+# Words in a class, id or role that name what surrounds an article.
 _FURNITURE_WORDS = set(
     """
-    ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie
-    cookies copyright dialog disclaimer footer gdpr header masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo share sharing side sidebar signup social sponsor subscribe toolbar widget
+    ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
+    contentinfo cookie cookies copyright dialog disclaimer discussion footer gdpr header masthead menu modal nav
+    navbar navigation newsletter notice pagination popup promo recommended related replies reply share sharing side
+    sidebar signup social sponsor sponsored subscribe toolbar widget
     """.split()
 )
-_OTHER_TEXT_WORDS = set("comment comments discussion recommended related replies reply sponsored".split())
 # Classes that describe a state or one page, not a place in the template.
 _PASSING_CLASS = re.compile(r"(?:has|is|no|with|tag|category|author)[-_]|(?:active|even|odd|.*-open|.*-closed)$")
+# What differs from page to page in a name: a number that stands apart, or several digits amid letters.
+_SERIAL_NUMBER = re.compile(r"(?<![a-z0-9])[0-9]++(?![a-z])|[0-9](?:[a-z]*+[0-9]){2}[a-z0-9]*+")
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -49,15 +51,8 @@ class Container:
     key: int
     parent: "Container | None" = None
     is_furniture: bool = False
-    trust: float = 1.0
-    in_main: bool = False
     score: float = 0.0
 
-    @property
-    def merit(self) -> float:
-        """Within furniture only an ``article`` or ``main`` has a chance: some templates wrap all in a form."""
-        return self.score * self.trust if self.trust == 1 or self.in_main else 0.0
-
     @property
     def tag(self) -> str:
         return self.step.partition(".")[0]
@@ -94,24 +89,29 @@ class PageLayout(HTMLParser):
         self._containers = {body.key: body}
         self._open, self._open_tags = [_Element("", body, False, "")], Counter()
         self._blocks: list[_Block] = []
-        self._pieces, self._linked = [], 0
+        self._pieces, self._linked, self._title, self._bare_children = [], 0, "", Counter()
         # The parser rejects marked sections that it does not know, and character numbers with thousands of digits.
         self.feed(_LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<!-[")))
         self.close()
         self._end_block()
+        self._headlines = [block for block in self._blocks if block.tag == "h1" and not block.linked]
+        self._clear_wrappers()
         self._score()
 
     def best(self) -> Container | None:
         """The container that this page alone takes for its article; of equals the innermost. None if it has none."""
-        best = max(reversed(self._containers.values()), key=lambda container: container.merit)
-        return best if best.merit > 0 else None
+        best = max(reversed(self._containers.values()), key=lambda container: container.score)
+        return best if best.score > 0 else None
 
     def choose(self, keys: Sequence[int]) -> Container | None:
         """The first of these paths that the page has, or else its own best."""
         return next((self._containers[key] for key in keys if key in self._containers), None) or self.best()
 
     def text_of(self, article: Container) -> str:
-        """The blocks inside a container, without the furniture and the boxes of links that lie within it."""
+        """The blocks inside a container, without the furniture and the boxes of links that lie within it.
+
+        A headline that stands apart from it is added if the page's title starts with it.
+        """
         size, linked = Counter(), Counter()
         for block in self._blocks:
             size[block.container] += len(block.text)
@@ -123,7 +123,10 @@ class PageLayout(HTMLParser):
             elif container.parent in inside and container.tag == "header" and article.parent:
                 headers.add(container)
         prose = {container for container in inside if container is article or 2 * linked[container] <= size[container]}
-        kept = (b for b in self._blocks if b.container in prose or b.tag in _HEADINGS and b.container in headers)
+        kept = [b for b in self._blocks if b.container in prose or b.tag in _HEADINGS and b.container in headers]
+        if kept and not any(block.tag == "h1" for block in kept):
+            apart = (block for block in self._headlines if not block.container.is_furniture)
+            kept[:0] = [block for block in apart if self._title.startswith(block.text)][:1]
         return "\n".join(block.text for block in kept)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -137,10 +140,10 @@ class PageLayout(HTMLParser):
         elif tag == self._open[-1].tag and tag in ("a", "p", "li"):
             self.handle_endtag(tag)
         _, container, is_unread, block_tag = self._open[-1]
-        step, trust, is_hidden = _describe(tag, tuple(attrs) if tag != "a" or len(attrs) > 1 else ())
+        step, is_furniture, is_hidden = _describe(tag, tuple(attrs) if tag != "a" or len(attrs) > 1 else ())
         if tag in _CONTAINERS or tag in _FURNITURE or tag in ("ul", "ol"):
-            container = self._child(container, step, trust)
-        elif trust < 1:
+            container = self._child(container, step, is_furniture)
+        elif is_furniture:
             is_hidden = True
         self._open.append(_Element(tag, container, is_unread or is_hidden, tag if tag in _BLOCKS else block_tag))
         self._open_tags[tag] += 1
@@ -159,6 +162,8 @@ class PageLayout(HTMLParser):
             self._pieces.append(data)
             if self._open_tags["a"]:
                 self._linked += len(data.strip())
+        elif self._open[-1].tag == "title":
+            self._title = self._title or " ".join(data.split())
 
     def _end_block(self) -> None:
         if self._pieces and not self._open[-1].is_unread:
@@ -167,40 +172,57 @@ class PageLayout(HTMLParser):
                 self._blocks.append(_Block(text, min(self._linked, len(text)), block_tag, container))
             self._pieces, self._linked = [], 0
 
-    def _child(self, parent: Container, step: str, trust: float) -> Container:
-        key = xxhash.xxh64_intdigest(f"{step} {trust}".encode(), parent.key) >> 1
-        if key not in self._containers:
-            in_main = parent.in_main or step.partition(".")[0] in ("article", "main")
-            is_furniture = trust < 1
-            child = Container(step, key, parent, is_furniture, parent.trust * trust, in_main and not is_furniture)
-            self._containers[key] = child
-        return self._containers[key]
+    def _child(self, parent: Container, step: str, is_furniture: bool) -> Container:
+        if step in ("div", "td"):
+            # Without a name, only its place tells a box from the next.
+            self._bare_children[parent] += 1
+            step = f"{step}[{self._bare_children[parent]}]"
+        key = xxhash.xxh64_intdigest(f"{step} {is_furniture}".encode(), parent.key) >> 1
+        return self._containers.setdefault(key, Container(step, key, parent, is_furniture))
+
+    def _clear_wrappers(self) -> None:
+        """What holds the page's heart and most of its prose is no furniture, even a form or ``sidebar-right``."""
+        containers = list(self._containers.values())
+        hearts = {block.container for block in self._headlines} | {c for c in containers if c.tag == "main"}
+        hearts = hearts or set([container for container in containers if container.tag == "article"][:1])
+        prose = Counter()
+        for block in self._blocks:
+            prose[block.container] += 0 if block.tag in _HEADINGS else len(block.text) - block.linked
+        in_page = prose.total()
+        for container in reversed(containers):
+            prose[container.parent] += prose[container]
+            if container in hearts:
+                hearts.add(container.parent)
+                container.is_furniture &= container.tag == "header" or 2 * prose[container] <= in_page
 
     def _score(self) -> None:
-        """Unlinked text counts for its container, and by half for each one further out.
+        """Unlinked text outside furniture counts for its container, and by half for each one further out.
 
-        An article, and a container that holds the headline, get the text of their parts whole.
+        An article, and a container that holds the headline, get the text of their parts whole, and count double.
         """
-        headed = {block.container for block in self._blocks if block.tag == "h1" and not block.linked}
+        containers, in_furniture = list(self._containers.values()), set()
+        for container in containers:
+            if container.is_furniture or container.parent in in_furniture:
+                in_furniture.add(container)
         for block in self._blocks:
-            block.container.score += len(block.text) - block.linked
-        for container in reversed(self._containers.values()):
-            if (parent := container.parent) and not container.is_furniture:
-                is_part = parent.tag == "article" or parent.parent and parent in headed or container.tag in ("ul", "ol")
-                parent.score += container.score * (1.0 if is_part else 0.5)
-            if container.tag == "article":
-                container.score *= 3
+            block.container.score += 0 if block.container in in_furniture else len(block.text) - block.linked
+        wholes = {block.container for block in self._headlines if block.container.parent}
+        wholes |= {container for container in containers if container.tag == "article"}
+        for container in reversed(containers[1:]):
+            is_part = container.parent in wholes or container.tag in ("ul", "ol")
+            container.parent.score += container.score * (1.0 if is_part else 0.5)
+            container.score *= 2 if container in wholes else 1
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attrs: tuple[tuple[str, str | None], ...]) -> tuple[str, float, bool]:
-    """An element's generalised step, such as ``div.post.post-#``, the trust in its text, and whether it is hidden."""
+def _describe(tag: str, attrs: tuple[tuple[str, str | None], ...]) -> tuple[str, bool, bool]:
+    """An element's generalised step, such as ``div.post.post-#``, and whether it is furniture or hidden."""
     values = {name: value or "" for name, value in attrs}
-    classes = [name for name in values.get("class", "").split() if not _PASSING_CLASS.match(name)]
-    names = " ".join([*classes, values.get("role", ""), "" if tag in _HEADINGS else values.get("id", "")])
-    words = {word.lower().rstrip("0123456789") for word in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", names)}
-    is_furniture = tag in _FURNITURE or tag != "main" and words & _FURNITURE_WORDS
-    trust = 0.0 if tag == "aside" or words & _OTHER_TEXT_WORDS else 0.05 if is_furniture else 1.0
+    # An id counts as one more class. That of a heading merely repeats its words.
+    names = [name for name in values.get("class", "").split() if not _PASSING_CLASS.match(name)]
+    names += [] if tag in _HEADINGS else values.get("id", "").split()
+    words = re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", " ".join([*names, values.get("role", "")]))
+    is_furniture = tag in _FURNITURE or any(word.lower().rstrip("0123456789") in _FURNITURE_WORDS for word in words)
     is_hidden = tag in _UNREAD or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    general = {re.sub(r"[^-_]+", lambda part: part[0] if part[0].isalpha() else "#", name.lower()) for name in classes}
-    return ".".join([tag, *sorted(general)]), trust, is_hidden
+    general = {_SERIAL_NUMBER.sub("#", name.lower()) for name in names}
+    return ".".join([tag, *sorted(general)]), is_furniture, is_hidden

@@ -41,6 +41,11 @@ def unmarked_page(number: int, story: str, remarks: str) -> str:
         (f"<article><h1>Title</h1><div><div><p>{STORY}</div></div></article>", f"Title\n{STORY}"),
         (f"<div class='post'><h1>Title</h1><div class='body'><p>{STORY}</div></div>", f"Title\n{STORY}"),
         (f"<div class='page has-sidebar'><div><p>{STORY}</div><div class='sideBar'><p>{STORY * 3}</div></div>", STORY),
+        (f"<div class=sidebar-right><div><h1>Title</h1>{STORY}</div><div class=sidebar>More</div>", f"Title\n{STORY}"),
+        (f"<title>Title | Site</title><div><h1>Title</h1></div><div><p>{STORY}</div>", f"Title\n{STORY}"),
+        (f"<title>Title | Site</title><div><h1>Site</h1></div><div><p>{STORY}</div>", STORY),
+        (f"<table><tr><td><a href=/>Home</a><td><p>{STORY}<td>Weather: fine</table>", STORY),
+        (f"<div id=left>About us</div><div id=centre>{STORY}</div><div class=c1>a</div><div class=c2>b</div>", STORY),
         (f"<form><nav>Menu</nav><main><p>{STORY}</main></form>", STORY),
         (f"<article><p>{STORY}</article><div id=comments><article><p>{STORY * 5}</article></div>", STORY),
         (f"<article><p>Short</article><div id=comments><article><p>{STORY * 50}</article></div>", "Short"),
