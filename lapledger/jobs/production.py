@@ -136,25 +136,23 @@ class Production:
 
         ``weekends`` are the scheduled ones that results and season cover, including any that no longer have a result.
         """
-        entrants, races, merges, writes = [], [], [], []
+        documented, cars, races, merges, writes = [], [], [], [], []
         if entries is not None:
-            mentions = _entry_mentions(entries)
-            entrants.append(mentions)
-            races.append(mentions)
-            merges.append(lambda: self.qualifying_sessions.merge(mentions))
+            documented.append(_entry_mentions(entries))
+            merges.append(lambda: self.qualifying_sessions.merge(*documented))
             writes.append(lambda: self._write_qualifying(entries, load_type))
         if results is not None:
             heats = _with_heat(weekends)
-            results = lookup_join(results, heats.select("weekend_id", "heat"), "weekend_id")
-            entrants += _result_mentions(results)
+            in_heats = lookup_join(results, heats.select("weekend_id", "heat"), "weekend_id")
+            cars += _result_mentions(results)
             races.append(_race_mentions(heats, results, season))
-            writes.append(lambda: self.results.load(self._keyed_results(results), load_type, weekends))
-            writes.append(lambda: self.race_team.load(self._team_links(results), load_type, weekends))
+            writes.append(lambda: self.results.load(self._keyed_results(in_heats), load_type, weekends))
+            writes.append(lambda: self.race_team.load(self._team_links(in_heats), load_type, weekends))
         side_by_side(
             self._spark,
-            lambda: self.drivers.merge(*entrants),
-            lambda: self.teams.merge(*entrants),
-            lambda: self._merge_circuits_and_races(races),
+            lambda: self.drivers.merge(*documented, *cars[:1]),
+            lambda: self.teams.merge(*documented, *cars),
+            lambda: self._merge_circuits_and_races(documented + races),
             *merges,
         )
         side_by_side(self._spark, *writes)
@@ -266,7 +264,7 @@ def _entry_mentions(entries: DataFrame) -> DataFrame:
 
 
 def _result_mentions(results: DataFrame) -> list[DataFrame]:
-    """Race results as mentions of drivers and teams. A blank name says nothing."""
+    """Race results as mentions of drivers and teams, and again those that name the team. A blank says nothing."""
     names = {name: blank_to_null(name) for name in ENTRANT_NAMES if name in results.columns}
     cars = _orderable(results.withColumns(names))
     return [cars.drop("team_name"), cars.where(F.isnotnull("team_name"))]
