@@ -2,7 +2,7 @@
 
 A set is an array of bytes from 1 to 255, in which a 0 ends each string. End marks sort before all symbols and,
 among themselves, in the order of their strings. For the merge see Holt and McMillan, "Merging of multi-string BWTs
-with applications" (2014); for common prefixes from it, Egidi and Manzini, "Lightweight BWT and LCP merging" (2017).
+with applications" (2014), and Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap algorithm" (2017).
 """
 
 import numpy as np
@@ -11,6 +11,8 @@ from lapledger.llm.texts import owners
 
 END = 0
 
+_MAX_STRIDE = 5
+
 
 def transform(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The transforms of the sets that lie between the bounds, in the same places."""
@@ -41,58 +43,68 @@ class Transforms:
         # The last-to-first property: within a transform, equal symbols keep their order in the first column.
         keys, self._shorter = _stable_sort(owners(bounds).view(np.uint64) << 8 | symbols, self._bits)
         self._first_symbols = keys.astype(np.uint8)
-        self._longer = _inverse(self._shorter)
+        self._steps: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
 
     def locate(self) -> tuple[np.ndarray, np.ndarray]:
         """For every row the number of its string, counted through all sets, and the length of its suffix."""
         strings, lengths = np.empty((2, len(self._symbols)), np.int32)
         rows = np.flatnonzero(self._first_symbols == END)
-        numbers, length = np.arange(len(rows)), 0
+        numbers, length, longer = np.arange(len(rows)), 0, _inverse(self._shorter)
         while len(rows):
             strings[rows], lengths[rows] = numbers, length
             goes_on = self._symbols[rows] != END
-            rows, numbers, length = self._longer[rows[goes_on]], numbers[goes_on], length + 1
+            rows, numbers, length = longer[rows[goes_on]], numbers[goes_on], length + 1
         return strings, lengths
 
-    def merge(self, depth: int, stride: int = 5) -> tuple[np.ndarray, np.ndarray]:
-        """The interleave of all rows that orders their first ``depth`` symbols, and each one's common prefix.
+    def merge(self, depth: int, rows: np.ndarray) -> np.ndarray:
+        """The interleave of the transforms in which suffixes are in the order of their first ``depth`` symbols.
 
-        The interleave starts as one transform after the other. A pass walks it, steps from each row to the suffix
-        that is ``stride`` symbols longer, and deals those out, in the order met, by the symbols gained. After it
-        the interleave is right to that many more symbols. No suffix is ever compared, and no text is needed.
+        It starts as ``rows``, one transform after the other. A pass walks it, steps from each row to the suffix that
+        is a few symbols longer, and deals those out, in the order met, by the symbols gained. After it the
+        interleave is right to that many more symbols. No suffixes are compared, and no text is needed.
 
-        Rows that still agree form a block. The pass in which a row is parted from the one before it gives the
-        length of their common prefix: rounded down to whole passes, and exactly ``depth`` if it is at least that.
+        From all rows comes the merged transform. From those that have ``depth`` symbols before them come just the
+        suffixes of at least that length, at a fraction of the cost.
         """
-        stride = min(stride, (64 - self._bits) // 8)
-        widths = [min(stride, depth - done) for done in range(0, depth, stride)]
-        steps = {width: self._step(width) for width in set(widths)}
-        interleave = np.arange(len(self._symbols))
-        blocks, common = np.zeros((2, len(interleave)), np.int32)
-        for width in widths:
-            heads, longer, ending = steps[width]
-            rows = longer[interleave]
-            reached = rows >= 0
-            # A suffix that ends within the step equals no other, and is in its final order from the start.
-            rows = np.concatenate([ending, rows[reached]])
-            blocks = np.concatenate([np.arange(-len(ending), 0, dtype=np.int32), blocks[reached]])
-            gained, moves = _stable_sort(heads[rows], self._bits)
-            interleave, blocks = rows[moves], blocks[moves]
-            like_previous = np.append(False, (gained[1:] == gained[:-1]) & (blocks[1:] == blocks[:-1]))
-            common += like_previous * np.int32(width)
-            blocks = np.cumsum(~like_previous, dtype=np.int32)
-        return interleave, common
+        for width in self._widths(depth):
+            heads, _, longer = self._step(width)
+            rows = longer.take(rows)
+            # A row that steps over the start of its string comes out as a suffix too short to have grown.
+            # Equal ones of those are ordered by their end marks, which is the order of their rows.
+            is_short = heads.take(rows) & 0xFF == END
+            rows[is_short] = np.sort(rows[is_short])
+            rows = rows.take(_stable_sort(heads.take(rows), self._bits)[1])
+        return rows
+
+    def common_prefixes(self, interleave: np.ndarray, depth: int) -> np.ndarray:
+        """How many symbols, up to ``depth``, each suffix of an interleave shares with the one before it."""
+        common = np.zeros(len(interleave), np.int32)
+        places, pairs = np.arange(1, len(interleave)), np.stack([interleave[:-1], interleave[1:]])
+        for width in self._widths(depth):
+            heads, shorter, _ = self._step(width)
+            one, other = heads.take(pairs)
+            agree = (one == other) & (one & 0xFF != END)
+            one, other = one[~agree], other[~agree]
+            shifts = range(8, 8 * width, 8)
+            common[places[~agree]] += sum((one >> by == other >> by) & (one >> by & 0xFF != END) for by in shifts)
+            places, pairs = places[agree], shorter.take(pairs.compress(agree, axis=1))
+            common[places] += width
+        return common
+
+    def _widths(self, depth: int) -> list[int]:
+        """The symbols of each pass: as many as fit into one number beside a row's."""
+        stride = min(_MAX_STRIDE, (64 - self._bits) // 8)
+        return [min(stride, depth - done) for done in range(0, depth, stride)]
 
     def _step(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each row's first symbols, its row ``width`` symbols longer (-1: none), and the rows that end sooner."""
-        shorter, columns = np.arange(len(self._symbols)), []
-        for _ in range(width):
-            columns.append(self._first_symbols[shorter])
-            shorter = self._shorter[shorter]
-        heads, longer = _packed(columns), _inverse(shorter)
-        ending = np.flatnonzero(heads & 0xFF == END)
-        longer[shorter[ending]] = -1
-        return heads, longer, ending
+        """Each row's first ``width`` symbols, and the rows of the suffixes that are so much shorter and longer."""
+        if width not in self._steps:
+            shorter, columns = self._shorter, [self._first_symbols]
+            for _ in range(width - 1):
+                columns.append(self._first_symbols.take(shorter))
+                shorter = self._shorter.take(shorter)
+            self._steps[width] = _packed(columns), shorter, _inverse(shorter)
+        return self._steps[width]
 
 
 def _packed(columns: list[np.ndarray]) -> np.ndarray:

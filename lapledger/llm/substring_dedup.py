@@ -63,7 +63,8 @@ def remove_repeats(
 
     Returns every row as ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed runs, as ``start`` and ``end`` in
     UTF-8 bytes) and ``kept`` (the remaining bytes; a cut may fall inside a character). The result is exact, and the
-    same for any ``shard_bytes`` and any ``crowd_size``, the number of passages above which an anchor is hot.
+    same for any ``shard_bytes`` and any ``crowd_size``, the number of passages above which an anchor is hot. Anchors
+    travel in packs while ``shard_bytes`` is at least 16 times the root of the corpus's bytes: 160 MB for 100 TB.
 
     Windows are judged on the input and never cross documents. Null, empty and short texts lose nothing, and neither
     do repeats within a document or among rows of one id. Rows without an id are neither earlier nor later than any
@@ -181,11 +182,12 @@ class _Steps:
     def merge_section(self, section: pa.Table) -> pa.Table:
         """Merge a section's transforms, and report each window whose interval holds a smaller ``doc_id``."""
         transforms = bwt.Transforms(*bytes_of(section["symbols"].combine_chunks()))
-        interleave, common = transforms.merge(self.window)
-        continues = common == self.window
-        in_interval = continues | np.append(continues[1:], False)
-        intervals = run_bounds(np.cumsum(~continues[in_interval]))
-        passages, lengths = (values[interleave[in_interval]] for values in transforms.locate())
+        passages, lengths = transforms.locate()
+        bytes_before = np.bincount(passages)[passages] - 1 - lengths
+        interleave = transforms.merge(self.window, np.flatnonzero(bytes_before >= self.window))
+        continues = transforms.common_prefixes(interleave, self.window) == self.window
+        intervals = run_bounds(np.cumsum(~continues))
+        passages, lengths = passages[interleave], lengths[interleave]
 
         doc_ids, ends = _flat(section["doc_ids"])[passages], _flat(section["ends"])
         is_later = doc_ids > np.repeat(np.minimum.reduceat(doc_ids, intervals[:-1]), np.diff(intervals))
