@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     # Recording the Python line of every column expression costs several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage, whether anyone reads that or not.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
