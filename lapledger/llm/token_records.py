@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger.llm.byte_bpe import ByteBpe
-from lapledger.llm.texts import SLICE_SIZE, as_lists, bounds_of, running_bounds, slices
+from lapledger.llm.texts import SLICE_SIZE, as_lists, bounds_of, running_bounds, sliced_batches, slices, whole_text
 from lapledger.operators.joins import lookup_join
 from lapledger.workspace import Folder
 
@@ -52,13 +52,12 @@ class TokenRecords:
         """
         if Folder(self.spark, self.uri).find("{index,records}"):
             raise FileExistsError(f"{self.uri} already holds records")
-        texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         files = max(self.spark.sparkContext.defaultParallelism, text_bytes // text_per_file)
         # Texts are smaller than their ids, so they are put in order first.
         ordered = texts.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "text")
-        encoded = ordered.select("doc_id", tokenizer.encode("text").alias("ids"))
-        encoded.mapInArrow(partial(_write_file, self.uri, end_id), _INDEX).write.parquet(f"{self.uri}/index")
+        ordered.mapInArrow(partial(_write_file, self.uri, tokenizer, end_id), _INDEX).write.parquet(f"{self.uri}/index")
 
     def index(self) -> DataFrame:
         """Each record's ``doc_id``, ``file``, ``offset`` and ``size`` in bytes, and ``n_tokens``."""
@@ -72,7 +71,8 @@ class TokenRecords:
     def read_shuffled(self, seed: int) -> DataFrame:
         """The same rows in an order that the seed fixes. Only the index is shuffled; records are found by seeking."""
         order = F.xxhash64(F.lit(seed), "start")
-        return self._fetch(self._placed_index().repartitionByRange(self._file_count(), order).sortWithinPartitions(order))
+        entries = self._placed_index().repartitionByRange(self._file_count(), order)
+        return self._fetch(entries.sortWithinPartitions(order))
 
     def _file_count(self) -> int:
         return max(1, self.index().select("file").distinct().count())
@@ -123,7 +123,9 @@ def _records_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{uri.replace('s3a://', 's3://', 1)}/records")
 
 
-def _write_file(uri: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_file(
+    uri: str, tokenizer: ByteBpe, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     first = next(batches, None)
     if first is None:
         return
@@ -132,9 +134,10 @@ def _write_file(uri: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Ite
     unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
     files.create_dir(folder)
     with files.open_output_stream(unfinished, compression=None, buffer_size=SLICE_SIZE) as out:
-        for batch in chain([first], batches):
-            bounds, offset = bounds_of(batch["ids"]), out.tell()
-            sequences = zip(batch["doc_id"].to_pylist(), np.split(batch["ids"].flatten().to_numpy(), bounds[1:-1]))
+        for batch in sliced_batches(chain([first], batches), "text"):
+            encoded, offset = tokenizer.codec.encode(batch["text"]), out.tell()
+            bounds = bounds_of(encoded)
+            sequences = zip(batch["doc_id"].to_pylist(), np.split(encoded.flatten().to_numpy(), bounds[1:-1]))
             sizes = np.array([out.write(pack_record(doc_id, np.append(ids, end_id))) for doc_id, ids in sequences])
             yield pa.record_batch({
                 "doc_id": batch["doc_id"],
