@@ -1,7 +1,6 @@
 """Each operator applied to a whole corpus table, with its production settings and a compact result."""
 
 import hashlib
-import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from lapledger.llm.mixing import mix_sources
 from lapledger.llm.quality_classifier import score_quality
 from lapledger.llm.quality_rules import judge_by_rules
 from lapledger.llm.substring_dedup import remove_repeats
-from lapledger.llm.texts import bounds_of, sliced_udf, whole_text
+from lapledger.llm.texts import bounds_of, whole_text
 from lapledger.llm.token_records import TokenRecords
 from lapledger.llm.toxicity import ToxicityModel
 from lapledger.workspace import new_work_folder
@@ -42,9 +41,7 @@ def token_record_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     records = TokenRecords(spark, new_work_folder(spark, "token-records"))
     records.write(docs, corpus.load_tokenizer(spark, corpus.TOKENIZER_FILE), END_OF_DOCUMENT)
-    checksum = sliced_udf(lambda lists: pa.array(map(zlib.crc32, _id_bytes(lists)), pa.int64()), "long")
-    digests = {"n_tokens": F.size("ids").cast("long"), "ids_crc32": checksum(F.col("ids"))}
-    return records.read().withColumns(digests).drop("ids")
+    return records.digests()
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:

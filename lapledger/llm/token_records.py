@@ -65,8 +65,12 @@ class TokenRecords:
 
     def read(self) -> DataFrame:
         """All records, file by file, as ``doc_id``, ``start`` (the ids in all earlier records) and ``ids``."""
-        entries = self._placed_index().repartition(self._file_count(), "file")
-        return self._fetch(entries.sortWithinPartitions("file", "offset"))
+        return self._fetch(self._in_file_order())
+
+    def digests(self) -> DataFrame:
+        """Read and verify all records. In place of ids, gives ``n_tokens`` and their CRC-32 as 32-bit integers."""
+        schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
+        return self._in_file_order().mapInArrow(partial(_digest_entries, self.uri), schema)
 
     def read_shuffled(self, seed: int) -> DataFrame:
         """The same rows in an order that the seed fixes. Only the index is shuffled; records are found by seeking."""
@@ -74,6 +78,9 @@ class TokenRecords:
         entries = self._placed_index().repartitionByRange(self._file_count(), order)
         return self._fetch(entries.sortWithinPartitions(order))
 
+    def _in_file_order(self) -> DataFrame:
+        return self._placed_index().repartition(self._file_count(), "file").sortWithinPartitions("file", "offset")
+
     def _file_count(self) -> int:
         return max(1, self.index().select("file").distinct().count())
 
@@ -162,3 +169,11 @@ def _read_entries(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             doc_ids, sequences = zip(*(found[place] for place in places))
             ids = as_lists(np.concatenate(sequences).astype(np.int32), running_bounds([len(s) for s in sequences]))
             yield pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "start": batch["start"][part], "ids": ids})
+
+
+def _digest_entries(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for records in _read_entries(uri, batches):
+        bounds, ids = bounds_of(records["ids"]), records["ids"].flatten().to_numpy().astype("<u4")
+        checksums = pa.array(map(zlib.crc32, np.split(ids, bounds[1:-1])), pa.int64())
+        columns = [records["doc_id"], records["start"], np.diff(bounds), checksums]
+        yield pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "ids_crc32"])
