@@ -76,10 +76,11 @@ def fit_positive_unlabelled(
 
     # Positives differ from the whole corpus in the same direction as from its bad part.
     covariance = standardise.T @ products @ standardise
-    direction = np.linalg.solve(covariance + np.sqrt(width * ridge) * np.eye(width + 1), positive_mean @ standardise)
-    direction[-1] = 0
-    direction /= np.sqrt(max(direction @ covariance @ direction, 1e-12))
-    prior = best_bin_prior(*total(partial(_histograms, direction)).reshape(2, -1))
+    precision = np.pad(np.linalg.inv(covariance[:-1, :-1] + np.sqrt(width * ridge) * np.eye(width)), (0, 1))
+    shift = positive_mean @ standardise
+    precision /= np.sqrt(max(shift @ precision @ covariance @ precision @ shift, 1e-12))
+    histograms = total(partial(_left_out_histograms, precision, shift, 1 / rows, 1 / positives))
+    prior = best_bin_prior(*histograms.reshape(2, -1))
 
     def risks(weights: np.ndarray) -> np.ndarray:
         return total(partial(risk_terms, weights, 1 / rows, prior / positives)).reshape(2, -1)
@@ -181,8 +182,21 @@ def _moments(features: np.ndarray, trusted: np.ndarray) -> np.ndarray:
     return np.vstack([features.T @ features, features[trusted].sum(axis=0)])
 
 
-def _histograms(direction: np.ndarray, features: np.ndarray, trusted: np.ndarray) -> np.ndarray:
-    bins = np.digitize(features @ direction, _BIN_EDGES)
+def _left_out_histograms(
+    precision: np.ndarray,
+    shift: np.ndarray,
+    per_row: float,
+    per_positive: float,
+    features: np.ndarray,
+    trusted: np.ndarray,
+) -> np.ndarray:
+    """The scores of all rows and of the trusted ones, along the ``shift`` from the mean of the former to the latter.
+
+    Each row's own part in both means is left out. A trusted row would otherwise pull the direction towards itself
+    and outrank the good rows that are not trusted, and the prior would come out too low.
+    """
+    shifts = shift - features * (per_positive * trusted - per_row)[:, None]
+    bins = np.digitize((features @ precision * shifts).sum(axis=1), _BIN_EDGES)
     return np.stack([np.bincount(chosen, minlength=len(_BIN_EDGES) + 1) for chosen in (bins, bins[trusted])])
 
 

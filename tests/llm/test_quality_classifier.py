@@ -56,6 +56,13 @@ def test_prior_and_classes_are_recovered_without_negatives(spark, prior):
     assert ((features @ model.weights + model.bias > 0) == is_good).mean() > 0.98
 
 
+def test_few_positives_among_many_features_do_not_lower_the_prior(spark):
+    features, is_good, trusted = two_clouds(400, 0.8)
+    features = np.column_stack([features, np.random.default_rng(2).normal(size=(400, 60))])
+    examples = spark.createDataFrame(zip(features.tolist(), trusted.tolist()), ["features", "trusted"])
+    assert fit_positive_unlabelled(examples.coalesce(2), max_passes=1).prior == pytest.approx(is_good.mean(), abs=0.08)
+
+
 def test_untrusted_documents_are_told_apart_by_their_whole_text(spark):
     texts = {n: (junk if n % 5 == 0 else prose)(n, 60 + n % 200) for n in range(1500)}
     texts |= {2000: f"{prose(1, 400)} {junk(0, 20_000)}"}
