@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from lapledger.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon
-from lapledger.llm.texts import Words, running_bounds
+from lapledger.llm.texts import Words, as_binaries, bytes_of, running_bounds
 
 EVIDENCE = "struct<abuse: double, peak: double, n_terms: long, n_misspelt: long, n_quoted: long>"
 
@@ -22,6 +22,8 @@ _ADDRESSING = "you your yourself dein deine dich dir du toi tu vous eres tú ust
 _DISGUISES = "013457@$"
 _LETTERS = "oieastas"
 _QUOTE = '"'
+# What is put into a word to break it up: an invisible character, or a star in place of a letter.
+_WEDGE = r"\p{Cf}|(\pL)\*(\pL)"
 
 
 @dataclass(frozen=True)
@@ -99,11 +101,21 @@ def plain_words(texts: pa.Array) -> Words:
         words = pc.replace_substring_regex(pc.utf8_lower(words), '["“”„«»]', f" {_QUOTE} ")
         for disguise, letter in zip(_DISGUISES, _LETTERS):
             words = pc.replace_substring(words, disguise, letter)
+        words = _unstretched(pc.replace_substring_regex(words, _WEDGE, r"\1\2"))
         return pc.replace_substring_regex(words, rf"[^\pL\pM\pN{_QUOTE}]+", " ")
 
     return Words.of(texts).rewritten(simplify)
 
 
+def _unstretched(words: pa.Array) -> pa.Array:
+    """Cut runs of one ASCII character down to two, so that a drawn-out word is one edit from its term."""
+    data, bounds = bytes_of(words)
+    repeats = (data == np.roll(data, 1)) & (data < 0x80)
+    repeats[bounds[:-1][np.diff(bounds) > 0]] = False
+    is_kept = ~(repeats & np.roll(repeats, 1))
+    return as_binaries(data[is_kept], running_bounds(is_kept)[bounds]).cast(pa.string())
+
+
 def _among(words: pa.Array, listed: list[str] | tuple[str, ...]) -> np.ndarray:
     return pc.is_in(words, pa.array(listed, words.type)).to_numpy(zero_copy_only=False)
 

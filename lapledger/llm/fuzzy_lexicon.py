@@ -3,6 +3,8 @@
 A state of the product is the set of trie nodes that the letters read so far can reach, each with its fewest edits.
 States are made deterministic as they are first met, so a word soon costs one table lookup per letter, however
 large the lexicon is. See Schulz and Mihov, "Fast string correction with Levenshtein automata" (2002).
+
+An edit adds, drops or replaces one letter, or swaps two neighbours.
 """
 
 from collections.abc import Sequence
@@ -29,11 +31,18 @@ def allowed_edits(term: str) -> int:
 
 @dataclass(eq=False, slots=True)
 class _Node:
+    """``swaps`` reads the letter after next early. It leads to a node ``in_swap``, which takes only the one passed."""
+
     children: dict[int, "_Node"] = field(default_factory=dict)
+    swaps: dict[int, "_Node"] = field(default_factory=dict)
+    in_swap: bool = False
     budget: int = 0
     term: int = NO_TERM
     endings: "_Node | None" = None
 
+    def may_edit(self, edits: int) -> bool:
+        return edits < self.budget and not self.in_swap
+
 
 class FuzzyLexicon:
     """Terms are whole words, or stems such as ``idiot*``, which take any ending of one letter or more."""
@@ -44,10 +53,7 @@ class FuzzyLexicon:
         self._alphabet = np.array(sorted({0, *(ord(letter) for term in terms for letter in term)}), np.uint32)
         self._root = _Node(budget=2)
         for number, term in enumerate(terms):
-            node = self._root
-            for letter in self._letters(term.removesuffix(STEM_MARK)).tolist():
-                node = node.children.setdefault(letter, _Node())
-                node.budget = max(node.budget, allowed_edits(term))
+            node = self._add_path(self._letters(term.removesuffix(STEM_MARK)).tolist(), allowed_edits(term))
             if term.endswith(STEM_MARK):
                 node.endings = _Node(term=number)
                 node.endings.endings = node.endings
@@ -71,6 +77,18 @@ class FuzzyLexicon:
         terms, edits = self._verdicts[states].T
         return terms, edits
 
+    def _add_path(self, letters: list[int], budget: int) -> _Node:
+        """Put a term's letters into the trie, with a detour for every swap, and return their last node."""
+        path, detours = [self._root], []
+        for letter in letters:
+            path.append(path[-1].children.setdefault(letter, _Node()))
+        for place in range(len(letters) - 1 if budget else 0):
+            detours.append(path[place].swaps.setdefault(letters[place + 1], _Node(in_swap=True)))
+            detours[-1].children[letters[place]] = path[place + 2]
+        for node in path + detours:
+            node.budget = max(node.budget, budget)
+        return path[-1]
+
     def _letters(self, text: str) -> np.ndarray:
         points = np.frombuffer(text.encode("utf-32-le"), "<u4")
         numbers = np.zeros(int(self._alphabet[-1]) + 2, np.int32)
@@ -86,12 +104,14 @@ class FuzzyLexicon:
 
     @staticmethod
     def _moves(state: frozenset[tuple[_Node, int]], letter: int) -> list[tuple[_Node, int]]:
-        """Where a letter leads if it is one too many, the right or a wrong one, or part of a stem's ending."""
+        """Where a letter leads if it is one too many, wrong, early or right, or part of a stem's ending."""
         moves = []
         for node, edits in state:
-            if edits < node.budget:
+            if node.may_edit(edits):
                 moves.append((node, edits + 1))
                 moves += [(child, edits + 1) for child in node.children.values()]
+                if letter in node.swaps:
+                    moves.append((node.swaps[letter], edits + 1))
             if letter in node.children:
                 moves.append((node.children[letter], edits))
             if node.endings:
@@ -105,7 +125,7 @@ class FuzzyLexicon:
             node, edits = moves.pop()
             if edits < fewest.get(node, node.budget + 1):
                 fewest[node] = edits
-                if edits < node.budget:
+                if node.may_edit(edits):
                     moves += [(child, edits + 1) for child in node.children.values()]
         state = frozenset(fewest.items())
         if state not in self._numbers:

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lapledger.llm.abuse_scan import plain_words
 from lapledger.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon, allowed_edits
 from lapledger.llm.toxicity import SEED_TERMS, ToxicityModel
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -15,14 +16,20 @@ INSULTS = ["grumblax", "snorkwit", "blatherskite", *(f"quarg{ending}" for ending
 
 
 def distance(one: str, other: str) -> int:
-    row = list(range(len(other) + 1))
-    for place, letter in enumerate(one, 1):
-        before, row = row, [place]
+    before, row = [], list(range(len(other) + 1))
+    for place, letter in enumerate(one):
+        earlier, before, row = before, row, [place + 1]
         for column, wanted in enumerate(other):
             row.append(min(row[-1] + 1, before[column + 1] + 1, before[column] + (letter != wanted)))
+            if place and column and (letter, wanted) == (other[column - 1], one[place - 1]):
+                row[-1] = min(row[-1], earlier[column - 1] + 1)
     return row[-1]
 
 
+def swapped(word: str) -> list[str]:
+    return [word[:place] + word[place + 1] + word[place] + word[place + 2 :] for place in range(len(word) - 1)]
+
+
 def insulting(seed: int, insults: list[str]) -> str:
     chance, words = random.Random(seed), prose(seed).split()
     for insult in chance.choices(insults, k=3):
@@ -47,6 +54,7 @@ def labelled(spark):
 @given(st.lists(st.text("abé", min_size=1, max_size=11), unique=True), st.lists(st.text("abéx", max_size=12)))
 def test_the_automaton_finds_the_nearest_term_within_its_edits(terms, others):
     words = [*others, *(changed for term in terms for changed in (term, term[1:], f"x{term[:-1]}", f"{term}ab"))]
+    words += [word for term in terms[:2] for once in swapped(term) for word in (once, once[1:], *swapped(once))]
     for word, term, edits in zip(words, *FuzzyLexicon(terms).match(pa.array(words, pa.string()))):
         near = [(far, n) for n, listed in enumerate(terms) if (far := distance(word, listed)) <= allowed_edits(listed)]
         assert (edits, term) == min(near, default=(0, NO_TERM))
@@ -57,6 +65,16 @@ def test_a_stem_takes_any_ending_but_no_misspelling():
     assert terms.tolist() == [0, 0, NO_TERM, NO_TERM]
 
 
+@pytest.mark.parametrize("word", ["idoit", "IDIOOOOOT!!!", "id*ot", "**idiot**", "i\u200bdi\u00adot", "1d10000t"])
+def test_swapped_drawn_out_and_broken_up_words_are_found(word):
+    assert ToxicityModel().scanner.evidence(pa.array([f"What an {word}"])).field("n_terms").to_pylist() == [1]
+
+
+def test_runs_are_cut_within_a_word_only():
+    words = plain_words(pa.array(["baa aaaah \u200b ééé", ""]))
+    assert words.spread(words.vocabulary).tolist() == ["baa", "aah", "ééé"]
+
+
 def test_context_separates_abuse_from_quotation(spark):
     abusive = ["You idiot!", "you stup1d m0ron", "You are an idiiot,a morron.", f'"Fine." You idiot. "{prose(1)}"']
     harmless = ['Kim wrote "you stupid idiot".', "Le mot «idiot» est ancien.", "The word moron is old.", "An idea."]
