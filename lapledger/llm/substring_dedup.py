@@ -11,6 +11,7 @@ The text is shuffled once, and all passes over the shards read that shuffle. Two
 the way, without any loss: whole copies of a document, and anchors with more passages than a section should hold.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -57,14 +58,14 @@ _ROW_BYTES = 32
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 50, *, shard_bytes: int = 8 << 20, crowd_size: int = 8192
+    docs: DataFrame, window: int = 50, *, shard_bytes: int | None = None, crowd_size: int = 8192
 ) -> DataFrame:
     """Remove each byte covered by ``window`` bytes that also stand in a document with a smaller ``doc_id``.
 
     Returns every row as ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed runs, as ``start`` and ``end`` in
     UTF-8 bytes) and ``kept`` (the remaining bytes; a cut may fall inside a character). The result is exact, and the
-    same for any ``shard_bytes`` and any ``crowd_size``, the number of passages above which an anchor is hot. Anchors
-    travel in packs while ``shard_bytes`` is at least 16 times the root of the corpus's bytes: 160 MB for 100 TB.
+    same for any ``shard_bytes`` and any ``crowd_size``, the number of passages above which an anchor is hot. By
+    default the shards are sized by ``fitting_shard_bytes``.
 
     Windows are judged on the input and never cross documents. Null, empty and short texts lose nothing, and neither
     do repeats within a document or among rows of one id. Rows without an id are neither earlier nor later than any
@@ -76,7 +77,7 @@ def remove_repeats(
     named = texts.where(F.isnotnull("doc_id"))
     digests = materialize(named.select("doc_id", F.sha2("text", 256).alias("digest"), F.length("text").alias("size")))
     corpus_bytes = digests.agg(F.sum(F.col("size") + _ROW_BYTES)).first()[0] or 0
-    steps = _Steps(window, corpus_bytes // shard_bytes + 1, crowd_size)
+    steps = _Steps(window, corpus_bytes // (shard_bytes or fitting_shard_bytes(corpus_bytes)) + 1, crowd_size)
 
     rows = named.unionByName(_whole_copies(digests), allowMissingColumns=True)
     shards = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(steps.shards))).groupBy("shard")
@@ -92,6 +93,15 @@ def remove_repeats(
     return cut.union(texts.where(F.isnull("doc_id")).select("doc_id", F.length("text"), F.array(), "text"))
 
 
+def fitting_shard_bytes(corpus_bytes: int) -> int:
+    """At least 8 MB, and 16 times the root of the corpus's bytes: 160 MB for 100 TB.
+
+    Every shard sends one pack of anchors to each of as many ranges as there are shards. With shards of a fixed size
+    the number of packs would grow with the square of the corpus, until each anchor were a shuffled row of its own.
+    """
+    return max(8 << 20, 16 * math.isqrt(corpus_bytes))
+
+
 def _apply(step: Callable[..., pa.Table], groups: GroupedData | PandasCogroupedOps, schema: pa.Schema) -> DataFrame:
     # Spark would take the ``self`` of a bare method for a parameter that wants the group's key.
     if isinstance(groups, GroupedData):

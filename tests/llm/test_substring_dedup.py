@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lapledger.llm import bwt
-from lapledger.llm.substring_dedup import remove_repeats
+from lapledger.llm.substring_dedup import fitting_shard_bytes, remove_repeats
 from lapledger.llm.texts import running_bounds
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
@@ -105,3 +105,10 @@ def test_a_match_needs_the_whole_window_within_one_document(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, prose(1)), (2, prose(2))]])
 def test_tables_without_repeats_come_back_whole(spark, rows):
     assert_exact(spark, rows, 50)
+
+
+@pytest.mark.parametrize("corpus_bytes", [10**power for power in range(6, 15)])
+def test_packs_grow_no_faster_than_the_corpus_while_shards_stay_small(corpus_bytes):
+    shard_bytes = fitting_shard_bytes(corpus_bytes)
+    assert (corpus_bytes // shard_bytes + 1) ** 2 <= corpus_bytes / 250
+    assert shard_bytes <= 160e6
