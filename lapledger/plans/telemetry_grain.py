@@ -89,7 +89,9 @@ def qualifying_telemetry(feeds: SessionFeeds) -> DataFrame:
 
 def named_qualifying_telemetry(feeds: SessionFeeds, results: DataFrame) -> DataFrame:
     """Qualifying samples as incremental loads publish them: with fresh tyre sets and driver names."""
-    laps = lookup_join(_described_laps(feeds, "fresh_tyre"), latest_results(results, "full_name"), CAR, "left")
+    # There is a name for every car of every session, although their files are small enough for a broadcast.
+    names = latest_results(results, "full_name").hint("merge")
+    laps = lookup_join(_described_laps(feeds, "fresh_tyre"), names, CAR, "left")
     return _per_sample(feeds, laps, "occur_of_rain_quali").select(NAMED_QUALIFYING_LAYOUT)
 
 

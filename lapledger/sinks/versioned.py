@@ -22,9 +22,12 @@ from lapledger.operators.execution import scan_filter
 from lapledger.operators.joins import lookup_join
 from lapledger.workspace import Folder, temporary_table
 
-# A larger change also gets a list of its keys. From its size Spark sees if they are few, and then reads the
-# table without shuffling it.
+# A larger change also gets a list of its keys. If they are few, Spark reads the table without shuffling it.
 LARGE_CHANGE_BYTES = 8 << 20
+# Keys compress so well that the size of their files says little. More than these are never broadcast.
+MAX_BROADCAST_KEYS = 100_000
+# Files that together are no larger are not worth a count.
+_UNCOUNTED_BYTES = 32 << 10
 
 _UNLABELLED = "write"
 # Put into the last completed folder by the write that follows it.
@@ -187,6 +190,7 @@ class KeyedTable(_VersionFolders):
         super().__init__(spark, path, schema, sort_by=sort_by, partition_by=partition_by)
         self.key = list(key)
         self._max_folders = max_folders
+        self._row_counts: dict[str, int] = {}
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those from before the first write labelled ``before``."""
@@ -263,9 +267,22 @@ class KeyedTable(_VersionFolders):
         """Each key that the changes touch, with the newest ``_folder`` that has it."""
         names = [change.name for change in changes]
         listed = {path.split("/")[1] for path in self._folder.find(f"keys/{{{','.join(names)}}}/_SUCCESS")}
-        paths = (f"{self._folder.uri}/{'keys/' * (name in listed)}{name}" for name in names)
-        keys = self._spark.read.schema(self._known_schema()).option("recursiveFileLookup", "true").parquet(*paths)
-        return keys.groupBy(self.key).agg(F.max(self._folder_name()).alias("_folder"))
+        folders = [f"{'keys/' * (name in listed)}{name}" for name in names]
+        keys = self._key_rows(*folders).groupBy(self.key).agg(F.max(self._folder_name()).alias("_folder"))
+        return keys.hint("merge") if self._hold_many_keys(folders) else keys
+
+    def _key_rows(self, *folders: str) -> DataFrame:
+        reader = self._spark.read.schema(self._known_schema()).option("recursiveFileLookup", "true")
+        return reader.parquet(*(f"{self._folder.uri}/{folder}" for folder in folders))
+
+    def _hold_many_keys(self, folders: Sequence[str]) -> bool:
+        """A count reads only the files' footers, and holds for good, since a completed folder never changes."""
+        if sum(map(self._folder.size, folders)) <= _UNCOUNTED_BYTES:
+            return False
+        for folder in folders:
+            if folder not in self._row_counts:
+                self._row_counts[folder] = self._key_rows(folder).count()
+        return sum(self._row_counts[folder] for folder in folders) > MAX_BROADCAST_KEYS
 
     def _newest_changes(self, changes: Sequence[_Version]) -> DataFrame:
         removed = StructField("_removed", BooleanType())

@@ -91,6 +91,16 @@ def test_a_large_change_of_few_keys_is_read_without_shuffling_the_table(spark, o
     assert_rows(loads, [(0, 0, 25_000), (1, 1, 25_000), (2, 2, 25_000), (3, 2, 25_000)])
 
 
+def test_many_changed_keys_are_not_broadcast_however_small_their_files(spark, output, capsys):
+    table = KeyedTable(spark, output, ["car", "moment"])
+    for first in (0, 100_000, 200_000):
+        samples = spark.range(first, first + 200_000)
+        table.upsert(samples.selectExpr("id DIV 500 AS car", "id % 500 AS moment", f"{first} AS load"))
+    table.read().explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert_rows(table.read().groupBy("load").count(), [(0, 100_000), (100_000, 100_000), (200_000, 200_000)])
+
+
 @pytest.mark.parametrize("write", [KeyedTable.replace, KeyedTable.upsert])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, rows, output, write):
     table = KeyedTable(spark, output, ["id"])
