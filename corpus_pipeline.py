@@ -13,6 +13,7 @@ from lapledger.llm.exact_dedup import drop_exact_copies
 from lapledger.llm.jaccard_join import drop_near_copies
 from lapledger.llm.mixing import mix_sources
 from lapledger.llm.quality_classifier import keep_good
+from lapledger.llm.texts import bound_batches
 from lapledger.workspace import materialize
 
 
@@ -38,6 +39,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``source``, token ``ids`` and ``n_tokens``, and whether they decode to its text."""
+    bound_batches(spark)
     tokens = corpus.load_tokenizer(spark, corpus.RANKS_FILE).encode_verified("text")
     encoded = docs.select("doc_id", "source", tokens.alias("tokens")).select("doc_id", "source", "tokens.*")
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))

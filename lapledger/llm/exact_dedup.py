@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lapledger.llm.cuckoo import CuckooFilter
-from lapledger.llm.texts import sliced_udf, whole_text
+from lapledger.llm.texts import bound_batches, sliced_udf, whole_text
 from lapledger.operators.joins import lookup_join
 from lapledger.workspace import materialize
 
@@ -101,6 +101,7 @@ class DigestIndex:
         return found.select("doc_id", "keep_id", "group_size")
 
     def _digested(self, docs: DataFrame) -> DataFrame:
+        bound_batches(docs.sparkSession)
         lowered = sliced_udf(pc.ascii_lower, "string")(whole_text())
         return (
             docs.select(F.col("doc_id").cast("long"), lowered.alias("content"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.llm.minhash import Banding, jaccard_matrix, word_ngrams
-from lapledger.llm.texts import sliced_udf, whole_text
+from lapledger.llm.texts import bound_batches, sliced_udf, whole_text
 from lapledger.operators.execution import id_prefilter
 from lapledger.operators.graphs import connected_components
 from lapledger.operators.groups import with_group_totals
@@ -44,6 +44,7 @@ class JaccardJoin:
         block_texts: int = 512,
         block_bytes: int = 2 << 20,
     ) -> None:
+        bound_batches(docs.sparkSession)
         self.banding = Banding.for_recall(threshold, recall)
         self._texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         self._n, self._threshold = n, threshold

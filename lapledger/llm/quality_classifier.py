@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm.text_features import text_features
-from lapledger.llm.texts import matrix_rows
+from lapledger.llm.texts import bound_batches, matrix_rows
 from lapledger.operators.joins import lookup_join
 from lapledger.workspace import materialize
 
@@ -154,6 +154,7 @@ def minimise_larger_risk(
 
 
 def _examples(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    bound_batches(docs.sparkSession)
     trusted = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
     described = docs.select("doc_id", text_features().alias("features"))
     return materialize(lookup_join(described, trusted, "doc_id", "left").fillna({"trusted": False}))

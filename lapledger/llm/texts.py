@@ -7,12 +7,20 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.columns import ColumnOrName, as_column
+from lapledger.session import set_unless_chosen
 
 SLICE_SIZE = 2 << 20
+# A batch ends with the row that exceeds this, and should still make two slices rather than three.
+BATCH_SIZE = 2 * SLICE_SIZE - (256 << 10)
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few slices at a time. Each batch is held several times over, outside the heap."""
+    set_unless_chosen(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_SIZE))
 
 
 def whole_text(text: ColumnOrName = "text") -> Column:
@@ -30,6 +38,9 @@ def sliced_udf(
         for values in batches:
             for part in slices(bounds_of(values), size):
                 yield function(values[part])
+        # The worker stays alive for later tasks, and would keep all the memory that this one needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return in_slices
 

@@ -32,8 +32,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def split_hot_joins(spark: SparkSession) -> None:
     """Switch on the one setting that joins with hot keys rely on, unless the session's owner has chosen."""
-    if spark.conf.get(_SPLIT_HOT_JOINS, None) is None:
-        spark.conf.set(_SPLIT_HOT_JOINS, "true")
+    set_unless_chosen(spark, _SPLIT_HOT_JOINS, "true")
+
+
+def set_unless_chosen(spark: SparkSession, setting: str, value: str) -> None:
+    """Replace one of Spark's defaults, but no choice of the session's owner."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
 
 
 def share_import_path(spark: SparkSession) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lapledger.llm import jaccard_join
 from lapledger.llm.jaccard_join import JaccardJoin, drop_near_copies
 from lapledger.llm.minhash import Banding, word_ngrams
+from lapledger.llm.texts import SLICE_SIZE
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
 
@@ -91,3 +92,10 @@ def test_dropping_keeps_the_first_of_each_class(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert JaccardJoin(documents(spark, [])).classes().collect() == []
+
+
+def test_texts_reach_python_a_few_slices_at_a_time(spark):
+    docs = spark.newSession().range(0, 2000, numPartitions=1).selectExpr("id AS doc_id", "repeat('ab ', 3000) AS text")
+    JaccardJoin(docs)
+    sizes = docs.mapInArrow(lambda batches: (pa.record_batch({"n": [batch.nbytes]}) for batch in batches), "n long")
+    assert max(row.n for row in sizes.collect()) <= 2 * SLICE_SIZE
