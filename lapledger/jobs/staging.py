@@ -132,7 +132,7 @@ def _with_full_date(listing: DataFrame, known: DataFrame) -> DataFrame:
 
 def build_manifest(landing: Landing) -> DataFrame:
     """Each file's target table, date, columns and records, and the number of files in its folder."""
-    listed = landing.files().where(~F.col("file_name").contains("DS_Store"))
+    listed = materialize(landing.files().where(~F.col("file_name").contains("DS_Store")))
     listed = with_group_totals(listed, ["series_id", "folder"], F.count("*").alias("folder_files"))
     columns, records = F.max(F.array_size(split_fields(F.col("header")))), F.sum("lines") - F.count("header_row")
     sizes = file_blocks(landing.lines()).groupBy("file_id").agg(columns.alias("columns"), records.alias("records"))

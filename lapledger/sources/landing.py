@@ -2,21 +2,31 @@
 
 Anyone may put a plain ``<folder>/TABLE-date.csv`` there, as a file or as a folder of parts, below ``series=<id>`` or
 else for series 0. A file from the table ``staged_files`` keeps its id and time, and is landed as
-``series=<id>/folder=<folder>/file=<file id>_<time written>_<name>``. Its folder and name are URL-encoded with ``~``
-in place of ``%``, so that no name can leave the landing folder, hide from a listing or be encoded twice on its way.
+``shelf=<n>/series=<id>/folder=<folder>/file=<file id>_<time written>_<name>``. Its folder and name are URL-encoded
+with ``~`` in place of ``%``, so that no name can leave the landing folder, hide from a listing or be encoded twice on
+its way.
 """
 
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions.times import DAY_PATTERN, calendar_day
 from lapledger.operators.joins import lookup_join
+from lapledger.session import share_import_path
 from lapledger.sources.tables import EVERY_FILE
 from lapledger.workspace import Folder
 
-_BLOCK = ["_task", "_block"]
+_BLOCK = ["_block", "_task"]
 _SERIES = r"/series=(-?\d+)/"
-_LANDED_PATH = r"/folder=([^/]*)/file=(-?\d+)_(-?\d+)_([^/]*)"
+_LANDED_PATH = r"/folder=([^/]*)/file=(-?\d+)_(-?\d+)_([^/_]*)"
 _PART_FILE = r"(?<=\.csv)/part-[^/]*\z"
 _DATED_NAME = rf"(?s)\A(.+)-({DAY_PATTERN})\.csv\z"
 
@@ -25,6 +35,13 @@ _NAME_LEVELS = ("file", "more1", "more2", "more3")
 _LEVEL_LENGTH = 240
 _NOT_PART_OF_NAME = r"/more\d=|__HIVE_DEFAULT_PARTITION__"
 
+# Series are dealt onto so many shelves, and one task lists a whole shelf.
+_SHELVES = 64
+_TASKS_PER_CORE = 4
+# Ends a landed file's name, so that no reader takes the original ending for a kind of compression.
+_PLAIN_ENDING = "_txt"
+_LAST_LINE_BREAK = "\r\n"
+
 # Each task moves its finished files into place itself, so that the end of the job has nothing left to move.
 _COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
@@ -42,26 +59,31 @@ class Landing:
         A file appears only when it is complete, so a watching stream does no harm. It gains a final line break,
         which changes no record; Spark would not list a file without bytes.
         """
-        if self._folder.find("series=*"):
+        if self._folder.find("{shelf,series}=*"):
             files = files.join(self.files(), "file_id", "left_anti")
         written_us = F.timestamp_diff("MICROSECOND", _epoch(), F.col("written_at"))
         name = F.concat_ws("_", "file_id", written_us, _encoded("file_name"))
         levels = _NAME_LEVELS[: (files.agg(F.max(F.length(name))).first()[0] or 0) // _LEVEL_LENGTH + 1]
         pieces = F.split(name, rf"(?<=\G.{{{_LEVEL_LENGTH}}})", len(levels))
         addressed = files.select(
+            F.pmod(F.xxhash64("series_id"), F.lit(_SHELVES)).alias("shelf"),
             F.col("series_id").alias("series"),
             _encoded("folder").alias("folder"),
             *(F.get(pieces, index).alias(level) for index, level in enumerate(levels)),
             "file_text",
         )
         spread = addressed.repartition(self._spark.sparkContext.defaultParallelism, "file")
-        writer = spread.write.partitionBy(addressed.columns[:-1]).options(**_COMMIT_IN_TASKS)
-        writer.mode("append").text(self._folder.uri, lineSep="\r\n")
+        self._folder.create()
+        if self._folder.uri.startswith("file:"):
+            _write_to_mounted(spread, self._folder.uri.removeprefix("file:"))
+        else:
+            writer = spread.write.partitionBy(addressed.columns[:-1]).options(**_COMMIT_IN_TASKS)
+            writer.mode("append").text(self._folder.uri, lineSep=_LAST_LINE_BREAK)
 
     def files(self) -> DataFrame:
         """One row per file, with ``table_name`` and ``extract_date`` if its name states them. None is opened."""
-        found = self._spark.read.format("binaryFile").options(**EVERY_FILE).load(self._folder.uri)
-        return _described(found.select(*_origin())).dropDuplicates(["file_id"])
+        found = self._spark.read.format("binaryFile").options(**EVERY_FILE).load(self._folder.uri).select(*_origin())
+        return _described(_in_few_tasks(found)).dropDuplicates(["file_id"])
 
     def lines(self) -> DataFrame:
         """Every non-empty ``line`` with its file's ``path``. Files that a filter on it rules out are not opened."""
@@ -95,11 +117,46 @@ def block_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     return records.withColumn("record_no", F.col("_row") + F.col("_shift"))
 
 
+def _write_to_mounted(addressed: DataFrame, root: str) -> None:
+    """Write to a file system that all executors have mounted.
+
+    There Hadoop's writer needs a folder and a checksum for each file, and may start a ``chmod`` process for all three.
+    """
+
+    def step(level: str) -> Column:
+        value = F.col(level).cast("string")
+        return F.concat(F.lit(f"{level}="), value if level in _NAME_LEVELS else F.coalesce(value, F.lit("")))
+
+    path = F.concat(F.concat_ws("/", *map(step, addressed.columns[:-1])), F.lit(_PLAIN_ENDING))
+    content = F.concat_ws("", "file_text", F.lit(_LAST_LINE_BREAK)).cast("binary")
+    files = addressed.select(path.alias("path"), content.alias("content")).sortWithinPartitions("path")
+    share_import_path(addressed.sparkSession)
+    files.mapInArrow(partial(_write_files, root), "path string").write.format("noop").mode("append").save()
+
+
+def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file is hidden from listings until it is complete. A repeated task writes the same files again."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for path, pieces in groupby(rows, itemgetter("path")):
+        target = Path(root, path)
+        target.parent.mkdir(parents=True, exist_ok=True)
+        unfinished = target.with_name(f".{uuid.uuid4().hex}")
+        with unfinished.open("wb") as file:
+            file.writelines(piece["content"] for piece in pieces)
+        unfinished.rename(target)
+    return iter(())
+
+
 def _in_blocks(lines: DataFrame) -> DataFrame:
     """Number the lines as they are scanned, which gives the same numbers on every scan of the same files."""
     block = F.xxhash64("path", "block_start")
     numbers = {"_row": F.monotonically_increasing_id(), "_task": F.spark_partition_id(), "_block": block}
-    return lines.withColumns(numbers)
+    return _in_few_tasks(lines.withColumns(numbers))
+
+
+def _in_few_tasks(scanned: DataFrame) -> DataFrame:
+    """Spark starts a task, with a sort and shuffle files of its own, for every few dozen files however small."""
+    return scanned.coalesce(_TASKS_PER_CORE * scanned.sparkSession.sparkContext.defaultParallelism)
 
 
 def _origin() -> tuple[Column, Column]:

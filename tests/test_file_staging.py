@@ -10,6 +10,7 @@ from lapledger.sources.landing import Landing
 from lapledger.sources.staged_files import RESULT_FILES, read_records
 from tests.builders import staged_file
 from tests.compare import assert_rows, rows_of
+from tests.costs import stages_of
 
 HEADER = "season_year,race_name,car_number,race_points\n"
 
@@ -127,3 +128,13 @@ def test_a_large_file_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_path)
     assert lines.select("block_start").distinct().count() > 5
     records = read_records(lines, RESULT_FILES, need_key=True)
     assert_rows(records.select("record_no", "race_points"), [(n, float(n)) for n in range(1, 5001)])
+
+
+def test_many_small_files_need_no_folder_and_no_task_each(spark, land, tmp_path):
+    count = 100 * max(8, spark.sparkContext.defaultParallelism)
+    landing = land(*(staged_file("Full", "notes.gz", "a,b\n1,2", series_id) for series_id in range(count)))
+    assert sum(path.is_file() for path in (tmp_path / "landing zone").rglob("file=*")) == count
+    listed = []
+    stages = stages_of(spark, lambda: listed.extend(build_manifest(landing).collect()))
+    assert sorted((row.series_id, row.record_count) for row in listed) == [(n, 1) for n in range(count)]
+    assert sum(stage.numCompleteTasks() for stage in stages) < count / 2
