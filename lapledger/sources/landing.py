@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.times import DAY_PATTERN, calendar_day
 from lapledger.operators.joins import lookup_join
-from lapledger.session import share_import_path
+from lapledger.session import set_unless_chosen, share_import_path
 from lapledger.sources.tables import EVERY_FILE
 from lapledger.workspace import Folder
 
@@ -89,10 +89,16 @@ class Landing:
         """Every non-empty ``line`` with its file's ``path``. Files that a filter on it rules out are not opened."""
         return _lines(self._spark.read.options(**EVERY_FILE).text(self._folder.uri, lineSep="\n"))
 
-    def stream_lines(self, max_batch_bytes: int) -> DataFrame:
-        """The same rows as a stream, whose batches hold whole files."""
+    def stream_lines(self, max_batch_bytes: int, name_part: str = "") -> DataFrame:
+        """The same rows as a stream, whose batches hold whole files.
+
+        A file whose name lacks ``name_part`` is not tracked, unless it is one of a folder of parts.
+        """
+        # A batch looks each of its files up again, by default in a task of its own.
+        tasks = max(_SHELVES, self._spark.sparkContext.defaultParallelism)
+        set_unless_chosen(self._spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
         reader = self._spark.readStream.options(**EVERY_FILE, maxBytesPerTrigger=max_batch_bytes)
-        return _lines(reader.text(self._folder.uri, lineSep="\n"))
+        return _lines(reader.text(self._folder.uri, lineSep="\n", pathGlobFilter=f"{{*{name_part}*,part-*}}"))
 
 
 def file_blocks(lines: DataFrame) -> DataFrame:

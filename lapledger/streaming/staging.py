@@ -117,7 +117,7 @@ class QualifyingFileStream(StreamJob):
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["file_id"])
 
     def source(self) -> DataFrame:
-        lines = Landing(self.spark, self.inbox.data_dir).stream_lines(self.max_batch_bytes)
+        lines = Landing(self.spark, self.inbox.data_dir).stream_lines(self.max_batch_bytes, QUALIFYING_FILES.name)
         return lines.where(may_be_for(QUALIFYING_FILES))
 
     def apply(self, batch: DataFrame, label: str) -> None:

@@ -105,6 +105,17 @@ def test_a_plain_file_is_streamed_and_its_bad_records_are_quarantined_once(spark
     assert_rows(job.quarantine.read().select("record_no", "rejected_for"), [(2, "missing_key"), (3, "field_count")])
 
 
+def test_the_files_of_other_tables_stay_out_of_the_checkpoint(spark):
+    job = QualifyingFileStream(spark, *replay_folders(spark))
+    for name in ("Qualifying-2016-01-01.csv/part-0.csv", "Results-2016-01-01.csv"):
+        file = Path(job.inbox.data_dir, "FullProcessed", name)
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("season_year,race_round,car_no\n2016,1,7\n")
+    job.catch_up()
+    assert_rows(job.result().select("car_no"), [("7",)])
+    assert "Results-" not in Path(job.folder, "checkpoint/sources/0/0").read_text()
+
+
 def test_an_emptied_round_is_not_refilled_by_an_older_document(spark, make_raw):
     job = ResultDocumentStream(spark, *replay_folders(spark))
     for day, entries, staged in ((2, [entry("1"), entry("2")], 2), (3, [], 0), (1, [entry("3")], 0)):
