@@ -54,10 +54,11 @@ class FileStaging:
 
     def load_full(self, landing: Landing) -> DataFrame:
         """Replace each series' rows by its newest full files, and count what the tables then hold."""
-        listing = landing.files().select(self._applied.columns)
+        may_be_full = F.col("path").contains(f"{LoadType.FULL}Processed")
+        listing = landing.files(may_be_full).select(self._applied.columns)
         listing = listing.where(_is_for(STAGED_TABLES) & _in_folder(LoadType.FULL))
         chosen = materialize(_with_full_date(listing, listing).where(F.col("extract_date") == F.col("full_date")))
-        lines = landing.lines().where(F.col("path").contains(f"{LoadType.FULL}Processed"))
+        lines = landing.lines().where(may_be_full)
         self._read_into(self._replace_series, lines, chosen, STAGED_TABLES, need_key=False)
         return self._counts(chosen)
 

@@ -80,10 +80,13 @@ class Landing:
             writer = spread.write.partitionBy(addressed.columns[:-1]).options(**_COMMIT_IN_TASKS)
             writer.mode("append").text(self._folder.uri, lineSep=_LAST_LINE_BREAK)
 
-    def files(self) -> DataFrame:
-        """One row per file, with ``table_name`` and ``extract_date`` if its name states them. None is opened."""
+    def files(self, where: Column | None = None) -> DataFrame:
+        """One row per file, with ``table_name`` and ``extract_date`` if its name states them. None is opened.
+
+        Files that a condition on their ``path`` rules out reach no task.
+        """
         found = self._spark.read.format("binaryFile").options(**EVERY_FILE).load(self._folder.uri).select(*_origin())
-        return _described(_in_few_tasks(found)).dropDuplicates(["file_id"])
+        return _described(_in_few_tasks(found if where is None else found.where(where))).dropDuplicates(["file_id"])
 
     def lines(self) -> DataFrame:
         """Every non-empty ``line`` with its file's ``path``. Files that a filter on it rules out are not opened."""

@@ -10,7 +10,7 @@ from lapledger.sources.landing import Landing
 from lapledger.sources.staged_files import RESULT_FILES, read_records
 from tests.builders import staged_file
 from tests.compare import assert_rows, rows_of
-from tests.costs import stages_of
+from tests.costs import rows_read, stages_of
 
 HEADER = "season_year,race_name,car_number,race_points\n"
 
@@ -138,3 +138,9 @@ def test_many_small_files_need_no_folder_and_no_task_each(spark, land, tmp_path)
     stages = stages_of(spark, lambda: listed.extend(build_manifest(landing).collect()))
     assert sorted((row.series_id, row.record_count) for row in listed) == [(n, 1) for n in range(count)]
     assert sum(stage.numCompleteTasks() for stage in stages) < count / 2
+
+
+def test_a_full_load_sends_no_incremental_file_to_a_task(spark, land, output):
+    others = (results_file("Incremental", 2, "", series_id) for series_id in range(300))
+    landing = land(results_file("Full", 1, "2016,A,1,1\n"), *others)
+    assert rows_read(spark, lambda: FileStaging(spark, output).load_full(landing)) < 100
