@@ -1,16 +1,18 @@
 """Race duels between team-mates: who had how many, and how many they should win at given levels.
 
 Two cars of one line-up duel if their drivers and their places differ. A driver whose level is higher by
-``lead`` wins with chance 1 / (1 + exp(-lead)). Cars are never paired up, whatever the size of a line-up:
-wins follow from ranks, and expected wins from a histogram of levels.
+``lead`` wins with chance 1 / (1 + exp(-lead)). Small line-ups are added up once, over all races, for each
+two team-mates. The cars of a larger one are never paired up: wins follow from ranks, and expected wins from a
+histogram of levels.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.domain import LINE_UP
+from lapledger.operators.cleaning import stack
 from lapledger.operators.groups import with_group_totals, with_shared_rank
 from lapledger.operators.joins import lookup_join
 from lapledger.workspace import Folder, materialize
@@ -19,13 +21,20 @@ from lapledger.workspace import Folder, materialize
 # 0.00003, and favours neither side.
 _GRID = 0.25
 _NODES = (-1, 0, 1, 2)
+# Up to so many cars, a line-up's pairs are fewer than the meetings of its nodes.
+_PAIRED_CARS = 8
 
 
 class Duels:
     """The duels among cars with ``driver_ref`` and ``place``, prepared in a scratch folder for many passes."""
 
     def __init__(self, cars: DataFrame, scratch: Folder) -> None:
-        self._pools = materialize(_pool_records(materialize(cars, scratch)), scratch)
+        is_small = (F.count("*") <= _PAIRED_CARS).alias("is_small")
+        # Cars compress so well that their files' size could tempt Spark to broadcast them.
+        cars = materialize(with_group_totals(materialize(cars, scratch).hint("merge"), LINE_UP, is_small), scratch)
+        self._pairs = materialize(_pair_records(cars.where("is_small")), scratch)
+        self._pools = materialize(_pool_records(cars.where(~F.col("is_small"))), scratch)
+        self._has_pools = not self._pools.isEmpty()
 
     def records(self) -> DataFrame:
         """``duels`` and ``wins`` of every driver who has any, and what a solver needs to know of them.
@@ -35,25 +44,46 @@ class Duels:
         driver's duels that are against others of that home.
         """
         members = self._pools.where("contested").withColumn("team_ref", F.col("pool.team_ref"))
-        members = with_group_totals(members, ["team_ref"], F.sum("duels").alias("team_duels"))
+        spells = stack(*(part.select("team_ref", "driver_ref", "duels") for part in (members, self._pairs)))
+        spells = with_group_totals(spells, ["team_ref"], F.sum("duels").alias("team_duels"))
         home = F.max(F.struct("team_duels", "team_ref"))["team_ref"]
-        members = with_group_totals(members, ["driver_ref"], home.alias("home"))
+        homes = spells.groupBy("driver_ref").agg(home.alias("home"))
+        pairs = _on_both_sides(self._pairs, homes, "home")
+        is_own = F.col("driver_ref") == F.col("opponent")
+        kinds = {"own_meetings": is_own, "at_home": ~is_own & (F.col("home") == F.col("other_home"))}
+        pairs = pairs.withColumns({name: F.when(kind, F.col("duels")).otherwise(0) for name, kind in kinds.items()})
+        members = lookup_join(members, homes, "driver_ref")
         members = with_group_totals(members, ["pool", "home"], F.sum("cars").alias("home_cars"))
         signed_cars = F.col("sign") * F.col("cars")
-        meetings = members.groupBy("driver_ref", "home").agg(
-            F.sum("wins").alias("due"),
-            F.sum(signed_cars * F.col("cars")).alias("own_meetings"),
-            F.sum(signed_cars * (F.col("home_cars") - F.col("cars"))).alias("at_home"),
+        members = members.withColumns(
+            {"own_meetings": signed_cars * F.col("cars"), "at_home": signed_cars * (F.col("home_cars") - F.col("cars"))}
         )
-        totals = self._pools.groupBy("driver_ref").agg(*(F.sum(n).cast("long").alias(n) for n in ("duels", "wins")))
+        sums = (F.sum(name).alias(name) for name in ("own_meetings", "at_home"))
+        meetings = stack(members, pairs).groupBy("driver_ref", "home").agg(F.sum("wins").alias("due"), *sums)
+        counts = (F.sum(name).cast("long").alias(name) for name in ("duels", "wins"))
+        totals = stack(self._pools, self._pairs.where(~is_own)).groupBy("driver_ref").agg(*counts)
         drivers = totals.where(F.col("duels") > 0).join(meetings, "driver_ref")
         return drivers.withColumn("at_home", F.col("at_home") / F.col("duels"))
 
     def expectations(self, levels: DataFrame) -> DataFrame:
         """Each driver's ``expected`` wins and their ``variance``, given ``driver_ref`` and ``level``.
 
-        Each driver's cars are shared among the nearest nodes of the grid, and only nodes meet.
+        Each driver's cars are shared among the nearest nodes of the grid, and only nodes meet. That holds for pairs
+        too, so a duel counts the same in a line-up of any size.
         """
+        parts = [self._in_pairs(levels), self._in_pools(levels)] if self._has_pools else [self._in_pairs(levels)]
+        return _summed_moments(stack(*parts), "driver_ref")
+
+    def _in_pairs(self, levels: DataFrame) -> DataFrame:
+        lead = (F.col("own.node") - F.col("other.node")) * _GRID
+        return (
+            _on_both_sides(self._pairs, levels, "level")
+            .withColumn("own", F.explode(_node_shares(F.col("level"), F.col("duels"))))
+            .withColumn("other", F.explode(_node_shares(F.col("other_level"), F.lit(1))))
+            .select("driver_ref", *win_moments(F.col("own.share") * F.col("other.share"), lead))
+        )
+
+    def _in_pools(self, levels: DataFrame) -> DataFrame:
         members = self._pools.where("contested").join(levels, "driver_ref")
         shares = members.select("pool", "sign", "driver_ref", F.inline(_node_shares(F.col("level"), F.col("cars"))))
         histogram = shares.groupBy("pool", "node").agg(F.sum("share").alias("cars"))
@@ -66,7 +96,7 @@ class Duels:
         )
         weighted = ((F.col("sign") * F.col("share") * F.col(name)).alias(name) for name in ("expected", "variance"))
         parts = lookup_join(shares, _summed_moments(meetings, "pool", "node"), ["pool", "node"])
-        return _summed_moments(parts.select("driver_ref", *weighted), "driver_ref")
+        return parts.select("driver_ref", *weighted)
 
 
 def win_moments(duels: Column, lead: Column) -> tuple[Column, Column]:
@@ -75,6 +105,33 @@ def win_moments(duels: Column, lead: Column) -> tuple[Column, Column]:
     return (duels * chance).alias("expected"), (duels * chance / (1 + F.exp(lead))).alias("variance")
 
 
+def _pair_records(cars: DataFrame) -> DataFrame:
+    """Each driver's ``duels`` and ``wins`` against every ``opponent`` in a team, over all of its races.
+
+    These are the meetings that the contested pools would add up to, so a driver is also their own opponent.
+    """
+
+    def is_contested(*pool: str) -> Column:
+        members = Window.partitionBy(*pool)
+        return F.min("driver_ref").over(members) != F.max("driver_ref").over(members)
+
+    others = cars.select(*LINE_UP, F.col("driver_ref").alias("opponent"), F.col("place").alias("other_place"))
+    win = (1 + F.signum(F.col("other_place") - F.col("place"))) / 2
+    return (
+        cars.withColumns({"has_rival": is_contested(*LINE_UP), "shares_place": is_contested(*LINE_UP, "place")})
+        .join(others.hint("merge"), LINE_UP)
+        .where(F.col("has_rival") & ~(F.col("shares_place") & (F.col("place") == F.col("other_place"))))
+        .groupBy("team_ref", "driver_ref", "opponent")
+        .agg(F.count("*").alias("duels"), F.sum(win).alias("wins"))
+    )
+
+
+def _on_both_sides(pairs: DataFrame, drivers: DataFrame, name: str) -> DataFrame:
+    """Add a column of ``drivers`` for the driver, and as ``other_<name>`` for the opponent."""
+    drivers = drivers.select("driver_ref", name)
+    return lookup_join(lookup_join(pairs, drivers, "driver_ref"), drivers.toDF("opponent", f"other_{name}"), "opponent")
+
+
 def _pool_records(cars: DataFrame) -> DataFrame:
     """A line-up's duels by inclusion and exclusion, per pool and driver.
 

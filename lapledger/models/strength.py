@@ -7,6 +7,7 @@ driver alone, and each team as a whole. The second keeps the passes few however
 """
 
 import logging
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ PRIOR_DUELS = 10
 TOLERANCE = 3e-4
 
 _BALANCING_ROUNDS = 8
+# The matrices that a task solves together have at most so many cells.
+_SOLVED_CELLS = 1 << 20
 
 _log = logging.getLogger(__name__)
 
@@ -114,28 +117,42 @@ def _with_newton_step(state: DataFrame) -> DataFrame:
     on_rungs = state.withColumn("rung", F.explode(F.array(F.floor("level"), F.floor("level") + 1)))
     share = 1 - F.abs(F.col("level") - F.col("rung"))
     totals = (F.sum(share * F.col(name)).alias(name) for name in ("surplus", "coupled", "anchored"))
-    ladders = on_rungs.groupBy("home", "rung").agg(*totals).groupBy("home")
-    shifts = ladders.applyInArrow(_team_shifts, "home string, rung long, shift double, next_shift double")
+    ladder = F.sort_array(F.collect_list(F.struct("rung", "surplus", "coupled", "anchored")))
+    ladders = on_rungs.groupBy("home", "rung").agg(*totals).groupBy("home").agg(ladder.alias("ladder"))
+    shifts = ladders.mapInArrow(_team_shifts, "home string, rung long, shift double, next_shift double")
     own_step = F.col("surplus") / (F.col("coupled") + F.col("anchored"))
     shifted = lookup_join(state.withColumn("rung", F.floor("level")), shifts, ["home", "rung"])
     return shifted.select(*state.columns, (own_step + between(F.col("shift"), F.col("next_shift"))).alias("newton"))
 
 
-def _team_shifts(ladder: pa.Table) -> pa.Table:
-    """How much further each whole level of a team should move than its drivers' own steps take it.
+def _team_shifts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``shift`` of every rung in each home's ``ladder``. Ladders of one height are solved together."""
+    for batch in batches:
+        heights = batch["ladder"].value_lengths().to_numpy()
+        for height in np.unique(heights).tolist():
+            alike, at_once = batch.filter(pa.array(heights == height)), max(1, _SOLVED_CELLS // height**2)
+            for first in range(0, len(alike), at_once):
+                teams = alike.slice(first, at_once)
+                rungs, *totals = (field.to_numpy().reshape(-1, height) for field in teams["ladder"].flatten().flatten())
+                shifts = _ladder_shifts(rungs, *totals)
+                homes = teams["home"].take(np.repeat(np.arange(len(teams)), height))
+                columns = [homes, rungs.ravel(), shifts.ravel(), np.roll(shifts, -1, axis=1).ravel()]
+                yield pa.record_batch(columns, names=["home", "rung", "shift", "next_shift"])
+
+
+def _ladder_shifts(rungs: np.ndarray, surplus: np.ndarray, coupled: np.ndarray, anchored: np.ndarray) -> np.ndarray:
+    """How much further each whole level of a team should move than its drivers' own steps take it; a row per team.
 
     Team-mates hold each other in place, so each alone hardly moves although all should. Newton's equation is
     therefore solved for the rungs, whose links are scaled until they add up to each rung's coupled variance.
     """
-    ladder = ladder.sort_by("rung")
-    rungs, surplus, coupled, anchored = (ladder[name].to_numpy() for name in ("rung", "surplus", "coupled", "anchored"))
-    nearness, scales = 1 - np.tanh(np.subtract.outer(rungs, rungs) / 2) ** 2, np.sqrt(coupled)
+    nearness, scales = 1 - np.tanh((rungs[:, :, None] - rungs[:, None, :]) / 2) ** 2, np.sqrt(coupled)
     for _ in range(_BALANCING_ROUNDS):
-        scales = np.sqrt(scales * coupled / np.maximum(nearness @ scales, 1e-300))
-    links = nearness * np.outer(scales, scales)
-    stiffness = links.sum(axis=1) + anchored + 1e-9
-    shifts = np.linalg.solve(np.diag(stiffness) - links, surplus) - surplus / stiffness
-    return pa.table({"home": ladder["home"], "rung": rungs, "shift": shifts, "next_shift": np.roll(shifts, -1)})
+        scales = np.sqrt(scales * coupled / np.maximum(np.einsum("tij,tj->ti", nearness, scales), 1e-300))
+    links = nearness * scales[:, :, None] * scales[:, None, :]
+    stiffness = links.sum(axis=2) + anchored + 1e-9
+    equations = stiffness[:, :, None] * np.eye(rungs.shape[1]) - links
+    return np.linalg.solve(equations, surplus[:, :, None])[:, :, 0] - surplus / stiffness
 
 
 def driver_strength(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,14 @@ import numpy as np
 import pytest
 
 from lapledger.catalog import sql_text
+from lapledger.models.duels import Duels
 from lapledger.models.form import driver_rating_history, rate_form
 from lapledger.models.strength import driver_strength, rate_drivers
 from lapledger.plans.feeds import race_entries
+from lapledger.workspace import Folder
 from tests.builders import result, weekend
 from tests.compare import assert_rows, database
+from tests.costs import rows_read
 
 
 def placed_entries(data_dir):
@@ -105,6 +108,15 @@ def test_a_team_of_thousands_settles_in_a_few_dozen_passes(make_raw, caplog):
     assert np.abs(to_go).max() < 0.005
 
 
+def test_a_pass_does_not_go_through_every_race_of_two_team_mates_again(spark):
+    places = ("IF(id % 2 = 0, 'a', 'b') AS driver_ref", "id % 2 + 1 AS place")
+    cars = spark.range(4000).selectExpr("id DIV 2 AS weekend_id", "'red' AS team_ref", *places)
+    levels = spark.createDataFrame([("a", 0.0), ("b", 0.0)], "driver_ref string, level double")
+    with Folder.temporary(spark) as scratch:
+        moments = Duels(cars, scratch).expectations(levels)
+        assert rows_read(spark, lambda: assert_rows(moments, [("a", 2000.0, 1000.0), ("b", 2000.0, 1000.0)])) < 100
+
+
 def test_form(spark, rough_dir):
     assert_rows(driver_rating_history(spark, rough_dir), brute_force_form(rough_dir))
 
