@@ -18,7 +18,7 @@ def export_laps(raw: RawTables, output_dir: str) -> DataFrame:
 
 def export_samples(raw: RawTables, load: Load) -> DataFrame:
     """Write the kept channels as the dated CSV ``Telemetry``, and return them as they read back."""
-    written = load.write_csv("Telemetry", business_samples(raw.car_samples, raw.race_schedule))
+    written = load.write_csv("Telemetry", business_samples(raw.car_samples, raw.race_schedule), compressed=True)
     return written.withColumn("extract_date", F.lit(load.extract_date))
 
 

@@ -25,7 +25,7 @@ TABLE_NAMES = {QUALIFYING: "QualifyingTelem", RACE: "RaceTelem"}
 
 @dataclass(frozen=True)
 class TelemetryJob:
-    """Writes qualifying and race telemetry as dated CSV.
+    """Writes qualifying and race telemetry as dated CSV, compressed because every sample repeats its lap's columns.
 
     A full load takes the range of seasons. An incremental load takes the races since each series' mark,
     but reads qualifying for the whole range again, in a layout with driver names and fresh tyre sets.
@@ -53,7 +53,7 @@ class TelemetryJob:
         table, feeds = TABLE_NAMES[session_code], self._feeds(session_code)
         written, _ = side_by_side(
             self.raw.spark,
-            lambda: self.load.write_csv(table, self._rows(session_code, feeds)),
+            lambda: self.load.write_csv(table, self._rows(session_code, feeds), compressed=True),
             lambda: self._report_cars(table, feeds),
         )
         if session_code == RACE:

@@ -25,6 +25,8 @@ _CSV_DIALECT = {
 # Text may hold line breaks, so a file is read by a single task; this keeps the files small enough.
 _RECORDS_PER_FILE = 1_000_000
 
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 _log = logging.getLogger(__name__)
 
 
@@ -76,10 +78,10 @@ class Load:
         """The folder of CSV part files that holds an extract."""
         return f"{self.csv_dir}/{self.csv_name(table)}"
 
-    def write_csv(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write an extract and return it as it reads back from the files."""
+    def write_csv(self, table: str, rows: DataFrame, *, compressed: bool = False) -> DataFrame:
+        """Write an extract, if wanted in parts ``compressed`` by gzip, and return it as it reads back from them."""
         writer = rows.write.mode("overwrite").options(**_CSV_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
-        writer.csv(self.csv_path(table))
+        writer.options(**(_FAST_GZIP if compressed else {})).csv(self.csv_path(table))
         _log.info("wrote %s", self.csv_path(table))
         return self.read_csv(rows.sparkSession, table, rows.schema)
 

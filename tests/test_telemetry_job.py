@@ -1,3 +1,4 @@
+import gzip
 from datetime import date
 from pathlib import Path
 
@@ -74,3 +75,18 @@ def test_telemetry_that_runs_a_day_after_the_results_loads_the_race_once(raw, ou
     extract_new_results(raw, Load(LoadType.INCREMENTAL, date(2023, 1, 10), output))
     loads = (Load(LoadType.INCREMENTAL, date(2023, 1, day), output) for day in (11, 11, 12))
     assert [TelemetryJob(raw, load).extract(RACE).count() for load in loads] == [2, 2, 0]
+
+
+def test_the_columns_that_samples_repeat_take_little_room(make_raw, output):
+    raw = make_raw(
+        race_schedule=[weekend(1)],
+        laps=[lap(101, "1", number) for number in range(1, 6)],
+        weather_samples=[reading(101, "", 0)],
+        car_samples=[reading(101, "1", second) for second in range(500)],
+    )
+    load = Load(LoadType.FULL, date(2023, 12, 24), output)
+    assert TelemetryJob(raw, load, Seasons(2023, 2023)).extract(RACE).count() == 500
+    parts = [part.read_bytes() for part in Path(load.csv_path("RaceTelem")).glob("part-*")]
+    texts = [gzip.decompress(part) for part in parts]
+    assert all(text.startswith(b"weekend_id,session_time_us,") for text in texts)
+    assert 4 * sum(map(len, parts)) < sum(map(len, texts))
